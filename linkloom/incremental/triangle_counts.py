@@ -34,9 +34,10 @@ class TriangleCounts:
         if new_links.isEmpty():
             return
         graph, closed = closed_by(links, new_links.withColumn("created", F.struct("u", "v")))
-        corners = closed.select(F.explode(F.array("u", "v", "neighbour")).alias("node"), F.lit(1).alias("triangle_count"))
+        corners = closed.select(F.explode(F.array("u", "v", "neighbour")).alias("node"))
+        added = corners.withColumn("triangle_count", F.lit(1))
         counts = (
-            stack(graph.nodes.select("node", "degree"), self.read().drop("degree"), corners)
+            stack(graph.nodes.select("node", "degree"), self.read().drop("degree"), added)
             .groupBy("node")
             .agg(F.max("degree").alias("degree"), or_zero(F.sum("triangle_count")).alias("triangle_count"))
         )

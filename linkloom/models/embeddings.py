@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.errors import require_at_least
@@ -10,6 +10,9 @@ from linkloom.functions.ids import uniform_draw
 from linkloom.operators.graph import LinkGraph
 from linkloom.plans.arcs import iterate
 
+# A node's vector counts with its degree to this power.
+_DEGREE_EXPONENT = -0.25
+
 
 def node_embeddings(graph: LinkGraph, dimensions: int = 32, iterations: int = 2, seed: int = 0) -> DataFrame:
     """A unit vector for every node (node, embedding), by iterated random projection (Chen et al. 2019).
@@ -20,18 +23,19 @@ def node_embeddings(graph: LinkGraph, dimensions: int = 32, iterations: int = 2,
     """
     require_at_least(1, dimensions=dimensions, iterations=iterations)
     axes = [f"x{index}" for index in range(dimensions)]
-    random = [(uniform_draw(seed, "node", F.lit(index)) - 0.5).alias(axis) for index, axis in enumerate(axes)]
-    length = "sqrt(" + " + ".join(f"{axis} * {axis}" for axis in axes) + ")"
+    noise = [(uniform_draw(seed, "node", F.lit(index)) - 0.5).alias(axis) for index, axis in enumerate(axes)]
+    start = graph.nodes.select("id", "degree", *noise)
 
-    def scaled(vectors: DataFrame, norm: str) -> DataFrame:
-        vectors = vectors.withColumn("scale", F.expr(f"{norm} / {length}"))
-        return vectors.selectExpr("id", *[f"{axis} * scale AS {axis}" for axis in axes])
+    def resized(vectors: DataFrame, length: Column) -> DataFrame:
+        squares = F.expr(" + ".join(f"{axis} * {axis}" for axis in axes))
+        vectors = vectors.withColumn("factor", length / F.sqrt(squares))
+        return vectors.selectExpr("id", *[f"{axis} * factor AS {axis}" for axis in axes])
 
     with graph.arcs(with_loops=True) as arcs:
 
         def smooth(vectors: DataFrame) -> DataFrame:
-            received = arcs.send(scaled(vectors, "pow(reach, -0.25)")).groupBy("id")
-            return received.agg(F.count("*").alias("reach"), *[F.sum(axis).alias(axis) for axis in axes])
+            received = arcs.send(resized(vectors, F.pow(F.col("degree") + 1, _DEGREE_EXPONENT))).groupBy("id")
+            return received.agg((F.count("*") - 1).alias("degree"), *[F.sum(axis).alias(axis) for axis in axes])
 
-        vectors = iterate(smooth, graph.nodes.select("id", (F.col("degree") + 1).alias("reach"), *random), iterations)
-    return graph.with_names(scaled(vectors, "1.0").select("id", F.array(*axes).alias("embedding")))
+        smoothed = iterate(start, [smooth] * iterations)
+    return graph.with_names(resized(smoothed, F.lit(1.0)).select("id", F.array(*axes).alias("embedding")))

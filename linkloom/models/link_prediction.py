@@ -6,7 +6,7 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.ids import link_ends
+from linkloom.functions.ids import link_ends, uniform_draw
 from linkloom.models.common import classifier_quality, feature_vector, positive_probability, training_set
 from linkloom.operators.graph import LinkGraph
 from linkloom.operators.similarity import pair_overlaps, requested_pairs
@@ -34,7 +34,7 @@ def train(graph: LinkGraph, model_path: str) -> None:
     past = LinkGraph(graph.links.where(~recent))
     pairs = stack(
         graph.links.where(recent).select("u", "v", F.lit(1.0).alias("label")),
-        _possible_pairs(past).join(graph.links, ["u", "v"], "anti").withColumn("label", F.lit(0.0)),
+        _chance_pairs(past).join(graph.links, ["u", "v"], "anti").withColumn("label", F.lit(0.0)),
     )
     examples = pair_overlaps(past, materialize(pairs)).where(_is_open()).select(_features(), "label")
     estimator = LogisticRegression(family="binomial", regParam=0.01, maxIter=50)
@@ -63,13 +63,15 @@ def train_and_score(edges: DataFrame, requests: DataFrame, later_edges: DataFram
     return scores
 
 
-def _possible_pairs(graph: LinkGraph) -> DataFrame:
-    """Near and far pairs, linear in number: two random neighbours of each node, and two nodes of each hash bucket."""
-    buckets = F.pmod(F.xxhash64("node"), F.lit(max(1, graph.node_count // 2)))
-    near = graph.adjacency().select(F.xxhash64("node").alias("lot"), F.col("neighbour").alias("node"))
-    lots = stack(near, graph.nodes.select(buckets.alias("lot"), "node"))
-    draw = F.xxhash64("lot", "node")
-    drawn = lots.groupBy("lot").agg(F.min_by("node", draw).alias("src"), F.max_by("node", draw).alias("dst"))
+def _chance_pairs(graph: LinkGraph) -> DataFrame:
+    """About as many random pairs as there are hidden links, each node drawn in proportion to its degree.
+
+    The ends of real links are distributed like that, so the model cannot win by spotting busy nodes. The ends of
+    all links are hashed into lots, and two are drawn from each lot.
+    """
+    lot = F.pmod(F.xxhash64("node", "neighbour"), F.lit(max(graph.node_count, int(RECENT_SHARE * graph.link_count), 1)))
+    draw = uniform_draw(0, "node", "neighbour")
+    drawn = graph.adjacency().groupBy(lot).agg(F.min_by("node", draw).alias("src"), F.max_by("node", draw).alias("dst"))
     return drawn.where(F.col("src") != F.col("dst")).select(*link_ends()).distinct()
 
 

@@ -17,25 +17,22 @@ LEAST_INFLUENCE = 1.0 - DEFAULT_DAMPING
 
 
 def with_history(influences: DataFrame) -> DataFrame:
-    """Describe each (day, node, influence) by the node's earlier days only (day, node, actual, previous, features).
+    """Set each (day, node, influence), as `actual`, beside what the node's earlier days show.
 
-    The means of roots and logarithms give the level without one-day crowds; with few days behind it, the level
-    deserves less trust, which the terms over the number of days let the model express.
+    The means of roots and logarithms give its level without one-day crowds. `doubt` is one over the number of
+    earlier days, which lets the model trust a short history less.
     """
     earlier = node_history().rowsBetween(Window.unboundedPreceding, -1)
-    previous, days = F.lag("influence").over(node_history()), F.count("*").over(earlier)
-    mean = F.avg("influence").over(earlier)
-    described = influences.select(
+    return influences.select(
         "day",
         "node",
         F.col("influence").alias("actual"),
-        previous.alias("previous"),
-        mean.alias("mean"),
+        F.lag("influence").over(node_history()).alias("previous"),
+        F.avg("influence").over(earlier).alias("mean"),
         F.pow(F.avg(F.sqrt("influence")).over(earlier), 2).alias("root_mean"),
         F.exp(F.avg(F.log("influence")).over(earlier)).alias("log_mean"),
-        F.try_divide(F.lit(1.0), days).alias("doubt"),
+        F.try_divide(F.lit(1.0), F.count("*").over(earlier)).alias("doubt"),
     )
-    return described
 
 
 def train(history: DataFrame, model_path: str) -> None:
@@ -48,7 +45,8 @@ def train(history: DataFrame, model_path: str) -> None:
 def forecast(history: DataFrame, model_path: str) -> DataFrame:
     """The saved model's forecast for the rows that have an earlier day (node, previous, actual, forecast)."""
     predicted = LinearRegressionModel.load(model_path).transform(_with_features(history))
-    return predicted.select("node", "previous", "actual", F.greatest("prediction", F.lit(LEAST_INFLUENCE)).alias("forecast"))
+    possible = F.greatest("prediction", F.lit(LEAST_INFLUENCE))
+    return predicted.select("node", "previous", "actual", possible.alias("forecast"))
 
 
 def train_and_forecast(influences: DataFrame, output: str) -> DataFrame:

@@ -26,24 +26,27 @@ def named_groups(members: DataFrame, name: str, by: tuple[str, ...] = (), **tota
 def connected_components(graph: LinkGraph) -> DataFrame:
     """Every node's component (node, component, component_size), by randomised contraction.
 
-    Each node takes the smallest hash among itself and its neighbours as its new id, and nodes that agree are
-    merged (Bögeholz, Brand and Todor 2020). The graph shrinks by a constant factor each time, so even a long
-    chain takes logarithmically many passes. XXH64 of one 64-bit number is a bijection: no two ids collide.
+    Each node picks the smallest id among itself and its neighbours, then that node's pick, and nodes that agree
+    are merged (after Bögeholz, Brand and Todor 2020). Every second pass hashes the ids, which is a bijection on
+    64-bit numbers, so even a long chain takes logarithmically many passes. In between, the order stays as it
+    is, which lets a hub that has found a small id draw in all its leaves at once.
     """
-    links = LoopState(graph.at_ends(graph.links, "id").select(*link_ends("u_id", "v_id")))
-    links.advance(links.rows)
+    ends = graph.at_ends(graph.links, "id").select(F.xxhash64("u_id").alias("u"), F.xxhash64("v_id").alias("v"))
+    links = LoopState(materialize(ends))
     merges: list[tuple[DataFrame, HotKeys]] = []
     while True:
-        picks, measured = materialize_measured(
+        nearest, measured = materialize_measured(
             links.rows.select(both_ends(id=("u", "v"), other=("v", "u")))
             .groupBy("id")
-            .agg(F.least(F.xxhash64("id"), F.min(F.xxhash64("other"))).alias("pick"), F.count("*").alias("degree")),
+            .agg(F.least("id", F.min("other")).alias("via"), F.count("*").alias("degree")),
+            count=F.count("*"),
             largest=or_zero(F.max("degree")),
         )
-        hubs = HotKeys.from_counts(picks, ["id"], "degree", measured["largest"])
-        hashed = picks.withColumn("id", F.xxhash64("id"))
-        merges.append((picks.drop("degree"), HotKeys.from_counts(hashed, ["id"], "degree", measured["largest"])))
-        merged = hubs.join_ends(links.rows, picks.select("id", "pick"), ("u", "v"))
+        hubs = HotKeys.from_counts(nearest, ["id"], "degree", measured["largest"])
+        onward = nearest.select("id", F.xxhash64("via") if len(merges) % 2 else "via").toDF("via", "pick")
+        picks = materialize(hubs.join(nearest, onward, ["via"], ["id"]).select("id", "pick"))
+        merges.append((picks, HotKeys.of(picks, ["pick"], measured["count"])))
+        merged = hubs.join_ends(links.rows, picks, ("u", "v"))
         merged = merged.where(F.col("u_pick") != F.col("v_pick")).select(*link_ends("u_pick", "v_pick"))
         if not links.advance(merged.distinct(), count=F.count("*"))["count"]:
             break
@@ -56,7 +59,8 @@ def connected_components(graph: LinkGraph) -> DataFrame:
             picks = much_picked.join(picks, groups.withColumnRenamed("id", "pick"), ["pick"], ["id"], "left")
             group = F.coalesce("group", group)
         groups = picks.select("id", group.alias("group"))
-    return named_groups(materialize(graph.with_names(groups)), "component")
+    members = graph.nodes.select("node", F.xxhash64("id").alias("id")).join(groups, "id").drop("id")
+    return named_groups(materialize(members), "component")
 
 
 def strong_components(graph: Digraph) -> DataFrame:
@@ -66,7 +70,7 @@ def strong_components(graph: Digraph) -> DataFrame:
     form that seed's component, and no component contains a pair whose ends differ in a label, so such pairs
     are cut before the next phase. The first phase has one seed, a busy node, to take out the giant component.
     """
-    pairs = LoopState(graph.numbered_pairs().select("src", "dst"))
+    pairs = LoopState(graph.numbered_pairs())
     count = pairs.advance(pairs.rows, count=F.count("*"))["count"]
     found = []
     for phase in itertools.count():
@@ -84,7 +88,7 @@ def strong_components(graph: Digraph) -> DataFrame:
         hubs = HotKeys.from_counts(nodes, ["id"], "load", measured["largest"])
         on_paths = nodes.where(F.col("through") > 0).select("id")
         seeds = on_paths if phase else on_paths.where(F.col("id") == measured["busiest"])
-        labels = materialize(_two_way_labels(pairs.rows, count, hubs, on_paths, seeds, phase))
+        labels = materialize(on_paths.join(_two_way_labels(pairs.rows, count, hubs, nodes, seeds, phase), "id"))
         settled = F.coalesce(F.col("labels.forward") == F.col("labels.backward"), F.lit(False))
         found.append(labels.where(settled).select("id", _group(phase, "labels.forward")))
         left = hubs.join_ends(pairs.rows, labels.where(~settled), ("src", "dst"))
@@ -108,7 +112,7 @@ def _two_way_labels(
     both_ways = pairs.select(both_ends(src=("src", "dst"), dst=("dst", "src"), along=directions))
     start = seeds.select("id", both_ends(forward=directions), F.xxhash64(F.lit(phase), "id").alias("value"))
     offer = F.when(F.col("forward") == F.col("along"), F.col("value"))
-    with Arcs(both_ways, hubs, 2 * count) as arcs:
+    with Arcs(both_ways, hubs, 2 * count, loops=nodes) as arcs:
         reached = spread_minimum(arcs, start, offer, by=["forward"])
     labels = F.struct(
         F.min(F.when(F.col("forward"), F.col("value"))).alias("forward"),

@@ -7,34 +7,47 @@ from pyspark.sql import functions as F
 
 from linkloom.errors import require_at_least
 from linkloom.functions.ids import link_ends
+from linkloom.functions.numbers import or_zero
 from linkloom.operators.graph import LinkGraph
 from linkloom.operators.triangles import triangle_sides, triangles
-from linkloom.plans.arcs import STEPS_PER_CHECKPOINT, repeat
+from linkloom.plans.arcs import STEPS_PER_CHECKPOINT, Arcs, Step, chain
 from linkloom.plans.scratch import LoopState
 
+_TALLIED_VALUES = range(1, 17)
+
 
 def core_numbers(graph: LinkGraph) -> DataFrame:
     """The largest k for which each node lies in the k-core (node, degree, core_number).
 
     Starting from the degrees, every node repeatedly takes the h-index of its neighbours' values: the largest
     h such that h of them are at least h (Montresor, De Pellegrini and Miorandi 2013). The values only fall,
-    so they are final once their sum stands still. Neighbours are counted per value before the window, which
-    leaves even a hub with fewer rows than the graph has distinct degrees.
+    so they are final once their sum stands still.
     """
-    at_least = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("core")))
-    state, total = LoopState(graph.nodes.select("id", F.col("degree").alias("core"))), 2 * graph.link_count
+    state = LoopState(graph.nodes.select("id", F.col("degree").alias("core")))
+    previous, now = None, {"sum": 2 * graph.link_count, "largest": graph.node_count}
     with graph.arcs() as arcs:
+        while now["sum"] != previous:
+            previous = now["sum"]
+            lowered = chain(state.rows, [_h_index_step(arcs, now["largest"])] * STEPS_PER_CHECKPOINT)
+            now = state.advance(lowered, sum=or_zero(F.sum("core")), largest=F.max("core"))
+    return graph.nodes.join(state.rows, "id").select("node", "degree", F.col("core").cast("int").alias("core_number"))
 
-        def h_index(values: DataFrame) -> DataFrame:
-            counts = arcs.send(values).groupBy("id", "core").count()
-            bounds = counts.select("id", F.least("core", at_least).alias("core"))
-            return bounds.groupBy("id").agg(F.max("core").alias("core"))
 
-        previous = None
-        while total != previous:
-            previous = total
-            total = state.advance(repeat(h_index, state.rows, STEPS_PER_CHECKPOINT), sum=F.sum("core"))["sum"]
-    return graph.nodes.join(state.rows, "id").select("node", "degree", F.col("core").cast("int").alias("core_number"))
+def _h_index_step(arcs: Arcs, largest: int) -> Step:
+    """The step that gives each node the h-index of its neighbours' values, none of which exceeds `largest`."""
+    if largest in _TALLIED_VALUES:
+        # With a counter for every possible value, one aggregation is enough.
+        reached = F.expr(" + ".join(f"bigint(count_if(core >= {k}) >= {k})" for k in _TALLIED_VALUES))
+        return lambda values: arcs.send(values).groupBy("id").agg(reached.alias("core"))
+
+    # Neighbours are counted per value first, so even a hub's window has no more rows than there are degrees.
+    bound = F.least("core", F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("core"))))
+
+    def step(values: DataFrame) -> DataFrame:
+        bounds = arcs.send(values).groupBy("id", "core").count().withColumn("core", bound)
+        return bounds.groupBy("id").agg(F.max("core").alias("core"))
+
+    return step
 
 
 def truss(graph: LinkGraph, least_support: int = 3) -> DataFrame:

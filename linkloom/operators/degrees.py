@@ -37,8 +37,8 @@ def traffic_graph(edges: DataFrame) -> LinkGraph:
 
 def as_digraph(graph: LinkGraph) -> Digraph:
     """The directed multigraph behind a `traffic_graph`, without going back to the edges."""
-    directions = both_ends(src=("u", "v"), dst=("v", "u"), edges=("forward_count", "backward_count"))
-    return Digraph(graph.links.select(directions).where(F.col("edges") > 0), weight="edges")
+    directions = both_ends(src=("u", "v"), dst=("v", "u"), weight=("forward_count", "backward_count"))
+    return Digraph(graph.links.select(directions).where(F.col("weight") > 0), weights=["weight"])
 
 
 def _directed_sums() -> dict[str, tuple[Column, Column]]:

@@ -73,11 +73,17 @@ class _Graph:
 class Digraph(_Graph):
     """A directed multigraph, kept as weighted distinct pairs.
 
+    Args:
+        edges: (*by, src, dst, ...).
+        weights: columns of the edges to sum per pair. Without any, `weight` is the number of edges.
+        node_list: the nodes (*by, node), if they are not simply the endpoints.
+        per: columns, such as a time, by which the edges of one pair are kept apart.
+
     Attributes:
-        pairs: (*by, src, dst, *per, weight). The weight is the number of edges, or the sum of the `weight`
-            column. Edges that differ in a `per` column, such as their time, are kept apart.
-        nodes: (*by, node, out_weight, in_weight, id). These are the endpoints or, given a `node_list` (node),
-            exactly the listed nodes, whose `out_weight` still includes their edges to unlisted ones.
+        pairs: (*by, src, dst, *per, *weights).
+        nodes: (*by, node, id), with `out_<weight>` and `in_<weight>` for each weight. These sums include the
+            edges to and from nodes that the node list lacks.
+        total_weight: the sum of the first weight, by default the number of edges.
     """
 
     ends = ("src", "dst")
@@ -86,29 +92,26 @@ class Digraph(_Graph):
         self,
         edges: DataFrame,
         by: Sequence[str] = (),
-        weight: str | None = None,
+        weights: Sequence[str] = (),
         node_list: DataFrame | None = None,
         per: Sequence[str] = (),
     ) -> None:
-        self.per = tuple(per)
-        summed = F.sum(weight) if weight else F.count("*")
+        sums = {name: F.sum(name) for name in weights} or {"weight": F.count("*")}
+        self.per, self.weights = tuple(per), tuple(sums)
         self.pairs, measured = materialize_measured(
-            edges.groupBy(*by, "src", "dst", *per).agg(summed.alias("weight")), total=or_zero(F.sum("weight"))
+            edges.groupBy(*by, "src", "dst", *per).agg(*named(sums)), total=or_zero(F.sum(self.weights[0]))
         )
         self.total_weight = measured["total"]
-        sides = self.pairs.select(
-            *by, "weight", both_ends(node=("src", "dst"), sends=(F.lit(True), F.lit(False)))
-        )
-        sends = F.col("sends")
-        nodes = (
-            (sides if node_list is None else stack(sides, node_list.select(*by, "node")))
-            .groupBy(*by, "node")
-            .agg(
-                or_zero(F.sum(F.when(sends, F.col("weight")))).alias("out_weight"),
-                or_zero(F.sum(F.when(~sends, F.col("weight")))).alias("in_weight"),
-                F.count(sends).alias("pair_count"),
-                (F.lit(True) if node_list is None else F.bool_or(sends.isNull())).alias("listed"),
-            )
+
+        zero, one = F.lit(0), F.lit(1)
+        amounts = {"pair_count": (one, one)}
+        for name in self.weights:
+            amounts |= {f"out_{name}": (name, zero), f"in_{name}": (zero, name)}
+        sides = self.pairs.select(*by, both_ends(node=self.ends, **amounts), F.lit(node_list is None).alias("listed"))
+        if node_list is not None:
+            sides = stack(sides, node_list.select(*by, "node", F.lit(True).alias("listed")))
+        nodes = sides.groupBy(*by, "node").agg(
+            *[or_zero(F.sum(name)).alias(name) for name in amounts], F.bool_or("listed").alias("listed")
         )
         super().__init__(nodes, by, load="pair_count", counts_as_node=F.col("listed"))
         self.pair_count = self._row_count
@@ -122,20 +125,19 @@ class Digraph(_Graph):
         )
         return f"{self.node_count}:{self.pair_count}:{parts.agg(F.bit_xor('hash')).first()[0]}"
 
-    def numbered_pairs(self, reverse: bool = False) -> DataFrame:
-        """The pairs between nodes as ids (src, dst, *per, weight, share), `share` being of the sender's weight."""
+    def numbered_pairs(self, *columns: str | Column, reverse: bool = False) -> DataFrame:
+        """The pairs between nodes as ids (src, dst, *columns).
+
+        The columns may draw on the pair's own and on `src_out_<weight>` and `dst_out_<weight>`.
+        """
         src, dst = ("dst_id", "src_id") if reverse else ("src_id", "dst_id")
-        return self.at_ends(self.pairs, "id", "out_weight").select(
-            F.col(src).alias("src"),
-            F.col(dst).alias("dst"),
-            *self.per,
-            "weight",
-            (F.col("weight") / F.col("src_out_weight")).alias("share"),
-        )
+        looked_up = self.at_ends(self.pairs, "id", *[f"out_{name}" for name in self.weights])
+        return looked_up.select(F.col(src).alias("src"), F.col(dst).alias("dst"), *columns)
 
-    def arcs(self, *columns: str, reverse: bool = False) -> Arcs:
-        """`numbered_pairs` with the chosen columns, ready for a loop."""
-        return Arcs(self.numbered_pairs(reverse).select("src", "dst", *columns), self.hub_ids, self.pair_count)
+    def arcs(self, *columns: str | Column, reverse: bool = False, with_loops: bool = False) -> Arcs:
+        """`numbered_pairs`, ready for a loop."""
+        rows = self.numbered_pairs(*columns, reverse=reverse)
+        return Arcs(rows, self.hub_ids, self.pair_count, self.nodes if with_loops else None)
 
 
 class LinkGraph(_Graph):
@@ -184,8 +186,6 @@ class LinkGraph(_Graph):
         return self.links.select(*self.by, both_ends(node=("u", "v"), neighbour=("v", "u")), *columns)
 
     def arcs(self, with_loops: bool = False) -> Arcs:
-        """Every link in both directions between ids, ready for a loop; perhaps also each node to itself."""
+        """Every link in both directions between ids, ready for a loop."""
         rows = self.at_ends(self.links, "id").select(both_ends(src=("u_id", "v_id"), dst=("v_id", "u_id")))
-        if with_loops:
-            rows = rows.union(self.nodes.select("id", "id"))
-        return Arcs(rows, self.hub_ids, 2 * self.link_count)
+        return Arcs(rows, self.hub_ids, 2 * self.link_count, self.nodes if with_loops else None)

@@ -10,7 +10,7 @@ of all days or regions run through the same loop, and their sizes are only neede
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +20,7 @@ from linkloom.errors import InputError, require_at_least, require_fraction
 from linkloom.functions.numbers import or_zero, ratio, significance_key
 from linkloom.functions.rows import named
 from linkloom.operators.graph import Digraph
-from linkloom.plans.arcs import Arcs, iterate
+from linkloom.plans.arcs import Arcs, Step, iterate
 from linkloom.plans.hot_keys import with_group_totals
 from linkloom.plans.ranking import top_per_group
 from linkloom.plans.scratch import LoopState, materialize
@@ -43,6 +43,15 @@ class RankRun:
     summary: DataFrame
 
 
+@dataclass(frozen=True)
+class Rule:
+    """One way to rank a graph: a damping, the graph's weight to follow, and the ids of nodes kept silent."""
+
+    damping: float = DEFAULT_DAMPING
+    weight: str = "weight"
+    silenced: Sequence[int] = ()
+
+
 def pagerank(
     graph: Digraph,
     iterations: int = DEFAULT_ITERATIONS,
@@ -50,27 +59,52 @@ def pagerank(
     start: DataFrame | None = None,
 ) -> DataFrame:
     """The rank of every node (*by, node, rank). Nodes named in `start` (*by, node, rank) begin there."""
-    check_run(graph, iterations, damping)
     nodes = _sized_nodes(graph)
-    first = None
     if start is not None:
         known = nodes.join(start.select(*graph.by, "node", "rank"), [*graph.by, "node"], "left")
-        first = known.select("id", F.coalesce(F.col("rank") * F.col("size"), F.lit(1.0)).alias("influence"))
-    return _as_ranks(graph, nodes, _influence_by_id(graph, iterations, damping, first))
+        start = known.select("id", F.coalesce(F.col("rank") * F.col("size"), F.lit(1.0)).alias("influence"))
+    return _as_ranks(graph, with_influences(nodes, graph, {"influence": Rule(damping)}, iterations, start))
 
 
-def influence(
-    graph: Digraph, iterations: int = DEFAULT_ITERATIONS, damping: float = DEFAULT_DAMPING
-) -> DataFrame:
+def influence(graph: Digraph, iterations: int = DEFAULT_ITERATIONS, damping: float = DEFAULT_DAMPING) -> DataFrame:
     """Rank times the number of nodes (*by, node, influence), which compares across graphs of unequal size."""
-    check_run(graph, iterations, damping)
-    return graph.with_names(_influence_by_id(graph, iterations, damping))
+    ranked = with_influences(graph.nodes, graph, {"influence": Rule(damping)}, iterations)
+    return ranked.select(*graph.by, "node", "influence")
+
+
+def with_influences(
+    nodes: DataFrame, graph: Digraph, rules: Mapping[str, Rule], iterations: int, start: DataFrame | None = None
+) -> DataFrame:
+    """Add to `nodes` (id, ...) one column of influence for each rule. All rules share each iteration's shuffle.
+
+    The loop leaves out the nodes that receive nothing, whose influence is 1 - d throughout, and until the last
+    iteration also those that send nothing, whose influence affects no other.
+    """
+    for rule in rules.values():
+        check_parameters(iterations, rule.damping)
+    current = {name: F.coalesce(name, F.lit(1.0 - rule.damping)) for name, rule in rules.items()}
+    updated = {}
+    for name, rule in rules.items():
+        flow = F.col(f"{rule.weight}_share") * current[name]
+        flow = F.when(F.col("src").isin(list(rule.silenced)), 0.0).otherwise(flow)
+        updated[name] = 1.0 - rule.damping + rule.damping * F.sum(flow)
+    relays = F.greatest(F.lit(0), *[f"dst_out_{name}" for name in graph.weights]) > 0
+
+    with graph.arcs(relays.alias("relays"), *map(share, graph.weights)) as arcs:
+
+        def step_over(wanted: Column) -> Step:
+            return lambda state: arcs.send(state, every_arc=True).where(wanted).groupBy("id").agg(*named(updated))
+
+        steps = [step_over(F.col("relays") if left > 1 else F.lit(True)) for left in range(iterations, 0, -1)]
+        final = iterate(uniform(graph, **dict.fromkeys(rules, 1.0)) if start is None else start, steps)
+    return nodes.join(final, "id", "left").withColumns(current)
 
 
 def timed_pagerank(
     graph: Digraph, iterations: int = DEFAULT_ITERATIONS, damping: float = DEFAULT_DAMPING
 ) -> tuple[DataFrame, DataFrame]:
     """The ranks, and a one-row record of the run. All iterations are carried out within the recorded time."""
+    require_nodes(graph)
     clock = Stopwatch()
     ranks = pagerank(graph, iterations, damping)
     return ranks, _summary(graph, iterations, damping, clock)
@@ -80,21 +114,19 @@ def traced_pagerank(
     graph: Digraph, iterations: int = DEFAULT_ITERATIONS, damping: float = DEFAULT_DAMPING
 ) -> RankRun:
     """PageRank of a single graph that also records each iteration's time and summed absolute change."""
-    check_run(graph, iterations, damping, single=True)
     clock = Stopwatch()
     state = LoopState(uniform(graph, influence=1.0))
     change = F.abs(F.col("influence") - F.col("previous"))
     trace = _trace(graph, state, iterations, damping, {"l1_delta": change})
     summary = _summary(graph, iterations, damping, clock)
-    return RankRun(_as_ranks(graph, _sized_nodes(graph), state.rows), trace, summary)
+    return RankRun(_as_ranks(graph, _sized_nodes(graph).join(state.rows, "id")), trace, summary)
 
 
 def mass_audit(
     graph: Digraph, iterations: int = DEFAULT_ITERATIONS, damping: float = DEFAULT_DAMPING
 ) -> DataFrame:
     """Per iteration, the rank that is left, and what was lost at dangling nodes and to unlisted nodes."""
-    check_run(graph, iterations, damping, single=True)
-    kept = graph.numbered_pairs().groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("kept"))
+    kept = graph.numbered_pairs("weight").groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("kept"))
     start = graph.nodes.join(kept, "id", "left").select(
         "id",
         F.lit(1.0).alias("influence"),
@@ -125,13 +157,17 @@ def leaders(ranks: DataFrame, by: Sequence[str], count: int) -> DataFrame:
     return top_per_group(ranks, by, rank_order(), count).select(*by, "position", "node", "rank")
 
 
-def check_run(graph: Digraph, iterations: int, damping: float, single: bool = False) -> None:
-    """Reject bad parameters and a graph without nodes. A collection of graphs may be empty."""
+def check_parameters(iterations: int, damping: float) -> None:
+    """Reject a negative number of iterations and a damping outside [0, 1]."""
     require_at_least(0, iterations=iterations)
     require_fraction(damping=damping)
-    if single and graph.by:
+
+
+def require_nodes(graph: Digraph) -> None:
+    """Fail unless this is a single graph with at least one node, as every record of a run presumes."""
+    if graph.by:
         raise InputError(f"this ranking takes a single graph, not one for each {', '.join(graph.by)}")
-    if not graph.by and not graph.node_count:
+    if not graph.node_count:
         raise InputError("cannot rank a graph that has no nodes")
 
 
@@ -140,43 +176,35 @@ def uniform(graph: Digraph, **values: float) -> DataFrame:
     return graph.nodes.select("id", *[F.lit(float(value)).alias(name) for name, value in values.items()])
 
 
-def damped(column: str, damping: float) -> Column:
-    """The part of the sender's `column` that travels along one arc."""
-    return damping * F.col("share") * F.col(column)
+def share(weight: str = "weight") -> Column:
+    """For `Digraph.arcs`: the part of its sender's weight that a pair has, as `<weight>_share`."""
+    return ratio(weight, f"src_out_{weight}").alias(f"{weight}_share")
 
 
-def power_step(
-    arcs: Arcs, state: DataFrame, restart: DataFrame, flows: dict[str, Column], by: Sequence[str] = ()
-) -> DataFrame:
-    """One iteration in one shuffle: each node gets its row of `restart` plus the `flows` over its arcs.
+def restarting_step(arcs: Arcs, restart: DataFrame, damping: float, by: Sequence[str] = ()) -> Step:
+    """The iteration in which each node gets the `influence` of its row of `restart` plus what flows in.
 
-    Several flows advance several rankings in the same pass. Other columns of `restart` pass through.
+    The other columns of `restart` pass through.
     """
-    inflow = arcs.send(state).select(*by, "id", *named(flows))
+    flow = (damping * F.col("weight_share") * F.col("influence")).alias("influence")
     summed = [F.sum(name).alias(name) for name in restart.columns if name not in (*by, "id")]
-    return stack(restart, inflow).groupBy(*by, "id").agg(*summed)
-
-
-def _influence_by_id(graph: Digraph, iterations: int, damping: float, start: DataFrame | None = None) -> DataFrame:
-    restart = uniform(graph, influence=1.0 - damping)
-    flows = {"influence": damped("influence", damping)}
-    start = uniform(graph, influence=1.0) if start is None else start
-    with graph.arcs("share") as arcs:
-        return iterate(lambda state: power_step(arcs, state, restart, flows), start, iterations)
+    return lambda state: stack(restart, arcs.send(state).select(*by, "id", flow)).groupBy(*by, "id").agg(*summed)
 
 
 def _trace(
     graph: Digraph, state: LoopState, iterations: int, damping: float, amounts: dict[str, Column]
 ) -> DataFrame:
     """Advance one iteration at a time, summing `amounts` of influence into rank while the state is written."""
-    flows = {"influence": damped("influence", damping)}
+    check_parameters(iterations, damping)
+    require_nodes(graph)
     totals = {name: F.sum(amount) / graph.node_count for name, amount in amounts.items()}
     rows = []
-    with graph.arcs("share") as arcs:
+    with graph.arcs(share()) as arcs:
         for iteration in range(1, iterations + 1):
             clock = Stopwatch()
             restart = state.rows.withColumns({"previous": F.col("influence"), "influence": F.lit(1.0 - damping)})
-            measured = state.advance(power_step(arcs, state.rows, restart, flows), **totals)
+            step = restarting_step(arcs, restart, damping)
+            measured = state.advance(step(state.rows), **totals)
             rows.append((iteration, *[measured[name] for name in amounts], clock.milliseconds))
     fields = ", ".join(f"{name} double" for name in amounts)
     return literal_table(graph.spark, rows, f"iteration int, {fields}, iteration_runtime_ms bigint")
@@ -191,10 +219,9 @@ def _sized_nodes(graph: Digraph) -> DataFrame:
     """The nodes with the `size` of the graph that each belongs to."""
     nodes = graph.nodes.select(*graph.by, "node", "id")
     if graph.by:
-        return with_group_totals(nodes, graph.by, ["id"], size=F.count("*"))
+        return with_group_totals(nodes, graph.by, ["id"], graph.node_count, size=F.count("*"))
     return nodes.withColumn("size", F.lit(graph.node_count))
 
 
-def _as_ranks(graph: Digraph, sized_nodes: DataFrame, state: DataFrame) -> DataFrame:
-    rank = F.col("influence") / F.col("size")
-    return sized_nodes.join(state, "id").select(*graph.by, "node", rank.alias("rank"))
+def _as_ranks(graph: Digraph, nodes: DataFrame) -> DataFrame:
+    return nodes.select(*graph.by, "node", (F.col("influence") / F.col("size")).alias("rank"))

@@ -9,6 +9,7 @@ from linkloom.errors import require_at_least
 from linkloom.functions.numbers import or_zero, ratio
 from linkloom.operators.graph import Digraph, LinkGraph
 from linkloom.plans.arcs import Arcs, spread_minimum
+from linkloom.plans.hot_keys import HotKeys
 from linkloom.plans.scratch import materialize, materialize_measured
 from linkloom.plans.small_tables import stack
 
@@ -17,12 +18,18 @@ _BEFORE_ALL_TIMES = -(2**63)
 
 def hop_distances(graph: Digraph, watchlists: DataFrame) -> DataFrame:
     """Per list and reachable node: the fewest directed `hops` from a member, and the smallest such member."""
-    route = F.struct(F.lit(0).alias("hops"), F.col("node").alias("nearest_member"))
-    seeds = _members(graph, watchlists).select("list_name", "id", route.alias("value"))
-    one_further = F.col("value").withField("hops", F.col("value.hops") + 1)
-    with graph.arcs() as arcs:
-        reached = spread_minimum(arcs, seeds, one_further, by=["list_name"])
-    return graph.with_names(reached).select("list_name", "node", "value.hops", "value.nearest_member")
+    members, measured = materialize_measured(
+        _members(graph, watchlists).orderBy("node").withColumn("value", F.monotonically_increasing_id()),
+        last=or_zero(F.max("value")),
+    )
+    # A route is one number, hops * stride + the member's place by name, so the smallest number is the best route.
+    stride = measured["last"] + 1
+    with graph.arcs(with_loops=True) as arcs:
+        reached = spread_minimum(arcs, members.drop("node"), F.col("value") + stride, by=["list_name"])
+    routes = reached.withColumns({"hops": F.expr(f"int(value div {stride})"), "value": F.col("value") % stride})
+    names = members.select("value", F.col("node").alias("nearest_member"))
+    named = HotKeys.of(routes, ["value"]).join(graph.with_names(routes), names, ["value"], ["node"])
+    return named.select("list_name", "node", "hops", "nearest_member")
 
 
 def earliest_arrivals(edges: DataFrame, watchlists: DataFrame) -> DataFrame:
@@ -30,7 +37,7 @@ def earliest_arrivals(edges: DataFrame, watchlists: DataFrame) -> DataFrame:
     graph = Digraph(edges.select("src", "dst", F.unix_micros("timestamp").alias("time")), per=["time"])
     seeds = _members(graph, watchlists).select("list_name", "id", F.lit(_BEFORE_ALL_TIMES).alias("value"))
     if_later = F.when(F.col("time") > F.col("value"), F.col("time"))
-    with graph.arcs("time") as arcs:
+    with graph.arcs("time", with_loops=True) as arcs:
         reached = spread_minimum(arcs, seeds, if_later, by=["list_name"])
     others = graph.with_names(reached.where(F.col("value") != _BEFORE_ALL_TIMES))
     return others.select("list_name", "node", F.timestamp_micros("value").alias("reached_at"))

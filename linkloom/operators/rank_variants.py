@@ -8,18 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.errors import NotConvergedError, require_at_least
-from linkloom.functions.numbers import ratio, significance_key
+from linkloom.functions.numbers import or_zero, ratio, significance_key
 from linkloom.operators.graph import Digraph
 from linkloom.operators.pagerank import (
     DEFAULT_DAMPING,
     DEFAULT_ITERATIONS,
-    check_run,
-    damped,
-    pagerank,
-    power_step,
+    Rule,
+    check_parameters,
+    restarting_step,
+    share,
     uniform,
+    with_influences,
 )
-from linkloom.plans.arcs import STEPS_PER_CHECKPOINT, Arcs, iterate, repeat
+from linkloom.plans.arcs import STEPS_PER_CHECKPOINT, Arcs, Step, chain, iterate
 from linkloom.plans.hot_keys import with_group_totals
 from linkloom.plans.ranking import with_standing
 from linkloom.plans.scratch import LoopState, materialize, materialize_measured
@@ -28,11 +29,12 @@ from linkloom.plans.small_tables import stack
 
 def damping_sweep(graph: Digraph, dampings: Sequence[float], iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
     """PageRank for each damping factor (damping, node, rank), all computed in the same passes."""
-    lanes = {f"influence_{index}": float(damping) for index, damping in enumerate(dampings)}
-    flows = {lane: damped(lane, damping) for lane, damping in lanes.items()}
-    results = [F.struct(F.lit(d).alias("damping"), F.col(lane).alias("rank")) for lane, d in lanes.items()]
-    ranks = _parallel_ranks(graph, lanes, flows, iterations)
-    return ranks.select("node", F.inline(F.array(*results))).select("damping", "node", "rank")
+    rules = {f"rule_{index}": Rule(float(damping)) for index, damping in enumerate(dampings)}
+    results = [
+        F.struct(F.lit(rule.damping).alias("damping"), "node", (F.col(name) / graph.node_count).alias("rank"))
+        for name, rule in rules.items()
+    ]
+    return with_influences(graph.nodes, graph, rules, iterations).select(F.inline(F.array(*results)))
 
 
 def rank_without_heavy_sources(
@@ -41,19 +43,20 @@ def rank_without_heavy_sources(
     """Each node's rank with and without the edges of the `heavy_count` busiest senders."""
     require_at_least(0, heavy_count=heavy_count)
     heavy = graph.nodes.orderBy(F.desc("out_weight"), "node").limit(heavy_count).select("id").collect()
-    silenced = F.col("src").isin([row.id for row in heavy])
-    flows = {
-        "rank": damped("rank", damping),
-        "rank_without": F.when(silenced, 0.0).otherwise(damped("rank_without", damping)),
-    }
-    ranks = _parallel_ranks(graph, dict.fromkeys(flows, damping), flows, iterations)
-    return ranks.withColumn("retained_share", ratio("rank_without", "rank"))
+    rules = {"rank": Rule(damping), "rank_without": Rule(damping, silenced=[row.id for row in heavy])}
+    return with_influences(graph.nodes, graph, rules, iterations).select(
+        "node",
+        *[(F.col(name) / graph.node_count).alias(name) for name in rules],
+        ratio("rank_without", "rank").alias("retained_share"),
+    )
 
 
 def rank_standing(graph: Digraph) -> DataFrame:
     """Each node's position and percentile by rank, beside its position by incoming edges. Ties share one."""
-    traffic = graph.nodes.select("node", F.col("in_weight").alias("in_degree"))
-    nodes = materialize(pagerank(graph).join(traffic, "node").withColumn("key", significance_key("rank")))
+    nodes = with_influences(graph.nodes, graph, {"influence": Rule()}, DEFAULT_ITERATIONS).select(
+        "node", (F.col("influence") / graph.node_count).alias("rank"), F.col("in_weight").alias("in_degree")
+    )
+    nodes = materialize(nodes.withColumn("key", significance_key("rank")))
     return with_standing(with_standing(nodes, "key", ["node"]), "in_degree", ["node"]).select(
         "node",
         "rank",
@@ -74,22 +77,18 @@ def converged_pagerank(
     node's latest gain exceeds a share e of its gain in the first block, all later gains together are at most
     e times the solution, node by node. That is a proof of the error, which a small total change is not.
     """
-    check_run(graph, max_iterations, damping, single=True)
-    flows = {"gain": damped("gain", damping)}
-    restart = uniform(graph, gain=1.0)
-    with graph.arcs("share") as arcs:
-
-        def pass_on(state: DataFrame) -> DataFrame:
-            return arcs.send(state).groupBy("id").agg(F.sum(flows["gain"]).alias("gain"))
-
-        first = iterate(lambda state: power_step(arcs, state, restart, flows), restart, STEPS_PER_CHECKPOINT - 1)
-        state = LoopState(first.withColumns({"first_gain": F.col("gain"), "mass": F.col("gain")}))
+    check_parameters(max_iterations, damping)
+    restart = uniform(graph, influence=1.0)
+    with graph.arcs(share()) as arcs:
+        first = iterate(restart, [restarting_step(arcs, restart, damping)] * (STEPS_PER_CHECKPOINT - 1))
+        state = LoopState(first.select("id", *[F.col("influence").alias(n) for n in ("first_gain", "mass", "gain")]))
+        pass_on = _gathering(arcs, (damping * F.sum(F.col("weight_share") * F.col("gain"))).alias("gain"))
         for _ in range(STEPS_PER_CHECKPOINT, max_iterations, STEPS_PER_CHECKPOINT):
-            gains = repeat(pass_on, state.rows.select("id", "gain"), STEPS_PER_CHECKPOINT)
+            gains = chain(state.rows.select("id", "gain"), [pass_on] * STEPS_PER_CHECKPOINT)
             grown = state.rows.drop("gain").join(gains.hint("shuffle_hash"), "id", "left").fillna({"gain": 0.0})
             measured = state.advance(
                 grown.withColumn("mass", F.col("mass") + F.col("gain")),
-                error=F.max(F.col("gain") / F.col("first_gain")),
+                error=or_zero(F.max(F.col("gain") / F.col("first_gain"))),
                 total=F.sum("mass"),
             )
             if measured["error"] <= tolerance / (1.0 + tolerance):
@@ -105,22 +104,22 @@ def personalized_pagerank(
     Members without edges or without a finite positive weight are ignored. Only reached nodes have a row,
     in the loop as in the result.
     """
-    if graph.node_count:
-        check_run(graph, iterations, damping, single=True)
+    check_parameters(iterations, damping)
     weight = F.col("weight")
     entries = watchlists.where(F.col("list_name").isNotNull() & (weight > 0) & (weight < float("inf")))
     entries = entries.groupBy("list_name", F.col("node_id").alias("node"), "weight").count()
-    members = materialize(entries.join(graph.nodes.select("node", "id"), "node"))
+    members, measured = materialize_measured(entries.join(graph.nodes.select("node", "id"), "node"), count=F.count("*"))
+    per_list = (["list_name"], ["id"], measured["count"])
     # Weights are first taken relative to the list's largest, so that their sum cannot overflow.
-    scaled = with_group_totals(members, ["list_name"], ["id"], largest=F.max("weight"))
+    scaled = with_group_totals(members, *per_list, largest=F.max("weight"))
     scaled = scaled.groupBy("list_name", "id").agg(F.sum(weight / F.col("largest") * F.col("count")).alias("weight"))
-    shares = with_group_totals(scaled, ["list_name"], ["id"], total=F.sum("weight"))
-    start = materialize(shares.select("list_name", "id", (weight / F.col("total")).alias("rank")))
-    restart = start.withColumn("rank", (1.0 - damping) * F.col("rank"))
-    flows = {"rank": damped("rank", damping)}
-    with graph.arcs("share") as arcs:
-        ranks = iterate(lambda state: power_step(arcs, state, restart, flows, ["list_name"]), start, iterations)
-    return graph.with_names(ranks.where(F.col("rank") > 0)).select("list_name", "node", "rank")
+    shares = with_group_totals(scaled, *per_list, total=F.sum("weight"))
+    start = materialize(shares.select("list_name", "id", (weight / F.col("total")).alias("influence")))
+    restart = start.withColumn("influence", (1.0 - damping) * F.col("influence"))
+    with graph.arcs(share()) as arcs:
+        final = iterate(start, [restarting_step(arcs, restart, damping, ["list_name"])] * iterations)
+    reached = graph.with_names(final.where(F.col("influence") > 0))
+    return reached.select("list_name", "node", F.col("influence").alias("rank"))
 
 
 def hubs_and_authorities(graph: Digraph, iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
@@ -130,34 +129,21 @@ def hubs_and_authorities(graph: Digraph, iterations: int = DEFAULT_ITERATIONS) -
     """
     require_at_least(1, iterations=iterations)
 
-    def gather(arcs: Arcs, scores: DataFrame) -> DataFrame:
-        return arcs.send(scores).groupBy("id").agg(F.sum("score").alias("score"))
-
     def scaled(scores: DataFrame, total: float | None, name: str = "score") -> DataFrame:
         return scores.select("id", (F.col("score") / (total or 1.0)).alias(name))
 
-    with graph.arcs() as forward, graph.arcs(reverse=True) as backward:
-        authorities = LoopState(uniform(graph, score=1.0))
-        total = None
-        passes = [forward, *[backward, forward] * (iterations - 1)]
-        for done in range(0, len(passes), STEPS_PER_CHECKPOINT):
-            scores = scaled(authorities.rows, total)
-            for arcs in passes[done : done + STEPS_PER_CHECKPOINT]:
-                scores = gather(arcs, scores)
+    with graph.arcs() as along, graph.arcs(reverse=True) as against:
+        forward, backward = (_gathering(arcs, F.sum("score").alias("score")) for arcs in (along, against))
+        steps = [forward, *[backward, forward] * (iterations - 1)]
+        authorities, total = LoopState(uniform(graph, score=1.0)), None
+        for done in range(0, len(steps), STEPS_PER_CHECKPOINT):
+            scores = chain(scaled(authorities.rows, total), steps[done : done + STEPS_PER_CHECKPOINT])
             total = authorities.advance(scores, total=F.sum("score"))["total"]
-        hubs, measured = materialize_measured(gather(backward, authorities.rows), total=F.sum("score"))
+        hubs, measured = materialize_measured(backward(authorities.rows), total=F.sum("score"))
     scores = stack(scaled(hubs, measured["total"], "hub"), scaled(authorities.rows, total, "authority")).fillna(0.0)
     return graph.with_names(scores.groupBy("id").agg(*[F.sum(name).alias(name) for name in ("hub", "authority")]))
 
 
-def _parallel_ranks(
-    graph: Digraph, dampings: dict[str, float], flows: dict[str, Column], iterations: int
-) -> DataFrame:
-    """Several rankings of one graph as the columns of one table."""
-    for damping in dampings.values():
-        check_run(graph, iterations, damping, single=True)
-    start = uniform(graph, **dict.fromkeys(dampings, 1.0))
-    restart = uniform(graph, **{name: 1.0 - damping for name, damping in dampings.items()})
-    with graph.arcs("share") as arcs:
-        final = iterate(lambda state: power_step(arcs, state, restart, flows), start, iterations)
-    return graph.with_names(final.withColumns({name: F.col(name) / graph.node_count for name in dampings}))
+def _gathering(arcs: Arcs, aggregate: Column) -> Step:
+    """The step in which each node aggregates what its arcs deliver."""
+    return lambda state: arcs.send(state).groupBy("id").agg(aggregate)

@@ -12,7 +12,7 @@ from linkloom.errors import InputError, require_at_least
 from linkloom.functions.numbers import or_zero
 from linkloom.functions.times import following_days
 from linkloom.operators.graph import Digraph
-from linkloom.plans.hot_keys import HotKeys
+from linkloom.plans.hot_keys import HotKeys, shuffle_partitions
 from linkloom.plans.scratch import LoopState, materialize_measured
 from linkloom.plans.small_tables import stack
 
@@ -23,7 +23,7 @@ REACH_SKETCH_BITS = 9
 
 def daily_sketches(edges: DataFrame, bits: int = DAILY_SKETCH_BITS) -> DataFrame:
     """One small row per day: its number of edges, and sketches of its distinct nodes and pairs."""
-    return edges.groupBy("day").agg(
+    return _few_partitions(edges).groupBy("day").agg(
         F.count("*").alias("edge_count"),
         F.hll_union(F.hll_sketch_agg("src", bits), F.hll_sketch_agg("dst", bits)).alias("node_sketch"),
         F.hll_sketch_agg(F.xxhash64("src", "dst"), bits).alias("pair_sketch"),
@@ -68,7 +68,7 @@ def frequent_keys(edges: DataFrame, share: float = 0.002) -> DataFrame:
         raise InputError(f"share must lie between 0.0002 and 1, not {share!r}")
     kinds = {"src": ["src"], "dst": ["dst"], "pair": ["src", "dst"]}
     hashes = edges.select(*[F.xxhash64(*key).alias(kind) for kind, key in kinds.items()])
-    (candidates,) = hashes.freqItems(list(kinds), share / 2).collect()
+    (candidates,) = _few_partitions(hashes).freqItems(list(kinds), share / 2).collect()
 
     def counter(kind: str, key: list[str]) -> Column:
         ends = [(F.col(end) if end in key else F.lit("")).alias(end) for end in ("src", "dst")]
@@ -108,5 +108,11 @@ def node_reach(graph: Digraph, hops: int = 3, bits: int = REACH_SKETCH_BITS) ->
     return graph.with_names(state.rows.drop("sketch"))
 
 
+def _few_partitions(rows: DataFrame) -> DataFrame:
+    """Each partition yields a summary that one task must merge, so their number should not grow with the input."""
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+
+
 def _distinct(sketch: str) -> Column:
     return F.hll_sketch_estimate(F.hll_union_agg(sketch))

@@ -65,7 +65,8 @@ def daily_heavy_share(edges: DataFrame, count: int) -> DataFrame:
             F.sum("out_degree").alias("heavy_edges"),
         )
     )
-    return totals.join(heavy, "day").withColumn("heavy_edge_ratio", ratio("heavy_edges", "edge_count")).drop("heavy_edges")
+    days = totals.join(heavy, "day")
+    return days.withColumn("heavy_edge_ratio", ratio("heavy_edges", "edge_count")).drop("heavy_edges")
 
 
 def salt_load(edges: DataFrame, count: int, salts: int) -> DataFrame:

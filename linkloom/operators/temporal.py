@@ -11,21 +11,30 @@ from pyspark.sql import functions as F
 
 from linkloom.errors import require_at_least
 from linkloom.functions.numbers import significance_key, without_noise
-from linkloom.functions.times import following_days
 from linkloom.operators.graph import Digraph
-from linkloom.operators.pagerank import DEFAULT_DAMPING, DEFAULT_ITERATIONS, influence, leaders, pagerank
+from linkloom.operators.pagerank import (
+    DEFAULT_DAMPING,
+    DEFAULT_ITERATIONS,
+    Rule,
+    influence,
+    leaders,
+    pagerank,
+    with_influences,
+)
 from linkloom.plans.hot_keys import with_group_totals
 from linkloom.plans.scratch import materialize
 
+_WINDOWS_PER_BLOCK = 7
 
-def daily_ranks(
-    edges: DataFrame,
-    iterations: int = DEFAULT_ITERATIONS,
-    damping: float = DEFAULT_DAMPING,
-    weight: str | None = None,
-) -> DataFrame:
+
+def daily_pairs(edges: DataFrame) -> DataFrame:
+    """The edges counted per day and pair (day, src, dst, weight)."""
+    return edges.groupBy("day", "src", "dst").agg(F.count("*").alias("weight"))
+
+
+def daily_ranks(edges: DataFrame, iterations: int = DEFAULT_ITERATIONS, damping: float = DEFAULT_DAMPING) -> DataFrame:
     """An independent PageRank of each day's edges and endpoints (day, node, rank)."""
-    return pagerank(Digraph(edges, by=["day"], weight=weight), iterations, damping)
+    return pagerank(Digraph(edges, by=["day"]), iterations, damping)
 
 
 def daily_influence(edges: DataFrame, iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
@@ -87,23 +96,42 @@ def spikes(influences: DataFrame, factor: float = 5.0, history: int = 7, least_h
 
 
 def rolling_ranks(edges: DataFrame, days: int, iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
-    """PageRank of the last `days` calendar days up to each day that has an edge (day, node, rank)."""
+    """PageRank of the last `days` calendar days up to each day that has an edge (day, node, rank).
+
+    Neighbouring windows have most of their edges in common. So a block of consecutive windows is one graph with
+    a weight for each, and an edge of seven weekly windows is copied to two blocks rather than seven graphs.
+    """
     require_at_least(1, days=days)
-    daily = _daily_pairs(edges)
+    daily = materialize(daily_pairs(edges))
+    number, width = F.unix_date("day"), _WINDOWS_PER_BLOCK
+    blocks = F.sequence(F.floor(number / width), F.floor((number + days - 1) / width))
+    last_days = {f"window_{index}": F.col("block") * width + index for index in range(width)}
+    weights = {
+        name: F.when((last_day - number).between(0, days - 1), F.col("weight")).otherwise(0)
+        for name, last_day in last_days.items()
+    }
+    graph = Digraph(daily.withColumn("block", F.explode(blocks)).withColumns(weights), ["block"], list(weights))
+
+    present = {name: F.col(f"out_{name}") + F.col(f"in_{name}") > 0 for name in weights}
+    sizes = {f"{name}_size": F.count_if(present[name]) for name in weights}
+    nodes = with_group_totals(graph.nodes, ["block"], ["id"], graph.node_count, **sizes)
+    windows = [
+        F.struct(
+            F.date_from_unix_date(F.when(present[name], last_day).cast("int")).alias("day"),
+            "node",
+            F.try_divide(name, f"{name}_size").alias("rank"),
+        )
+        for name, last_day in last_days.items()
+    ]
+    ranks = with_influences(nodes, graph, {name: Rule(weight=name) for name in weights}, iterations)
     # Four-digit years bound the number of distinct days, so they are safe to broadcast.
-    last_days = F.broadcast(daily.select("day").distinct())
-    windowed = daily.withColumn("day", F.explode(following_days("day", days))).join(last_days, "day", "semi")
-    return daily_ranks(windowed, iterations, weight="count")
+    return ranks.select(F.inline(F.array(*windows))).join(F.broadcast(daily.select("day").distinct()), "day", "semi")
 
 
 def recency_weighted_ranks(
     edges: DataFrame, half_life_days: float = 7.0, iterations: int = DEFAULT_ITERATIONS
 ) -> DataFrame:
     """PageRank (node, rank) in which an edge's weight halves with its age before its sender's last day."""
-    daily = with_group_totals(_daily_pairs(edges), ["src"], ["dst", "day"], last_day=F.max("day"))
-    weight = F.col("count") * F.pow(F.lit(0.5), F.datediff("last_day", "day") / half_life_days)
-    return pagerank(Digraph(daily.withColumn("recency", weight), weight="recency"), iterations)
-
-
-def _daily_pairs(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy("day", "src", "dst").count())
+    daily = with_group_totals(materialize(daily_pairs(edges)), ["src"], ["dst", "day"], last_day=F.max("day"))
+    faded = F.col("weight") * F.pow(F.lit(0.5), F.datediff("last_day", "day") / half_life_days)
+    return pagerank(Digraph(daily.withColumn("weight", faded), weights=["weight"]), iterations)

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from linkloom.plans.hot_keys import HotKeys, shuffle_partitions
 from linkloom.plans.scratch import LoopState
+from linkloom.plans.small_tables import stack
+
+Step = Callable[[DataFrame], DataFrame]
 
 # Steps chained into one Spark plan between two durable copies of a loop's state.
 STEPS_PER_CHECKPOINT = 5
@@ -27,9 +30,15 @@ class Arcs:
     Each iteration then moves only the node state. The arcs of hubs are salted over many partitions, and
     each partition is sorted by destination, so that messages to one node are combined before the shuffle.
     A lost partition is rebuilt from the stored graph. Use as a context manager to release the cache.
+
+    The nodes (id) in `loops` also get an arc to themselves, whose other columns are null. A step can keep a
+    node's state through that arc, without reading the state a second time.
     """
 
-    def __init__(self, rows: DataFrame, hubs: HotKeys, count: int) -> None:
+    def __init__(self, rows: DataFrame, hubs: HotKeys, count: int, loops: DataFrame | None = None) -> None:
+        self.has_loops = loops is not None
+        if loops is not None:
+            rows = stack(rows, loops.select(F.col("id").alias("src"), F.col("id").alias("dst")))
         self._spark = rows.sparkSession
         self._hubs = hubs
         self._key = ["src", "salt"] if hubs else ["src"]
@@ -38,26 +47,29 @@ class Arcs:
         self._rows = rows.repartition(self._partitions, *self._key).sortWithinPartitions("dst")
 
     def __enter__(self) -> Arcs:
+        # Filled now, or each of the chained steps would start a job of its own to fill it.
+        self._rows.persist().select().write.format("noop").mode("append").save()
         self._stage_names = self._spark.conf.get(_STAGE_NAMES_SETTING)
         self._spark.conf.set(_STAGE_NAMES_SETTING, "false")
-        self._rows.persist()
         return self
 
     def __exit__(self, *error: object) -> None:
         self._rows.unpersist()
         self._spark.conf.set(_STAGE_NAMES_SETTING, self._stage_names)
 
-    def send(self, state: DataFrame) -> DataFrame:
+    def send(self, state: DataFrame, every_arc: bool = False) -> DataFrame:
         """Deliver every state row (id, ...) along its node's arcs.
 
         In the result `id` is the receiver and `src` the sender, beside the arc's and the state's columns.
+        With `every_arc`, the arcs of nodes without a state row deliver nulls.
         """
         senders = state.withColumnRenamed("id", "src")
         if self._hubs:
             senders = self._hubs.replicate(senders, ["src"])
         if self._hubs or self._partitions != shuffle_partitions(self._spark):
             senders = senders.repartition(self._partitions, *self._key)
-        return self._rows.join(senders.hint("shuffle_hash"), self._key).withColumnRenamed("dst", "id")
+        sent = self._rows.join(senders.hint("shuffle_hash"), self._key, "left" if every_arc else "inner")
+        return sent.withColumnRenamed("dst", "id")
 
     def _partitions_for(self, count: int) -> int:
         """The session's partition count, unless it is wasteful or too small for the join's hash tables."""
@@ -66,36 +78,43 @@ class Arcs:
         return max(min(shuffle_partitions(self._spark), useful), math.ceil(count / _MOST_ARCS_PER_PARTITION))
 
 
-def repeat(step: Callable[[DataFrame], DataFrame], rows: DataFrame, times: int) -> DataFrame:
-    """Chain a step lazily. It must read its input only once, or the plan doubles with every step."""
-    for _ in range(times):
+def is_loop() -> Column:
+    """True for the rows that `Arcs.send` delivers from a node to itself."""
+    return F.col("src") == F.col("id")
+
+
+def chain(rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
+    """Apply steps lazily. Each must read its input only once, or the plan doubles with every step."""
+    for step in steps:
         rows = step(rows)
     return rows
 
 
-def iterate(step: Callable[[DataFrame], DataFrame], start: DataFrame, times: int) -> DataFrame:
-    """Apply a step a fixed number of times, with a durable copy of the state every few steps."""
+def iterate(start: DataFrame, steps: Sequence[Step]) -> DataFrame:
+    """Carry out the steps, with a durable copy of the state after every few of them and after the last."""
     state = LoopState(start)
-    for done in range(0, times, STEPS_PER_CHECKPOINT):
-        state.advance(repeat(step, state.rows, min(STEPS_PER_CHECKPOINT, times - done)))
+    for done in range(0, len(steps), STEPS_PER_CHECKPOINT):
+        state.advance(chain(state.rows, steps[done : done + STEPS_PER_CHECKPOINT]))
     return state.rows
 
 
 def spread_minimum(arcs: Arcs, seeds: DataFrame, offer: Column, by: Sequence[str] = ()) -> DataFrame:
-    """Spread values from `seeds` (*by, id, value) until no node is offered a smaller one.
+    """Spread values from `seeds` (*by, id, value) over arcs with loops until no node is offered a smaller one.
 
     `offer` computes what an arc's receiver is offered from the sender's `value` and the arc's columns; null
-    offers nothing. Only nodes that have just improved send. Each group of `by` spreads on its own.
+    offers nothing. Only nodes that have just improved make offers. Each group of `by` spreads on its own.
     """
+    if not arcs.has_loops:
+        raise ValueError("values can only spread over arcs with loops, through which the nodes keep them")
+    value = F.when(is_loop(), F.col("value")).when(F.col("improved"), offer)
+    best, known = F.min(value), F.min(F.when(is_loop(), F.col("value")))
+    outcome = [best.alias("value"), (~best.eqNullSafe(known)).alias("improved")]
+
+    def hop(state: DataFrame) -> DataFrame:
+        return arcs.send(state).where(value.isNotNull()).groupBy(*by, "id").agg(*outcome)
+
     state = LoopState(seeds.withColumn("improved", F.lit(True)))
     while True:
-        offers = arcs.send(state.rows.where("improved")).select(*by, "id", offer.alias("value"))
-        known = state.rows.select(*by, "id", "value", F.col("value").alias("known"))
-        best = (
-            known.unionByName(offers.where(F.col("value").isNotNull()), allowMissingColumns=True)
-            .groupBy(*by, "id")
-            .agg(F.min("value").alias("value"), F.min("known").alias("known"))
-            .select(*by, "id", "value", (~F.col("value").eqNullSafe(F.col("known"))).alias("improved"))
-        )
-        if not state.advance(best, improved=F.count_if("improved"))["improved"]:
+        hopped = chain(state.rows, [hop] * STEPS_PER_CHECKPOINT)
+        if not state.advance(hopped, improved=F.count_if("improved"))["improved"]:
             return state.rows.drop("improved")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.rows import named
@@ -25,6 +25,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows from which a key is worth salting."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """A bounded set of keys, known by their 64-bit hashes, and the number of salts to spread each over.
@@ -45,7 +50,7 @@ class HotKeys:
         rows, so only those P are candidates.
         """
         spark = counts.sparkSession
-        threshold = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        threshold = hot_key_rows(spark)
         if largest is not None and largest < threshold:
             return cls()
         partitions = shuffle_partitions(spark)
@@ -54,9 +59,9 @@ class HotKeys:
         return cls(tuple(row[0] for row in found), salts=4 * min(partitions, 1_000))
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str]) -> HotKeys:
-        """Find the hot keys of a table by counting its rows."""
-        return cls.from_counts(rows.groupBy(*key).count(), key, "count")
+    def of(cls, rows: DataFrame, key: Sequence[str], row_count: int | None = None) -> HotKeys:
+        """Find the hot keys of a table by counting its rows. Passing its `row_count` may save the scan."""
+        return cls.from_counts(rows.groupBy(*key).count(), key, "count", row_count)
 
     def __bool__(self) -> bool:
         return bool(self.fingerprints)
@@ -117,12 +122,15 @@ class HotKeys:
 
 
 def with_group_totals(
-    rows: DataFrame, key: Sequence[str], spread_by: Sequence[str], /, **totals: Column
+    rows: DataFrame, key: Sequence[str], spread_by: Sequence[str], row_count: int | None = None, /, **totals: Column
 ) -> DataFrame:
-    """Add aggregates of each group to its rows. Unlike a window, no task has to hold a whole group.
+    """Add aggregates of each group to its rows, without any task having to hold a large group.
 
     `rows` is read twice, so it should be a stored table or cheap to derive from one. Keys must not be null.
+    If the table's `row_count` shows that no group can be large, a window does the work instead.
     """
+    if row_count is not None and row_count < hot_key_rows(rows.sparkSession):
+        return rows.withColumns({name: total.over(Window.partitionBy(*key)) for name, total in totals.items()})
     groups = rows.groupBy(*key).agg(F.count("*").alias("_rows"), *named(totals))
     groups, measured = materialize_measured(groups, largest=F.max("_rows"))
     hot = HotKeys.from_counts(groups, key, "_rows", measured["largest"] or 0)

@@ -93,5 +93,7 @@ class LoopState:
 
 def _write(rows: DataFrame, path: str, metrics: dict[str, Column]) -> tuple[DataFrame, dict[str, Any]]:
     observation = Observation()
-    (rows.observe(observation, *named(metrics)) if metrics else rows).write.parquet(path)
+    observed = rows.observe(observation, *named(metrics)) if metrics else rows
+    # Most columns here are nearly unique ids, for which building dictionaries is wasted time.
+    observed.write.option("parquet.enable.dictionary", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get if metrics else {}

@@ -21,7 +21,8 @@ def spam_node_model(
 ) -> DataFrame:
     """Score every node as a spam sender. Verdicts from `held_out_from` on only measure the quality."""
     tables = GraphTables(spark, folder)
-    return spam.train_and_score(tables.edges(), tables.read("node_labels"), held_out_from, output or scratch_path(spark))
+    labels = tables.read("node_labels")
+    return spam.train_and_score(tables.edges(), labels, held_out_from, output or scratch_path(spark))
 
 
 def link_prediction_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

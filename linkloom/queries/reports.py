@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.jobs import RunAllJob, reports
@@ -65,7 +67,7 @@ def report_scale_study(spark: SparkSession, folder: str) -> DataFrame:
     """Scoring time for growing edge samples, beside the last rank change of the whole graph's ranking."""
     tables = GraphTables(spark, folder)
     graph = _listed_graph(tables)
-    trials = skew_study.run_trials(tables.edges(), RunAllJob.scale_fractions, RunAllJob.heavy_keys, RunAllJob.salt_buckets)
+    trials = _trials(tables, RunAllJob.scale_fractions)
     trace = traced_pagerank(graph, RunAllJob.iterations).convergence
     return reports.scale_study(skew_study.summary(spark, trials), trace, graph.node_count, RunAllJob.iterations)
 
@@ -73,16 +75,21 @@ def report_scale_study(spark: SparkSession, folder: str) -> DataFrame:
 def report_skew_mitigation(spark: SparkSession, folder: str) -> DataFrame:
     """Plain against salted scoring of the whole graph, with each one's own count and sum of scores."""
     tables = GraphTables(spark, folder)
-    (trial,) = skew_study.run_trials(tables.edges(), [1.0], RunAllJob.heavy_keys, RunAllJob.salt_buckets)
+    (trial,) = _trials(tables, [1.0])
     runs = {"baseline": trial.baseline, "salted_join": trial.salted}
     evidence = literal_table(
         spark,
         [(name, run.scored_nodes, run.score_sum) for name, run in runs.items()],
         "strategy string, scored_nodes bigint, score_sum double",
     )
-    times = reports.skew_mitigation(skew_study.summary(spark, [trial]), tables.listed_nodes().count(), RunAllJob.iterations)
+    node_count = tables.listed_nodes().count()
+    times = reports.skew_mitigation(skew_study.summary(spark, [trial]), node_count, RunAllJob.iterations)
     return times.join(evidence, "strategy")
 
 
+def _trials(tables: GraphTables, fractions: Sequence[float]) -> list[skew_study.Trial]:
+    return skew_study.run_trials(tables.edges(), fractions, RunAllJob.heavy_keys, RunAllJob.salt_buckets)
+
+
 def _listed_graph(tables: GraphTables) -> Digraph:
     return Digraph(tables.edges(), node_list=tables.listed_nodes())

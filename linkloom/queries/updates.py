@@ -10,10 +10,11 @@ from linkloom.functions.times import day_text
 from linkloom.incremental.batches import in_arrival_order
 from linkloom.incremental.node_list import NodeList
 from linkloom.incremental.pair_table import PairTable
-from linkloom.incremental.ranks import DailyRankPanel, RankTable, ResumableRanking, daily_pairs
+from linkloom.incremental.ranks import DailyRankPanel, RankTable, ResumableRanking
 from linkloom.incremental.triangle_counts import TriangleCounts
 from linkloom.operators.cleaning import clean_edges, dated
 from linkloom.operators.graph import Digraph
+from linkloom.operators.temporal import daily_pairs
 from linkloom.plans.scratch import scratch_path
 from linkloom.queries import sql
 from linkloom.sources.tables import GraphTables
@@ -96,7 +97,7 @@ def pagerank_warm_start(spark: SparkSession, folder: str, output: str | None = N
     ranks.create(graph)
     before = ranks.read().withColumnRenamed("rank", "old_rank")
     added = tables.feed_edges().select("src", "dst", F.lit(1).alias("weight"))
-    ranks.update(Digraph(graph.pairs.unionByName(added), weight="weight"), iterations=5)
+    ranks.update(Digraph(graph.pairs.unionByName(added), weights=["weight"]), iterations=5)
     return before.join(ranks.read(), "node", "right")
 
 

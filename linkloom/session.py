@@ -6,18 +6,25 @@ import os
 
 from pyspark.sql import SparkSession
 
+# Loops build many small plans, so they gain from keeping more compiled code and from not recording the Python
+# line behind every column expression. No result depends on these settings.
+SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str = "linkloom") -> SparkSession:
-    """Return a session with adaptive execution on and times shown in UTC.
+    """Return a session with `SETTINGS` that logs only warnings and errors.
 
     The master comes from the SPARK_MASTER environment variable if that is set, else from spark-submit,
     else it is local. Memory, shuffle partitions and the checkpoint folder are left to the cluster.
     """
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-    )
+    builder = SparkSession.builder.appName(app_name).config(map=SETTINGS)
     if master := os.environ.get("SPARK_MASTER"):
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    spark.sparkContext.setLogLevel("WARN")
+    return spark

@@ -49,11 +49,12 @@ def audit(lines: DataFrame) -> DataFrame:
 
 
 def ingest(lines: DataFrame, output: str) -> DataFrame:
-    """Write accepted lines to `<output>/edges` and all others to `<output>/quarantine`; return the edges."""
+    """Write accepted lines to `<output>/edges` and rejected ones to `<output>/quarantine`; return the edges."""
     classified = materialize(classify_lines(lines))
     accepted = F.col("outcome").isin(*ACCEPTED_OUTCOMES)
     edges = classified.where(accepted).select("file_name", "line_no", *_COLUMNS)
-    rejected = classified.where(~accepted).select("file_name", "line_no", "line", F.col("outcome").alias("reason"))
+    proper_header = (F.col("outcome") == "header") & (F.col("line_no") == 1)
+    rejected = classified.where(~accepted & ~proper_header).drop(*_COLUMNS).withColumnRenamed("outcome", "reason")
     rejected.write.parquet(f"{output}/quarantine", mode="overwrite")
     edges.write.parquet(f"{output}/edges", mode="overwrite")
     return lines.sparkSession.read.schema(edges.schema).parquet(f"{output}/edges")

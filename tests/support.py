@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timezone
@@ -41,6 +43,13 @@ def as_dict(frame: DataFrame) -> dict:
     return found
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A connection in which the folder's graph tables are views."""
     connection = duckdb.connect()
