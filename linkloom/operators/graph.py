@@ -134,10 +134,10 @@ class Digraph(_Graph):
         looked_up = self.at_ends(self.pairs, "id", *[f"out_{name}" for name in self.weights])
         return looked_up.select(F.col(src).alias("src"), F.col(dst).alias("dst"), *columns)
 
-    def arcs(self, *columns: str | Column, reverse: bool = False, with_loops: bool = False) -> Arcs:
-        """`numbered_pairs`, ready for a loop."""
+    def arcs(self, *columns: str | Column, reverse: bool = False, with_loops: bool = False, states: int = 1) -> Arcs:
+        """`numbered_pairs`, ready for a loop that keeps up to `states` rows per node."""
         rows = self.numbered_pairs(*columns, reverse=reverse)
-        return Arcs(rows, self.hub_ids, self.pair_count, self.nodes if with_loops else None)
+        return Arcs(rows, self.hub_ids, states * self.pair_count, self.nodes if with_loops else None)
 
 
 class LinkGraph(_Graph):
@@ -158,7 +158,7 @@ class LinkGraph(_Graph):
         ordered_ids: bool = False,
         sums: dict[str, tuple[Column, Column]] | None = None,
     ) -> None:
-        self.links = links
+        self.links, self.ordered_ids = links, ordered_ids
         sums = sums or {}
         nodes = (
             links.select(*by, both_ends(node=("u", "v"), **sums))
@@ -185,7 +185,7 @@ class LinkGraph(_Graph):
         """Every link from both sides (*by, node, neighbour), with the chosen columns of the link."""
         return self.links.select(*self.by, both_ends(node=("u", "v"), neighbour=("v", "u")), *columns)
 
-    def arcs(self, with_loops: bool = False) -> Arcs:
-        """Every link in both directions between ids, ready for a loop."""
+    def arcs(self, with_loops: bool = False, states: int = 1) -> Arcs:
+        """Every link in both directions between ids, ready for a loop that keeps up to `states` rows per node."""
         rows = self.at_ends(self.links, "id").select(both_ends(src=("u_id", "v_id"), dst=("v_id", "u_id")))
-        return Arcs(rows, self.hub_ids, 2 * self.link_count, self.nodes if with_loops else None)
+        return Arcs(rows, self.hub_ids, 2 * states * self.link_count, self.nodes if with_loops else None)

@@ -18,13 +18,13 @@ _BEFORE_ALL_TIMES = -(2**63)
 
 def hop_distances(graph: Digraph, watchlists: DataFrame) -> DataFrame:
     """Per list and reachable node: the fewest directed `hops` from a member, and the smallest such member."""
+    members, list_count = _members(graph, watchlists)
     members, measured = materialize_measured(
-        _members(graph, watchlists).orderBy("node").withColumn("value", F.monotonically_increasing_id()),
-        last=or_zero(F.max("value")),
+        members.orderBy("node").withColumn("value", F.monotonically_increasing_id()), last=or_zero(F.max("value"))
     )
     # A route is one number, hops * stride + the member's place by name, so the smallest number is the best route.
     stride = measured["last"] + 1
-    with graph.arcs(with_loops=True) as arcs:
+    with graph.arcs(with_loops=True, states=list_count) as arcs:
         reached = spread_minimum(arcs, members.drop("node"), F.col("value") + stride, by=["list_name"])
     routes = reached.withColumns({"hops": F.expr(f"int(value div {stride})"), "value": F.col("value") % stride})
     names = members.select("value", F.col("node").alias("nearest_member"))
@@ -35,9 +35,10 @@ def hop_distances(graph: Digraph, watchlists: DataFrame) -> DataFrame:
 def earliest_arrivals(edges: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Per list and non-member: the first time at which a chain of ever later edges from a member arrives."""
     graph = Digraph(edges.select("src", "dst", F.unix_micros("timestamp").alias("time")), per=["time"])
-    seeds = _members(graph, watchlists).select("list_name", "id", F.lit(_BEFORE_ALL_TIMES).alias("value"))
+    members, list_count = _members(graph, watchlists)
+    seeds = members.select("list_name", "id", F.lit(_BEFORE_ALL_TIMES).alias("value"))
     if_later = F.when(F.col("time") > F.col("value"), F.col("time"))
-    with graph.arcs("time", with_loops=True) as arcs:
+    with graph.arcs("time", with_loops=True, states=list_count) as arcs:
         reached = spread_minimum(arcs, seeds, if_later, by=["list_name"])
     others = graph.with_names(reached.where(F.col("value") != _BEFORE_ALL_TIMES))
     return others.select("list_name", "node", F.timestamp_micros("value").alias("reached_at"))
@@ -55,7 +56,7 @@ def betweenness(graph: LinkGraph, pivots: int = 32, seed: int = 0) -> DataFrame:
     chosen = graph.nodes.orderBy(F.xxhash64(F.lit(seed), "node"), "node").limit(pivots)
     start = materialize(chosen.select(F.col("id").alias("pivot"), "id", F.lit(1.0).alias("paths")))
     credits = [graph.nodes.select("id", F.lit(0.0).alias("credit"))]
-    with graph.arcs() as arcs:
+    with graph.arcs(states=pivots) as arcs:
         layers = _path_layers(arcs, start)
         beyond = layers[-1].withColumn("onward", F.lit(0.0))
         for distance in range(len(layers) - 2, 0, -1):
@@ -96,7 +97,10 @@ def _path_layers(arcs: Arcs, start: DataFrame) -> list[DataFrame]:
         layers.append(layer)
 
 
-def _members(graph: Digraph, watchlists: DataFrame) -> DataFrame:
-    """The members of the named lists that are nodes of the graph (list_name, node, id)."""
+def _members(graph: Digraph, watchlists: DataFrame) -> tuple[DataFrame, int]:
+    """The members of named lists that are in the graph (list_name, node, id), and about how many lists they form."""
     entries = watchlists.where(F.col("list_name").isNotNull()).select("list_name", F.col("node_id").alias("node"))
-    return materialize(entries.distinct().join(graph.nodes.select("node", "id"), "node"))
+    members, measured = materialize_measured(
+        entries.distinct().join(graph.nodes.select("node", "id"), "node"), lists=F.approx_count_distinct("list_name")
+    )
+    return members, measured["lists"]

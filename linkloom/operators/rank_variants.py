@@ -17,12 +17,13 @@ from linkloom.operators.pagerank import (
     check_parameters,
     restarting_step,
     share,
+    top_ranks,
     uniform,
     with_influences,
 )
 from linkloom.plans.arcs import STEPS_PER_CHECKPOINT, Arcs, Step, chain, iterate
 from linkloom.plans.hot_keys import with_group_totals
-from linkloom.plans.ranking import with_standing
+from linkloom.plans.ranking import top_per_group, with_standing
 from linkloom.plans.scratch import LoopState, materialize, materialize_measured
 from linkloom.plans.small_tables import stack
 
@@ -67,6 +68,24 @@ def rank_standing(graph: Digraph) -> DataFrame:
     )
 
 
+def rank_attribution(
+    graph: Digraph, count: int, sources: int, iterations: int = DEFAULT_ITERATIONS, damping: float = DEFAULT_DAMPING
+) -> DataFrame:
+    """For the `count` highest-ranked nodes, the `sources` senders that gave them most in the last iteration."""
+    require_at_least(1, iterations=iterations)
+    senders = with_influences(graph.nodes, graph, {"influence": Rule(damping)}, iterations - 1).select(
+        F.col("node").alias("src"), (damping * ratio("influence", "out_weight") / graph.node_count).alias("per_edge")
+    )
+    flows = graph.hubs.join(graph.pairs, materialize(senders), ["src"], ["dst"])
+    flows = flows.select(F.col("dst").alias("node"), "src", (F.col("weight") * F.col("per_edge")).alias("contribution"))
+    rank = F.lit(1.0 - damping) / max(graph.node_count, 1) + F.sum("contribution")
+    top = materialize(top_ranks(flows.groupBy("node").agg(rank.alias("rank")), count))
+    largest_first = [significance_key("contribution").desc(), "src"]
+    explained = top_per_group(graph.hubs.join(flows, top, ["node"], ["src"]), ["node"], largest_first, sources)
+    rank_share = ratio("contribution", "rank").alias("rank_share")
+    return explained.select("node", "rank", "position", "src", "contribution", rank_share)
+
+
 def converged_pagerank(
     graph: Digraph, damping: float = DEFAULT_DAMPING, tolerance: float = 1e-3, max_iterations: int = 300
 ) -> DataFrame:
@@ -108,7 +127,11 @@ def personalized_pagerank(
     weight = F.col("weight")
     entries = watchlists.where(F.col("list_name").isNotNull() & (weight > 0) & (weight < float("inf")))
     entries = entries.groupBy("list_name", F.col("node_id").alias("node"), "weight").count()
-    members, measured = materialize_measured(entries.join(graph.nodes.select("node", "id"), "node"), count=F.count("*"))
+    members, measured = materialize_measured(
+        entries.join(graph.nodes.select("node", "id"), "node"),
+        count=F.count("*"),
+        lists=F.approx_count_distinct("list_name"),
+    )
     per_list = (["list_name"], ["id"], measured["count"])
     # Weights are first taken relative to the list's largest, so that their sum cannot overflow.
     scaled = with_group_totals(members, *per_list, largest=F.max("weight"))
@@ -116,7 +139,7 @@ def personalized_pagerank(
     shares = with_group_totals(scaled, *per_list, total=F.sum("weight"))
     start = materialize(shares.select("list_name", "id", (weight / F.col("total")).alias("influence")))
     restart = start.withColumn("influence", (1.0 - damping) * F.col("influence"))
-    with graph.arcs(share()) as arcs:
+    with graph.arcs(share(), states=measured["lists"]) as arcs:
         final = iterate(start, [restarting_step(arcs, restart, damping, ["list_name"])] * iterations)
     reached = graph.with_names(final.where(F.col("influence") > 0))
     return reached.select("list_name", "node", F.col("influence").alias("rank"))

@@ -9,6 +9,7 @@ from linkloom.errors import InputError, require_at_least
 from linkloom.functions.ids import is_edge, link_ends
 from linkloom.functions.numbers import or_zero, ratio
 from linkloom.functions.rows import both_ends
+from linkloom.operators.components import connected_components
 from linkloom.operators.graph import Digraph, LinkGraph
 from linkloom.operators.triangles import common_neighbours
 from linkloom.plans.hot_keys import HotKeys, shuffle_partitions, with_group_totals
@@ -125,6 +126,13 @@ def similar_sources(edges: DataFrame, threshold: float = 0.5, least_targets: int
     return _unfold(graph, members, matches.union(among_copies))
 
 
+def sender_rings(edges: DataFrame, least_size: int = 3) -> DataFrame:
+    """The groups of sources that chains of `similar_sources` connect (node, ring, ring_size, similar_count)."""
+    matches = LinkGraph(materialize(similar_sources(edges).select(*link_ends("src_a", "src_b"))))
+    rings = connected_components(matches).toDF("node", "ring", "ring_size").where(F.col("ring_size") >= least_size)
+    return rings.join(matches.nodes.select("node", F.col("degree").alias("similar_count")), "node")
+
+
 def _equal_sets(targets: DataFrame) -> DataFrame:
     """Per source (node, degree): the `lead` of the sources with its set, by 128-bit digest, and their number."""
     halves = [F.bit_xor(F.xxhash64(F.lit(seed), "neighbour")).alias(f"digest_{seed}") for seed in (1, 2)]

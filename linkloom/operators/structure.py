@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkloom.functions.ids import link_ends
 from linkloom.functions.numbers import or_zero, possible_pairs, ratio
 from linkloom.functions.rows import both_ends
 from linkloom.operators.clustering import node_clustering
 from linkloom.operators.degrees import traffic_graph
 from linkloom.operators.graph import LinkGraph
 from linkloom.operators.triangles import triangles
+from linkloom.plans.hot_keys import with_group_totals
+from linkloom.plans.scratch import materialize
 from linkloom.plans.small_tables import side_by_side, stack
 
 TRIANGLE_PATTERNS = (
@@ -118,6 +121,34 @@ def daily_growth(edges: DataFrame) -> DataFrame:
     return days.withColumns({f"total_{kind}": F.sum(f"new_{kind}").over(Window.orderBy("day")) for kind in kinds})
 
 
+def link_retention(edges: DataFrame) -> DataFrame:
+    """Of the links first used in each calendar week, how many are used again in each week from then on."""
+    # The windows run over one link's weeks and over one cohort's weeks, both bounded by the calendar.
+    used = edges.select(*link_ends(), F.trunc("day", "week").alias("week")).distinct()
+    cohorts = (
+        used.withColumn("first_week", F.min("week").over(Window.partitionBy("u", "v")))
+        .groupBy("first_week", (F.datediff("week", "first_week") / 7).cast("int").alias("weeks_later"))
+        .agg(F.count("*").alias("link_count"))
+    )
+    cohort_size = F.max("link_count").over(Window.partitionBy("first_week"))
+    return cohorts.withColumn("retention", F.col("link_count") / cohort_size)
+
+
+def backbone(edges: DataFrame, significance: float = 0.05) -> DataFrame:
+    """The pairs that carry more of their sender's edges than chance would explain.
+
+    `p_value` is the chance of so large a share if the sender split its edges among its receivers at random
+    (the disparity filter of Serrano, Boguñá and Vespignani 2009). Unlike a fixed least number of edges, this
+    keeps the favourite contacts of quiet senders and drops the routine ones of hubs.
+    """
+    pairs = materialize(edges.groupBy("src", "dst").agg(F.count("*").alias("edge_count")))
+    pairs = with_group_totals(pairs, ["src"], ["dst"], sent=F.sum("edge_count"), receivers=F.count("*"))
+    share = F.col("edge_count") / F.col("sent")
+    p_value = F.pow(1.0 - share, F.col("receivers") - 1)
+    judged = pairs.select("src", "dst", "edge_count", share.alias("share"), p_value.alias("p_value"))
+    return judged.where(F.col("p_value") < significance)
+
+
 def _degree_pairs(graph: LinkGraph) -> DataFrame:
     """The degrees at the two ends of every link, taken in both directions."""
     sides = both_ends(degree=("u_degree", "v_degree"), neighbour_degree=("v_degree", "u_degree"))

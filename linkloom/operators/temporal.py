@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from linkloom.errors import require_at_least
+from linkloom.errors import InputError, require_at_least
 from linkloom.functions.numbers import significance_key, without_noise
 from linkloom.operators.graph import Digraph
 from linkloom.operators.pagerank import (
@@ -37,6 +37,13 @@ def daily_ranks(edges: DataFrame, iterations: int = DEFAULT_ITERATIONS, damping:
     return pagerank(Digraph(edges, by=["day"]), iterations, damping)
 
 
+def period_ranks(edges: DataFrame, period: str, iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
+    """`daily_ranks` for each calendar week (from Monday), month, quarter or year; `day` is the period's first."""
+    if period not in ("week", "month", "quarter", "year"):
+        raise InputError(f"period must be week, month, quarter or year, not {period!r}")
+    return daily_ranks(edges.withColumn("day", F.trunc("day", period)), iterations)
+
+
 def daily_influence(edges: DataFrame, iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
     """Each day's ranks times that day's number of nodes (day, node, influence)."""
     return influence(Digraph(edges, by=["day"]), iterations)

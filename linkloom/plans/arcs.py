@@ -17,8 +17,8 @@ Step = Callable[[DataFrame], DataFrame]
 # Steps chained into one Spark plan between two durable copies of a loop's state.
 STEPS_PER_CHECKPOINT = 5
 
-_TARGET_ARCS_PER_PARTITION = 1_000_000
-_MOST_ARCS_PER_PARTITION = 20_000_000
+_TARGET_MESSAGES_PER_TASK = 1_000_000
+_MOST_MESSAGES_PER_TASK = 20_000_000
 
 # With stage numbers left out of generated class names, the steps of a loop share their compiled code.
 _STAGE_NAMES_SETTING = "spark.sql.codegen.useIdInClassName"
@@ -31,18 +31,19 @@ class Arcs:
     each partition is sorted by destination, so that messages to one node are combined before the shuffle.
     A lost partition is rebuilt from the stored graph. Use as a context manager to release the cache.
 
-    The nodes (id) in `loops` also get an arc to themselves, whose other columns are null. A step can keep a
-    node's state through that arc, without reading the state a second time.
+    `messages` is the most rows that one step delivers, from which the partitions are sized. The nodes (id) in
+    `loops` also get an arc to themselves, whose other columns are null. A step can keep a node's state through
+    that arc, without reading the state a second time.
     """
 
-    def __init__(self, rows: DataFrame, hubs: HotKeys, count: int, loops: DataFrame | None = None) -> None:
+    def __init__(self, rows: DataFrame, hubs: HotKeys, messages: int, loops: DataFrame | None = None) -> None:
         self.has_loops = loops is not None
         if loops is not None:
             rows = stack(rows, loops.select(F.col("id").alias("src"), F.col("id").alias("dst")))
         self._spark = rows.sparkSession
         self._hubs = hubs
         self._key = ["src", "salt"] if hubs else ["src"]
-        self._partitions = self._partitions_for(count)
+        self._partitions = self._partitions_for(messages)
         rows = hubs.spread(rows, ["src"], rows.columns) if hubs else rows
         self._rows = rows.repartition(self._partitions, *self._key).sortWithinPartitions("dst")
 
@@ -71,11 +72,11 @@ class Arcs:
         sent = self._rows.join(senders.hint("shuffle_hash"), self._key, "left" if every_arc else "inner")
         return sent.withColumnRenamed("dst", "id")
 
-    def _partitions_for(self, count: int) -> int:
+    def _partitions_for(self, messages: int) -> int:
         """The session's partition count, unless it is wasteful or too small for the join's hash tables."""
         cores = self._spark.sparkContext.defaultParallelism
-        useful = max(cores, math.ceil(count / _TARGET_ARCS_PER_PARTITION))
-        return max(min(shuffle_partitions(self._spark), useful), math.ceil(count / _MOST_ARCS_PER_PARTITION))
+        useful = max(cores, math.ceil(messages / _TARGET_MESSAGES_PER_TASK))
+        return max(min(shuffle_partitions(self._spark), useful), math.ceil(messages / _MOST_MESSAGES_PER_TASK))
 
 
 def is_loop() -> Column:

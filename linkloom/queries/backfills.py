@@ -144,4 +144,5 @@ SELECT * EXCLUDE (rank_range) FROM volatility"""
 
 
 def _backfill(job: FeedJob, folder: str) -> DataFrame:
-    return job.catch_up(replay(GraphTables(job.spark, folder).read("edge_feed"), f"{job.output}/landing"))
+    job.run(replay(GraphTables(job.spark, folder).read("edge_feed"), f"{job.output}/landing"))
+    return job.result()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.functions.times import day_text
-from linkloom.operators import paths, sketches
+from linkloom.operators import paths, sample_checks, sketches
 from linkloom.operators.degrees import node_degrees
 from linkloom.operators.graph import Digraph, LinkGraph
 from linkloom.plans.scratch import scratch_path
@@ -38,3 +38,13 @@ def approx_node_reach(spark: SparkSession, folder: str) -> DataFrame:
 def approx_betweenness(spark: SparkSession, folder: str) -> DataFrame:
     """How often each node lies on shortest paths, which marks the brokers between communities."""
     return paths.betweenness(LinkGraph.from_edges(GraphTables(spark, folder).edges()))
+
+
+def triangle_sample_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """The error of the triangle estimate at several sample sizes, for choosing the smallest that will do."""
+    return sample_checks.triangle_accuracy(GraphTables(spark, folder).edges(), [0.05, 0.1, 0.25, 0.3, 0.5])
+
+
+def sample_rank_fidelity(spark: SparkSession, folder: str) -> DataFrame:
+    """The measured size of growing edge samples, and how well their rankings agree with the whole graph's."""
+    return sample_checks.rank_fidelity(GraphTables(spark, folder).edges(), [0.1, 0.3, 0.6], top_count=20)

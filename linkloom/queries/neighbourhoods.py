@@ -57,3 +57,19 @@ targets AS MATERIALIZED (
 SELECT a.src AS src_a, b.src AS src_b, count(*) AS shared_targets, count(*) / (a.size + b.size - count(*)) AS jaccard
 FROM targets a JOIN targets b ON a.dst = b.dst AND a.src < b.src
 GROUP BY a.src, b.src, a.size, b.size HAVING jaccard >= 0.5"""
+
+
+def sender_rings(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups of three or more senders that work through the same receivers."""
+    return similarity.sender_rings(GraphTables(spark, folder).edges())
+
+
+SENDER_RINGS_SQL = f"""
+WITH RECURSIVE alike AS MATERIALIZED (
+    SELECT unnest([src_a, src_b]) AS node, unnest([src_b, src_a]) AS other FROM ({SIMILAR_SOURCES_SQL})),
+connected(node, other) AS (
+    SELECT * FROM alike
+    UNION SELECT connected.node, alike.other FROM connected JOIN alike ON alike.node = connected.other)
+SELECT node, min(other) AS ring, count(*) AS ring_size,
+    (SELECT count(*) FROM alike WHERE alike.node = connected.node) AS similar_count
+FROM connected GROUP BY node HAVING ring_size >= 3"""

@@ -138,3 +138,30 @@ days AS (
 SELECT *, sum(new_nodes) OVER so_far::BIGINT AS total_nodes, sum(new_links) OVER so_far::BIGINT AS total_links,
     sum(new_triangles) OVER so_far::BIGINT AS total_triangles
 FROM days WINDOW so_far AS (ORDER BY day)"""
+
+
+def link_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How long links last: of those first used in each week, the share that is used in each later week."""
+    cohorts = structure.link_retention(GraphTables(spark, folder).dated_edges())
+    return cohorts.withColumn("first_week", day_text("first_week"))
+
+
+LINK_RETENTION_SQL = f"""
+WITH {sql.DATED},
+used AS (SELECT DISTINCT least(src, dst) AS u, greatest(src, dst) AS v, date_trunc('week', time) AS week FROM dated),
+cohorts AS (SELECT u, v, min(week) AS began, count(*) OVER (PARTITION BY min(week)) AS size FROM used GROUP BY u, v)
+SELECT strftime(began, '%Y-%m-%d') AS first_week, (date_diff('day', began, week) / 7)::INT AS weeks_later,
+    count(*) AS link_count, count(*) / size AS retention
+FROM used JOIN cohorts USING (u, v) GROUP BY began, week, size"""
+
+
+def backbone_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The graph thinned to each sender's significantly favoured contacts."""
+    return structure.backbone(GraphTables(spark, folder).edges())
+
+
+BACKBONE_PAIRS_SQL = f"""
+WITH {sql.EDGES}
+SELECT src, dst, count(*) AS edge_count, count(*) / sum(count(*)) OVER sender AS share,
+    pow(1 - share, count(*) OVER sender - 1) AS p_value
+FROM edges GROUP BY src, dst WINDOW sender AS (PARTITION BY src) QUALIFY p_value < 0.05"""

@@ -12,6 +12,7 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
+import xxhash
 
 Neighbours = Mapping[str, set[str]]
 
@@ -32,6 +33,20 @@ def is_edge(src: str | None, dst: str | None) -> bool:
     return bool(src and dst and src != dst)
 
 
+def spark_hash(*parts: bytes) -> int:
+    """Spark's xxhash64 of several values, unsigned."""
+    state = 42
+    for part in parts:
+        state = xxhash.xxh64_intdigest(part, seed=state)
+    return state
+
+
+def draw(seed: int, first: str, second: str, *numbers: int) -> float:
+    """The number in [0, 1) by which a link, or a numbered copy of an edge, is sampled."""
+    copies = [number.to_bytes(8, "little") for number in numbers]
+    return (spark_hash(seed.to_bytes(4, "little"), first.encode(), second.encode(), *copies) >> 11) / 2**53
+
+
 class LocalGraph:
     """The edges of a graph folder, or of a list of pairs, in memory."""
 

@@ -8,7 +8,6 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
 
 import numpy as np
-import xxhash
 from pytest import approx
 
 from tests import brute_force
@@ -49,7 +48,7 @@ def salt_bucket_load(rows: Rows, graph: LocalGraph) -> None:
     heavy, buckets = sorted(sent, key=lambda src: (-sent[src], src))[:10], defaultdict(list)
     for src, dst in graph.edges:
         if src in heavy:
-            digest = xxhash.xxh64_digest(dst.encode(), seed=xxhash.xxh64_intdigest(src.encode(), seed=42))
+            digest = brute_force.spark_hash(src.encode(), dst.encode()).to_bytes(8, "big")
             buckets[src, int.from_bytes(digest, "big", signed=True) % 12].append(dst)
     assert_same_rows(rows, [(*key, len(to), len(set(to)), len(to) / sent[key[0]]) for key, to in buckets.items()])
 
@@ -189,6 +188,33 @@ def approx_betweenness(rows: Rows, graph: LocalGraph) -> None:
     assert np.corrcoef([[estimates[node], exact[node]] for node in graph.nodes], rowvar=False)[0, 1] > 0.9
 
 
+def triangle_sample_accuracy(rows: Rows, graph: LocalGraph) -> None:
+    def count(part: LocalGraph) -> int:
+        return sum(part.support(*link) for link in part.links) // 3
+
+    expected = []
+    for fraction in (0.05, 0.1, 0.25, 0.3, 0.5):
+        sampled = count(LocalGraph(link for link in graph.links if brute_force.draw(17, *link) < fraction))
+        estimate, exact = sampled / fraction**3, count(graph)
+        expected.append((fraction, sampled, estimate, exact, (estimate - exact) / max(exact, 1)))
+    assert_same_rows(rows, expected)
+
+
+def sample_rank_fidelity(rows: Rows, graph: LocalGraph) -> None:
+    def ranked(part: LocalGraph) -> tuple[dict, set]:
+        ranks = brute_force.pagerank_steps(part.edges, part.nodes, 10)[-1]
+        return ranks, set(sorted(ranks, key=lambda node: (-float(f"{ranks[node]:.8e}"), node))[:20])
+
+    copies = [(*pair, number + 1) for pair, count in Counter(graph.edges).items() for number in range(count)]
+    (whole, leaders), expected = ranked(graph), []
+    for fraction in (0.1, 0.3, 0.6):
+        sample = LocalGraph(copy for copy in copies if brute_force.draw(11, *copy) < fraction)
+        ranks, top = ranked(sample)
+        correlation = np.corrcoef(np.log([[ranks[node], whole[node]] for node in ranks]), rowvar=False)[0, 1]
+        expected.append((fraction, len(ranks), len(sample.edges), correlation, len(top & leaders)))
+    assert_same_rows(rows, expected)
+
+
 def spam_node_model(rows: Rows, graph: LocalGraph) -> None:
     scores, held_out = _by_node(rows, graph), {True: [], False: []}
     splits = dict.fromkeys(graph.nodes, "unlabelled")

@@ -12,10 +12,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from linkloom import cli
 from linkloom.functions.times import day_text
 from linkloom.queries import backfills
 from linkloom.queries.sql import FEED
 from linkloom.sources.tables import GraphTables
+from linkloom.streaming.base import StartsFromGraph
 from linkloom.streaming.bursts import SourceBursts
 from linkloom.streaming.feed import read_feed, replay
 from linkloom.streaming.ingest import EdgeIngest
@@ -80,9 +82,9 @@ def restarted(spark, odd_folder, events, tmp_path_factory):
         for batches in ([events[:700]], [events[650:]]):
             job = kind(spark, output, HOUR)
             forget_last_commit(job)
-            if hasattr(job, "begin_with"):
+            if isinstance(job, StartsFromGraph):
                 job.begin_with(GraphTables(spark, odd_folder).edges())
-            job.catch_up(land(job, *batches))
+            job.run(land(job, *batches))
         return job
 
     with ThreadPoolExecutor(max_workers=5) as pool:
@@ -120,9 +122,9 @@ def test_a_stop_inside_a_batch(spark, odd_folder, events, tmp_path):
 
     job = StopsInSecondBatch(spark, str(tmp_path), HOUR)
     with pytest.raises(StreamingQueryException):
-        job.catch_up(land(job, events[:300], events[300:]))
+        job.run(land(job, events[:300], events[300:]))
     job = HourlyTraffic(spark, str(tmp_path), HOUR)
-    job.catch_up(land(job))
+    job.run(land(job))
     assert_result(job, odd_folder)
 
 
@@ -130,7 +132,7 @@ def test_a_stop_inside_a_batch(spark, odd_folder, events, tmp_path):
 def test_any_order_will_do_without_a_guarantee(spark, odd_folder, events, tmp_path, kind):
     shuffled = events.take(random.Random(0).sample(range(len(events)), len(events)))
     job = kind(spark, str(tmp_path))
-    job.catch_up(land(job, shuffled[:500], shuffled[500:]))
+    job.run(land(job, shuffled[:500], shuffled[500:]))
     assert_result(job, odd_folder)
 
 
@@ -142,3 +144,12 @@ def test_replay_is_ordered_and_can_be_taken_up_again(spark, odd_folder, tmp_path
         writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
     assert len(batches) == 4
     assert [row for batch in batches for row in batch] == sorted(archive.select("received_at", "event_id").collect())
+
+
+def test_stream_command(spark, odd_folder, events, tmp_path):
+    job = NewLinks(spark, str(tmp_path))
+    land(job, events)
+    command = ["stream", "--name", "new-links", "--feed", str(tmp_path / "landing"), "--output", str(tmp_path)]
+    assert cli.main(command, spark) == 1
+    assert cli.main([*command, "--history", f"{odd_folder}/graph_edges.parquet"], spark) == 0
+    assert_result(job, odd_folder)
