@@ -30,10 +30,11 @@ class TriangleCounts:
     def add(self, edges: DataFrame) -> None:
         """Take in clean edges. Only the neighbourhoods of links that are not yet stored are searched."""
         links = self._store.read("links")
-        new_links = materialize(not_among(materialize(edges.select(*link_ends()).distinct()), links, ["u", "v"]))
+        unknown = not_among(materialize(edges.select(*link_ends()).distinct()), links, ["u", "v"])
+        new_links = materialize(unknown.withColumn("created", F.monotonically_increasing_id()))
         if new_links.isEmpty():
             return
-        graph, closed = closed_by(links, new_links.withColumn("created", F.struct("u", "v")))
+        graph, closed = closed_by(links, new_links)
         corners = closed.select(F.explode(F.array("u", "v", "neighbour")).alias("node"))
         added = corners.withColumn("triangle_count", F.lit(1))
         counts = (
@@ -41,7 +42,7 @@ class TriangleCounts:
             .groupBy("node")
             .agg(F.max("degree").alias("degree"), or_zero(F.sum("triangle_count")).alias("triangle_count"))
         )
-        self._store.commit(replace={"counts": counts}, append={"links": new_links})
+        self._store.commit(replace={"counts": counts}, append={"links": new_links.drop("created")})
 
     def read(self) -> DataFrame:
         """The current counts. The result stays readable after later additions."""

@@ -1,19 +1,18 @@
-"""Shared neighbours: scores for given pairs, suggested links, and senders with the same receivers."""
+"""Shared neighbours: scores for given pairs, and senders with the same receivers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.errors import InputError, require_at_least
+from linkloom.errors import InputError
 from linkloom.functions.ids import is_edge, link_ends
 from linkloom.functions.numbers import or_zero, ratio
 from linkloom.functions.rows import both_ends
 from linkloom.operators.components import connected_components
 from linkloom.operators.graph import Digraph, LinkGraph
 from linkloom.operators.triangles import common_neighbours
-from linkloom.plans.hot_keys import HotKeys, shuffle_partitions, with_group_totals
-from linkloom.plans.ranking import top_per_group
+from linkloom.plans.hot_keys import HotKeys, with_group_totals
 from linkloom.plans.scratch import materialize, materialize_measured
 from linkloom.plans.small_tables import stack
 
@@ -57,43 +56,6 @@ def score_requests(graph: LinkGraph, requests: DataFrame) -> DataFrame:
     return stack(answered.select("request_id", "linked", "common_neighbours", "jaccard", "adamic_adar"), unusable)
 
 
-def suggest_links(edges: DataFrame, count: int = 5, hub_degree: int = 100) -> DataFrame:
-    """For every node, the `count` unlinked nodes with which it shares the most ordinary neighbours.
-
-    A shared neighbour with more than `hub_degree` links is no sign that two nodes know each other, so only
-    ordinary nodes introduce their neighbours. Their lists, at most `hub_degree` long, are shuffled whole and
-    unpacked where they are counted. Hubs still get, and are, suggestions.
-    """
-    require_at_least(1, count=count, hub_degree=hub_degree)
-    graph = LinkGraph.from_edges(edges, ordered_ids=True)
-    sides = both_ends(id=("u_id", "v_id"), neighbour=("v_id", "u_id"), degree=("u_degree", "v_degree"))
-    adjacency = materialize(graph.at_ends(graph.links, "id", "degree").select(sides))
-    circles = adjacency.where(F.col("degree").between(2, hub_degree)).groupBy("id")
-    introductions = circles.agg(F.collect_list("neighbour").alias("others"))
-    lists = stack(
-        introductions.select(F.explode("others").alias("id"), "others", F.lit(False).alias("linked")),
-        adjacency.select("id", F.array("neighbour").alias("others"), F.lit(True).alias("linked")),
-    )
-    key = ["id"]
-    if graph.hub_ids:
-        # A hub is introduced to much of the graph, so its lists are taken apart and salted by candidate.
-        pieces = F.when(graph.hub_ids.holds(key), F.transform("others", lambda other: F.array(other)))
-        lists = lists.withColumn("others", F.explode(pieces.otherwise(F.array("others"))))
-        lists, key = graph.hub_ids.spread(lists, key, ["others"]), ["id", "salt"]
-    candidates = (
-        lists.repartition(shuffle_partitions(graph.spark), *key)
-        .select(*key, F.explode("others").alias("other"), "linked")
-        .where(F.col("other") != F.col("id"))
-        .groupBy(*key, "other")
-        .agg(F.count("*").alias("common_neighbours"), F.bool_or("linked").alias("linked"))
-        .where(~F.col("linked"))
-    )
-    best = top_per_group(candidates, ["id"], [F.desc("common_neighbours"), "other"], count)
-    names = graph.nodes.select(F.col("id").alias("other"), F.col("node").alias("candidate"))
-    best = graph.hub_ids.join(graph.with_names(best), names, ["other"], ["node"])
-    return best.select("node", "position", "candidate", "common_neighbours")
-
-
 def similar_sources(edges: DataFrame, threshold: float = 0.5, least_targets: int = 5) -> DataFrame:
     """All pairs of sources whose sets of receivers have a Jaccard similarity of at least `threshold`.
 

@@ -15,7 +15,7 @@ from linkloom.sources.tables import GraphTables, write_table
 def approx_daily_distinct(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each day's distinct nodes and pairs, and the weekly active nodes, from stored daily sketches."""
     days = sketches.daily_sketches(GraphTables(spark, folder).dated_edges())
-    stored = write_table(days, output or scratch_path(spark))
+    stored = write_table(days, f"{output or scratch_path(spark)}/daily_sketches")
     return sketches.daily_estimates(stored).withColumn("day", day_text())
 
 

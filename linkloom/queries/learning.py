@@ -46,4 +46,4 @@ def rank_forecast_model(spark: SparkSession, folder: str, output: str | None = N
 def node_embeddings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store a unit vector of 32 numbers for every node, such that linked nodes lie close."""
     graph = LinkGraph.from_edges(GraphTables(spark, folder).edges())
-    return write_table(embeddings.node_embeddings(graph), output or scratch_path(spark))
+    return write_table(embeddings.node_embeddings(graph), f"{output or scratch_path(spark)}/embeddings")

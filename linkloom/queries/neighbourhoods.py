@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.operators import similarity
 from linkloom.operators.graph import LinkGraph
+from linkloom.operators.suggestions import suggest_links
 from linkloom.queries import sql
 from linkloom.sources.tables import GraphTables
 
@@ -31,7 +32,7 @@ SELECT * FROM (SELECT request_id FROM pair_requests) LEFT JOIN scores USING (req
 
 def link_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """For every node, the five contacts that would close most triangles through ordinary neighbours."""
-    return similarity.suggest_links(GraphTables(spark, folder).edges())
+    return suggest_links(GraphTables(spark, folder).edges())
 
 
 LINK_SUGGESTIONS_SQL = f"""

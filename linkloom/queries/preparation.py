@@ -57,10 +57,10 @@ SELECT file_name, outcome, count(*) AS line_count FROM classified GROUP BY ALL""
 
 def edges_clean(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the typed multigraph in one folder per UTC day, replacing an earlier one, and return it."""
-    output = output or scratch_path(spark)
+    path = f"{output or scratch_path(spark)}/edges"
     edges = GraphTables(spark, folder).edges().withColumn("day", utc_day("timestamp"))
-    write_days(edges, output)
-    return read_days(spark, output, edges.schema).drop("day")
+    write_days(edges, path)
+    return read_days(spark, path, edges.schema).drop("day")
 
 
 EDGES_CLEAN_SQL = f"""WITH {sql.EDGES} SELECT src, dst, time AS "timestamp" FROM edges"""

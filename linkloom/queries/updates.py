@@ -61,7 +61,7 @@ def daily_pagerank_refresh(spark: SparkSession, folder: str, output: str | None
     """The stored daily ranks, after just the days that the feed touches have been ranked again."""
     tables = GraphTables(spark, folder)
     days = Digraph(tables.dated_edges(), by=["day"])
-    panel = DailyRankPanel(spark, output or scratch_path(spark))
+    panel = DailyRankPanel(spark, f"{output or scratch_path(spark)}/daily_ranks")
     panel.create(days)
     panel.refresh(days.pairs, daily_pairs(dated(tables.feed_edges())))
     return panel.read().select(day_text(), "node", "rank", "refreshed")

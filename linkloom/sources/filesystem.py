@@ -47,8 +47,10 @@ class FileSystem:
             raise FileExistsError(path)
 
     def set_modified(self, path: str, epoch_milliseconds: int) -> None:
-        """Set a file's modification time."""
+        """Set a file's modification time. Fails on file systems that would silently ignore it."""
         self._fs.setTimes(self._path(path), epoch_milliseconds, -1)
+        if abs(self._fs.getFileStatus(self._path(path)).getModificationTime() - epoch_milliseconds) >= 1_000:
+            raise OSError(f"cannot set the modification time of {path}")
 
     def remove(self, path: str) -> None:
         """Remove a scratch folder that this run has made."""

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import math
 import time
+import uuid
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,25 +31,19 @@ def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = No
 
 
 def replay(archive: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """Stream archived events in the order in which they were received, through a landing `folder` of its own.
+    """Stream archived events in the order in which they were received, from files laid out below `folder`.
 
-    The archive is laid out there once. A backfill that is started again finds the same files and resumes.
+    The archive is laid out once. A backfill that is started again finds the same files and resumes.
     """
     require_at_least(1, batches=batches)
-    spark = archive.sparkSession
-    files = FileSystem(spark, folder)
-    if not files.exists(f"{folder}/_READY"):
+    files, record = FileSystem(archive.sparkSession, folder), f"{folder}/replay.json"
+    if not files.exists(record):
         file_count = batches * max(1, math.ceil(archive.count() / (batches * _EVENTS_PER_FILE)))
-        # The input partition comes last in the order so that the copies of one event can be split over files.
-        ranges = archive.withColumn("_origin", F.spark_partition_id())
-        ranges = ranges.repartitionByRange(file_count, "received_at", "event_id", "_origin")
-        ranges.drop("_origin").write.parquet(folder, mode="overwrite")
-        # The file source goes by modification time, whereas the order of the ranges is in the files' names.
-        now = int(time.time() * 1_000)
-        for age, path in enumerate(reversed(files.matching(f"{folder}/part-*"))):
-            files.set_modified(path, now - 1_000 * age)
-        files.publish_text(f"{folder}/_READY", str(file_count))
-    return read_feed(spark, folder, math.ceil(int(files.read_text(f"{folder}/_READY")) / batches))
+        name = f"events-{uuid.uuid4().hex}"
+        _lay_out(archive, f"{folder}/{name}", file_count)
+        files.publish_text(record, json.dumps({"name": name, "file_count": file_count}))
+    layout = json.loads(files.read_text(record))
+    return read_feed(archive.sparkSession, f"{folder}/{layout['name']}", math.ceil(layout["file_count"] / batches))
 
 
 def micros(span: timedelta) -> int:
@@ -63,3 +59,14 @@ def delay_micros() -> Column:
 def is_timely() -> Column:
     """True for events received between their timestamp and `TIMELY_WITHIN` after it."""
     return delay_micros().between(0, micros(TIMELY_WITHIN))
+
+
+def _lay_out(archive: DataFrame, folder: str, file_count: int) -> None:
+    """Write the events as files of consecutive ranges, which a file source reads in order."""
+    # The input partition comes last in the order so that the copies of one event can be split over files.
+    ranges = archive.withColumn("origin", F.spark_partition_id())
+    ranges.repartitionByRange(file_count, "received_at", "event_id", "origin").drop("origin").write.parquet(folder)
+    # The file source goes by modification time, whereas the order of the ranges is in the files' names.
+    files, now = FileSystem(archive.sparkSession, folder), int(time.time() * 1_000)
+    for age, path in enumerate(reversed(files.matching(f"{folder}/part-*"))):
+        files.set_modified(path, now - 1_000 * age)

@@ -55,11 +55,12 @@ def test_cleaning_takes_typed_columns(strained_spark, time_type):
 
 
 def test_clean_edges_are_stored_by_day_and_replaced(spark, odd_folder, tmp_path):
-    output = tmp_path / "edges"
+    output = tmp_path / "store"
     edges_clean(spark, odd_folder, str(output))
     later = write_tables(tmp_path, graph_edges=[("a", "b", "2030-01-01T23:00:00-02:00"), ("a", "b", None)])
     assert edges_clean(spark, later, str(output)).count() == 2
-    assert sorted(day.name for day in output.glob("day=*")) == ["day=2030-01-02", "day=__HIVE_DEFAULT_PARTITION__"]
+    days = sorted(day.name for day in output.glob("edges/day=*"))
+    assert days == ["day=2030-01-02", "day=__HIVE_DEFAULT_PARTITION__"]
 
 
 def test_every_raw_line_is_a_header_or_accepted_or_quarantined(spark, odd_folder, tmp_path):
