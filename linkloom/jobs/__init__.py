@@ -1,6 +1,7 @@
 """The batch jobs, from edge files to CSV outputs. Each is a frozen set of options with a `run(spark)` method."""
 
 from linkloom.jobs.analyses import PageRankJob, SkewJob, TemporalJob, TriangleJob
+from linkloom.jobs.generate import GenerateJob
 from linkloom.jobs.run_all import BatchJob, RunAllJob
 
-__all__ = ["BatchJob", "PageRankJob", "RunAllJob", "SkewJob", "TemporalJob", "TriangleJob"]
+__all__ = ["BatchJob", "GenerateJob", "PageRankJob", "RunAllJob", "SkewJob", "TemporalJob", "TriangleJob"]

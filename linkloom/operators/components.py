@@ -1,20 +1,16 @@
-"""Connected and strongly connected components, each named after its smallest node."""
+"""Connected components, each named after its smallest node."""
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.ids import link_ends
 from linkloom.functions.numbers import or_zero
 from linkloom.functions.rows import both_ends
-from linkloom.operators.graph import Digraph, LinkGraph
-from linkloom.plans.arcs import Arcs, spread_minimum
+from linkloom.operators.graph import LinkGraph
 from linkloom.plans.hot_keys import HotKeys, with_group_totals
 from linkloom.plans.scratch import LoopState, materialize, materialize_measured
-from linkloom.plans.small_tables import stack
 
 
 def named_groups(members: DataFrame, name: str, by: tuple[str, ...] = (), **totals: Column) -> DataFrame:
@@ -32,8 +28,14 @@ def connected_components(graph: LinkGraph) -> DataFrame:
     is, which lets a hub that has found a small id draw in all its leaves at once.
     """
     ends = graph.at_ends(graph.links, "id").select(F.xxhash64("u_id").alias("u"), F.xxhash64("v_id").alias("v"))
-    links = LoopState(materialize(ends))
-    merges: list[tuple[DataFrame, HotKeys]] = []
+    groups = _trace_back(_contract(materialize(ends)))
+    members = graph.nodes.select("node", F.xxhash64("id").alias("id")).join(groups, "id").drop("id")
+    return named_groups(materialize(members), "component")
+
+
+def _contract(start: DataFrame) -> list[tuple[DataFrame, HotKeys]]:
+    """Merge nodes until no link (u, v) is left. Returns each pass's (id, pick) and its most frequent picks."""
+    links, passes = LoopState(start), []
     while True:
         nearest, measured = materialize_measured(
             links.rows.select(both_ends(id=("u", "v"), other=("v", "u")))
@@ -43,83 +45,22 @@ def connected_components(graph: LinkGraph) -> DataFrame:
             largest=or_zero(F.max("degree")),
         )
         hubs = HotKeys.from_counts(nearest, ["id"], "degree", measured["largest"])
-        onward = nearest.select("id", F.xxhash64("via") if len(merges) % 2 else "via").toDF("via", "pick")
+        onward = nearest.select("id", F.xxhash64("via") if len(passes) % 2 else "via").toDF("via", "pick")
         picks = materialize(hubs.join(nearest, onward, ["via"], ["id"]).select("id", "pick"))
-        merges.append((picks, HotKeys.of(picks, ["pick"], measured["count"])))
+        passes.append((picks, HotKeys.of(picks, ["pick"], measured["count"])))
         merged = hubs.join_ends(links.rows, picks, ("u", "v"))
         merged = merged.where(F.col("u_pick") != F.col("v_pick")).select(*link_ends("u_pick", "v_pick"))
         if not links.advance(merged.distinct(), count=F.count("*"))["count"]:
-            break
+            return passes
 
-    # A component is known by the pass in which it became a single node, and by that node's id.
+
+def _trace_back(passes: list[tuple[DataFrame, HotKeys]]) -> DataFrame:
+    """Each original id's `group`: the pass in which its component became a single node, and that node."""
     groups = None
-    for depth, (picks, much_picked) in reversed(list(enumerate(merges))):
+    for depth, (picks, much_picked) in reversed(list(enumerate(passes))):
         group = F.struct(F.lit(depth).alias("depth"), "pick")
         if groups is not None:
             picks = much_picked.join(picks, groups.withColumnRenamed("id", "pick"), ["pick"], ["id"], "left")
             group = F.coalesce("group", group)
         groups = picks.select("id", group.alias("group"))
-    members = graph.nodes.select("node", F.xxhash64("id").alias("id")).join(groups, "id").drop("id")
-    return named_groups(materialize(members), "component")
-
-
-def strong_components(graph: Digraph) -> DataFrame:
-    """Every node's strong component, and whether it is a `rank_trap`: a cycle that no edge leaves.
-
-    Seeds spread their labels forwards and backwards. The nodes whose smallest label is the same both ways
-    form that seed's component, and no component contains a pair whose ends differ in a label, so such pairs
-    are cut before the next phase. The first phase has one seed, a busy node, to take out the giant component.
-    """
-    pairs = LoopState(graph.numbered_pairs())
-    count = pairs.advance(pairs.rows, count=F.count("*"))["count"]
-    found = []
-    for phase in itertools.count():
-        ends = pairs.rows.select(both_ends(id=("src", "dst"), sends=(F.lit(True), F.lit(False))))
-        nodes, measured = materialize_measured(
-            ends.groupBy("id").agg(
-                F.count("*").alias("load"), F.least(F.count_if("sends"), F.count_if(~F.col("sends"))).alias("through")
-            ),
-            largest=or_zero(F.max("load")),
-            through=or_zero(F.max("through")),
-            busiest=F.max_by("id", "through"),
-        )
-        if not measured["through"]:
-            break
-        hubs = HotKeys.from_counts(nodes, ["id"], "load", measured["largest"])
-        on_paths = nodes.where(F.col("through") > 0).select("id")
-        seeds = on_paths if phase else on_paths.where(F.col("id") == measured["busiest"])
-        labels = materialize(on_paths.join(_two_way_labels(pairs.rows, count, hubs, nodes, seeds, phase), "id"))
-        settled = F.coalesce(F.col("labels.forward") == F.col("labels.backward"), F.lit(False))
-        found.append(labels.where(settled).select("id", _group(phase, "labels.forward")))
-        left = hubs.join_ends(pairs.rows, labels.where(~settled), ("src", "dst"))
-        left = left.where(F.col("src_labels") == F.col("dst_labels")).select("src", "dst")
-        count = pairs.advance(left, count=F.count("*"))["count"]
-
-    alone = graph.nodes.select("id", _group(-1, "id"))
-    members = materialize(graph.with_names(stack(alone, *found).groupBy("id").agg(F.max("group").alias("group"))))
-    crossing = graph.at_ends(graph.pairs, "group", table=members).where(F.col("src_group") != F.col("dst_group"))
-    exits = crossing.select(F.col("src").alias("node"), F.lit(True).alias("exit")).distinct()
-    components = named_groups(materialize(members.join(exits, "node", "left")), "component", exits=F.count("exit"))
-    trap = (F.col("component_size") > 1) & (F.col("exits") == 0)
-    return components.select("node", "component", "component_size", trap.alias("rank_trap"))
-
-
-def _two_way_labels(
-    pairs: DataFrame, count: int, hubs: HotKeys, nodes: DataFrame, seeds: DataFrame, phase: int
-) -> DataFrame:
-    """For each of `nodes`, the smallest seed label that reaches it and that it reaches (id, labels)."""
-    directions = (F.lit(True), F.lit(False))
-    both_ways = pairs.select(both_ends(src=("src", "dst"), dst=("dst", "src"), along=directions))
-    start = seeds.select("id", both_ends(forward=directions), F.xxhash64(F.lit(phase), "id").alias("value"))
-    offer = F.when(F.col("forward") == F.col("along"), F.col("value"))
-    with Arcs(both_ways, hubs, 2 * count, loops=nodes) as arcs:
-        reached = spread_minimum(arcs, start, offer, by=["forward"])
-    labels = F.struct(
-        F.min(F.when(F.col("forward"), F.col("value"))).alias("forward"),
-        F.min(F.when(~F.col("forward"), F.col("value"))).alias("backward"),
-    )
-    return nodes.join(reached, "id", "left").groupBy("id").agg(labels.alias("labels"))
-
-
-def _group(phase: int, label: str) -> Column:
-    return F.struct(F.lit(phase).alias("phase"), F.col(label).alias("label")).alias("group")
+    return groups

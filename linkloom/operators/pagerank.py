@@ -17,31 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.errors import InputError, require_at_least, require_fraction
-from linkloom.functions.numbers import or_zero, ratio, significance_key
-from linkloom.functions.rows import named
+from linkloom.functions.numbers import ratio, significance_key
 from linkloom.operators.graph import Digraph
 from linkloom.plans.arcs import Arcs, Step, iterate
 from linkloom.plans.hot_keys import with_group_totals
 from linkloom.plans.ranking import top_per_group
-from linkloom.plans.scratch import LoopState, materialize
-from linkloom.plans.small_tables import literal_table, stack
-from linkloom.plans.stopwatch import Stopwatch
+from linkloom.plans.small_tables import stack
 
 DEFAULT_ITERATIONS = 10
 DEFAULT_DAMPING = 0.85
 
-CONVERGENCE_SCHEMA = "iteration int, l1_delta double, iteration_runtime_ms bigint"
-SUMMARY_SCHEMA = "node_count bigint, edge_count bigint, iterations int, damping double, runtime_ms bigint"
-
-
-@dataclass(frozen=True)
-class RankRun:
-    """Ranks (node, rank) with the trace of each iteration and a one-row record of the run."""
-
-    ranks: DataFrame
-    convergence: DataFrame
-    summary: DataFrame
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -51,6 +36,16 @@ class Rule:
     weight: str = "weight"
     silenced: Sequence[int] = ()
 
+    def current(self, column: str) -> Column:
+        """A node's influence from the state's column. A node that has received nothing has no row there."""
+        return F.coalesce(column, F.lit(1.0 - self.damping))
+
+    def updated(self, column: str) -> Column:
+        """A node's next influence, as an aggregate over the rows that its arcs deliver."""
+        flow = F.col(f"{self.weight}_share") * self.current(column)
+        flow = F.when(F.col("src").isin(list(self.silenced)), 0.0).otherwise(flow)
+        return (1.0 - self.damping + self.damping * F.sum(flow)).alias(column)
+
 
 def pagerank(
     graph: Digraph,
@@ -82,69 +77,22 @@ def with_influences(
     """
     for rule in rules.values():
         check_parameters(iterations, rule.damping)
-    current = {name: F.coalesce(name, F.lit(1.0 - rule.damping)) for name, rule in rules.items()}
-    updated = {}
-    for name, rule in rules.items():
-        flow = F.col(f"{rule.weight}_share") * current[name]
-        flow = F.when(F.col("src").isin(list(rule.silenced)), 0.0).otherwise(flow)
-        updated[name] = 1.0 - rule.damping + rule.damping * F.sum(flow)
+    updated = [rule.updated(name) for name, rule in rules.items()]
     relays = F.greatest(F.lit(0), *[f"dst_out_{name}" for name in graph.weights]) > 0
 
     with graph.arcs(relays.alias("relays"), *map(share, graph.weights)) as arcs:
 
         def step_over(wanted: Column) -> Step:
-            return lambda state: arcs.send(state, every_arc=True).where(wanted).groupBy("id").agg(*named(updated))
+            return lambda state: arcs.send(state, every_arc=True).where(wanted).groupBy("id").agg(*updated)
 
         steps = [step_over(F.col("relays") if left > 1 else F.lit(True)) for left in range(iterations, 0, -1)]
         final = iterate(uniform(graph, **dict.fromkeys(rules, 1.0)) if start is None else start, steps)
-    return nodes.join(final, "id", "left").withColumns(current)
-
+    return nodes.join(final, "id", "left").withColumns({name: rule.current(name) for name, rule in rules.items()})
 
-def timed_pagerank(
-    graph: Digraph, iterations: int = DEFAULT_ITERATIONS, damping: float = DEFAULT_DAMPING
-) -> tuple[DataFrame, DataFrame]:
-    """The ranks, and a one-row record of the run. All iterations are carried out within the recorded time."""
-    require_nodes(graph)
-    clock = Stopwatch()
-    ranks = pagerank(graph, iterations, damping)
-    return ranks, _summary(graph, iterations, damping, clock)
 
-
-def traced_pagerank(
-    graph: Digraph, iterations: int = DEFAULT_ITERATIONS, damping: float = DEFAULT_DAMPING
-) -> RankRun:
-    """PageRank of a single graph that also records each iteration's time and summed absolute change."""
-    clock = Stopwatch()
-    state = LoopState(uniform(graph, influence=1.0))
-    change = F.abs(F.col("influence") - F.col("previous"))
-    trace = _trace(graph, state, iterations, damping, {"l1_delta": change})
-    summary = _summary(graph, iterations, damping, clock)
-    return RankRun(_as_ranks(graph, _sized_nodes(graph).join(state.rows, "id")), trace, summary)
-
-
-def mass_audit(
-    graph: Digraph, iterations: int = DEFAULT_ITERATIONS, damping: float = DEFAULT_DAMPING
-) -> DataFrame:
-    """Per iteration, the rank that is left, and what was lost at dangling nodes and to unlisted nodes."""
-    kept = graph.numbered_pairs("weight").groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("kept"))
-    start = graph.nodes.join(kept, "id", "left").select(
-        "id",
-        F.lit(1.0).alias("influence"),
-        (F.col("out_weight") == 0).cast("double").alias("dangling"),
-        ratio(F.col("out_weight") - or_zero("kept"), "out_weight").alias("unlisted"),
-    )
-    amounts = {
-        "total_rank": F.col("influence"),
-        "dangling_loss": damping * F.col("previous") * F.col("dangling"),
-        "unlisted_loss": damping * F.col("previous") * F.col("unlisted"),
-    }
-    trace = _trace(graph, LoopState(materialize(start)), iterations, damping, amounts)
-    return trace.drop("iteration_runtime_ms")
-
-
-def rank_order(rank: str = "rank") -> list[Column]:
+def rank_order() -> list[Column]:
     """Highest rank first. Ranks that agree in nine significant digits tie, and the smaller id wins."""
-    return [significance_key(rank).desc(), F.col("node")]
+    return [significance_key("rank").desc(), F.col("node")]
 
 
 def top_ranks(ranks: DataFrame, count: int) -> DataFrame:
@@ -191,30 +139,6 @@ def restarting_step(arcs: Arcs, restart: DataFrame, damping: float, by: Sequence
     return lambda state: stack(restart, arcs.send(state).select(*by, "id", flow)).groupBy(*by, "id").agg(*summed)
 
 
-def _trace(
-    graph: Digraph, state: LoopState, iterations: int, damping: float, amounts: dict[str, Column]
-) -> DataFrame:
-    """Advance one iteration at a time, summing `amounts` of influence into rank while the state is written."""
-    check_parameters(iterations, damping)
-    require_nodes(graph)
-    totals = {name: F.sum(amount) / graph.node_count for name, amount in amounts.items()}
-    rows = []
-    with graph.arcs(share()) as arcs:
-        for iteration in range(1, iterations + 1):
-            clock = Stopwatch()
-            restart = state.rows.withColumns({"previous": F.col("influence"), "influence": F.lit(1.0 - damping)})
-            step = restarting_step(arcs, restart, damping)
-            measured = state.advance(step(state.rows), **totals)
-            rows.append((iteration, *[measured[name] for name in amounts], clock.milliseconds))
-    fields = ", ".join(f"{name} double" for name in amounts)
-    return literal_table(graph.spark, rows, f"iteration int, {fields}, iteration_runtime_ms bigint")
-
-
-def _summary(graph: Digraph, iterations: int, damping: float, clock: Stopwatch) -> DataFrame:
-    record = (graph.node_count, graph.total_weight, iterations, float(damping), clock.milliseconds)
-    return literal_table(graph.spark, [record], SUMMARY_SCHEMA)
-
-
 def _sized_nodes(graph: Digraph) -> DataFrame:
     """The nodes with the `size` of the graph that each belongs to."""
     nodes = graph.nodes.select(*graph.by, "node", "id")

@@ -2,90 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.errors import NotConvergedError, require_at_least
-from linkloom.functions.numbers import or_zero, ratio, significance_key
+from linkloom.functions.numbers import or_zero
 from linkloom.operators.graph import Digraph
 from linkloom.operators.pagerank import (
     DEFAULT_DAMPING,
     DEFAULT_ITERATIONS,
-    Rule,
     check_parameters,
     restarting_step,
     share,
-    top_ranks,
     uniform,
-    with_influences,
 )
 from linkloom.plans.arcs import STEPS_PER_CHECKPOINT, Arcs, Step, chain, iterate
 from linkloom.plans.hot_keys import with_group_totals
-from linkloom.plans.ranking import top_per_group, with_standing
 from linkloom.plans.scratch import LoopState, materialize, materialize_measured
 from linkloom.plans.small_tables import stack
 
 
-def damping_sweep(graph: Digraph, dampings: Sequence[float], iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
-    """PageRank for each damping factor (damping, node, rank), all computed in the same passes."""
-    rules = {f"rule_{index}": Rule(float(damping)) for index, damping in enumerate(dampings)}
-    results = [
-        F.struct(F.lit(rule.damping).alias("damping"), "node", (F.col(name) / graph.node_count).alias("rank"))
-        for name, rule in rules.items()
-    ]
-    return with_influences(graph.nodes, graph, rules, iterations).select(F.inline(F.array(*results)))
-
-
-def rank_without_heavy_sources(
-    graph: Digraph, heavy_count: int, iterations: int = DEFAULT_ITERATIONS, damping: float = DEFAULT_DAMPING
-) -> DataFrame:
-    """Each node's rank with and without the edges of the `heavy_count` busiest senders."""
-    require_at_least(0, heavy_count=heavy_count)
-    heavy = graph.nodes.orderBy(F.desc("out_weight"), "node").limit(heavy_count).select("id").collect()
-    rules = {"rank": Rule(damping), "rank_without": Rule(damping, silenced=[row.id for row in heavy])}
-    return with_influences(graph.nodes, graph, rules, iterations).select(
-        "node",
-        *[(F.col(name) / graph.node_count).alias(name) for name in rules],
-        ratio("rank_without", "rank").alias("retained_share"),
-    )
-
-
-def rank_standing(graph: Digraph) -> DataFrame:
-    """Each node's position and percentile by rank, beside its position by incoming edges. Ties share one."""
-    nodes = with_influences(graph.nodes, graph, {"influence": Rule()}, DEFAULT_ITERATIONS).select(
-        "node", (F.col("influence") / graph.node_count).alias("rank"), F.col("in_weight").alias("in_degree")
-    )
-    nodes = materialize(nodes.withColumn("key", significance_key("rank")))
-    return with_standing(with_standing(nodes, "key", ["node"]), "in_degree", ["node"]).select(
-        "node",
-        "rank",
-        (F.col("key_above") + 1).alias("rank_position"),
-        (F.col("key_below") / graph.node_count).alias("percentile"),
-        "in_degree",
-        (F.col("in_degree_above") + 1).alias("degree_position"),
-    )
-
-
-def rank_attribution(
-    graph: Digraph, count: int, sources: int, iterations: int = DEFAULT_ITERATIONS, damping: float = DEFAULT_DAMPING
-) -> DataFrame:
-    """For the `count` highest-ranked nodes, the `sources` senders that gave them most in the last iteration."""
-    require_at_least(1, iterations=iterations)
-    senders = with_influences(graph.nodes, graph, {"influence": Rule(damping)}, iterations - 1).select(
-        F.col("node").alias("src"), (damping * ratio("influence", "out_weight") / graph.node_count).alias("per_edge")
-    )
-    flows = graph.hubs.join(graph.pairs, materialize(senders), ["src"], ["dst"])
-    flows = flows.select(F.col("dst").alias("node"), "src", (F.col("weight") * F.col("per_edge")).alias("contribution"))
-    rank = F.lit(1.0 - damping) / max(graph.node_count, 1) + F.sum("contribution")
-    top = materialize(top_ranks(flows.groupBy("node").agg(rank.alias("rank")), count))
-    largest_first = [significance_key("contribution").desc(), "src"]
-    explained = top_per_group(graph.hubs.join(flows, top, ["node"], ["src"]), ["node"], largest_first, sources)
-    rank_share = ratio("contribution", "rank").alias("rank_share")
-    return explained.select("node", "rank", "position", "src", "contribution", rank_share)
-
-
 def converged_pagerank(
     graph: Digraph, damping: float = DEFAULT_DAMPING, tolerance: float = 1e-3, max_iterations: int = 300
 ) -> DataFrame:
@@ -124,22 +60,9 @@ def personalized_pagerank(
     in the loop as in the result.
     """
     check_parameters(iterations, damping)
-    weight = F.col("weight")
-    entries = watchlists.where(F.col("list_name").isNotNull() & (weight > 0) & (weight < float("inf")))
-    entries = entries.groupBy("list_name", F.col("node_id").alias("node"), "weight").count()
-    members, measured = materialize_measured(
-        entries.join(graph.nodes.select("node", "id"), "node"),
-        count=F.count("*"),
-        lists=F.approx_count_distinct("list_name"),
-    )
-    per_list = (["list_name"], ["id"], measured["count"])
-    # Weights are first taken relative to the list's largest, so that their sum cannot overflow.
-    scaled = with_group_totals(members, *per_list, largest=F.max("weight"))
-    scaled = scaled.groupBy("list_name", "id").agg(F.sum(weight / F.col("largest") * F.col("count")).alias("weight"))
-    shares = with_group_totals(scaled, *per_list, total=F.sum("weight"))
-    start = materialize(shares.select("list_name", "id", (weight / F.col("total")).alias("influence")))
+    start, list_count = _member_shares(graph, watchlists)
     restart = start.withColumn("influence", (1.0 - damping) * F.col("influence"))
-    with graph.arcs(share(), states=measured["lists"]) as arcs:
+    with graph.arcs(share(), states=list_count) as arcs:
         final = iterate(start, [restarting_step(arcs, restart, damping, ["list_name"])] * iterations)
     reached = graph.with_names(final.where(F.col("influence") > 0))
     return reached.select("list_name", "node", F.col("influence").alias("rank"))
@@ -167,6 +90,25 @@ def hubs_and_authorities(graph: Digraph, iterations: int = DEFAULT_ITERATIONS) -
     return graph.with_names(scores.groupBy("id").agg(*[F.sum(name).alias(name) for name in ("hub", "authority")]))
 
 
+def _member_shares(graph: Digraph, watchlists: DataFrame) -> tuple[DataFrame, int]:
+    """Each usable member's part of its list's weight (list_name, id, influence), and about how many lists there are."""
+    weight = F.col("weight")
+    entries = watchlists.where(F.col("list_name").isNotNull() & (weight > 0) & (weight < float("inf")))
+    entries = entries.groupBy("list_name", F.col("node_id").alias("node"), "weight").count()
+    members, measured = materialize_measured(
+        entries.join(graph.nodes.select("node", "id"), "node"),
+        count=F.count("*"),
+        lists=F.approx_count_distinct("list_name"),
+    )
+    per_list = (["list_name"], ["id"], measured["count"])
+    # Weights are first taken relative to the list's largest, so that their sum cannot overflow.
+    scaled = with_group_totals(members, *per_list, largest=F.max("weight"))
+    scaled = scaled.groupBy("list_name", "id").agg(F.sum(weight / F.col("largest") * F.col("count")).alias("weight"))
+    shares = with_group_totals(scaled, *per_list, total=F.sum("weight"))
+    parts = materialize(shares.select("list_name", "id", (weight / F.col("total")).alias("influence")))
+    return parts, measured["lists"]
+
+
 def _gathering(arcs: Arcs, aggregate: Column) -> Step:
     """The step in which each node aggregates what its arcs deliver."""
     return lambda state: arcs.send(state).groupBy("id").agg(aggregate)

@@ -10,7 +10,8 @@ from linkloom.jobs import RunAllJob, reports
 from linkloom.jobs.run_all import LEAST_TEMPORAL_ITERATIONS
 from linkloom.operators import clustering, skew_study, temporal
 from linkloom.operators.graph import Digraph, LinkGraph
-from linkloom.operators.pagerank import pagerank, top_ranks, traced_pagerank
+from linkloom.operators.pagerank import pagerank, top_ranks
+from linkloom.operators.rank_runs import traced_pagerank
 from linkloom.plans.small_tables import literal_table
 from linkloom.queries import sql
 from linkloom.sources.tables import GraphTables

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.errors import require_at_least
+from linkloom.plans.hot_keys import shuffle_partitions
 from linkloom.sources.filesystem import FileSystem
 
 FEED_SCHEMA = "event_id bigint, src string, dst string, timestamp timestamp, received_at timestamp"
@@ -43,7 +44,9 @@ def replay(archive: DataFrame, folder: str, batches: int = 3) -> DataFrame:
         _lay_out(archive, f"{folder}/{name}", file_count)
         files.publish_text(record, json.dumps({"name": name, "file_count": file_count}))
     layout = json.loads(files.read_text(record))
-    return read_feed(archive.sparkSession, f"{folder}/{layout['name']}", math.ceil(layout["file_count"] / batches))
+    files_per_batch = math.ceil(layout["file_count"] / batches)
+    session = _replay_session(archive.sparkSession, files_per_batch)
+    return read_feed(session, f"{folder}/{layout['name']}", files_per_batch)
 
 
 def micros(span: timedelta) -> int:
@@ -61,6 +64,19 @@ def is_timely() -> Column:
     return delay_micros().between(0, micros(TIMELY_WITHIN))
 
 
+def _replay_session(spark: SparkSession, files_per_batch: int) -> SparkSession:
+    """A copy of the session whose streaming state fits the archive. Spark never coalesces state partitions."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    useful = max(spark.sparkContext.defaultParallelism, files_per_batch)
+    session.conf.set("spark.sql.shuffle.partitions", min(shuffle_partitions(spark), useful))
+    # No result waits for the watermark, so an extra batch just to advance it would be wasted.
+    session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", False)
+    return session
+
+
 def _lay_out(archive: DataFrame, folder: str, file_count: int) -> None:
     """Write the events as files of consecutive ranges, which a file source reads in order."""
     # The input partition comes last in the order so that the copies of one event can be split over files.

@@ -15,6 +15,7 @@ from pytest import approx
 from linkloom.operators import clustering, communities, components, cores, paths, similarity, sketches, skew, structure
 from linkloom.operators.graph import Digraph, LinkGraph
 from linkloom.operators.sampling import sample_edges
+from linkloom.operators.strong_components import strong_components
 from tests import brute_force, expectations
 from tests.brute_force import LocalGraph
 from tests.support import as_dict, assert_same_rows, edge_table, rows_of, table
@@ -99,7 +100,7 @@ def test_components_of_a_long_chain(spark):
 
 def test_strong_components_of_a_sparse_random_graph(spark):
     pairs = random_edges(60, 85, seed=3) + [pair[::-1] for pair in random_edges(60, 12, seed=3)]
-    found = components.strong_components(Digraph(edge_table(spark, pairs)))
+    found = strong_components(Digraph(edge_table(spark, pairs)))
     expectations.strong_components(rows_of(found), LocalGraph(pairs))
 
 

@@ -10,7 +10,8 @@ from pytest import approx
 from linkloom.errors import InputError, NotConvergedError
 from linkloom.operators import rank_variants, temporal
 from linkloom.operators.graph import Digraph
-from linkloom.operators.pagerank import pagerank, top_ranks, traced_pagerank
+from linkloom.operators.pagerank import pagerank, top_ranks
+from linkloom.operators.rank_runs import traced_pagerank
 from tests import brute_force
 from tests.support import as_dict, assert_same_rows, edge_table, rows_of, table
 

@@ -14,7 +14,7 @@ from linkloom.queries.preparation import edge_csv_ingest, edges_clean
 from linkloom.sources import versioned
 from linkloom.sources.csv_files import read_csv, write_csv
 from linkloom.sources.day_folders import read_days, replace_days, write_days
-from linkloom.sources.synthetic import SampleGraph
+from linkloom.sources.synthetic import DemoGraph, SampleGraph
 from linkloom.sources.versioned import VersionedStore
 from tests.brute_force import read_rows
 from tests.odd_tables import ODD_IDS, write_tables
@@ -116,3 +116,10 @@ def test_sample_graph(spark):
     assert Counter(time for *_, time in edges) == {f"2026-01-0{day} 00:00:00": 140 for day in (1, 2, 3)}
     assert all(src != dst and int(dst) < 50 for src, dst, _ in edges)
     assert {src for src, count in Counter(edge[0] for edge in edges).items() if count >= 60} == {"0", "1"}
+
+
+def test_demo_graph(spark):
+    edges, nodes = rows_of(DemoGraph().edges(spark)), rows_of(DemoGraph().nodes(spark))
+    assert (len(nodes), len(edges)) == (300, 14_168)
+    assert nodes[0] == ("n1", "user", "r2")
+    assert {("n1", "n3", "2026-01-01 00:00:00"), ("n24", "n50", "2026-01-10 00:00:00")} <= set(edges)
