@@ -24,6 +24,8 @@ def train(profiles: DataFrame, model_path: str, roles: int = 6, seed: int = 1) -
     """Standardise the profiles, find the roles' centres with k-means, and save the scaling and the centres."""
     scaler = StandardScaler(inputCol="features", outputCol="point", withMean=True)
     clusters = KMeans(featuresCol="point", predictionCol="role", k=roles, seed=seed, maxIter=60, tol=5e-3)
+    # The default solver fails when there are fewer distinct points than roles.
+    clusters.setSolver("row")
     Pipeline(stages=[scaler, clusters]).fit(_with_features(profiles)).write().overwrite().save(model_path)
 
 

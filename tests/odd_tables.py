@@ -146,6 +146,8 @@ def _feed(chance: random.Random) -> list[tuple]:
         time = _FEED_START + timedelta(hours=9 * chance.randrange(12), minutes=10 * chance.randrange(16))
         received = time + chance.choice(delays) + chance.choice(nudges)
         events.append((event_id, *pair, None if chance.random() < 0.03 else time + chance.choice(nudges), received))
+    epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
+    events += [(-1, "n2", "n1", epoch - timedelta(minutes=5), epoch), (-2, "n1", "n2", epoch, epoch)]
     return events + events[::7] + events[:1] * 40
 
 

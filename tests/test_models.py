@@ -10,7 +10,7 @@ from pytest import approx
 from linkloom.models import link_prediction, rank_forecast, roles, spam
 from linkloom.sources.tables import GraphTables
 from tests import brute_force
-from tests.support import as_dict, assert_same_rows, rows_of, table
+from tests.support import as_dict, assert_same_rows, edge_table, rows_of, table
 
 
 def test_held_out_verdicts_only_measure_the_spam_model(spark, odd_folder, tmp_path):
@@ -58,3 +58,8 @@ def test_new_nodes_get_roles_from_the_saved_model(spark, tmp_path):
     assigned = roles.assign(table(spark, known + newcomers, schema), str(tmp_path / "model"))
     role = as_dict(assigned.select("node", "role"))
     assert role["new caster"] == role["caster0"] != role["member0"] == role["new member"]
+
+
+def test_fewer_kinds_of_node_than_roles(spark, tmp_path):
+    role = as_dict(roles.train_and_assign(edge_table(spark, "ab cd"), str(tmp_path)).select("node", "role"))
+    assert role["a"] == role["c"] != role["b"] == role["d"]
