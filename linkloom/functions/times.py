@@ -9,6 +9,9 @@ MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
+# In epoch microseconds, earlier than any timestamp.
+BEFORE_ALL_TIMES = -(2**63)
+
 # yyyy-MM-dd[( |T)HH:mm:ss[.fraction][Z|±HH:mm]]; the calendar has no year zero.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"[ T]\d\d:\d\d:\d\d(?:\.\d+)?"

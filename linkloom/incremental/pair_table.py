@@ -10,12 +10,16 @@ from linkloom.operators.cleaning import feed_edges
 from linkloom.plans.scratch import materialize
 from linkloom.sources.versioned import VersionedStore
 
+# The size of the recent table, relative to the main one, from which the two are merged.
+MOST_RECENT_SHARE = 0.25
+
 
 class PairTable:
     """(src, dst, edge_count, feed_count, first_seen, last_seen), one row per pair.
 
-    The ids of merged events are committed together with the pairs. An event therefore counts once, however
-    the feed is cut into batches and however often a batch is merged.
+    A batch is merged into a small table of recent traffic, which reading lays over the main table. The main table
+    is only rewritten once the recent one has grown. The ids of merged events are committed with their traffic, so
+    an event counts once, however the feed is cut into batches and however often a batch is merged.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -23,19 +27,31 @@ class PairTable:
 
     def create(self, edges: DataFrame) -> None:
         """Start afresh from clean edges (src, dst, timestamp)."""
+        pairs = _combine(_as_pairs(edges, from_feed=False))
         no_events = edges.sparkSession.range(0).toDF("event_id")
-        self._store.commit(replace={"pairs": _combine(_as_pairs(edges, from_feed=False)), "events": no_events})
+        self._store.commit(replace={"pairs": pairs, "events": no_events}, drop=["recent"])
 
     def merge(self, events: DataFrame) -> None:
         """Update known pairs and insert new ones from a batch of feed events."""
         fresh = materialize(not_among(materialize(feed_edges(events)), self._store.read("events"), ["event_id"]))
-        if not fresh.isEmpty():
-            pairs = upsert(self.read(), _as_pairs(fresh, from_feed=True), ["src", "dst"], _combine)
-            self._store.commit(replace={"pairs": pairs}, append={"events": fresh.select("event_id")})
+        if fresh.isEmpty():
+            return
+        recent = _combine(self._store.extended("recent", _as_pairs(fresh, from_feed=True)))
+        self._store.commit(replace={"recent": recent}, append={"events": fresh.select("event_id")})
+        if self._store.read("recent").count() > MOST_RECENT_SHARE * self._store.read("pairs").count():
+            self.compact()
+
+    def compact(self) -> None:
+        """Write the recent traffic into the main table. What `read` returns does not change."""
+        if "recent" in self._store:
+            self._store.commit(replace={"pairs": self.read()}, drop=["recent"])
 
     def read(self) -> DataFrame:
         """The last complete table."""
-        return self._store.read("pairs")
+        pairs = self._store.read("pairs")
+        if "recent" not in self._store:
+            return pairs
+        return upsert(pairs, self._store.read("recent"), ["src", "dst"], _combine)
 
 
 def _as_pairs(edges: DataFrame, from_feed: bool) -> DataFrame:

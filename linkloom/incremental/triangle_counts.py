@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.ids import link_ends
 from linkloom.functions.numbers import or_zero
+from linkloom.functions.rows import both_ends
 from linkloom.incremental.merging import not_among
 from linkloom.operators.graph import LinkGraph
-from linkloom.operators.triangles import closed_by, node_triangles
+from linkloom.operators.neighbours import closed_by
+from linkloom.operators.triangles import node_triangles
 from linkloom.plans.scratch import materialize
 from linkloom.plans.small_tables import stack
 from linkloom.sources.versioned import VersionedStore
@@ -34,13 +36,12 @@ class TriangleCounts:
         new_links = materialize(unknown.withColumn("created", F.monotonically_increasing_id()))
         if new_links.isEmpty():
             return
-        graph, closed = closed_by(links, new_links)
-        corners = closed.select(F.explode(F.array("u", "v", "neighbour")).alias("node"))
-        added = corners.withColumn("triangle_count", F.lit(1))
+        corners = closed_by(links, new_links).select(F.explode(F.array("u", "v", "neighbour")).alias("node"))
+        ends = new_links.select(both_ends(node=("u", "v")))
         counts = (
-            stack(graph.nodes.select("node", "degree"), self.read().drop("degree"), added)
+            stack(self.read(), ends.withColumn("degree", F.lit(1)), corners.withColumn("triangle_count", F.lit(1)))
             .groupBy("node")
-            .agg(F.max("degree").alias("degree"), or_zero(F.sum("triangle_count")).alias("triangle_count"))
+            .agg(F.sum("degree").alias("degree"), or_zero(F.sum("triangle_count")).alias("triangle_count"))
         )
         self._store.commit(replace={"counts": counts}, append={"links": new_links.drop("created")})
 

@@ -2,52 +2,83 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import itertools
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.errors import require_at_least
 from linkloom.functions.ids import link_ends
 from linkloom.functions.numbers import or_zero
+from linkloom.functions.rows import both_ends
 from linkloom.operators.graph import LinkGraph
 from linkloom.operators.triangles import triangle_sides, triangles
-from linkloom.plans.arcs import STEPS_PER_CHECKPOINT, Arcs, Step, chain
-from linkloom.plans.scratch import LoopState
+from linkloom.plans.arcs import STEPS_PER_CHECKPOINT, Arcs, Step, chain, is_loop
+from linkloom.plans.scratch import LoopState, materialize
 
-_TALLIED_VALUES = range(1, 17)
+_BASE = 16
+_DIGITS = range(1, _BASE)
 
 
 def core_numbers(graph: LinkGraph) -> DataFrame:
     """The largest k for which each node lies in the k-core (node, degree, core_number).
 
-    Starting from the degrees, every node repeatedly takes the h-index of its neighbours' values: the largest
-    h such that h of them are at least h (Montresor, De Pellegrini and Miorandi 2013). The values only fall,
-    so they are final once their sum stands still.
+    The numbers are found digit by digit in base 16, so that a node needs only 15 counters however deep the cores
+    are. Every node starts from an upper bound and lowers it while too few neighbours reach it (after Montresor,
+    De Pellegrini and Miorandi 2013). Only nodes that have just been lowered tell their neighbours.
+    """
+    # A k-core takes more than k nodes of degree k or more, which rules out the higher digits.
+    places = [_BASE**power for power in range(7, -1, -1)]
+    possible = graph.nodes.agg(*[F.count_if(F.col("degree") >= place) > place for place in places]).first()
+    nodes = graph.nodes.withColumn("floor", F.lit(0).cast("long"))
+    for place in itertools.compress(places, possible):
+        raised = nodes.join(_core_digits(graph, nodes, place), "id", "left")
+        nodes = materialize(raised.withColumn("floor", F.col("floor") + place * or_zero("digit")).drop("digit"))
+    return nodes.select("node", "degree", F.col("floor").cast("int").alias("core_number"))
+
+
+def _core_digits(graph: LinkGraph, nodes: DataFrame, place: int) -> DataFrame:
+    """The digit worth `place` of each core number (id, digit), given the `floor` made of the higher digits.
+
+    A neighbour with a higher floor supports every digit and one with a lower floor none, so only the links between
+    equal floors take part in the loop.
+    """
+    contenders = nodes.where(F.col("degree") >= place)
+    sides = graph.at_ends(graph.links, "id", "floor", table=contenders).select(
+        both_ends(src=("u_id", "v_id"), dst=("v_id", "u_id"), theirs=("u_floor", "v_floor"), own=("v_floor", "u_floor"))
+    )
+    links = materialize(sides.where("theirs >= own"))
+    higher = links.where("theirs > own").groupBy(F.col("dst").alias("id")).count()
+    start = contenders.join(higher, "id", "left").select(
+        "id",
+        F.expr(f"int(least((degree - floor) div {place}, {_DIGITS[-1]}))").alias("digit"),
+        F.lit(0).alias("told"),
+        *[F.expr(f"coalesce(count, 0) - floor - {digit * place}").alias(f"spare_{digit}") for digit in _DIGITS],
+    )
+    state = LoopState(materialize(start))
+    equal = links.where("theirs = own").select("src", "dst")
+    with Arcs(equal, graph.hub_ids, 2 * graph.link_count, loops=contenders) as arcs:
+        steps = [_lowering_step(arcs)] * STEPS_PER_CHECKPOINT
+        untold = F.count_if(F.col("digit") != F.col("told"))
+        while state.advance(chain(state.rows, steps), untold=untold)["untold"]:
+            continue
+    return state.rows.select("id", "digit")
+
+
+def _lowering_step(arcs: Arcs) -> Step:
+    """Nodes tell how their digit differs from the one they last `told`, and take the highest that is supported.
+
+    `spare_<d>` is the number of neighbours that support digit d, less the number that it takes.
     """
-    state = LoopState(graph.nodes.select("id", F.col("degree").alias("core")))
-    previous, now = None, {"sum": 2 * graph.link_count, "largest": graph.node_count}
-    with graph.arcs() as arcs:
-        while now["sum"] != previous:
-            previous = now["sum"]
-            lowered = chain(state.rows, [_h_index_step(arcs, now["largest"])] * STEPS_PER_CHECKPOINT)
-            now = state.advance(lowered, sum=or_zero(F.sum("core")), largest=F.max("core"))
-    return graph.nodes.join(state.rows, "id").select("node", "degree", F.col("core").cast("int").alias("core_number"))
-
-
-def _h_index_step(arcs: Arcs, largest: int) -> Step:
-    """The step that gives each node the h-index of its neighbours' values, none of which exceeds `largest`."""
-    if largest in _TALLIED_VALUES:
-        # With a counter for every possible value, one aggregation is enough.
-        reached = F.expr(" + ".join(f"bigint(count_if(core >= {k}) >= {k})" for k in _TALLIED_VALUES))
-        return lambda values: arcs.send(values).groupBy("id").agg(reached.alias("core"))
-
-    # Neighbours are counted per value first, so even a hub's window has no more rows than there are degrees.
-    bound = F.least("core", F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("core"))))
-
-    def step(values: DataFrame) -> DataFrame:
-        bounds = arcs.send(values).groupBy("id", "core").count().withColumn("core", bound)
-        return bounds.groupBy("id").agg(F.max("core").alias("core"))
-
-    return step
+    counters = [
+        F.expr(f"sum(if(src = id, spare_{digit}, int(digit >= {digit}) - int(told >= {digit}))) AS spare_{digit}")
+        for digit in _DIGITS
+    ]
+    told = F.max(F.when(is_loop(), F.col("digit"))).alias("told")
+    supported = " + ".join(f"int(spare_{digit} >= 0)" for digit in _DIGITS)
+    columns = ["id", f"least(told, {supported}) AS digit", "told", *[f"spare_{digit}" for digit in _DIGITS]]
+    has_news = is_loop() | (F.col("digit") != F.col("told"))
+    return lambda state: arcs.send(state).where(has_news).groupBy("id").agg(told, *counters).selectExpr(*columns)
 
 
 def truss(graph: LinkGraph, least_support: int = 3) -> DataFrame:

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from linkloom.errors import require_at_least
 from linkloom.functions.numbers import or_zero, ratio
+from linkloom.functions.times import BEFORE_ALL_TIMES
 from linkloom.operators.graph import Digraph, LinkGraph
 from linkloom.plans.arcs import Arcs, spread_minimum
 from linkloom.plans.hot_keys import HotKeys
 from linkloom.plans.scratch import materialize, materialize_measured
 from linkloom.plans.small_tables import stack
 
-_BEFORE_ALL_TIMES = -(2**63)
-
 
 def hop_distances(graph: Digraph, watchlists: DataFrame) -> DataFrame:
     """Per list and reachable node: the fewest directed `hops` from a member, and the smallest such member."""
@@ -36,11 +35,11 @@ def earliest_arrivals(edges: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Per list and non-member: the first time at which a chain of ever later edges from a member arrives."""
     graph = Digraph(edges.select("src", "dst", F.unix_micros("timestamp").alias("time")), per=["time"])
     members, list_count = _members(graph, watchlists)
-    seeds = members.select("list_name", "id", F.lit(_BEFORE_ALL_TIMES).alias("value"))
+    seeds = members.select("list_name", "id", F.lit(BEFORE_ALL_TIMES).alias("value"))
     if_later = F.when(F.col("time") > F.col("value"), F.col("time"))
     with graph.arcs("time", with_loops=True, states=list_count) as arcs:
         reached = spread_minimum(arcs, seeds, if_later, by=["list_name"])
-    others = graph.with_names(reached.where(F.col("value") != _BEFORE_ALL_TIMES))
+    others = graph.with_names(reached.where(F.col("value") != BEFORE_ALL_TIMES))
     return others.select("list_name", "node", F.timestamp_micros("value").alias("reached_at"))
 
 

@@ -11,7 +11,7 @@ from linkloom.functions.numbers import or_zero, ratio
 from linkloom.functions.rows import both_ends
 from linkloom.operators.components import connected_components
 from linkloom.operators.graph import Digraph, LinkGraph
-from linkloom.operators.triangles import common_neighbours
+from linkloom.operators.neighbours import common_neighbours
 from linkloom.plans.hot_keys import HotKeys, with_group_totals
 from linkloom.plans.scratch import materialize, materialize_measured
 from linkloom.plans.small_tables import stack
@@ -25,7 +25,7 @@ def pair_overlaps(graph: LinkGraph, pairs: DataFrame) -> DataFrame:
 
     `pairs` is a stored table of distinct (u, v) with u < v. A node outside the graph has no neighbours.
     """
-    shared = common_neighbours(graph.adjacency(), graph.nodes, graph.hubs, pairs.select("u", "v"))
+    shared = common_neighbours(graph.adjacency(), pairs.select("u", "v"), graph.nodes)
     degrees = graph.nodes.select(F.col("node").alias("neighbour"), "degree")
     sums = (
         graph.hubs.join(shared, degrees, ["neighbour"], ["u", "v"])
@@ -78,7 +78,7 @@ def similar_sources(edges: DataFrame, threshold: float = 0.5, least_targets: int
     candidates = materialize(_prefix_candidates(targets, graph.hub_ids, threshold))
     shared = F.col("shared_targets")
     matches = (
-        common_neighbours(targets, leads, graph.hub_ids, candidates)
+        common_neighbours(targets, candidates, degrees=leads)
         .groupBy("u", "v", "sizes")
         .agg(F.count("*").alias("shared_targets"))
         .select("u", "v", shared, (shared / (F.col("sizes") - shared)).alias("jaccard"))

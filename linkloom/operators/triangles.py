@@ -14,7 +14,6 @@ from linkloom.functions.ids import link_ends
 from linkloom.functions.numbers import or_zero, ratio
 from linkloom.functions.rows import both_ends
 from linkloom.operators.graph import LinkGraph
-from linkloom.plans.hot_keys import HotKeys
 from linkloom.plans.scratch import materialize
 
 
@@ -107,55 +106,3 @@ def link_support(graph: LinkGraph) -> DataFrame:
         .withColumns({"support": support, "overlap": ratio(support, others)})
         .drop("low", "high", "count")
     )
-
-
-def common_neighbours(
-    adjacency: DataFrame, degrees: DataFrame, hubs: HotKeys, pairs: DataFrame, carry: str | None = None
-) -> DataFrame:
-    """One row for every distinct pair (u, v, ...) and each `neighbour` that its two nodes share.
-
-    The neighbours of the end with the lower degree are looked up at the other end, so asking about a hub
-    costs only the degree of its partner.
-
-    Args:
-        adjacency: distinct rows (node, neighbour).
-        degrees: (node, degree) of the adjacency.
-        hubs: the hot nodes of the adjacency.
-        pairs: a stored table; its columns are kept.
-        carry: a column of the adjacency whose values on the two rows are added as `near` and `far`.
-    """
-    popular = HotKeys.of(pairs.select(both_ends(node=("u", "v"))), ["node"])
-    asked = popular.join_ends(pairs, degrees.select("node", "degree"), ("u", "v"))
-    from_u = F.col("u_degree") <= F.col("v_degree")
-    asked = asked.select(
-        *pairs.columns,
-        F.when(from_u, F.col("u")).otherwise(F.col("v")).alias("node"),
-        F.when(from_u, F.col("v")).otherwise(F.col("u")).alias("partner"),
-    )
-
-    def side(node: str, carried: str) -> DataFrame:
-        extra = [F.col(carry).alias(carried)] if carry else []
-        return adjacency.select(F.col("node").alias(node), "neighbour", *extra)
-
-    # Either side of this join can be skewed: a node may have many neighbours, or be in many pairs.
-    near, key = side("node", "near"), ["node"]
-    if popular:
-        asked = popular.spread(asked, key, ["partner"], "_pair_salt")
-        near = popular.replicate(near, key, "_pair_salt")
-    if hubs:
-        near = hubs.spread(near, key, ["neighbour"], "_hub_salt")
-        asked = hubs.replicate(asked, key, "_hub_salt")
-    key += [salt for salt in ("_pair_salt", "_hub_salt") if salt in asked.columns]
-    probes = near.join(asked, key).drop(*key)
-    return probes.join(side("partner", "far"), ["partner", "neighbour"]).drop("partner")
-
-
-def closed_by(old_links: DataFrame, new_links: DataFrame) -> tuple[LinkGraph, DataFrame]:
-    """The combined graph, and the triangles that new links (u, v, created) add to old ones (u, v).
-
-    Each triangle comes once (u, v, neighbour, created), under its link with the highest `created`. The values
-    of `created` must be distinct, and both tables must be stored and have no link in common.
-    """
-    graph = LinkGraph(new_links.unionByName(old_links.select("u", "v"), allowMissingColumns=True))
-    found = common_neighbours(graph.adjacency("created"), graph.nodes, graph.hubs, new_links, carry="created")
-    return graph, found.where(F.col("created") == F.greatest("created", "near", "far")).drop("near", "far")

@@ -27,6 +27,7 @@ def edge_pair_upsert(spark: SparkSession, folder: str, output: str | None = None
     pairs.create(tables.edges())
     for batch in in_arrival_order(tables.read("edge_feed"), "received_at", batches):
         pairs.merge(batch)
+    pairs.compact()
     return pairs.read()
 
 

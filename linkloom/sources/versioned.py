@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,9 +65,11 @@ class VersionedStore:
         replace: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
         notes: Mapping[str, Any] | None = None,
+        drop: Collection[str] = (),
     ) -> None:
-        """Replace some tables, append to others and update the notes, as one new version."""
-        version, tables = self.version + 1, dict(self._manifest["tables"])
+        """Replace, append to or leave out tables, and update the notes, as one new version."""
+        version = self.version + 1
+        tables = {name: table for name, table in self._manifest["tables"].items() if name not in drop}
         changes = [(name, rows, []) for name, rows in (replace or {}).items()]
         changes += [(name, rows, tables.get(name, {}).get("folders", [])) for name, rows in (append or {}).items()]
         for name, rows, kept in changes:

@@ -14,6 +14,7 @@ from pytest import approx
 
 from linkloom.operators import clustering, communities, components, cores, paths, similarity, sketches, skew, structure
 from linkloom.operators.graph import Digraph, LinkGraph
+from linkloom.operators.neighbours import closed_by
 from linkloom.operators.sampling import sample_edges
 from linkloom.operators.strong_components import strong_components
 from tests import brute_force, expectations
@@ -92,6 +93,15 @@ def test_similar_sources_misses_no_pair(strained_spark, threshold):
     assert_same_rows(rows_of(found), [match for match in scored if match[3] >= threshold])
 
 
+@pytest.mark.parametrize("filter_limit", [0, 100])
+def test_closed_triangles_with_and_without_the_broadcast_filter(spark, monkeypatch, filter_limit):
+    monkeypatch.setattr("linkloom.operators.neighbours.MOST_FILTER_NODES", filter_limit)
+    old = edge_table(spark, "ab bc xy").toDF("u", "v")
+    new = table(spark, [("a", "c", 1), ("c", "d", 3), ("a", "d", 2)], "u string, v string, created int")
+    found = closed_by(old, new).select("u", "v", "neighbour")
+    assert_same_rows(rows_of(found), [("a", "c", "b"), ("c", "d", "a")])
+
+
 def test_components_of_a_long_chain(spark):
     pairs = [*pairwise(names("n", 900)), ("x", "y")]
     found = components.connected_components(LinkGraph.from_edges(edge_table(spark, pairs)))
@@ -105,7 +115,7 @@ def test_strong_components_of_a_sparse_random_graph(spark):
 
 
 def test_deep_cores(spark):
-    pairs = clique("n", 25) + random_edges(60, 200)
+    pairs = clique("n", 37) + clique("k", 17) + random_edges(60, 500) + random_edges(120, 300)
     found = cores.core_numbers(LinkGraph.from_edges(edge_table(spark, pairs)))
     expectations.core_numbers(rows_of(found), LocalGraph(pairs))
 

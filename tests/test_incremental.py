@@ -44,7 +44,9 @@ def test_batches_cover_the_backlog_in_order(spark):
     assert [number for batch in batches for (number,) in batch] == list(range(30))
 
 
-def test_pair_table_counts_each_event_once(spark, tmp_path, stopped):
+@pytest.mark.parametrize("recent_share", [0, 100])
+def test_pair_table_counts_each_event_once(spark, tmp_path, stopped, monkeypatch, recent_share):
+    monkeypatch.setattr("linkloom.incremental.pair_table.MOST_RECENT_SHARE", recent_share)
     pairs = PairTable(spark, str(tmp_path))
     pairs.create(table(spark, [("a", "b", None)], "src string, dst string, timestamp timestamp"))
     first, second, third = (1, "a", "b", LATE, LATE), (2, "a", "b", EARLY, LATE), (3, "b", "a", None, EARLY)
