@@ -1,3 +1,3 @@
-"""Graph analytics on Spark DataFrames: ranking, triangles, change over time and skew."""
+"""Graph analysis on Spark DataFrames: ranking, triangles, change over time and skew."""
 
 __version__ = "0.1.0"

@@ -14,7 +14,7 @@ from linkloom.plans.arcs import iterate
 _DEGREE_EXPONENT = -0.25
 
 
-def node_embeddings(graph: LinkGraph, dimensions: int = 32, iterations: int = 2, seed: int = 0) -> DataFrame:
+def node_embeddings(graph: LinkGraph, dimensions: int = 32, iterations: int = 4, seed: int = 0) -> DataFrame:
     """A unit vector for every node (node, embedding), by iterated random projection (Chen et al. 2019).
 
     Every node starts from a random vector and repeatedly takes the normalised sum of its own and its neighbours'

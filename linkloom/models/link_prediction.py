@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.ids import link_ends, uniform_draw
+from linkloom.functions.times import time_slot
 from linkloom.models.common import classifier_quality, feature_vector, positive_probability, training_set
 from linkloom.operators.graph import LinkGraph
 from linkloom.operators.similarity import pair_overlaps, requested_pairs
@@ -19,8 +20,8 @@ RECENT_SHARE = 0.1
 
 
 def history_graph(edges: DataFrame) -> LinkGraph:
-    """The links with the epoch second of their first contact (`since`), which is null if it is unknown."""
-    return LinkGraph.from_edges(edges, since=F.min(F.unix_seconds("timestamp")))
+    """The links with the epoch minute of their first contact (`since`), which is null if it is unknown."""
+    return LinkGraph.from_edges(edges, since=F.min(time_slot("timestamp", 60)))
 
 
 def train(graph: LinkGraph, model_path: str) -> None:
@@ -29,7 +30,8 @@ def train(graph: LinkGraph, model_path: str) -> None:
     The newest links are hidden and become the positive examples. The negative ones are pairs that never
     linked. All are described by the older graph alone, just as requests are later described by the present one.
     """
-    (cutoff,) = graph.links.agg(F.percentile_approx("since", 1.0 - RECENT_SHARE)).first()
+    # Exact, so that every run trains on the same links. It takes one counter per minute of the history.
+    (cutoff,) = graph.links.agg(F.percentile("since", 1.0 - RECENT_SHARE)).first()
     recent = F.coalesce(F.col("since") >= F.lit(cutoff), F.lit(False))
     past = LinkGraph(graph.links.where(~recent))
     pairs = stack(

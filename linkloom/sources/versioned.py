@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from linkloom.errors import InputError
+from linkloom.plans.small_tables import literal_table
 from linkloom.sources.filesystem import FileSystem
 
 # Beyond this many folders, the appended ones of a table are folded into one.
@@ -56,6 +57,10 @@ class VersionedStore:
         table = self._manifest["tables"][name]
         return self._read(StructType.fromJson(table["schema"]), table["folders"])
 
+    def read_or_empty(self, name: str, schema: str) -> DataFrame:
+        """One table of this version, or no rows of the given schema if nothing has been written to it yet."""
+        return self.read(name) if name in self else literal_table(self.spark, [], schema)
+
     def extended(self, name: str, rows: DataFrame) -> DataFrame:
         """The table, if there is one yet, followed by `rows`. Nothing is written."""
         return self.read(name).unionByName(rows) if name in self else rows

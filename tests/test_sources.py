@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ from tests.support import assert_same_rows, rows_of, table
 
 @pytest.mark.parametrize("multiline", [False, True])
 def test_ids_survive_csv(spark, tmp_path, multiline):
-    ids = [*ODD_IDS, "\ttab", '""', '"a"', 'a\\"', "nul\0", "\ufeffmark", "carriage\rreturn"]
+    awkward = 'a ,"\\#\t\0\ufeff\n\r'
+    ids = [*ODD_IDS, *["".join(letters) for length in (1, 2, 3) for letters in product(awkward, repeat=length)]]
     rows = [(node, node) for node in ids if multiline or not {"\n", "\r"} & set(node)]
     write_csv(table(spark, rows, "src string, dst string"), str(tmp_path / "out"), single_file=True)
     assert_same_rows(rows_of(read_csv(spark, str(tmp_path / "out"), multiline=multiline)), rows)

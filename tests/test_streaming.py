@@ -152,4 +152,4 @@ def test_stream_command(spark, odd_folder, events, tmp_path):
     command = ["stream", "--name", "new-links", "--feed", str(tmp_path / "landing"), "--output", str(tmp_path)]
     assert cli.main(command, spark) == 1
     assert cli.main([*command, "--history", f"{odd_folder}/graph_edges.parquet"], spark) == 0
-    assert_result(job, odd_folder)
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), JOBS[NewLinks], odd_folder)
