@@ -1,18 +1,16 @@
-"""Paths: distances and earliest arrivals from watchlists, and betweenness. Only the frontier ever sends."""
+"""Distances and earliest arrivals from watchlists. Only the frontier ever sends."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.errors import require_at_least
-from linkloom.functions.numbers import or_zero, ratio
+from linkloom.functions.numbers import or_zero
 from linkloom.functions.times import BEFORE_ALL_TIMES
-from linkloom.operators.graph import Digraph, LinkGraph
-from linkloom.plans.arcs import Arcs, spread_minimum
+from linkloom.operators.graph import Digraph
+from linkloom.plans.arcs import spread_minimum
 from linkloom.plans.hot_keys import HotKeys
-from linkloom.plans.scratch import materialize, materialize_measured
-from linkloom.plans.small_tables import stack
+from linkloom.plans.scratch import materialize_measured
 
 
 def hop_distances(graph: Digraph, watchlists: DataFrame) -> DataFrame:
@@ -43,59 +41,6 @@ def earliest_arrivals(edges: DataFrame, watchlists: DataFrame) -> DataFrame:
     return others.select("list_name", "node", F.timestamp_micros("value").alias("reached_at"))
 
 
-def betweenness(graph: LinkGraph, pivots: int = 32, seed: int = 0) -> DataFrame:
-    """Estimate for how many pairs of nodes each node lies on the shortest paths between them.
-
-    Paths are counted from a random choice of `pivots` and scaled up (Brandes and Pich 2007). A path credits
-    a node in proportion to its distance from the pivot, so that a pivot's neighbours are not overrated
-    (Geisberger, Sanders and Schultes 2008). The estimate is unbiased, and exact if every node is a pivot.
-    `path_share` is the betweenness over the number of pairs of other nodes.
-    """
-    require_at_least(1, pivots=pivots)
-    chosen = graph.nodes.orderBy(F.xxhash64(F.lit(seed), "node"), "node").limit(pivots)
-    start = materialize(chosen.select(F.col("id").alias("pivot"), "id", F.lit(1.0).alias("paths")))
-    credits = [graph.nodes.select("id", F.lit(0.0).alias("credit"))]
-    with graph.arcs(states=pivots) as arcs:
-        layers = _path_layers(arcs, start)
-        beyond = layers[-1].withColumn("onward", F.lit(0.0))
-        for distance in range(len(layers) - 2, 0, -1):
-            per_path = F.col("onward") + 1.0 / ((distance + 1) * F.col("paths"))
-            returned = arcs.send(beyond.select("pivot", "id", per_path.alias("onward")))
-            beyond = materialize(
-                stack(layers[distance], returned.select("pivot", "id", "onward"))
-                .groupBy("pivot", "id")
-                .agg(F.max("paths").alias("paths"), or_zero(F.sum("onward")).alias("onward"))
-                .where(F.col("paths").isNotNull())
-            )
-            credits.append(beyond.select("id", (distance * F.col("paths") * F.col("onward")).alias("credit")))
-    size = graph.node_count
-    estimate = F.sum("credit") * max(size / pivots, 1.0)
-    estimates = graph.nodes.join(stack(*credits).groupBy("id").agg(estimate.alias("betweenness")), "id")
-    share = ratio("betweenness", F.lit((size - 1) * (size - 2) / 2))
-    return estimates.select("node", "degree", "betweenness", share.alias("path_share"))
-
-
-def _path_layers(arcs: Arcs, start: DataFrame) -> list[DataFrame]:
-    """The nodes at each distance from each pivot, with their number of shortest paths (pivot, id, paths).
-
-    In an undirected graph, a neighbour that is not in the last two layers is new.
-    """
-    layers = [start]
-    while True:
-        seen = [layer.select("pivot", "id", F.lit(True).alias("seen")) for layer in layers[-2:]]
-        layer, measured = materialize_measured(
-            stack(arcs.send(layers[-1]).select("pivot", "id", "paths"), *seen)
-            .groupBy("pivot", "id")
-            .agg(F.sum("paths").alias("paths"), F.max("seen").alias("seen"))
-            .where(F.col("seen").isNull())
-            .drop("seen"),
-            count=F.count("*"),
-        )
-        if not measured["count"]:
-            return layers
-        layers.append(layer)
-
-
 def _members(graph: Digraph, watchlists: DataFrame) -> tuple[DataFrame, int]:
     """The members of named lists that are in the graph (list_name, node, id), and about how many lists they form."""
     entries = watchlists.where(F.col("list_name").isNotNull()).select("list_name", F.col("node_id").alias("node"))

@@ -35,6 +35,22 @@ def strong_components(graph: Digraph) -> DataFrame:
     return components.select("node", "component", "component_size", trap.alias("rank_trap"))
 
 
+def bow_tie(graph: Digraph) -> DataFrame:
+    """Each node's `part` in relation to the largest strong component, the 'core'.
+
+    Rank flows into the core from 'upstream', and leaves it for good 'downstream'. The other nodes are 'apart'.
+    """
+    largest = strong_components(graph).orderBy(F.desc("component_size"), "node").limit(1)
+    anchor = materialize(graph.nodes.join(largest, "node", "semi").select("id", F.lit(0).alias("value")))
+    nodes = graph.nodes
+    for name, reverse in (("after", False), ("before", True)):
+        with graph.arcs(reverse=reverse, with_loops=True) as arcs:
+            nodes = nodes.join(spread_minimum(arcs, anchor, F.col("value")).toDF("id", name), "id", "left")
+    before, after = F.col("before").isNotNull(), F.col("after").isNotNull()
+    part = F.when(before & after, "core").when(before, "upstream").when(after, "downstream").otherwise("apart")
+    return nodes.select("node", part.alias("part"))
+
+
 def _phases(start: DataFrame) -> Iterator[DataFrame]:
     """The nodes that each phase settles (id, group), until no remaining node both sends and receives."""
     pairs = LoopState(start)

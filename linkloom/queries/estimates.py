@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.functions.times import day_text
-from linkloom.operators import paths, sample_checks, sketches
+from linkloom.operators import sample_checks, sketches
+from linkloom.operators.betweenness import betweenness
 from linkloom.operators.degrees import node_degrees
 from linkloom.operators.graph import Digraph, LinkGraph
 from linkloom.plans.scratch import scratch_path
@@ -37,7 +38,7 @@ def approx_node_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_betweenness(spark: SparkSession, folder: str) -> DataFrame:
     """How often each node lies on shortest paths, which marks the brokers between communities."""
-    return paths.betweenness(LinkGraph.from_edges(GraphTables(spark, folder).edges()))
+    return betweenness(LinkGraph.from_edges(GraphTables(spark, folder).edges()))
 
 
 def triangle_sample_accuracy(spark: SparkSession, folder: str) -> DataFrame:

@@ -100,6 +100,14 @@ def strong_components(rows: Rows, graph: LocalGraph) -> None:
     assert_same_rows(rows, expected)
 
 
+def bow_tie_structure(rows: Rows, graph: LocalGraph) -> None:
+    pieces = brute_force.components(graph.nodes, graph.receivers, graph.senders)
+    _, anchor = min((-len(piece), min(piece)) for piece in pieces)
+    before, after = brute_force.reachable(graph.senders, anchor), brute_force.reachable(graph.receivers, anchor)
+    parts = {(True, True): "core", (True, False): "upstream", (False, True): "downstream", (False, False): "apart"}
+    assert_same_rows(rows, [(node, parts[node in before, node in after]) for node in graph.nodes])
+
+
 def core_numbers(rows: Rows, graph: LocalGraph) -> None:
     assert_same_rows(rows, [(node, graph.degree(node), k) for node, k in brute_force.core_numbers(graph).items()])
 

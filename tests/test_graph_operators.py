@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from linkloom.operators import clustering, communities, components, cores, paths, similarity, sketches, skew, structure
+from linkloom.operators import clustering, components, cores, modularity, similarity, sketches, skew, structure
+from linkloom.operators.betweenness import betweenness
 from linkloom.operators.graph import Digraph, LinkGraph
 from linkloom.operators.neighbours import closed_by
 from linkloom.operators.sampling import sample_edges
@@ -130,14 +131,14 @@ def test_trusses_of_other_strengths(spark, least_support):
 def test_modularity_finds_planted_cliques(spark):
     pairs = [pair for prefix in "abcde" for pair in clique(prefix, 6)]
     pairs += [(f"{p}000", f"{q}001") for p, q in pairwise("abcde")]
-    rows = rows_of(communities.modularity_hierarchy(edge_table(spark, pairs)))
+    rows = rows_of(modularity.modularity_hierarchy(edge_table(spark, pairs)))
     coarsest = [row for row in rows if row[0] == max(rows)[0]]
     assert all((community, size) == (f"{node[0]}000", 6) for _, node, community, size, _ in coarsest)
 
 
 def test_betweenness_is_exact_with_every_node_as_pivot(spark):
     pairs = [*random_edges(25, 50), ("x", "y"), ("y", "z")]
-    found = paths.betweenness(LinkGraph.from_edges(edge_table(spark, pairs)), pivots=100)
+    found = betweenness(LinkGraph.from_edges(edge_table(spark, pairs)), pivots=100)
     assert as_dict(found.select("node", "betweenness")) == approx(brute_force.betweenness(LocalGraph(pairs)))
 
 
