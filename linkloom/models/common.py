@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 from linkloom.errors import InputError
 from linkloom.plans.scratch import materialize_measured
 from linkloom.plans.small_tables import literal_table
+from linkloom.sources.tables import write_table
+
+_log = logging.getLogger(__name__)
 
 
 def feature_vector(features: Iterable[Column]) -> Column:
@@ -41,3 +45,8 @@ def classifier_quality(scored: DataFrame, score: str, outcome: str) -> DataFrame
         area = BinaryClassificationEvaluator().evaluate(pairs)
     schema = "positives bigint, negatives bigint, area_under_roc double"
     return literal_table(scored.sparkSession, [(positives, negatives, area)], schema)
+
+
+def report_quality(figures: DataFrame, output: str) -> None:
+    """Write a model's one row of quality figures to `<output>/quality`, and log it."""
+    _log.info("quality of the model in %s: %s", output, write_table(figures, f"{output}/quality").first().asDict())

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.ids import link_ends, uniform_draw
 from linkloom.functions.times import time_slot
-from linkloom.models.common import classifier_quality, feature_vector, positive_probability, training_set
+from linkloom.models.common import (
+    classifier_quality,
+    feature_vector,
+    positive_probability,
+    report_quality,
+    training_set,
+)
 from linkloom.operators.graph import LinkGraph
 from linkloom.operators.similarity import pair_overlaps, requested_pairs
 from linkloom.plans.scratch import materialize
@@ -61,7 +67,7 @@ def train_and_score(edges: DataFrame, requests: DataFrame, later_edges: DataFram
     outcomes = later_edges.select(*link_ends(), F.lit(True).alias("became_linked")).distinct()
     judged = score(graph, pairs, f"{output}/model").join(outcomes, ["u", "v"], "left").fillna({"became_linked": False})
     scores = write_table(frequent.join(usable, judged, ["u", "v"], ["request_id"]).drop("u", "v"), f"{output}/scores")
-    write_table(classifier_quality(scores, "link_score", "became_linked"), f"{output}/quality")
+    report_quality(classifier_quality(scores, "link_score", "became_linked"), output)
     return scores
 
 

@@ -6,7 +6,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.models.common import feature_vector, training_set
+from linkloom.models.common import feature_vector, report_quality, training_set
 from linkloom.operators.pagerank import DEFAULT_DAMPING
 from linkloom.operators.temporal import node_history
 from linkloom.plans.scratch import materialize_measured
@@ -65,7 +65,7 @@ def train_and_forecast(influences: DataFrame, output: str) -> DataFrame:
         F.avg((F.col("previous") - F.col("actual")) ** 2).alias("previous_error"),
         F.var_pop("actual").alias("constant_error"),
     )
-    write_table(quality, f"{output}/quality")
+    report_quality(quality, output)
     return forecasts
 
 

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import ratio
-from linkloom.models.common import classifier_quality, feature_vector, positive_probability, training_set
+from linkloom.models.common import (
+    classifier_quality,
+    feature_vector,
+    positive_probability,
+    report_quality,
+    training_set,
+)
 from linkloom.operators.clustering import node_clustering
 from linkloom.operators.degrees import as_digraph, traffic_graph
 from linkloom.operators.pagerank import influence
@@ -61,5 +67,5 @@ def train_and_score(edges: DataFrame, labels: DataFrame, held_out_from: datetime
     scores = score(features, f"{output}/model").join(verdicts, "node", "left").fillna({"split": "unlabelled"})
     scores = write_table(scores, f"{output}/scores")
     quality = classifier_quality(scores.where(F.col("split") == "test"), "spam_score", "is_spam")
-    write_table(quality, f"{output}/quality")
+    report_quality(quality, output)
     return scores.select("node", "split", "spam_score")

@@ -29,12 +29,19 @@ def clean_edges(rows: DataFrame) -> DataFrame:
     return rows.select(*columns).where(is_edge())
 
 
+def with_day(edges: DataFrame) -> DataFrame:
+    """All edges with their `timestamp` and its UTC `day`; both are null if the list has no times."""
+    if "timestamp" not in edges.columns:
+        edges = edges.withColumn("timestamp", F.lit(None).cast("timestamp"))
+    return edges.withColumn("day", utc_day("timestamp"))
+
+
 def dated(edges: DataFrame) -> DataFrame:
     """The edges that have a time, with its UTC `day` as a date."""
     require_columns(edges, "the edge list", "timestamp")
     # The one-element explode keeps Spark from copying the parsing of the time into the filter.
     timed = edges.withColumn("timestamp", F.explode(F.array("timestamp"))).where(F.col("timestamp").isNotNull())
-    return timed.withColumn("day", utc_day("timestamp"))
+    return with_day(timed)
 
 
 def feed_edges(events: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ other side are copied to every salt. Nothing is dropped, and without hot keys th
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,9 @@ from linkloom.plans.scratch import materialize_measured
 HOT_KEY_ROWS_SETTING = "spark.linkloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
+MAX_SALTS = 4_000
+
+_log = logging.getLogger(__name__)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -56,7 +60,11 @@ class HotKeys:
         partitions = shuffle_partitions(spark)
         hottest = counts.where(F.col(count) >= threshold).orderBy(F.desc(count))
         found = hottest.limit(min(partitions, MAX_HOT_KEYS)).select(F.xxhash64(*key)).collect()
-        return cls(tuple(row[0] for row in found), salts=4 * min(partitions, 1_000))
+        # Several salts per partition even out the chance of two landing in the same one.
+        salts = min(4 * partitions, MAX_SALTS)
+        if found:
+            _log.info("spreading %d hot values of (%s) over %d salts", len(found), ", ".join(key), salts)
+        return cls(tuple(row[0] for row in found), salts)
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], row_count: int | None = None) -> HotKeys:

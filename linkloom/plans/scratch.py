@@ -6,6 +6,7 @@ steps read only the columns they need, and Spark picks join strategies from its
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -22,6 +23,7 @@ from linkloom.sources.filesystem import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_log = logging.getLogger(__name__)
 _scope_paths: ContextVar[list[str] | None] = ContextVar("scratch_scope_paths", default=None)
 
 
@@ -79,6 +81,7 @@ class LoopState:
 
     def __init__(self, rows: DataFrame) -> None:
         self.rows = rows
+        self.generation = 0
         self._own_path: str | None = None
 
     def advance(self, rows: DataFrame, /, **metrics: Column) -> dict[str, Any]:
@@ -88,6 +91,8 @@ class LoopState:
         if self._own_path:
             FileSystem(rows.sparkSession, path).remove(self._own_path)
         self._own_path = path
+        self.generation += 1
+        _log.info("stored generation %d of (%s) %s", self.generation, ", ".join(rows.columns), measured or "")
         return measured
 
 

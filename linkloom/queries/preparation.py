@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.functions.times import utc_day
 from linkloom.operators import cleaning, degrees
 from linkloom.operators.sampling import sample_edges
 from linkloom.plans.scratch import scratch_path
@@ -58,7 +57,7 @@ SELECT file_name, outcome, count(*) AS line_count FROM classified GROUP BY ALL""
 def edges_clean(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the typed multigraph in one folder per UTC day, replacing an earlier one, and return it."""
     path = f"{output or scratch_path(spark)}/edges"
-    edges = GraphTables(spark, folder).edges().withColumn("day", utc_day("timestamp"))
+    edges = cleaning.with_day(GraphTables(spark, folder).edges())
     write_days(edges, path)
     return read_days(spark, path, edges.schema).drop("day")
 

@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkloom.errors import InputError
-from linkloom.operators.graph import Digraph
+from linkloom.operators.graph import Digraph, LinkGraph
+from linkloom.operators.neighbours import common_neighbours
 from linkloom.plans.arcs import Arcs, spread_minimum
-from linkloom.plans.hot_keys import HotKeys, with_group_totals
+from linkloom.plans.hot_keys import HOT_KEY_ROWS_SETTING, HotKeys, with_group_totals
 from linkloom.plans.ranking import top_per_group, with_standing
 from linkloom.plans.scratch import LoopState, checkpoint_root, materialize, scratch_scope
 from linkloom.queries.preparation import node_degrees
@@ -101,6 +102,27 @@ def test_arcs_of_a_hub_are_spread_and_released(strained_spark):
     assert "InMemoryRelation" not in plan_of(arcs.send(strained_spark.range(1)))
 
 
+def test_asking_about_a_hub_neither_copies_its_links_nor_crowds_a_task(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_ROWS_SETTING, "50")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    leaves = [f"leaf{number}" for number in range(400)]
+    graph = LinkGraph.from_edges(edge_table(session, [(hub, leaf) for hub in "ab" for leaf in leaves] + ["ab"]))
+    pairs = edge_table(session, [("a", leaf) for leaf in leaves]).toDF("u", "v")
+    replicate, copied = HotKeys.replicate, []
+
+    def replicate_and_remember(*arguments):
+        copied.append(replicate(*arguments))
+        return copied[-1]
+
+    monkeypatch.setattr(HotKeys, "replicate", replicate_and_remember)
+    shared = common_neighbours(graph.adjacency(), pairs, graph.nodes)
+    assert as_dict(shared.select("v", "neighbour")) == dict.fromkeys(leaves, "b")
+    assert largest_partition_share(shared) < 0.5
+    assert max(rows.count() for rows in copied) < 3 * graph.link_count
+
+
 def test_spreading_needs_loops(spark):
     graph = Digraph(edge_table(spark, "ab ba"))
     with graph.arcs() as arcs, pytest.raises(ValueError, match="loops"):

@@ -65,6 +65,11 @@ def test_clean_edges_are_stored_by_day_and_replaced(spark, odd_folder, tmp_path)
     assert days == ["day=2030-01-02", "day=__HIVE_DEFAULT_PARTITION__"]
 
 
+def test_an_edge_list_without_times_is_stored_as_undated(spark, tmp_path):
+    table(spark, [("a", "b")], "src string, dst string").write.parquet(str(tmp_path / "graph_edges.parquet"))
+    assert rows_of(edges_clean(spark, str(tmp_path))) == [("a", "b", None)]
+
+
 def test_every_raw_line_is_a_header_or_accepted_or_quarantined(spark, odd_folder, tmp_path):
     for _ in range(2):
         accepted = edge_csv_ingest(spark, odd_folder, str(tmp_path))
