@@ -27,18 +27,21 @@ def core_numbers(graph: LinkGraph) -> DataFrame:
     are. Every node starts from an upper bound and lowers it while too few neighbours reach it (after Montresor,
     De Pellegrini and Miorandi 2013). Only nodes that have just been lowered tell their neighbours.
     """
+    no_floor, at_limit = F.lit(0).cast("long"), F.col("floor") == _DIGITS[-1]
+    # One digit settles most nodes. Those that reach its limit start again, among themselves, with more digits.
+    capped = _with_next_digit(graph, graph.nodes.withColumn("floor", no_floor), place=1)
+    deep = capped.where(at_limit).withColumn("floor", no_floor)
     # A k-core takes more than k nodes of degree k or more, which rules out the higher digits.
     places = [_BASE**power for power in range(7, -1, -1)]
-    possible = graph.nodes.agg(*[F.count_if(F.col("degree") >= place) > place for place in places]).first()
-    nodes = graph.nodes.withColumn("floor", F.lit(0).cast("long"))
+    possible = deep.agg(*[F.count_if(F.col("degree") >= place) > place for place in places]).first()
     for place in itertools.compress(places, possible):
-        raised = nodes.join(_core_digits(graph, nodes, place), "id", "left")
-        nodes = materialize(raised.withColumn("floor", F.col("floor") + place * or_zero("digit")).drop("digit"))
+        deep = _with_next_digit(graph, deep, place)
+    nodes = capped.where(~at_limit).unionByName(deep)
     return nodes.select("node", "degree", F.col("floor").cast("int").alias("core_number"))
 
 
-def _core_digits(graph: LinkGraph, nodes: DataFrame, place: int) -> DataFrame:
-    """The digit worth `place` of each core number (id, digit), given the `floor` made of the higher digits.
+def _with_next_digit(graph: LinkGraph, nodes: DataFrame, place: int) -> DataFrame:
+    """Add the digit worth `place` to each node's `floor`, which holds the higher digits of its core number.
 
     A neighbour with a higher floor supports every digit and one with a lower floor none, so only the links between
     equal floors take part in the loop.
@@ -62,7 +65,8 @@ def _core_digits(graph: LinkGraph, nodes: DataFrame, place: int) -> DataFrame:
         untold = F.count_if(F.col("digit") != F.col("told"))
         while state.advance(chain(state.rows, steps), untold=untold)["untold"]:
             continue
-    return state.rows.select("id", "digit")
+    raised = nodes.join(state.rows.select("id", "digit"), "id", "left")
+    return materialize(raised.withColumn("floor", F.col("floor") + place * or_zero("digit")).drop("digit"))
 
 
 def _lowering_step(arcs: Arcs) -> Step:

@@ -54,8 +54,10 @@ def land(job, *batches):
     folder.mkdir(exist_ok=True)
     for batch in batches:
         number = len(list(folder.iterdir()))
-        pq.write_table(batch, folder / f"{number}.parquet")
-        os.utime(folder / f"{number}.parquet", (1e9 + number, 1e9 + number))
+        arriving = folder / "_arriving"
+        pq.write_table(batch, arriving)
+        os.utime(arriving, (1e9 + number, 1e9 + number))
+        arriving.rename(folder / f"{number}.parquet")
     return read_feed(job.spark, str(folder), files_per_batch=1)
 
 
@@ -153,3 +155,19 @@ def test_stream_command(spark, odd_folder, events, tmp_path):
     assert cli.main(command, spark) == 1
     assert cli.main([*command, "--history", f"{odd_folder}/graph_edges.parquet"], spark) == 0
     assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), JOBS[NewLinks], odd_folder)
+
+
+def test_a_running_job_shows_its_result_as_files_land(spark, odd_folder, events, tmp_path):
+    job = HourlyTraffic(spark, str(tmp_path), HOUR)
+    (query,) = job.start(land(job, events[:400]), every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        hours_so_far = job.result().count()
+        land(job, events[400:])
+        # The first wait may end with a trigger that had listed the folder before the file landed.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert 0 < hours_so_far < job.result().count()
+    assert_result(job, odd_folder)
