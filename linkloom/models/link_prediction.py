@@ -37,7 +37,8 @@ def train(graph: LinkGraph, model_path: str) -> None:
     linked. All are described by the older graph alone, just as requests are later described by the present one.
     """
     # Exact, so that every run trains on the same links. It takes one counter per minute of the history.
-    (cutoff,) = graph.links.agg(F.percentile("since", 1.0 - RECENT_SHARE)).first()
+    minutes = graph.links.groupBy("since").count()
+    (cutoff,) = minutes.agg(F.percentile("since", 1.0 - RECENT_SHARE, F.col("count"))).first()
     recent = F.coalesce(F.col("since") >= F.lit(cutoff), F.lit(False))
     past = LinkGraph(graph.links.where(~recent))
     pairs = stack(
@@ -72,7 +73,7 @@ def train_and_score(edges: DataFrame, requests: DataFrame, later_edges: DataFram
 
 
 def _chance_pairs(graph: LinkGraph) -> DataFrame:
-    """About as many random pairs as there are hidden links, each node drawn in proportion to its degree.
+    """Random pairs, about one per node or per hidden link, whose ends are drawn in proportion to their degree.
 
     The ends of real links are distributed like that, so the model cannot win by spotting busy nodes. The ends of
     all links are hashed into lots, and two are drawn from each lot.

@@ -17,10 +17,15 @@ from linkloom.functions.ids import link_ends
 from linkloom.functions.numbers import or_zero
 from linkloom.functions.rows import both_ends, named
 from linkloom.plans.arcs import Arcs
-from linkloom.plans.hot_keys import HotKeys
+from linkloom.plans.hot_keys import HotKeys, shuffle_partitions
 from linkloom.plans.scratch import materialize, materialize_measured
 from linkloom.plans.small_tables import stack
 
+# A node table too large to broadcast is joined by hashing, which spares sorting the edges, as long as each task's
+# part of it is small. Otherwise the choice is left to Spark.
+LEAST_HASH_JOIN_NODES = 1_000_000
+MOST_HASH_JOIN_BYTES = 64 << 20
+
 
 class _Graph:
     """A stored node table (*by, node, id, ...) and hub-safe lookups in it."""
@@ -39,10 +44,12 @@ class _Graph:
             count=F.count_if(counts_as_node),
             largest=or_zero(F.max(load)),
             total=or_zero(F.sum(load)),
+            name_bytes=or_zero(F.sum(F.octet_length("node"))),
         )
         self.nodes = self._all_nodes.where(counts_as_node)
         self.node_count: int = measured["count"]
         self._largest_load: int = measured["largest"]
+        self._name_bytes: int = measured["name_bytes"]
         self._row_count: int = measured["total"] // 2
 
     @cached_property
@@ -63,12 +70,20 @@ class _Graph:
         """
         source, how = (self.nodes, "inner") if table is None else (table, "left")
         values = source.select(*self.by, "node", *columns)
+        if table is None and self._suits_hash_join(len(values.columns)):
+            values = values.hint("shuffle_hash")
         return self.hubs.join_ends(rows, values, self.ends, how, self.by, self.per)
 
     def with_names(self, rows: DataFrame) -> DataFrame:
         """Replace the `id` of a table with a few rows per node by (*by, node)."""
         return self.nodes.select(*self.by, "node", "id").join(rows, "id").drop("id")
 
+    def _suits_hash_join(self, width: int) -> bool:
+        # Beside its text, a row takes a word per column and about five more in the hash table.
+        size = self._name_bytes + 8 * (width + 5) * self.node_count
+        fits = size / shuffle_partitions(self.spark) <= MOST_HASH_JOIN_BYTES
+        return fits and self.node_count >= LEAST_HASH_JOIN_NODES
+
 
 class Digraph(_Graph):
     """A directed multigraph, kept as weighted distinct pairs.

@@ -94,6 +94,16 @@ def test_an_iteration_shuffles_the_state_but_not_the_arcs(spark):
         assert sent.count() == 3
 
 
+@pytest.mark.parametrize(("most_bytes", "join"), [(1_000, "ShuffledHashJoin"), (10, "SortMergeJoin")])
+def test_nodes_are_hash_joined_only_while_they_fit(strained_spark, monkeypatch, most_bytes, join):
+    monkeypatch.setattr("linkloom.operators.graph.LEAST_HASH_JOIN_NODES", 1)
+    monkeypatch.setattr("linkloom.operators.graph.MOST_HASH_JOIN_BYTES", most_bytes)
+    graph = LinkGraph.from_edges(edge_table(strained_spark, [("a", leaf) for leaf in "bcdefgh"]))
+    degrees = graph.at_ends(graph.links, "degree").select("v", "u_degree", "v_degree")
+    assert plan_of(degrees).count(join) == 2
+    assert as_dict(degrees) == dict.fromkeys("bcdefgh", (7, 1))
+
+
 def test_arcs_of_a_hub_are_spread_and_released(strained_spark):
     rows = skewed(strained_spark).select(F.col("key").alias("src"), F.col("id").alias("dst"))
     with Arcs(rows, HotKeys.of(rows, ["src"]), 6_000) as arcs:
