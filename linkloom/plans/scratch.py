@@ -66,13 +66,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and also return aggregates gathered during the write, without another pass."""
-    return _write(rows, scratch_path(rows.sparkSession), metrics)
+    return write_measured(rows, scratch_path(rows.sparkSession), **metrics)
 
 
 def hand_over(rows: DataFrame, spark: SparkSession) -> tuple[DataFrame, int]:
     """Materialize rows of another session, such as a stream's micro-batch, for `spark`; also count them."""
     path = scratch_path(spark)
-    _, measured = _write(rows, path, {"count": F.count("*")})
+    _, measured = write_measured(rows, path, count=F.count("*"))
     return spark.read.schema(rows.schema).parquet(path), measured["count"]
 
 
@@ -87,7 +87,7 @@ class LoopState:
     def advance(self, rows: DataFrame, /, **metrics: Column) -> dict[str, Any]:
         """Make `rows` the new state, drop the generation written before and return the metrics."""
         path = scratch_path(rows.sparkSession, "state")
-        self.rows, measured = _write(rows, path, metrics)
+        self.rows, measured = write_measured(rows, path, **metrics)
         if self._own_path:
             FileSystem(rows.sparkSession, path).remove(self._own_path)
         self._own_path = path
@@ -96,7 +96,8 @@ class LoopState:
         return measured
 
 
-def _write(rows: DataFrame, path: str, metrics: dict[str, Column]) -> tuple[DataFrame, dict[str, Any]]:
+def write_measured(rows: DataFrame, path: str, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Write the rows to a new path; return them as stored, and the aggregates gathered on the way."""
     observation = Observation()
     observed = rows.observe(observation, *named(metrics)) if metrics else rows
     # Most columns here are nearly unique ids, for which building dictionaries is wasted time.

@@ -14,6 +14,10 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """The path in full, with its scheme."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         """Whether any file or folder matches the path, which may hold wildcards."""
         return bool(self._fs.globStatus(self._path(path)))
