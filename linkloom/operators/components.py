@@ -20,17 +20,23 @@ def named_groups(members: DataFrame, name: str, by: tuple[str, ...] = (), **tota
 
 
 def connected_components(graph: LinkGraph) -> DataFrame:
-    """Every node's component (node, component, component_size), by randomised contraction.
+    """Every node's component (node, component, component_size)."""
+    links = graph.at_ends(graph.links, "id").select(F.col("u_id").alias("u"), F.col("v_id").alias("v"))
+    members = with_component(graph.nodes.select("node", "id"), links).drop("id")
+    return named_groups(materialize(members), "component")
+
+
+def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add a `group` to the nodes (id, ...) that is equal for those connected by links (u, v), and null without any.
 
     Each node picks the smallest id among itself and its neighbours, then that node's pick, and nodes that agree
     are merged (after Bögeholz, Brand and Todor 2020). Every second pass hashes the ids, which is a bijection on
     64-bit numbers, so even a long chain takes logarithmically many passes. In between, the order stays as it
     is, which lets a hub that has found a small id draw in all its leaves at once.
     """
-    ends = graph.at_ends(graph.links, "id").select(F.xxhash64("u_id").alias("u"), F.xxhash64("v_id").alias("v"))
-    groups = _trace_back(_contract(materialize(ends)))
-    members = graph.nodes.select("node", F.xxhash64("id").alias("id")).join(groups, "id").drop("id")
-    return named_groups(materialize(members), "component")
+    hashed = materialize(links.select(F.xxhash64("u").alias("u"), F.xxhash64("v").alias("v")))
+    groups = _trace_back(_contract(hashed)).withColumnRenamed("id", "hashed_id")
+    return nodes.withColumn("hashed_id", F.xxhash64("id")).join(groups, "hashed_id", "left").drop("hashed_id")
 
 
 def _contract(start: DataFrame) -> list[tuple[DataFrame, HotKeys]]:
