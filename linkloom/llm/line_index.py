@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from linkloom.errors import require_at_least
 from linkloom.plans.hot_keys import shuffle_partitions
-from linkloom.plans.small_tables import literal_table, stack
 from linkloom.sources.filesystem import FileSystem
 from linkloom.sources.versioned import VersionedStore
 
@@ -66,18 +65,20 @@ class LineIndex:
 
     def frequent(self, min_documents: int) -> DataFrame:
         """The lines (high, low, owner) that at least so many documents have shown."""
-        runs = self.runs() or [literal_table(self._spark, [], _RUN_SCHEMA)]
-        return self._merged(runs).where(F.col("documents") >= min_documents).drop("documents")
+        merged = self._merged([name for level in self.levels for name in level])
+        return merged.where(F.col("documents") >= min_documents).drop("documents")
 
-    def _merged(self, runs: list[DataFrame]) -> DataFrame:
-        entries = stack(*runs).repartition(self._buckets, *LINE_HASH)
+    def _merged(self, names: list[str]) -> DataFrame:
+        # One plain scan: Spark 4.1 takes a union of bucketed scans for co-partitioned, and then misses matches.
+        entries = self._spark.read.schema(_RUN_SCHEMA).parquet(*map(self._folder, names))
+        entries = entries.repartition(self._buckets, *LINE_HASH)
         return entries.groupBy(LINE_HASH).agg(F.sum("documents").alias("documents"), F.max("owner").alias("owner"))
 
     def _compacted(self, levels: list[list[str]]) -> list[list[str]]:
         lowest, *higher = levels
         if len(lowest) < self._fanout:
             return levels
-        run = self._write(self._merged([self._read(name) for name in lowest]))
+        run = self._write(self._merged(lowest))
         following, *rest = higher or [[]]
         return [[], *self._compacted([[*following, run], *rest])]
 
