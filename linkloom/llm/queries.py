@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.llm.decontamination import find_contamination
+from linkloom.llm.jaccard import JaccardJoin
+from linkloom.llm.language_model import score_documents
 from linkloom.llm.line_dedup import deduplicate_lines
 from linkloom.llm.mixing import mix_sources, repeating_weights
 from linkloom.llm.tables import read_table
+from linkloom.llm.text import is_held_out
+from linkloom.llm.unigram import unigram_scores
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -82,3 +86,17 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     mix = mix_sources(docs, repeating_weights(docs, SOURCE_WEIGHTS))
     return mix.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group under links of 80% Jaccard similarity on five-word shingles."""
+    groups = JaccardJoin(read_table(spark, folder, "documents")).groups()
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each text is to an attention model and to a unigram model, both learned from nine texts in ten."""
+    docs, held_out = read_table(spark, folder, "documents"), is_held_out(10)
+    scores = unigram_scores(docs, ~held_out).join(score_documents(docs, ~held_out), "document")
+    counts = ["n_tokens", "n_known", "train_tokens"]
+    return scores.select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score", "n_pieces", "perplexity")
