@@ -13,11 +13,17 @@ from linkloom.llm.jaccard import JaccardJoin
 from linkloom.llm.language_model import score_documents
 from linkloom.llm.line_dedup import deduplicate_lines
 from linkloom.llm.mixing import mix_sources, repeating_weights
-from linkloom.llm.tables import read_table
+from linkloom.llm.neighbours import nearest_neighbours
+from linkloom.llm.quality import document_statistics, fit_quality
+from linkloom.llm.tables import binary_labels, read_table
 from linkloom.llm.text import is_held_out
+from linkloom.llm.toxicity import TOXIC_FROM, fit_toxicity, toxicity
 from linkloom.llm.unigram import unigram_scores
+from linkloom.plans.scratch import materialize
 
 SOURCE_WEIGHTS = (5, 2, 1)
+LABEL_FOLDS = 5
+GOOD_FROM = 0.3
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,3 +106,34 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     scores = unigram_scores(docs, ~held_out).join(score_documents(docs, ~held_out), "document")
     counts = ["n_tokens", "n_known", "train_tokens"]
     return scores.select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score", "n_pieces", "perplexity")
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty vectors with the largest inner product, for every twentieth vector."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, queries=vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def training_labels(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    """The labels that classifiers may learn from. Those of one document in five are kept back to measure them."""
+    return binary_labels(read_table(spark, folder, "labels").where(~is_held_out(LABEL_FOLDS)), column)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be toxic."""
+    docs = read_table(spark, folder, "documents")
+    model = fit_toxicity(docs, training_labels(spark, folder, "toxic"))
+    return _verdicts(docs.select("doc_id", toxicity(model).alias("score")), TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be good prose. The low threshold keeps the doubtful ones."""
+    docs = read_table(spark, folder, "documents")
+    described = materialize(docs.select("doc_id", document_statistics().alias("statistics")))
+    model = fit_quality(described.join(training_labels(spark, folder, "quality"), "doc_id"))
+    return _verdicts(described.select("doc_id", model.score("statistics").alias("score")), GOOD_FROM)
+
+
+def _verdicts(scores: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", is_held_out(LABEL_FOLDS).alias("held_out"), "score", predicted)
