@@ -1,4 +1,4 @@
-"""Moving numpy arrays through Spark: rows of unequal length, and sums of vectors over a table."""
+"""Numpy inside tasks, and moving its arrays through Spark: rows of unequal length, and sums of vectors over a table."""
 
 from __future__ import annotations
 
@@ -16,6 +16,14 @@ from pyspark.sql import functions as F
 ArrowColumn = pa.Array | pa.ChunkedArray
 
 
+def sigmoid(values: np.ndarray) -> np.ndarray:
+    """By way of tanh, which cannot overflow."""
+    result = np.tanh(0.5 * values)
+    result += 1
+    result *= 0.5
+    return result
+
+
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The numbers from each start on, as many as its length, all in one array."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())

@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.errors import InputError, require_columns, require_fraction
-from linkloom.llm.arrays import Ragged, sum_vectors, vector_row
-from linkloom.llm.recurrent import sigmoid
+from linkloom.llm.arrays import Ragged, sigmoid, sum_vectors, vector_row
 from linkloom.llm.words import Words, chunks
 
 # The kinds of characters whose share of a text's bytes is measured.

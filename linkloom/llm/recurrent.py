@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from linkloom.llm.arrays import sigmoid
 from linkloom.llm.optimizer import Arrays
 
 
@@ -33,14 +34,6 @@ def initial_weights(features: int, hidden: int, random: np.random.Generator) ->
     }
 
 
-def sigmoid(values: np.ndarray) -> np.ndarray:
-    """By way of tanh, which cannot overflow."""
-    result = np.tanh(0.5 * values)
-    result += 1
-    result *= 0.5
-    return result
-
-
 class Reading:
     """The network's pass over windows. Only the positions that are `present` (time, window) get attention."""
 

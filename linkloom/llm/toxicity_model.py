@@ -1,44 +1,54 @@
 """The toxicity network: how words become its inputs, how it is trained, and how it scores a text.
 
-Each word is the embedding of the word itself beside the mean embedding of its byte trigrams. The recurrent network
-reads every overlapping window of a text, and the text is as toxic as its worst window. Labels belong to whole texts,
-so training follows the gradient through that one window.
+Each word is the embedding of the word itself beside the summed embeddings of its character n-grams, which carry over
+to spellings that were never seen. The recurrent network reads every overlapping window of a text, and the text is as
+toxic as its worst window. Labels belong to whole texts, so training follows the gradient through that one window.
 """
 
 from __future__ import annotations
 
 import string
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from linkloom.errors import InputError
-from linkloom.llm.arrays import ArrowColumn, Ragged
-from linkloom.llm.optimizer import Adam, Arrays, Weights, sum_by_row
-from linkloom.llm.recurrent import Reading, initial_weights, sigmoid
-from linkloom.llm.words import MIXER, Words, hashes
+from linkloom.llm.arrays import ArrowColumn, Ragged, sigmoid
+from linkloom.llm.optimizer import Adam, Weights, sum_by_row
+from linkloom.llm.recurrent import Reading, initial_weights
+from linkloom.llm.words import Words, hashes
 
-_TRIGRAM_BITS = 12
+# For each kind of input, one row per distinct word: first of the hashes of its units, then of their embedding rows.
+_Units = dict[str, Ragged]
+
+_NGRAM_BYTES = 6
 _WINDOWS_PER_BATCH = 512
 
+# Before the labels are seen, about so many units are expected to mark a text as toxic.
+_EXPECTED_MARKERS = 100
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """`label_noise` is the share of harmless texts taken to be marked toxic, which the network need not explain."""
+    """The network's size and training.
+
+    `known_units` words, and as many n-grams, get an embedding of `features` numbers. `label_noise` is the share of
+    harmless texts taken to be marked toxic, which the network need not explain. `input_noise` blurs the inputs in
+    training, so that it cannot learn texts by heart from faint differences.
+    """
 
     window: int = 32
     stride: int = 24
-    known_words: int = 4096
-    word_features: int = 8
-    character_features: int = 4
+    known_units: int = 4096
+    features: int = 6
     hidden: int = 8
     steps: int = 200
     batch_texts: int = 32
     learning_rate: float = 0.03
-    label_noise: float = 0.03
+    label_noise: float = 0.02
+    input_noise: float = 0.1
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -46,24 +56,17 @@ class ToxicitySettings:
             raise InputError(f"the stride must lie between 1 and the window of {self.window} words")
 
 
-class _Spellings(NamedTuple):
-    """For some distinct words: the row of each in the word table, 0 if it has none, and its rows of trigrams."""
-
-    rows: np.ndarray
-    trigrams: Ragged
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`known` holds the sorted hashes of the words that have an embedding of their own."""
+    """`known` holds the sorted hashes of the words, and of the n-grams, that have an embedding."""
 
     settings: ToxicitySettings
-    known: np.ndarray
+    known: dict[str, np.ndarray]
     weights: Weights
 
     @classmethod
-    def fit(cls, texts: ArrowColumn, labels: np.ndarray, toxic_share: float, settings: ToxicitySettings) -> ToxicityModel:
-        """Train on a sample, drawn from labels of which `toxic_share` are 1.
+    def fit(cls, texts: ArrowColumn, labels: np.ndarray, prior: float, settings: ToxicitySettings) -> ToxicityModel:
+        """Train on a sample of a corpus in which the share `prior` is toxic.
 
         Without words from both classes there is nothing to learn, and every text with words scores that share.
         """
@@ -73,107 +76,105 @@ class ToxicityModel:
         distinct = distinct[words.ids.lengths[distinct] > 0]
         words, labels = Words(words.vocabulary, words.ids.take(distinct)), labels[distinct]
 
-        random = np.random.default_rng(settings.seed)
-        known, evidence = _telling_words(words, labels, settings.known_words)
-        arrays = initial_weights(settings.word_features + settings.character_features, settings.hidden, random)
-        arrays["words"] = np.outer(np.append(0, evidence), random.choice([-1.0, 1.0], settings.word_features))
-        arrays["trigrams"] = np.zeros((1 << _TRIGRAM_BITS, settings.character_features))
-        arrays["output_bias"][0] = np.log(toxic_share / (1 - toxic_share))
+        random, known = np.random.default_rng(settings.seed), {}
+        arrays = initial_weights(2 * settings.features, settings.hidden, random)
+        arrays["output_bias"][0] = np.log(prior / (1 - prior))
+        for kind, units in _units(words.vocabulary).items():
+            known[kind], evidence = _telling_units(units, words.ids, labels, settings.known_units)
+            arrays[kind] = np.outer(evidence, random.choice([-1.0, 1.0], settings.features))
         model = cls(settings, known, Weights.of(arrays))
         if 0 < labels.sum() < len(labels):
-            model._train(words, labels, toxic_share, random)
+            model._train(words, labels, prior, random)
         return model
 
     def scores(self, texts: ArrowColumn) -> np.ndarray:
         """The probability that each text is toxic; 0 for a text without words."""
         words = Words.of(texts)
         windows = words.ids.windows(self.settings.window, self.settings.stride, fill=-1)
-        logits = self._logits(self._embed(self._spell(words.vocabulary)), windows.values)
+        logits = self._logits(self._embed(self._look_up(words.vocabulary)), windows.values)
         return sigmoid(windows.holding(logits).reduce(np.maximum).astype(np.float64)) * (words.ids.lengths > 0)
 
-    def _train(self, words: Words, labels: np.ndarray, toxic_share: float, random: np.random.Generator) -> None:
+    def _train(self, words: Words, labels: np.ndarray, prior: float, random: np.random.Generator) -> None:
         """Batches hold both classes equally, and are weighted back to their true shares.
 
-        The embeddings follow their plain gradient. Adam would move a word seen once as far as one seen in every batch,
-        and so learn wrong labels by heart.
+        The embeddings follow their plain gradient. Adam would move a word seen once as far as one seen in every batch.
         """
         settings, weights, optimizer = self.settings, self.weights.arrays(), Adam(self.weights)
-        spellings = self._spell(words.vocabulary)
+        all_units = self._look_up(words.vocabulary)
         half = settings.batch_texts // 2
         is_toxic = np.repeat([False, True], half)
-        importance = np.where(is_toxic, toxic_share, 1 - toxic_share) / half
+        importance = (np.where(is_toxic, prior, 1 - prior) / half).astype(np.float32)
         for step in range(settings.steps):
             drawn = np.concatenate([random.choice(np.flatnonzero(labels == label), half) for label in (0, 1)])
-            gradients = self._gradients(words.ids.take(drawn), spellings, is_toxic, importance)
+            texts = words.ids.take(drawn)
+            used, ids = np.unique(texts.values, return_inverse=True)
+            units = {kind: rows.take(used) for kind, rows in all_units.items()}
+            vectors = self._embed(units)
+            worst = self._worst_windows(vectors, texts.holding(ids)).T
+
+            inputs = vectors[worst]
+            inputs += settings.input_noise * random.standard_normal(inputs.shape, np.float32)
+            reading = Reading(weights, inputs, worst >= 0, for_training=True)
+            toxic = sigmoid(reading.logits) + 1e-12
+            truly_toxic = is_toxic * toxic / (toxic + settings.label_noise * (1 - toxic))
+            gradients, d_inputs = reading.backward(importance * (toxic - truly_toxic))
+
             rate = settings.learning_rate * min(1, 2 * (1 - step / settings.steps))
-            for table in ("words", "trigrams"):
-                weights[table] -= rate * gradients[table]
-                gradients[table][:] = 0
+            d_vectors = sum_by_row(worst[worst >= 0], d_inputs[worst >= 0], len(used))
+            for (kind, rows), d_words in zip(units.items(), np.split(d_vectors, len(units), axis=1)):
+                weights[kind] -= rate * sum_by_row(rows.values, d_words[rows.owners()], len(weights[kind]))
+                gradients[kind] = np.zeros_like(weights[kind])
             optimizer.step(gradients, rate)
 
-    def _gradients(self, texts: Ragged, spellings: _Spellings, is_toxic: np.ndarray, importance: np.ndarray) -> Arrays:
-        used, ids = np.unique(texts.values, return_inverse=True)
-        rows, trigrams = spellings = _Spellings(spellings.rows[used], spellings.trigrams.take(used))
-        vectors = self._embed(spellings)
-        windows = texts.holding(ids).windows(self.settings.window, self.settings.stride, fill=-1)
-        worst = windows.values[np.lexsort((-self._logits(vectors, windows.values), windows.owners()))[windows.starts]].T
-
-        reading = Reading(self.weights.arrays(), vectors[worst], worst >= 0, for_training=True)
-        toxic = sigmoid(reading.logits)
-        truly_toxic = is_toxic * (toxic + 1e-12) / (toxic + 1e-12 + self.settings.label_noise * (1 - toxic))
-        gradients, d_inputs = reading.backward((importance * (toxic - truly_toxic)).astype(vectors.dtype))
-
-        d_vectors = sum_by_row(worst[worst >= 0], d_inputs[worst >= 0], len(used))
-        d_words, d_spellings = np.split(d_vectors, [self.settings.word_features], axis=1)
-        d_trigrams = np.repeat(d_spellings / trigrams.lengths[:, None].astype(vectors.dtype), trigrams.lengths, axis=0)
-        gradients["words"] = sum_by_row(rows, d_words, len(self.known) + 1)
-        gradients["trigrams"] = sum_by_row(trigrams.values, d_trigrams, 1 << _TRIGRAM_BITS)
-        return gradients
-
-    def _spell(self, vocabulary: pa.Array) -> _Spellings:
-        hashed = _bare_hashes(vocabulary)
-        place = np.searchsorted(self.known, hashed)
-        rows = np.where(np.append(self.known, np.uint64(0))[place] == hashed, place + 1, 0)
-        letters = Ragged.from_binary(vocabulary.cast(pa.binary()), np.uint8)
-        middle = letters.values.astype(np.uint64)
-        before, after = np.roll(middle, 1), np.roll(middle, -1)
-        before[letters.starts] = after[letters.starts - 1] = 0
-        trigrams = (before << 16 | middle << 8 | after) * MIXER >> (64 - _TRIGRAM_BITS)
-        return _Spellings(rows, letters.holding(trigrams.astype(np.int16)))
-
-    def _embed(self, spellings: _Spellings) -> np.ndarray:
+    def _worst_windows(self, vectors: np.ndarray, texts: Ragged) -> np.ndarray:
+        windows = texts.windows(self.settings.window, self.settings.stride, fill=-1)
+        worst_first = np.lexsort((-self._logits(vectors, windows.values), windows.owners()))
+        return windows.values[worst_first[windows.starts]]
+
+    def _look_up(self, vocabulary: pa.Array) -> _Units:
+        def rows_of(units: Ragged, known: np.ndarray) -> Ragged:
+            rows = pc.index_in(units.values, pa.array(known))
+            return Ragged(rows.drop_null().to_numpy(), units.holding(rows.is_valid().to_numpy(False)).reduce())
+
+        return {kind: rows_of(units, self.known[kind]) for kind, units in _units(vocabulary).items()}
+
+    def _embed(self, units: _Units) -> np.ndarray:
         """One input vector per word, and a last one of zeros for padding."""
-        weights, (rows, trigrams) = self.weights.arrays(), spellings
-        spelled = trigrams.holding(weights["trigrams"].take(trigrams.values, axis=0)).reduce()
-        spelled /= trigrams.lengths[:, None]
-        return np.pad(np.hstack([weights["words"][rows], spelled]), ((0, 1), (0, 0)))
+        weights = self.weights.arrays()
+        sums = [rows.holding(weights[kind].take(rows.values, axis=0)).reduce() for kind, rows in units.items()]
+        return np.pad(np.hstack(sums), ((0, 1), (0, 0)))
 
     def _logits(self, vectors: np.ndarray, windows: np.ndarray) -> np.ndarray:
         weights = self.weights.arrays()
-        batches = (windows[start : start + _WINDOWS_PER_BATCH].T for start in range(0, len(windows), _WINDOWS_PER_BATCH))
+        batches = np.array_split(windows.T, len(windows) // _WINDOWS_PER_BATCH + 1, axis=1)
         return np.concatenate([Reading(weights, vectors.take(batch, axis=0), batch >= 0).logits for batch in batches])
 
 
-def _bare_hashes(vocabulary: pa.Array) -> np.ndarray:
-    return hashes(pc.ascii_trim(vocabulary, string.punctuation))
+def _units(vocabulary: pa.Array) -> _Units:
+    """Each word without its outer punctuation, and the n-gram that ends at each of its bytes."""
+    bare = pc.ascii_trim(vocabulary, string.punctuation)
+    letters = Ragged.from_binary(bare.cast(pa.binary()), np.uint8)
+    ngrams = letters.values.astype(np.uint64)
+    for _ in range(_NGRAM_BYTES - 1):
+        ngrams = np.roll(ngrams, 1)
+        ngrams[letters.starts[letters.lengths > 0]] = 0
+        ngrams <<= 8
+        ngrams |= letters.values
+    return {"words": Ragged(hashes(bare), np.ones(len(bare), np.int64)), "ngrams": letters.holding(ngrams)}
 
 
-def _telling_words(words: Words, labels: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the words that say most about the label, and where each one's embedding starts.
+def _telling_units(units: Ragged, texts: Ragged, labels: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the most telling, then the most common units, and how far from zero each embedding starts.
 
-    A word starts away from zero only as far as its G statistic exceeds what chance gives to the best of so many words.
-    That lets the network find one insult in a long text from the first step on.
+    That is the chance, given the texts that hold the unit, that it makes a harmless label ten times less likely. From
+    this start the network finds one insult in a long text at once, which takes random embeddings very many steps.
     """
-    bare, word_of = np.unique(_bare_hashes(words.vocabulary), return_inverse=True)
-    if not len(bare):
-        return bare, np.zeros(0)
-    holders = np.zeros((2, len(bare)))
+    distinct, dense = np.unique(units.values, return_inverse=True)
+    units, (harmless, toxic) = units.holding(dense), np.zeros((2, len(distinct)))
     for text, label in enumerate(labels):
-        holders[label, word_of[words.ids[text]]] += 1
-    class_sizes = np.bincount(labels, minlength=2)[:, None]
-    observed = np.stack([holders, class_sizes - holders])
-    expected = observed.sum(axis=1, keepdims=True) * class_sizes / len(labels)
-    statistic = 2 * (observed * np.log((observed + 1e-9) / (expected + 1e-9))).sum(axis=(0, 1))
-    chosen = np.sort(np.argsort(-statistic, kind="stable")[:most])
-    excess = np.maximum(statistic - 2 * np.log(len(bare)), 0) * (observed[0, 1] > expected[0, 1])
-    return bare[chosen], np.sqrt(excess[chosen] / max(excess.max(), 1))
+        (toxic if label else harmless)[units.take(texts[text]).values] += 1
+    share = (labels.sum() + 1) / (len(labels) + 2)
+    log_ratio = toxic * np.log((1 - (1 - share) / 10) / share) - harmless * np.log(10)
+    evidence = sigmoid(log_ratio - np.log(len(distinct) / _EXPECTED_MARKERS + 100))
+    chosen = np.sort(np.argsort(-(evidence * len(labels) + harmless + toxic), kind="stable")[:most])
+    return distinct[chosen], evidence[chosen]
