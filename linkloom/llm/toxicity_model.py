@@ -166,15 +166,23 @@ def _units(vocabulary: pa.Array) -> _Units:
 def _telling_units(units: Ragged, texts: Ragged, labels: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of the most telling, then the most common units, and how far from zero each embedding starts.
 
-    That is the chance, given the texts that hold the unit, that it makes a harmless label ten times less likely. From
-    this start the network finds one insult in a long text at once, which takes random embeddings very many steps.
+    That is the chance, given the texts that hold the unit, that it makes a harmless label ten times less likely. A
+    toxic text counts fully for its most suspect unit and in proportion for the others, which clears the bystanders.
+    From this start the network finds one insult in a long text at once, which takes random embeddings very many steps.
     """
     distinct, dense = np.unique(units.values, return_inverse=True)
-    units, (harmless, toxic) = units.holding(dense), np.zeros((2, len(distinct)))
+    units, (harmless, toxic, blame) = units.holding(dense), np.zeros((3, len(distinct)))
     for text, label in enumerate(labels):
         (toxic if label else harmless)[units.take(texts[text]).values] += 1
     share = (labels.sum() + 1) / (len(labels) + 2)
-    log_ratio = toxic * np.log((1 - (1 - share) / 10) / share) - harmless * np.log(10)
-    evidence = sigmoid(log_ratio - np.log(len(distinct) / _EXPECTED_MARKERS + 100))
+
+    def log_ratio(toxic_texts: np.ndarray) -> np.ndarray:
+        return toxic_texts * np.log((1 - (1 - share) / 10) / share) - harmless * np.log(10)
+
+    suspicion = np.maximum(log_ratio(toxic), 0)
+    for text in np.flatnonzero(labels):
+        held = units.take(texts[text]).values
+        blame[held] += suspicion[held] / suspicion[held].max(initial=1e-9)
+    evidence = sigmoid(log_ratio(blame) - np.log(len(distinct) / _EXPECTED_MARKERS + 100))
     chosen = np.sort(np.argsort(-(evidence * len(labels) + harmless + toxic), kind="stable")[:most])
     return distinct[chosen], evidence[chosen]
