@@ -12,10 +12,10 @@ from linkloom.queries import sql
 from linkloom.sources.tables import GraphTables
 from linkloom.streaming.base import FeedJob
 from linkloom.streaming.bursts import SourceBursts
-from linkloom.streaming.feed import replay
 from linkloom.streaming.ingest import EdgeIngest
 from linkloom.streaming.links import NewLinks, TriangleClosures
 from linkloom.streaming.ranks import LiveOneHopScores, LiveRankVolatility
+from linkloom.streaming.replay import replay
 from linkloom.streaming.replies import ReciprocatedEdges
 from linkloom.streaming.traffic import HourlyTraffic, LiveHeavyKeys
 
@@ -144,5 +144,6 @@ SELECT * EXCLUDE (rank_range) FROM volatility"""
 
 
 def _backfill(job: FeedJob, folder: str) -> DataFrame:
-    job.run(replay(GraphTables(job.spark, folder).read("edge_feed"), f"{job.output}/landing"))
+    for feed in replay(GraphTables(job.spark, folder).read("edge_feed"), f"{job.output}/landing"):
+        job.run(feed)
     return job.result()

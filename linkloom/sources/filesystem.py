@@ -22,12 +22,8 @@ class FileSystem:
         """Whether any file or folder matches the path, which may hold wildcards."""
         return bool(self._fs.globStatus(self._path(path)))
 
-    def matching(self, pattern: str) -> list[str]:
-        """The paths that match a wildcard pattern, sorted."""
-        return sorted(status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or ())
-
     def last_matching(self, pattern: str) -> str | None:
-        """The last of `matching`, without fetching the others."""
+        """The last by name of the paths that match a wildcard pattern."""
         found = self._fs.globStatus(self._path(pattern))
         return found[-1].getPath().toString() if found else None
 
@@ -50,12 +46,11 @@ class FileSystem:
         if self._fs.exists(self._path(path)) or not self._fs.rename(draft, self._path(path)):
             raise FileExistsError(path)
 
-    def set_modified(self, path: str, epoch_milliseconds: int) -> None:
-        """Set a file's modification time. Fails on file systems that would silently ignore it."""
-        self._fs.setTimes(self._path(path), epoch_milliseconds, -1)
-        if abs(self._fs.getFileStatus(self._path(path)).getModificationTime() - epoch_milliseconds) >= 1_000:
-            raise OSError(f"cannot set the modification time of {path}")
+    def move(self, path: str, target: str) -> None:
+        """Give a folder a new, unused path."""
+        if not self._fs.rename(self._path(path), self._path(target)):
+            raise OSError(f"cannot move {path} to {target}")
 
     def remove(self, path: str) -> None:
-        """Remove a scratch folder that this run has made."""
+        """Remove a file or folder that this run has made."""
         self._fs.delete(self._path(path), True)

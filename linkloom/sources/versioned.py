@@ -2,13 +2,14 @@
 
 A commit writes its rows to new folders and then publishes a small manifest that names the folders of every
 table. Readers follow the newest manifest, so a job that stops half way leaves the last version intact.
-Nothing is overwritten or removed; retiring the folders of old versions is left to the store's owner.
+Nothing is overwritten. A long-running writer can retire its own old versions; those of earlier runs stay.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections import deque
 from collections.abc import Collection, Mapping
 from typing import Any
 
@@ -27,9 +28,13 @@ class VersionedStore:
     """The newest complete version of the store at `path`, as of opening it or of its own last commit.
 
     There should be one writer at a time: a commit fails if another has been made since the store was opened.
+    With `kept_versions`, what this object has written is removed once it has been out of use for so many commits.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, kept_versions: int | None = None) -> None:
+        self._kept_versions = kept_versions
+        self._own_in_use: set[str] = set()
+        self._superseded: deque[set[str]] = deque()
         self.spark = spark
         self.path = path.rstrip("/")
         self._files = FileSystem(spark, path)
@@ -82,10 +87,22 @@ class VersionedStore:
                 rows, kept = self._read(rows.schema, kept[1:]).unionByName(rows), kept[:1]
             folder = f"{name}/{version:010d}-{uuid.uuid4().hex[:12]}"
             rows.write.parquet(f"{self.path}/{folder}")
+            self._own_in_use.add(folder)
             tables[name] = {"schema": rows.schema.jsonValue(), "folders": [*kept, folder]}
         manifest = {"version": version, "tables": tables, "notes": {**self.notes, **(notes or {})}}
-        self._files.publish_text(f"{self.path}/versions/{version:010d}.json", json.dumps(manifest))
+        record = f"versions/{version:010d}.json"
+        self._files.publish_text(f"{self.path}/{record}", json.dumps(manifest))
         self._manifest = manifest
+        if self._kept_versions is not None:
+            self._retire(self._own_in_use.difference(*[table["folders"] for table in tables.values()]))
+            self._own_in_use.add(record)
+
+    def _retire(self, superseded: set[str]) -> None:
+        self._own_in_use -= superseded
+        self._superseded.append(superseded)
+        if len(self._superseded) > self._kept_versions:
+            for own in self._superseded.popleft():
+                self._files.remove(f"{self.path}/{own}")
 
     def _read(self, schema: StructType, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}" for folder in folders])

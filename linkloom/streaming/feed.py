@@ -1,52 +1,42 @@
-"""The edge feed as a stream: from a landing folder, or replayed from an archive for a backfill."""
+"""The edge feed as a stream, and what makes an event timely."""
 
 from __future__ import annotations
 
-import json
-import math
-import time
-import uuid
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.errors import require_at_least
-from linkloom.plans.hot_keys import shuffle_partitions
-from linkloom.sources.filesystem import FileSystem
-
 FEED_SCHEMA = "event_id bigint, src string, dst string, timestamp timestamp, received_at timestamp"
 
 # An event is timely if it is received at most this long after its own timestamp, and not before it.
 TIMELY_WITHIN = timedelta(hours=24)
 
-_EVENTS_PER_FILE = 2_000_000
+# State is kept off the heap, and only its changes are uploaded with each batch.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder, oldest first, as a stream."""
-    reader = spark.readStream.schema(FEED_SCHEMA)
+    # By default, Spark would pass over a file that is a week older than the newest one.
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
-def replay(archive: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """Stream archived events in the order in which they were received, from files laid out below `folder`.
-
-    The archive is laid out once. A backfill that is started again finds the same files and resumes.
-    """
-    require_at_least(1, batches=batches)
-    files, record = FileSystem(archive.sparkSession, folder), f"{folder}/replay.json"
-    if not files.exists(record):
-        file_count = batches * max(1, math.ceil(archive.count() / (batches * _EVENTS_PER_FILE)))
-        name = f"events-{uuid.uuid4().hex}"
-        _lay_out(archive, f"{folder}/{name}", file_count)
-        files.publish_text(record, json.dumps({"name": name, "file_count": file_count}))
-    layout = json.loads(files.read_text(record))
-    files_per_batch = math.ceil(layout["file_count"] / batches)
-    session = _replay_session(archive.sparkSession, files_per_batch)
-    return read_feed(session, f"{folder}/{layout['name']}", files_per_batch)
+def streaming_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session with those `STATE_SETTINGS` that it does not set itself."""
+    session = spark.newSession()
+    for name, value in (STATE_SETTINGS | spark.conf.getAll).items():
+        if spark.conf.isModifiable(name) or name.startswith("spark.sql.streaming.stateStore."):
+            session.conf.set(name, value)
+    return session
 
 
 def micros(span: timedelta) -> int:
@@ -62,27 +52,3 @@ def delay_micros() -> Column:
 def is_timely() -> Column:
     """True for events received between their timestamp and `TIMELY_WITHIN` after it."""
     return delay_micros().between(0, micros(TIMELY_WITHIN))
-
-
-def _replay_session(spark: SparkSession, files_per_batch: int) -> SparkSession:
-    """A copy of the session whose streaming state fits the archive. Spark never coalesces state partitions."""
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(name):
-            session.conf.set(name, value)
-    useful = max(spark.sparkContext.defaultParallelism, files_per_batch)
-    session.conf.set("spark.sql.shuffle.partitions", min(shuffle_partitions(spark), useful))
-    # No result waits for the watermark, so an extra batch just to advance it would be wasted.
-    session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", False)
-    return session
-
-
-def _lay_out(archive: DataFrame, folder: str, file_count: int) -> None:
-    """Write the events as files of consecutive ranges, which a file source reads in order."""
-    # The input partition comes last in the order so that the copies of one event can be split over files.
-    ranges = archive.withColumn("origin", F.spark_partition_id())
-    ranges.repartitionByRange(file_count, "received_at", "event_id", "origin").drop("origin").write.parquet(folder)
-    # The file source goes by modification time, whereas the order of the ranges is in the files' names.
-    files, now = FileSystem(archive.sparkSession, folder), int(time.time() * 1_000)
-    for age, path in enumerate(reversed(files.matching(f"{folder}/part-*"))):
-        files.set_modified(path, now - 1_000 * age)

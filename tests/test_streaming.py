@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import random
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from datetime import datetime, timedelta
+from itertools import islice
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -19,14 +20,15 @@ from linkloom.queries.sql import FEED
 from linkloom.sources.tables import GraphTables
 from linkloom.streaming.base import StartsFromGraph
 from linkloom.streaming.bursts import SourceBursts
-from linkloom.streaming.feed import read_feed, replay
+from linkloom.streaming.feed import FEED_SCHEMA, read_feed
 from linkloom.streaming.ingest import EdgeIngest
 from linkloom.streaming.links import NewLinks, TriangleClosures
 from linkloom.streaming.ranks import LiveOneHopScores, LiveRankVolatility
+from linkloom.streaming.replay import replay
 from linkloom.streaming.replies import ReciprocatedEdges
 from linkloom.streaming.traffic import HourlyTraffic, LiveHeavyKeys
 from tests.brute_force import is_edge, read_rows
-from tests.support import as_dict, assert_matches_sql, duckdb_over, rows_of
+from tests.support import as_dict, assert_matches_sql, duckdb_over, rows_of, table
 
 JOBS = {
     EdgeIngest: backfills.STREAM_EDGE_INGEST_SQL,
@@ -138,14 +140,66 @@ def test_any_order_will_do_without_a_guarantee(spark, odd_folder, events, tmp_pa
     assert_result(job, odd_folder)
 
 
-def test_replay_is_ordered_and_can_be_taken_up_again(spark, odd_folder, tmp_path):
+def test_replay_is_ordered_by_slice_number_alone_and_can_be_taken_up_again(spark, odd_folder, tmp_path):
     archive, batches = GraphTables(spark, odd_folder).read("edge_feed"), []
-    for _ in range(2):
-        feed = replay(archive, str(tmp_path / "landing"), batches=4).select("received_at", "event_id")
-        writer = feed.writeStream.foreachBatch(lambda rows, _: batches.append(sorted(rows.collect())))
+
+    def feeds():
+        return replay(archive, str(tmp_path / "landing"), events_per_slice=archive.count() // 12 + 1)
+
+    def catch_up(feed):
+        writer = feed["received_at", "event_id"].writeStream.foreachBatch(lambda rows, _: batches.append(rows_of(rows)))
         writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
-    assert len(batches) == 4
-    assert [row for batch in batches for row in batch] == sorted(archive.select("received_at", "event_id").collect())
+
+    for feed in islice(feeds(), 3):
+        catch_up(feed)
+    # The times of the waiting files now say nothing about their order, and lie years apart.
+    for file in tmp_path.glob("landing/waiting-*/*/*.parquet"):
+        os.utime(file, (0, random.Random(file.parent.name).uniform(1e8, 2e9)))
+    for _ in range(2):
+        for feed in feeds():
+            catch_up(feed)
+    assert len(batches) == 12
+    assert [row for batch in batches for row in sorted(batch)] == sorted(rows_of(archive["received_at", "event_id"]))
+
+
+def test_a_backfill_that_stops_after_landing_a_slice_resumes_from_rocksdb(spark, odd_folder, tmp_path):
+    feeds = replay(GraphTables(spark, odd_folder).read("edge_feed"), str(tmp_path / "landing"))
+    HourlyTraffic(spark, str(tmp_path), backfills.REPLAY_DISORDER).run(next(feeds))
+    next(feeds)
+    resumed = backfills.stream_hourly_traffic(spark, odd_folder, str(tmp_path))
+    assert_matches_sql(resumed, JOBS[HourlyTraffic], odd_folder)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoints/store/offsets/1").read_text()
+
+
+def test_events_that_break_the_guarantee_are_reported(spark, events, tmp_path, caplog):
+    job = EdgeIngest(spark, str(tmp_path), HOUR)
+    assert job.run(land(job, events[-400:-200], events[-200:])) == 0
+    assert job.run(land(job, events[:30])) == 30 and "out of order" in caplog.text
+
+
+def test_the_limits_of_ten_minutes_an_hour_and_a_day_are_inclusive(spark, tmp_path):
+    noon, tick, gap = datetime(2025, 4, 1, 12), timedelta(microseconds=1), HOUR / 6
+    sent = [("steady", "x", noon + step * gap) for step in range(5)]
+    sent += [("halting", "x", noon + step * gap + (step > 2) * tick) for step in range(5)]
+    sent += [("a", "b", noon), ("b", "a", noon + HOUR), ("c", "d", noon), ("d", "c", noon + HOUR + tick)]
+    rows = [(*edge, edge[2]) for edge in sent]
+    rows += [("e", "f", noon - HOUR, noon - HOUR + delay) for delay in (-tick, 0 * tick, 24 * HOUR, 24 * HOUR + tick)]
+    feed = table(spark, [(number, *row) for number, row in enumerate(rows)], FEED_SCHEMA).toArrow()
+
+    def result_of(kind):
+        (tmp_path / kind.__name__).mkdir()
+        job = kind(spark, str(tmp_path / kind.__name__), HOUR)
+        job.run(land(job, feed))
+        return rows_of(job.result())
+
+    assert result_of(SourceBursts) == [("steady", noon, noon + 4 * gap, 5, 1)]
+    assert result_of(ReciprocatedEdges) == [(10, "a", "b", 11, 3_600.0)]
+    assert min(result_of(HourlyTraffic)) == (noon - HOUR, 4, 2, 1, 1)
+
+
+def test_unbounded_state_must_be_asked_for(capsys):
+    assert cli.main(["stream", "--name", "ingest", "--feed", "in", "--output", "out"]) == 1
+    assert "keep_all_state" in capsys.readouterr().err
 
 
 def test_stream_command(spark, odd_folder, events, tmp_path):
