@@ -28,13 +28,32 @@ def test_ids_survive_csv(spark, tmp_path, multiline):
     ids = [*ODD_IDS, *["".join(letters) for length in (1, 2, 3) for letters in product(awkward, repeat=length)]]
     rows = [(node, node) for node in ids if multiline or not {"\n", "\r"} & set(node)]
     write_csv(table(spark, rows, "src string, dst string"), str(tmp_path / "out"), single_file=True)
-    assert_same_rows(rows_of(read_csv(spark, str(tmp_path / "out"), multiline=multiline)), rows)
+    assert_same_rows(rows_of(read_csv(spark, str(tmp_path / "out"))), rows)
 
 
-@pytest.mark.parametrize("multiline", [False, True])
-def test_csv_with_windows_line_ends(spark, tmp_path, multiline):
-    (tmp_path / "edges.csv").write_bytes(b'src,dst\r\n007,7\r\na,"b"\r\n')
-    assert rows_of(read_csv(spark, str(tmp_path), multiline=multiline)) == [("007", "7"), ("a", "b")]
+@pytest.mark.parametrize("quoted", ["b", "b\nc"])
+def test_csv_with_windows_line_ends(spark, tmp_path, quoted):
+    (tmp_path / "edges.csv").write_bytes(f'src,dst\r\n007,7\r\na,"{quoted}"\r\n'.encode())
+    assert rows_of(read_csv(spark, str(tmp_path))) == [("007", "7"), ("a", quoted)]
+
+
+def test_only_files_with_quoted_line_breaks_are_read_whole(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    (tmp_path / "plain.csv").write_text("src,dst\n" + '"a,",b\n' * 100)
+    (tmp_path / "with [breaks] 100%.csv").write_text("src,dst\n" + '"c\n""d"",e\n",f\n' * 50)
+    edges = read_csv(session, str(tmp_path))
+    assert Counter(rows_of(edges)) == {("a,", "b"): 100, ('c\n"d",e\n', "f"): 50}
+    tasks = Counter(dst for dst, _ in set(rows_of(edges.select("dst", F.spark_partition_id()))))
+    assert tasks["f"] == 1 and tasks["b"] > 5
+
+
+# Deliberately broken for this test.
+@pytest.mark.parametrize("body", ['"open,b\nc,d\n', 'in"side,b\n', '"a"x,b\n', '"open,b\n"c",d\ne",f\n'])
+def test_broken_quoting_is_refused(spark, tmp_path, body):
+    (tmp_path / "edges.csv").write_text(f"src,dst\n{body}")
+    with pytest.raises(InputError, match="edges.csv has broken quoting"):
+        read_csv(spark, str(tmp_path))
 
 
 def test_csv_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
@@ -116,6 +135,18 @@ def test_many_appends_are_folded_together(spark, tmp_path, monkeypatch):
     assert len({name.rpartition("/")[0] for name in log.inputFiles()}) <= 3
 
 
+def test_a_long_running_writer_retires_its_own_versions_only(spark, tmp_path):
+    VersionedStore(spark, str(tmp_path)).commit(replace={"latest": spark.range(1)})
+    earlier_run = set(tmp_path.glob("*/[0-9]*"))
+    store = VersionedStore(spark, str(tmp_path), kept_versions=2)
+    for number in range(8):
+        store.commit(replace={"latest": spark.range(number)}, append={"log": spark.range(number, number + 1)})
+    assert earlier_run < set(tmp_path.glob("*/[0-9]*"))
+    assert [len(list(tmp_path.glob(f"{name}/[0-9]*"))) for name in ("latest", "versions")] == [4, 4]
+    reopened = VersionedStore(spark, str(tmp_path))
+    assert (reopened.read("latest").count(), reopened.read("log").distinct().count()) == (7, 8)
+
+
 def test_sample_graph(spark):
     graph = SampleGraph(node_count=50, days=3, edges_per_day=100, hub_count=2, hub_edges_per_day=40)
     edges, nodes = rows_of(graph.edges(spark)), rows_of(graph.nodes(spark))
