@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.errors import InputError
 from linkloom.plans.scratch import materialize_measured
 from linkloom.plans.small_tables import literal_table
 from linkloom.sources.tables import write_table
@@ -28,12 +28,26 @@ def positive_probability() -> Column:
     return vector_to_array(F.col("probability"))[1]
 
 
-def training_set(examples: DataFrame, what: str) -> DataFrame:
-    """Store the examples, which an estimator reads many times; fail clearly if there are none."""
-    stored, measured = materialize_measured(examples, count=F.count("*"))
-    if not measured["count"]:
-        raise InputError(f"there are no {what} to learn from")
-    return stored
+def featureless(spark: SparkSession, weights: Mapping[float, float], width: int) -> DataFrame:
+    """Examples (label, weight, features) with all features zero, from which a model learns only its intercept."""
+    examples = literal_table(spark, weights.items(), "label double, weight double")
+    return examples.select("*", feature_vector([F.lit(0)] * width))
+
+
+def train_classifier(examples: DataFrame, width: int, penalty: float, model_path: str) -> bool:
+    """Fit a logistic regression to examples (features, label) with `width` features, and save it.
+
+    Without examples of both classes, the model gives everything the smoothed share of the label 1, and the result
+    is False.
+    """
+    stored, measured = materialize_measured(examples, count=F.count("*"), ones=F.count_if(F.col("label") == 1))
+    zeros, ones = measured["count"] - measured["ones"], measured["ones"]
+    estimator = LogisticRegression(family="binomial", regParam=penalty, maxIter=50)
+    if not (zeros and ones):
+        stored = featureless(examples.sparkSession, {0.0: zeros + 1.0, 1.0: ones + 1.0}, width)
+        estimator.setWeightCol("weight")
+    estimator.fit(stored).write().overwrite().save(model_path)
+    return bool(zeros and ones)
 
 
 def classifier_quality(scored: DataFrame, score: str, outcome: str) -> DataFrame:
@@ -47,6 +61,11 @@ def classifier_quality(scored: DataFrame, score: str, outcome: str) -> DataFrame
     return literal_table(scored.sparkSession, [(positives, negatives, area)], schema)
 
 
-def report_quality(figures: DataFrame, output: str) -> None:
-    """Write a model's one row of quality figures to `<output>/quality`, and log it."""
-    _log.info("quality of the model in %s: %s", output, write_table(figures, f"{output}/quality").first().asDict())
+def report_quality(figures: DataFrame, output: str, fallback: bool) -> None:
+    """Write a model's one row of quality figures to `<output>/quality`, and log it.
+
+    `fallback` marks a simpler model that stands in because there was too little to learn from.
+    """
+    stored = write_table(figures.withColumn("fallback", F.lit(fallback)), f"{output}/quality")
+    level = logging.WARNING if fallback else logging.INFO
+    _log.log(level, "quality of the model in %s: %s", output, stored.first().asDict())

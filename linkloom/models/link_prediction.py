@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.ids import link_ends, uniform_draw
@@ -13,7 +13,7 @@ from linkloom.models.common import (
     feature_vector,
     positive_probability,
     report_quality,
-    training_set,
+    train_classifier,
 )
 from linkloom.operators.graph import LinkGraph
 from linkloom.operators.similarity import pair_overlaps, requested_pairs
@@ -21,7 +21,7 @@ from linkloom.plans.scratch import materialize
 from linkloom.plans.small_tables import stack
 from linkloom.sources.tables import write_table
 
-# The share of the dated links, the newest, whose coming about the model learns to foresee.
+# The share of the links, the newest, whose coming about the model learns to foresee.
 RECENT_SHARE = 0.1
 
 
@@ -30,29 +30,25 @@ def history_graph(edges: DataFrame) -> LinkGraph:
     return LinkGraph.from_edges(edges, since=F.min(time_slot("timestamp", 60)))
 
 
-def train(graph: LinkGraph, model_path: str) -> None:
-    """Fit a logistic regression to a `history_graph` and save it.
+def train(graph: LinkGraph, model_path: str) -> bool:
+    """Fit a logistic regression to a `history_graph` and save it. False if the graph is too small to learn from.
 
     The newest links are hidden and become the positive examples. The negative ones are pairs that never
     linked. All are described by the older graph alone, just as requests are later described by the present one.
     """
-    # Exact, so that every run trains on the same links. It takes one counter per minute of the history.
-    minutes = graph.links.groupBy("since").count()
-    (cutoff,) = minutes.agg(F.percentile("since", 1.0 - RECENT_SHARE, F.col("count"))).first()
-    recent = F.coalesce(F.col("since") >= F.lit(cutoff), F.lit(False))
+    recent = _is_recent(graph)
     past = LinkGraph(graph.links.where(~recent))
     pairs = stack(
         graph.links.where(recent).select("u", "v", F.lit(1.0).alias("label")),
         _chance_pairs(past).join(graph.links, ["u", "v"], "anti").withColumn("label", F.lit(0.0)),
     )
-    examples = pair_overlaps(past, materialize(pairs)).where(_is_open()).select(_features(), "label")
-    estimator = LogisticRegression(family="binomial", regParam=0.01, maxIter=50)
-    estimator.fit(training_set(examples, "pairs of nodes with a history")).write().overwrite().save(model_path)
+    examples = pair_overlaps(past, materialize(pairs)).where(_is_open()).select(feature_vector(_features()), "label")
+    return train_classifier(examples, len(_features()), penalty=0.01, model_path=model_path)
 
 
 def score(graph: LinkGraph, pairs: DataFrame, model_path: str) -> DataFrame:
     """The `link_score` in [0, 1] of those stored pairs (u, v) that are in the graph but not linked."""
-    described = pair_overlaps(graph, pairs).where(_is_open()).select("u", "v", _features())
+    described = pair_overlaps(graph, pairs).where(_is_open()).select("u", "v", feature_vector(_features()))
     scored = LogisticRegressionModel.load(model_path).transform(described)
     return scored.select("u", "v", positive_probability().alias("link_score"))
 
@@ -63,15 +59,30 @@ def train_and_score(edges: DataFrame, requests: DataFrame, later_edges: DataFram
     Writes `<output>/model`, `<output>/scores` and `<output>/quality`.
     """
     graph = history_graph(edges)
-    train(graph, f"{output}/model")
+    learned = train(graph, f"{output}/model")
     usable, pairs, frequent = requested_pairs(requests)
     outcomes = later_edges.select(*link_ends(), F.lit(True).alias("became_linked")).distinct()
     judged = score(graph, pairs, f"{output}/model").join(outcomes, ["u", "v"], "left").fillna({"became_linked": False})
     scores = write_table(frequent.join(usable, judged, ["u", "v"], ["request_id"]).drop("u", "v"), f"{output}/scores")
-    report_quality(classifier_quality(scores, "link_score", "became_linked"), output)
+    report_quality(classifier_quality(scores, "link_score", "became_linked"), output, fallback=not learned)
     return scores
 
 
+def _is_recent(graph: LinkGraph) -> Column:
+    """True for about the last `RECENT_SHARE` of the links; those without a time are the oldest.
+
+    The links of one minute stay together, so that they cannot give each other away. If that would hide over twice
+    the share, as when all times are equal or unknown, they are split by hash.
+    """
+    # Exact, so that every run trains on the same links. The window sees one row per minute of the history.
+    wanted, newest_first = RECENT_SHARE * graph.link_count, F.desc_nulls_last("since")
+    minutes = graph.links.groupBy("since").count().withColumn("hides", F.sum("count").over(Window.orderBy(newest_first)))
+    since, count, hides = minutes.where(F.col("hides") >= wanted).orderBy(newest_first).first() or (None, 0, 0)
+    old_share = (hides - wanted) / count if hides > 2 * wanted else 0.0
+    place = F.struct("since", uniform_draw(1, "u", "v").alias("draw"))
+    return place >= F.struct(F.lit(since).cast("long").alias("since"), F.lit(old_share).alias("draw"))
+
+
 def _chance_pairs(graph: LinkGraph) -> DataFrame:
     """Random pairs, about one per node or per hidden link, whose ends are drawn in proportion to their degree.
 
@@ -88,7 +99,7 @@ def _is_open() -> Column:
     return ~F.col("linked") & (F.least("u_degree", "v_degree") > 0)
 
 
-def _features() -> Column:
+def _features() -> list[Column]:
     """Features of `pair_overlaps` that do not change when the two nodes are swapped."""
     degrees = [F.log1p(pick("u_degree", "v_degree")) for pick in (F.least, F.greatest)]
-    return feature_vector([F.log1p("common_neighbours"), F.log1p("adamic_adar"), F.sqrt("jaccard"), *degrees])
+    return [F.log1p("common_neighbours"), F.log1p("adamic_adar"), F.sqrt("jaccard"), *degrees]

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.models.common import feature_vector, report_quality, training_set
+from linkloom.models.common import feature_vector, featureless, report_quality
 from linkloom.operators.pagerank import DEFAULT_DAMPING
-from linkloom.operators.temporal import node_history
+from linkloom.operators.temporal import daily_influence, node_history
 from linkloom.plans.scratch import materialize_measured
 from linkloom.sources.tables import write_table
 
@@ -36,10 +39,18 @@ def with_history(influences: DataFrame) -> DataFrame:
 
 
 def train(history: DataFrame, model_path: str) -> None:
-    """Fit a least-squares model to rows of `with_history` and save it."""
+    """Fit a least-squares model to rows of `with_history` and save it. Without any it forecasts the least influence."""
     examples = _with_features(history).select("features", F.col("actual").alias("label"))
-    estimator = LinearRegression(solver="normal", regParam=1e-3)
-    estimator.fit(training_set(examples, "nodes seen on two days")).write().overwrite().save(model_path)
+    examples, measured = materialize_measured(examples, count=F.count("*"))
+    if not measured["count"]:
+        examples = featureless(history.sparkSession, {LEAST_INFLUENCE: 1.0}, len(_features()))
+    LinearRegression(solver="normal", regParam=1e-3).fit(examples).write().overwrite().save(model_path)
+
+
+def influence_in_halves(edges: DataFrame, iterations: int) -> DataFrame:
+    """The influences in two random halves of dated edges, as if those were two days. They differ by chance alone."""
+    half = F.date_from_unix_date(F.pmod(F.xxhash64(*edges.columns), F.lit(2)).cast("int"))
+    return daily_influence(edges.withColumn("day", half), iterations)
 
 
 def forecast(history: DataFrame, model_path: str) -> DataFrame:
@@ -49,15 +60,20 @@ def forecast(history: DataFrame, model_path: str) -> DataFrame:
     return predicted.select("node", "previous", "actual", possible.alias("forecast"))
 
 
-def train_and_forecast(influences: DataFrame, output: str) -> DataFrame:
+def train_and_forecast(influences: DataFrame, output: str, stand_in: Callable[[date], DataFrame] | None = None) -> DataFrame:
     """Learn from all days but the latest, and forecast that one.
 
+    If no node was seen on two of the earlier days, the model learns from the influences that `stand_in` makes of the
+    time before the latest day, such as `influence_in_halves`.
+
     Writes `<output>/model`, `<output>/forecasts` and `<output>/quality`, which sets the mean squared error
     beside those of repeating the previous value and of the best constant.
     """
     history, measured = materialize_measured(with_history(influences), latest=F.max("day"))
     latest = F.col("day") == F.lit(measured["latest"])
-    train(history.where(~latest), f"{output}/model")
+    earlier = history.where(~latest & F.col("previous").isNotNull())
+    fallback = earlier.isEmpty()
+    train(with_history(stand_in(measured["latest"])) if fallback and stand_in else earlier, f"{output}/model")
     forecasts = write_table(forecast(history.where(latest), f"{output}/model"), f"{output}/forecasts")
     quality = forecasts.agg(
         F.count("*").alias("node_count"),
@@ -65,11 +81,13 @@ def train_and_forecast(influences: DataFrame, output: str) -> DataFrame:
         F.avg((F.col("previous") - F.col("actual")) ** 2).alias("previous_error"),
         F.var_pop("actual").alias("constant_error"),
     )
-    report_quality(quality, output)
+    report_quality(quality, output, fallback)
     return forecasts
 
 
+def _features() -> list[Column]:
+    return [*map(F.col, ("previous", "mean", "root_mean", "log_mean", "doubt")), F.col("doubt") * F.col("mean")]
+
+
 def _with_features(history: DataFrame) -> DataFrame:
-    levels = [F.col(name) for name in ("previous", "mean", "root_mean", "log_mean", "doubt")]
-    features = feature_vector([*levels, F.col("doubt") * F.col("mean")])
-    return history.where(F.col("previous").isNotNull()).select("*", features)
+    return history.where(F.col("previous").isNotNull()).select("*", feature_vector(_features()))

@@ -8,9 +8,10 @@ from pyspark.ml.feature import StandardScaler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.models.common import feature_vector, training_set
+from linkloom.models.common import feature_vector
 from linkloom.operators.clustering import node_clustering
 from linkloom.operators.degrees import traffic_graph
+from linkloom.plans.scratch import materialize_measured
 
 _COUNTS = ("out_degree", "in_degree", "degree")
 
@@ -35,8 +36,10 @@ def assign(profiles: DataFrame, model_path: str) -> DataFrame:
 
 
 def train_and_assign(edges: DataFrame, output: str, roles: int = 6) -> DataFrame:
-    """Every node's profile and role; the model goes to `<output>/model`."""
-    profiles = training_set(node_profiles(edges), "nodes")
+    """Every node's profile and role; the model goes to `<output>/model`. Without edges there is neither."""
+    profiles, measured = materialize_measured(node_profiles(edges), count=F.count("*"))
+    if not measured["count"]:
+        return profiles.withColumn("role", F.lit(0))
     train(profiles, f"{output}/model", roles)
     return assign(profiles, f"{output}/model")
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import ratio
@@ -14,7 +14,7 @@ from linkloom.models.common import (
     feature_vector,
     positive_probability,
     report_quality,
-    training_set,
+    train_classifier,
 )
 from linkloom.operators.clustering import node_clustering
 from linkloom.operators.degrees import as_digraph, traffic_graph
@@ -27,9 +27,13 @@ def node_features(edges: DataFrame) -> DataFrame:
     """What the edges show about each node (node, features). The spelling of its id plays no part."""
     graph = traffic_graph(edges)
     nodes = node_clustering(graph).join(influence(as_digraph(graph)), "node")
+    return materialize(nodes.select("node", feature_vector(_features())))
+
+
+def _features() -> list[Column]:
     mutual = F.col("out_neighbours") + F.col("in_neighbours") - F.col("degree")
     counts = ("out_degree", "in_degree", "out_neighbours", "in_neighbours", "degree", "triangle_count")
-    features = [
+    return [
         *[F.log1p(name) for name in counts],
         F.log1p(mutual),
         F.log("influence"),
@@ -38,14 +42,12 @@ def node_features(edges: DataFrame) -> DataFrame:
         ratio("out_neighbours", "out_degree"),
         ratio("out_neighbours", "degree"),
     ]
-    return materialize(nodes.select("node", feature_vector(features)))
 
 
-def train(features: DataFrame, verdicts: DataFrame, model_path: str) -> None:
-    """Fit a logistic regression to verdicts (node, is_spam) and save it."""
+def train(features: DataFrame, verdicts: DataFrame, model_path: str) -> bool:
+    """Fit a logistic regression to verdicts (node, is_spam) and save it. False unless there were both kinds."""
     examples = features.join(verdicts, "node").select("features", F.col("is_spam").cast("double").alias("label"))
-    estimator = LogisticRegression(family="binomial", regParam=0.003, maxIter=50)
-    estimator.fit(training_set(examples, "verdicts on nodes with edges")).write().overwrite().save(model_path)
+    return train_classifier(examples, len(_features()), penalty=0.003, model_path=model_path)
 
 
 def score(features: DataFrame, model_path: str) -> DataFrame:
@@ -63,9 +65,9 @@ def train_and_score(edges: DataFrame, labels: DataFrame, held_out_from: datetime
     verdicts = labels.where(F.col("is_spam").isNotNull())
     verdicts = verdicts.select(F.col("node_id").alias("node"), "is_spam", split.alias("split"))
     features = node_features(edges)
-    train(features, verdicts.where(F.col("split") == "train"), f"{output}/model")
+    learned = train(features, verdicts.where(F.col("split") == "train"), f"{output}/model")
     scores = score(features, f"{output}/model").join(verdicts, "node", "left").fillna({"split": "unlabelled"})
     scores = write_table(scores, f"{output}/scores")
     quality = classifier_quality(scores.where(F.col("split") == "test"), "spam_score", "is_spam")
-    report_quality(quality, output)
+    report_quality(quality, output, fallback=not learned)
     return scores.select("node", "split", "spam_score")

@@ -39,8 +39,12 @@ def node_role_clusters(spark: SparkSession, folder: str, output: str | None = No
 
 def rank_forecast_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Forecast each node's influence on the latest day from the days before."""
-    influences = daily_influence(GraphTables(spark, folder).dated_edges(), iterations=5)
-    return rank_forecast.train_and_forecast(influences, output or scratch_path(spark))
+    edges = GraphTables(spark, folder).dated_edges()
+    return rank_forecast.train_and_forecast(
+        daily_influence(edges, iterations=5),
+        output or scratch_path(spark),
+        stand_in=lambda latest: rank_forecast.influence_in_halves(edges.where(edges.day < latest), iterations=5),
+    )
 
 
 def node_embeddings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from datetime import date, datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
 from linkloom.models import link_prediction, rank_forecast, roles, spam
+from linkloom.queries import learning
 from linkloom.sources.tables import GraphTables
-from tests import brute_force
+from tests import brute_force, expectations
+from tests.brute_force import LocalGraph, read_rows
+from tests.odd_tables import write_tables
 from tests.support import as_dict, assert_same_rows, edge_table, rows_of, table
 
 
@@ -34,7 +38,7 @@ def test_later_edges_do_not_affect_link_scores(spark, odd_folder, tmp_path):
         for later in (tables.feed_edges(), tables.feed_edges().limit(0))
     ]
     assert_same_rows([row[:2] for row in scores[0]], [row[:2] for row in scores[1]])
-    assert rows_of(spark.read.parquet(str(tmp_path / "quality"))) == [(0, len(scores[1]), None)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "quality"))) == [(0, len(scores[1]), None, False)]
 
 
 def test_the_latest_day_does_not_affect_its_forecast(spark, tmp_path):
@@ -63,3 +67,37 @@ def test_new_nodes_get_roles_from_the_saved_model(spark, tmp_path):
 def test_fewer_kinds_of_node_than_roles(spark, tmp_path):
     role = as_dict(roles.train_and_assign(edge_table(spark, "ab cd"), str(tmp_path)).select("node", "role"))
     assert role["a"] == role["c"] != role["b"] == role["d"]
+
+
+def is_fallback(spark, output):
+    return spark.read.parquet(f"{output}/quality").first().fallback
+
+
+def test_one_day_gives_no_forecast(spark, tmp_path):
+    folder = write_tables(tmp_path, graph_edges=[("a", "b", "2025-03-03"), ("b", "c", "2025-03-03")])
+    assert rows_of(learning.rank_forecast_model(spark, folder)) == []
+
+
+def test_two_days_give_a_forecast_that_beats_repeating_the_first(spark, data_root, tmp_path):
+    edges = [row for row in read_rows(f"{data_root}/sf0.1", "graph_edges") if str(row[2])[:11] in ("2025-03-10 ", "2025-03-11 ")]
+    folder = write_tables(tmp_path, graph_edges=edges)
+    rows = rows_of(learning.rank_forecast_model(spark, folder, f"{folder}/out"))
+    assert len(rows) >= 1_000 and is_fallback(spark, f"{folder}/out")
+    expectations.rank_forecast_model(rows, LocalGraph.read(folder))
+
+
+@pytest.mark.parametrize("time", ["2025-03-03", None])
+def test_links_are_predicted_from_one_shared_time_or_none(spark, data_root, tmp_path, time):
+    given = {name: read_rows(f"{data_root}/sf0.01", name) for name in ("graph_edges", "pair_requests", "edge_feed")}
+    folder = write_tables(tmp_path, **given | {"graph_edges": [(*row[:2], time) for row in given["graph_edges"]]})
+    rows = rows_of(learning.link_prediction_model(spark, folder, f"{folder}/out"))
+    assert sum(row[2] for row in rows) >= 50 and not is_fallback(spark, f"{folder}/out")
+    expectations.link_prediction_model(rows, LocalGraph.read(folder))
+
+
+@pytest.mark.parametrize(("year", "prior"), [(2020, 1 / 2), (2030, 3 / 4)])
+def test_spam_scores_without_both_kinds_of_verdict(spark, tmp_path, year, prior):
+    verdicts = [(node, True, datetime(2025, 4, 1)) for node in "ab"]
+    labels = table(spark, verdicts, "node_id string, is_spam boolean, reviewed_at timestamp")
+    scores = spam.train_and_score(edge_table(spark, "ab bc"), labels, datetime(year, 1, 1), str(tmp_path))
+    assert as_dict(scores.drop("split")) == approx(dict.fromkeys("abc", prior)) and is_fallback(spark, tmp_path)
