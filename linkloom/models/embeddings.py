@@ -31,7 +31,7 @@ def node_embeddings(graph: LinkGraph, dimensions: int = 32, iterations: int = 4,
         vectors = vectors.withColumn("factor", length / F.sqrt(squares))
         return vectors.selectExpr("id", *[f"{axis} * factor AS {axis}" for axis in axes])
 
-    with graph.arcs(with_loops=True) as arcs:
+    with graph.arcs(with_loops=True, state_bytes=8 * dimensions) as arcs:
 
         def smooth(vectors: DataFrame) -> DataFrame:
             received = arcs.send(resized(vectors, F.pow(F.col("degree") + 1, _DEGREE_EXPONENT))).groupBy("id")

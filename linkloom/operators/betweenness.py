@@ -1,24 +1,30 @@
-"""Betweenness, estimated from the shortest paths that start at a few pivots (Brandes and Pich 2007).
+"""Betweenness, estimated from the shortest paths that start at pivots (Brandes and Pich 2007).
 
-A path credits a node in proportion to its distance from the pivot, so that a pivot's neighbours are not overrated
-(Geisberger, Sanders and Schultes 2008). The estimate is unbiased, and exact if every node is a pivot.
+A path can be found from either end, and the two ends share its credit for each node on it. They get half each, except
+that an end next to the node leaves all to the other. The few sources beside a node would otherwise hold much of its
+betweenness, and be either missed or vastly overrated (after Geisberger, Sanders and Schultes 2008). The estimate is
+unbiased, and exact if every node is a pivot.
 
 Most nodes are equally far from most pivots, so pivots search in teams that share their rows. A layer holds the nodes
 at one distance as (team, id, paths_0, paths_1, ...), with null for the members at another distance from that node.
+Searches in different components never meet, so all components use the same teams.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.errors import require_at_least
+from linkloom.errors import InputError
 from linkloom.functions.numbers import ratio
+from linkloom.operators.components import connected_components
 from linkloom.operators.graph import LinkGraph
 from linkloom.plans.arcs import Arcs
+from linkloom.plans.ranking import top_per_group
 from linkloom.plans.scratch import materialize, materialize_measured
 from linkloom.plans.small_tables import stack
 
@@ -26,32 +32,42 @@ _TEAM_SIZE = 16
 _PATHS = [f"paths_{member}" for member in range(_TEAM_SIZE)]
 
 
-def betweenness(graph: LinkGraph, pivots: int = 32, seed: int = 0) -> DataFrame:
+def pivots_for(error: float, confidence: float) -> int:
+    """How many pivots put a node's share of its component's paths within `error`, with the given confidence.
+
+    One pivot's estimate of that share lies in [0, 2], so its standard deviation is 1 at worst. For a true share s it
+    is at most the root of 2s, which makes the error of all but the greatest hubs far smaller than the stated one.
+    """
+    if not (error > 0 and 0 < confidence < 1):
+        raise InputError("error must be positive, and confidence between 0 and 1")
+    return math.ceil((NormalDist().inv_cdf((1 + confidence) / 2) / error) ** 2)
+
+
+def betweenness(graph: LinkGraph, error: float = 0.125, confidence: float = 0.9, seed: int = 0) -> DataFrame:
     """Estimate for how many pairs of nodes each node lies on the shortest paths between them.
 
-    `path_share` is that `betweenness` over the number of pairs of other nodes.
+    Every component gets `pivots_for(error, confidence)` pivots of its own, so the smaller ones are exact.
+    `path_share` is the `betweenness` over the number of pairs of other nodes in the whole graph.
     """
-    require_at_least(1, pivots=pivots)
-    with graph.arcs(states=math.ceil(pivots / _TEAM_SIZE)) as arcs:
-        credits = list(_credits(arcs, _layers(arcs, _pivot_layer(graph, pivots, seed))))
-    size = graph.node_count
-    totals = stack(graph.nodes.select("id", F.lit(0.0).alias("credit")), *credits).groupBy("id")
-    estimates = totals.agg((F.sum("credit") * max(size / pivots, 1.0)).alias("betweenness"))
-    share = ratio("betweenness", F.lit((size - 1) * (size - 2) / 2))
-    return graph.nodes.join(estimates, "id").select("node", "degree", "betweenness", share.alias("path_share"))
+    pivots = pivots_for(error, confidence)
+    nodes = materialize(graph.nodes.join(connected_components(graph), "node"))
+    with graph.arcs(states=math.ceil(pivots / _TEAM_SIZE), state_bytes=16 * _TEAM_SIZE) as arcs:
+        credits = list(_credits(arcs, _layers(arcs, _pivot_layer(nodes, pivots, seed))))
+    totals = stack(nodes.select("id", F.lit(0.0).alias("credit")), *credits).groupBy("id").sum("credit")
+    estimate = F.col("sum(credit)") * F.greatest(F.col("component_size") / pivots, F.lit(1.0))
+    share = ratio(estimate, F.lit((graph.node_count - 1) * (graph.node_count - 2) / 2))
+    return nodes.join(totals, "id").select("node", "degree", estimate.alias("betweenness"), share.alias("path_share"))
 
 
-def _per_member(template: str) -> list[Column]:
-    """An SQL expression once for each member of a team, whose number stands in for `#`."""
-    return [F.expr(template.replace("#", str(member))) for member in range(_TEAM_SIZE)]
+def _per_member(*templates: str) -> list[Column]:
+    """SQL expressions once for each member of a team, whose number stands in for `#`."""
+    return [F.expr(template.replace("#", str(member))) for template in templates for member in range(_TEAM_SIZE)]
 
 
-def _pivot_layer(graph: LinkGraph, pivots: int, seed: int) -> DataFrame:
-    order = [F.xxhash64(F.lit(seed), "node"), "node"]
-    chosen = graph.nodes.orderBy(*order).limit(pivots)
-    chosen = chosen.withColumn("pivot", F.row_number().over(Window.orderBy(*order)) - 1)
-    own_path = _per_member(f"if(pivot % {_TEAM_SIZE} = #, 1D, NULL) AS paths_#")
-    return materialize(chosen.select(F.expr(f"pivot div {_TEAM_SIZE} AS team"), "id", *own_path))
+def _pivot_layer(nodes: DataFrame, pivots: int, seed: int) -> DataFrame:
+    chosen = top_per_group(nodes, ["component"], [F.xxhash64(F.lit(seed), "node"), "node"], pivots)
+    own_path = _per_member(f"if((position - 1) % {_TEAM_SIZE} = #, 1D, NULL) AS paths_#")
+    return materialize(chosen.select(F.expr(f"(position - 1) div {_TEAM_SIZE} AS team"), "id", *own_path))
 
 
 def _layers(arcs: Arcs, start: DataFrame) -> list[DataFrame]:
@@ -71,13 +87,16 @@ def _layers(arcs: Arcs, start: DataFrame) -> list[DataFrame]:
 
 
 def _credits(arcs: Arcs, layers: list[DataFrame]) -> Iterator[DataFrame]:
-    """Walk back inwards (id, credit). `onward` is what one path to a node is worth for all the nodes beyond it."""
-    returned = _per_member("coalesce(onward_#, 0) + 1 / (distance * paths_#) AS onward_#")
-    summed = _per_member("sum(onward_#) AS onward_#")
-    credit = F.col("distance") * sum(_per_member("coalesce(paths_# * onward_#, 0)"))
-    beyond = layers[-1].select("*", F.lit(len(layers) - 1).alias("distance"), *_per_member("0D AS onward_#"))
+    """Walk back inwards (id, credit).
+
+    `onward` is what one path to a node is worth for all the nodes beyond it, and `next` for those right behind it.
+    """
+    returned = _per_member("coalesce(onward_#, 0) + 1 / paths_# AS onward_#", "1 / paths_# AS next_#")
+    summed = _per_member("sum(onward_#) AS onward_#", "sum(next_#) AS next_#")
+    beyond = layers[-1].select("*", *_per_member("0D AS onward_#"))
     for distance in range(len(layers) - 2, 0, -1):
         onward = arcs.send(beyond.select("team", "id", *returned)).groupBy("team", "id").agg(*summed)
-        layer = layers[distance].withColumn("distance", F.lit(distance))
-        beyond = materialize(layer.join(onward, ["team", "id"], "left"))
-        yield beyond.select("id", credit.alias("credit"))
+        halves = _per_member(f"coalesce(paths_# * (next_# + {int(distance > 1)} * onward_#), 0)")
+        credited = layers[distance].join(onward, ["team", "id"], "left").withColumn("credit", sum(halves) / 2)
+        beyond = materialize(credited.select("team", "id", "credit", *_per_member("paths_#", "onward_#")))
+        yield beyond.select("id", "credit")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.errors import require_at_least
@@ -13,8 +13,10 @@ from linkloom.functions.numbers import or_zero
 from linkloom.functions.rows import both_ends
 from linkloom.operators.graph import LinkGraph
 from linkloom.operators.triangles import triangle_sides, triangles
-from linkloom.plans.arcs import STEPS_PER_CHECKPOINT, Arcs, Step, chain, is_loop
-from linkloom.plans.scratch import LoopState, materialize
+from linkloom.plans.arcs import STATE_ROW_BYTES, Arcs, Step
+from linkloom.plans.frontier import Hop, settle
+from linkloom.plans.hot_keys import HotKeys
+from linkloom.plans.scratch import materialize, materialize_measured
 
 _BASE = 16
 _DIGITS = range(1, _BASE)
@@ -58,50 +60,72 @@ def _with_next_digit(graph: LinkGraph, nodes: DataFrame, place: int) -> DataFram
         F.lit(0).alias("told"),
         *[F.expr(f"coalesce(count, 0) - floor - {digit * place}").alias(f"spare_{digit}") for digit in _DIGITS],
     )
-    state = LoopState(materialize(start))
     equal = links.where("theirs = own").select("src", "dst")
-    with Arcs(equal, graph.hub_ids, 2 * graph.link_count, loops=contenders) as arcs:
-        steps = [_lowering_step(arcs)] * STEPS_PER_CHECKPOINT
-        untold = F.count_if(F.col("digit") != F.col("told"))
-        while state.advance(chain(state.rows, steps), untold=untold)["untold"]:
-            continue
-    raised = nodes.join(state.rows.select("id", "digit"), "id", "left")
+    with Arcs(equal, graph.hub_ids, 2 * graph.link_count, graph.state_size(state_bytes=8 * _BASE)) as arcs:
+        digits = settle(arcs, materialize(start), ["id"], _lowering_hop(arcs), _has_news())
+    raised = nodes.join(digits.select("id", "digit"), "id", "left")
     return materialize(raised.withColumn("floor", F.col("floor") + place * or_zero("digit")).drop("digit"))
 
 
-def _lowering_step(arcs: Arcs) -> Step:
+def _has_news() -> Column:
+    return F.col("digit") != F.col("told")
+
+
+def _lowering_hop(arcs: Arcs) -> Hop:
     """Nodes tell how their digit differs from the one they last `told`, and take the highest that is supported.
 
     `spare_<d>` is the number of neighbours that support digit d, less the number that it takes.
     """
     counters = [
-        F.expr(f"sum(if(src = id, spare_{digit}, int(digit >= {digit}) - int(told >= {digit}))) AS spare_{digit}")
+        F.expr(f"sum(if(stays, spare_{digit}, int(digit >= {digit}) - int(told >= {digit}))) AS spare_{digit}")
         for digit in _DIGITS
     ]
-    told = F.max(F.when(is_loop(), F.col("digit"))).alias("told")
+    told = F.max(F.when(F.col("stays"), F.col("digit"))).alias("told")
+    recalled = [f"spare_{digit} + if(told IS NULL, settled.spare_{digit}, 0) AS spare_{digit}" for digit in _DIGITS]
     supported = " + ".join(f"int(spare_{digit} >= 0)" for digit in _DIGITS)
-    columns = ["id", f"least(told, {supported}) AS digit", "told", *[f"spare_{digit}" for digit in _DIGITS]]
-    has_news = is_loop() | (F.col("digit") != F.col("told"))
-    return lambda state: arcs.send(state).where(has_news).groupBy("id").agg(told, *counters).selectExpr(*columns)
+
+    def hop(recent: DataFrame, recall: Step) -> DataFrame:
+        heard = recall(arcs.send_and_keep(recent, _has_news()).groupBy("id").agg(told, *counters))
+        whole = heard.selectExpr("id", "coalesce(told, settled.digit) AS told", *recalled)
+        return whole.selectExpr("*", f"least(told, {supported}) AS digit")
+
+    return hop
 
 
 def truss(graph: LinkGraph, least_support: int = 3) -> DataFrame:
     """The largest set of links (u, v, support) in which each lies in at least `least_support` triangles.
 
-    Triangles are found once and then peeled. Each pass counts them per link and drops the first and the last
-    triangle of every link that has too few. Triangles are never joined on a link, which hubs would skew.
+    Triangles are found and counted per link once. They then form a graph with their sides, links on the even ids and
+    triangles on the odd ones, in which a failing link breaks its triangles and a broken triangle weakens its sides.
     """
     require_at_least(1, least_support=least_support)
-
-    def supports(found: DataFrame) -> DataFrame:
-        sides = found.select("triangle", triangle_sides()).groupBy("u", "v")
-        return sides.agg(F.count("*").alias("support"), F.array(F.min("triangle"), F.max("triangle")).alias("ends"))
-
-    state = LoopState(triangles(graph).withColumn("triangle", F.monotonically_increasing_id()))
-    previous, count = None, state.advance(state.rows, count=F.count("*"))["count"]
-    while count != previous:
-        weak = supports(state.rows).where(F.col("support") < least_support)
-        left = state.rows.join(weak.select(F.explode("ends").alias("triangle")), "triangle", "anti")
-        previous, count = count, state.advance(left, count=F.count("*"))["count"]
-    links = graph.hub_ids.join_ends(supports(state.rows), graph.nodes.select("id", "node"), ("u", "v"))
-    return links.select(*link_ends("u_node", "v_node"), "support")
+    found = materialize(triangles(graph).withColumn("triangle", 2 * F.monotonically_increasing_id() + 1))
+    sides = found.select("triangle", triangle_sides())
+    links, measured = materialize_measured(
+        sides.groupBy("u", "v").count().withColumn("id", 2 * F.monotonically_increasing_id()),
+        largest=or_zero(F.max("count")),
+        sides=or_zero(F.sum("count")),
+    )
+    busy, busy_ids = (HotKeys.from_counts(links, key, "count", measured["largest"]) for key in (["u", "v"], ["id"]))
+    both_ways = both_ends(src=("id", "triangle"), dst=("triangle", "id"))
+    incidences = busy.join(sides, links, ["u", "v"], ["triangle"]).select(both_ways)
+    start = links.select("id", (F.col("count") - least_support).alias("spare"))
+    with Arcs(incidences, busy_ids, 2 * measured["sides"], measured["sides"] * 2 * STATE_ROW_BYTES) as arcs:
+        spares = settle(arcs, start.withColumn("fails", F.col("spare") < 0), ["id"], _peeling_hop(arcs), F.col("fails"))
+    left = links.join(spares.where(F.col("spare") >= 0), "id")
+    named = graph.hub_ids.join_ends(left, graph.nodes.select("id", "node"), ("u", "v"))
+    return named.select(*link_ends("u_node", "v_node"), (F.col("spare") + least_support).alias("support"))
+
+
+def _peeling_hop(arcs: Arcs) -> Hop:
+    """Whatever has just failed takes one from its neighbours' `spare`. A triangle has none, and no row until it breaks."""
+    own = F.max(F.when(F.col("stays"), F.col("spare"))).alias("own")
+    before = F.coalesce("own", "settled.spare", F.lit(0))
+    spare = before - F.col("lost")
+
+    def hop(recent: DataFrame, recall: Step) -> DataFrame:
+        heard = arcs.send_and_keep(recent, F.col("fails")).groupBy("id")
+        heard = recall(heard.agg(own, F.count_if(~F.col("stays")).alias("lost")))
+        return heard.select("id", spare.alias("spare"), ((before >= 0) & (spare < 0)).alias("fails"))
+
+    return hop

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.ids import link_ends
 from linkloom.functions.numbers import or_zero
 from linkloom.functions.rows import both_ends, named
-from linkloom.plans.arcs import Arcs
+from linkloom.plans.arcs import STATE_ROW_BYTES, Arcs
 from linkloom.plans.hot_keys import HotKeys, shuffle_partitions
 from linkloom.plans.scratch import materialize, materialize_measured
 from linkloom.plans.small_tables import stack
@@ -78,6 +78,10 @@ class _Graph:
         """Replace the `id` of a table with a few rows per node by (*by, node)."""
         return self.nodes.select(*self.by, "node", "id").join(rows, "id").drop("id")
 
+    def state_size(self, states: int = 1, state_bytes: int = 32) -> int:
+        """The bytes of a loop's state with up to `states` rows per node, each with `state_bytes` of values."""
+        return self.node_count * states * (state_bytes + STATE_ROW_BYTES)
+
     def _suits_hash_join(self, width: int) -> bool:
         # Beside its text, a row takes a word per column and about five more in the hash table.
         size = self._name_bytes + 8 * (width + 5) * self.node_count
@@ -149,10 +153,10 @@ class Digraph(_Graph):
         looked_up = self.at_ends(self.pairs, "id", *[f"out_{name}" for name in self.weights])
         return looked_up.select(F.col(src).alias("src"), F.col(dst).alias("dst"), *columns)
 
-    def arcs(self, *columns: str | Column, reverse: bool = False, with_loops: bool = False, states: int = 1) -> Arcs:
-        """`numbered_pairs`, ready for a loop that keeps up to `states` rows per node."""
+    def arcs(self, *columns: str | Column, reverse: bool = False, states: int = 1, state_bytes: int = 32) -> Arcs:
+        """`numbered_pairs`, ready for a loop whose state has the given `state_size`."""
         rows = self.numbered_pairs(*columns, reverse=reverse)
-        return Arcs(rows, self.hub_ids, states * self.pair_count, self.nodes if with_loops else None)
+        return Arcs(rows, self.hub_ids, states * self.pair_count, self.state_size(states, state_bytes))
 
 
 class LinkGraph(_Graph):
@@ -200,7 +204,9 @@ class LinkGraph(_Graph):
         """Every link from both sides (*by, node, neighbour), with the chosen columns of the link."""
         return self.links.select(*self.by, both_ends(node=("u", "v"), neighbour=("v", "u")), *columns)
 
-    def arcs(self, with_loops: bool = False, states: int = 1) -> Arcs:
-        """Every link in both directions between ids, ready for a loop that keeps up to `states` rows per node."""
+    def arcs(self, with_loops: bool = False, states: int = 1, state_bytes: int = 32) -> Arcs:
+        """Every link in both directions between ids, ready for a loop whose state has the given `state_size`."""
         rows = self.at_ends(self.links, "id").select(both_ends(src=("u_id", "v_id"), dst=("v_id", "u_id")))
-        return Arcs(rows, self.hub_ids, 2 * states * self.link_count, self.nodes if with_loops else None)
+        if with_loops:
+            rows = rows.union(self.nodes.select("id", "id"))
+        return Arcs(rows, self.hub_ids, 2 * states * self.link_count, self.state_size(states, state_bytes))

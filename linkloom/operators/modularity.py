@@ -2,43 +2,44 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.errors import require_at_least
+from linkloom.errors import InputError
 from linkloom.functions.ids import uniform_draw
 from linkloom.functions.numbers import or_zero, ratio
 from linkloom.functions.rows import both_ends
 from linkloom.operators.components import named_groups
 from linkloom.operators.graph import LinkGraph
-from linkloom.plans.arcs import Arcs
+from linkloom.plans.arcs import STATE_ROW_BYTES, Arcs
 from linkloom.plans.hot_keys import HotKeys, with_group_totals
 from linkloom.plans.scratch import LoopState, materialize, materialize_measured
 from linkloom.plans.small_tables import stack
 
-# The share of the nodes that may move in one sweep, by level. If all moved at once, neighbours would keep
-# swapping places; the denser graphs of the later levels are the more prone to that.
-_MOVE_CHANCES = (0.8, 0.7, 0.5)
+# The share of the nodes that may move in one sweep. If all moved at once, neighbours would keep swapping places.
+# When a sweep gains too little, the next share is tried, in case the moves were getting in each other's way.
+_MOVE_CHANCES = (0.7, 0.4, 0.2)
 
 
-def modularity_hierarchy(
-    edges: DataFrame, sweeps: int = 8, most_levels: int = 8, least_gain: float = 0.02
-) -> DataFrame:
+def modularity_hierarchy(edges: DataFrame, least_gain: float = 0.001) -> DataFrame:
     """Nested communities of high modularity (level, node, community, community_size, modularity).
 
     This is the Louvain method (Blondel et al. 2008) with many nodes moving at once. Level 1 is the finest, and
-    each further level merges communities of the one before and has a higher `modularity`. The merging ends
-    after a level that gains less than `least_gain`. A community is named after its smallest node.
+    each further level merges communities of the one before and has a higher `modularity`. Sweeps and levels
+    go on for as long as they raise it by `least_gain`. A community is named after its smallest node.
     """
-    require_at_least(1, sweeps=sweeps, most_levels=most_levels)
+    if least_gain <= 0:
+        raise InputError(f"least_gain must be positive, not {least_gain!r}")
     graph = LinkGraph.from_edges(edges, ordered_ids=True)
     both_ways = both_ends(src=("u_id", "v_id"), dst=("v_id", "u_id"), seed=(F.xxhash64("u"), F.xxhash64("v")))
     arcs = graph.at_ends(graph.links, "id").select(both_ways, F.lit(1).alias("weight"))
     condensed = _Condensed(arcs, graph.link_count)
     members = graph.nodes.select("node", F.col("id").alias("group"))
     levels = []
-    for level in range(1, most_levels + 1):
-        groups = condensed.regroup(sweeps, _MOVE_CHANCES[min(level, len(_MOVE_CHANCES)) - 1])
+    for level in itertools.count(1):
+        groups = condensed.regroup(least_gain)
         merged = condensed.merge(groups)
         gain, condensed = merged.modularity - condensed.modularity, merged
         if levels and gain <= 1e-12:
@@ -80,23 +81,29 @@ class _Condensed:
         self._node_count: int = measured["node_count"]
         self._hubs = HotKeys.from_counts(self._nodes, ["id"], "load", measured["largest"])
 
-    def regroup(self, sweeps: int, move_chance: float) -> DataFrame:
+    def regroup(self, least_gain: float) -> DataFrame:
         """Let nodes move to the neighbouring group that raises the modularity most (id, group)."""
         between = self._arcs.where(F.col("src") != F.col("dst")).select("src", "dst", "weight")
         strengths = self._nodes.select(F.col("id").alias("dst"), "strength")
         state = LoopState(self._nodes.select("id", "strength", "seed", F.col("id").alias("group")))
-        with Arcs(self._hubs.join(between, strengths, ["dst"], ["src"]), self._hubs, self._arc_count) as arcs:
-            for sweep in range(sweeps):
-                may_move = uniform_draw(sweep, "seed") < move_chance
-                moved = self._best_groups(arcs, state.rows).select(
-                    "id",
-                    "strength",
-                    "seed",
-                    F.when(may_move, F.col("best")).otherwise(F.col("own")).alias("group"),
-                    (F.col("best") != F.col("own")).alias("restless"),
+        rows = self._hubs.join(between, strengths, ["dst"], ["src"])
+        chances, reached = list(_MOVE_CHANCES), -1.0
+        with Arcs(rows, self._hubs, self._arc_count, self._node_count * (STATE_ROW_BYTES + 16)) as arcs:
+            while chances:
+                may_move = uniform_draw(state.generation, "seed") < chances[0]
+                group = F.when(may_move, F.col("best.group")).otherwise(F.col("own.group")).alias("group")
+                promise = (F.col("best.worth") - F.col("own.worth")).alias("promise")
+                measured = state.advance(
+                    self._best_groups(arcs, state.rows).select("id", "strength", "seed", group, "own.worth", promise),
+                    # Up to a constant, this is the modularity from which the sweep has started.
+                    modularity=ratio(F.sum("worth"), self._total),
+                    promised=ratio(2 * F.sum("promise"), self._total),
                 )
-                if not state.advance(moved, restless=F.count_if("restless"))["restless"]:
+                if measured["promised"] < least_gain:
                     break
+                if measured["modularity"] < reached + least_gain:
+                    chances.pop(0)
+                reached = measured["modularity"]
         return state.rows.select("id", "group")
 
     def merge(self, groups: DataFrame) -> _Condensed:
@@ -107,7 +114,7 @@ class _Condensed:
         return _Condensed(merged, self._link_count)
 
     def _best_groups(self, arcs: Arcs, nodes: DataFrame) -> DataFrame:
-        """Each node's `own` group and the `best` one for it; on a tie it stays.
+        """Each node's `own` group and the `best` one for it, both with their `worth`; on a tie it stays.
 
         A group is worth the node's weight of arcs into it, less what chance would give for the group's volume.
         """
@@ -118,10 +125,10 @@ class _Condensed:
         options = stack(offers, staying).groupBy("id", "group").agg(or_zero(F.sum("weight")).alias("weight"), *carried)
         is_own = F.col("seed").isNotNull()
         others = F.col("volume") - F.when(is_own, F.col("strength")).otherwise(0.0)
-        gain = F.col("weight") - F.col("strength") * others / self._total
+        option = F.struct((F.col("weight") - F.col("strength") * others / self._total).alias("worth"), is_own, "group")
         return options.groupBy("id").agg(
             F.max("strength").alias("strength"),
             F.max("seed").alias("seed"),
-            F.max(F.when(is_own, F.col("group"))).alias("own"),
-            F.max(F.struct(gain, is_own, "group"))["group"].alias("best"),
+            F.max(F.when(is_own, option)).alias("own"),
+            F.max(option).alias("best"),
         )

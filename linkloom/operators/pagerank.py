@@ -80,7 +80,7 @@ def with_influences(
     updated = [rule.updated(name) for name, rule in rules.items()]
     relays = F.greatest(F.lit(0), *[f"dst_out_{name}" for name in graph.weights]) > 0
 
-    with graph.arcs(relays.alias("relays"), *map(share, graph.weights)) as arcs:
+    with graph.arcs(relays.alias("relays"), *map(share, graph.weights), state_bytes=8 * len(rules)) as arcs:
 
         def step_over(wanted: Column) -> Step:
             return lambda state: arcs.send(state, every_arc=True).where(wanted).groupBy("id").agg(*updated)

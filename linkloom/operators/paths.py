@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.numbers import or_zero
 from linkloom.functions.times import BEFORE_ALL_TIMES
 from linkloom.operators.graph import Digraph
-from linkloom.plans.arcs import spread_minimum
+from linkloom.plans.frontier import spread_minimum
 from linkloom.plans.hot_keys import HotKeys
 from linkloom.plans.scratch import materialize_measured
 
@@ -21,7 +21,7 @@ def hop_distances(graph: Digraph, watchlists: DataFrame) -> DataFrame:
     )
     # A route is one number, hops * stride + the member's place by name, so the smallest number is the best route.
     stride = measured["last"] + 1
-    with graph.arcs(with_loops=True, states=list_count) as arcs:
+    with graph.arcs(states=list_count) as arcs:
         reached = spread_minimum(arcs, members.drop("node"), F.col("value") + stride, by=["list_name"])
     routes = reached.withColumns({"hops": F.expr(f"int(value div {stride})"), "value": F.col("value") % stride})
     names = members.select("value", F.col("node").alias("nearest_member"))
@@ -35,7 +35,7 @@ def earliest_arrivals(edges: DataFrame, watchlists: DataFrame) -> DataFrame:
     members, list_count = _members(graph, watchlists)
     seeds = members.select("list_name", "id", F.lit(BEFORE_ALL_TIMES).alias("value"))
     if_later = F.when(F.col("time") > F.col("value"), F.col("time"))
-    with graph.arcs("time", with_loops=True, states=list_count) as arcs:
+    with graph.arcs("time", states=list_count) as arcs:
         reached = spread_minimum(arcs, seeds, if_later, by=["list_name"])
     others = graph.with_names(reached.where(F.col("value") != BEFORE_ALL_TIMES))
     return others.select("list_name", "node", F.timestamp_micros("value").alias("reached_at"))

@@ -9,7 +9,7 @@ from linkloom.errors import InputError
 from linkloom.functions.ids import is_edge, link_ends
 from linkloom.functions.numbers import or_zero, ratio
 from linkloom.functions.rows import both_ends
-from linkloom.operators.components import connected_components
+from linkloom.operators.components import named_groups, with_component
 from linkloom.operators.graph import Digraph, LinkGraph
 from linkloom.operators.neighbours import common_neighbours
 from linkloom.plans.hot_keys import HotKeys, with_group_totals
@@ -62,6 +62,31 @@ def similar_sources(edges: DataFrame, threshold: float = 0.5, least_targets: int
     Sources with equal sets are folded into one representative first, so a ring of copies is compared once.
     Candidates come from prefix filtering, which misses nothing, and each is then checked exactly.
     """
+    return _unfold(*_matches_between_leads(edges, threshold, least_targets))
+
+
+def sender_rings(edges: DataFrame, least_size: int = 3, threshold: float = 0.5, least_targets: int = 5) -> DataFrame:
+    """The groups of sources that chains of `similar_sources` connect (node, ring, ring_size, similar_count).
+
+    Rings are formed from the representatives of equal sets, so the pairs among a ring's copies are never built.
+    """
+    graph, members, matches = _matches_between_leads(edges, threshold, least_targets)
+    links = materialize(matches.where(F.col("u") != F.col("v")).select("u", "v"))
+    leads = members.where(F.col("node") == F.col("lead")).select(F.col("lead").alias("id"), "copies")
+    sides = links.select(both_ends(lead=("u", "v"), id=("v", "u")))
+    matched = HotKeys.of(sides, ["id"]).join(sides, leads, ["id"], ["lead"]).groupBy("lead").sum("copies")
+    grouped = with_component(leads, links).withColumnRenamed("id", "lead").join(matched, "lead", "left")
+    alone = F.when(F.col("group").isNull(), F.col("lead")).alias("alone")
+    similar_count = (F.col("copies") - 1 + or_zero("sum(copies)")).alias("similar_count")
+    grouped = grouped.select("lead", F.struct("group", alone).alias("group"), similar_count).where("similar_count > 0")
+    large = HotKeys.from_counts(leads, ["id"], "copies")
+    senders = large.join(members.select(F.col("node").alias("id"), "lead"), grouped, ["lead"], ["id"])
+    rings = named_groups(materialize(graph.with_names(senders)), "ring")
+    return rings.where(F.col("ring_size") >= least_size).select("node", "ring", "ring_size", "similar_count")
+
+
+def _matches_between_leads(edges: DataFrame, threshold: float, least_targets: int) -> tuple[Digraph, DataFrame, DataFrame]:
+    """The graph, its `_equal_sets`, and the similar pairs of leads. A lead with copies is also paired with itself."""
     if not 0.0 < threshold <= 1.0:
         raise InputError(f"threshold must be above 0 and at most 1, not {threshold!r}")
     graph = Digraph(edges.select("src", "dst").distinct())
@@ -85,14 +110,7 @@ def similar_sources(edges: DataFrame, threshold: float = 0.5, least_targets: int
         .where(F.col("jaccard") >= threshold)
     )
     among_copies = leads.where(F.col("copies") > 1).select("node", "lead", "degree", F.lit(1.0))
-    return _unfold(graph, members, matches.union(among_copies))
-
-
-def sender_rings(edges: DataFrame, least_size: int = 3) -> DataFrame:
-    """The groups of sources that chains of `similar_sources` connect (node, ring, ring_size, similar_count)."""
-    matches = LinkGraph(materialize(similar_sources(edges).select(*link_ends("src_a", "src_b"))))
-    rings = connected_components(matches).toDF("node", "ring", "ring_size").where(F.col("ring_size") >= least_size)
-    return rings.join(matches.nodes.select("node", F.col("degree").alias("similar_count")), "node")
+    return graph, members, matches.union(among_copies)
 
 
 def _equal_sets(targets: DataFrame) -> DataFrame:

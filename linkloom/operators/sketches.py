@@ -12,7 +12,7 @@ from linkloom.errors import InputError, require_at_least
 from linkloom.functions.numbers import or_zero
 from linkloom.functions.times import following_days
 from linkloom.operators.graph import Digraph
-from linkloom.plans.hot_keys import HotKeys, shuffle_partitions
+from linkloom.plans.hot_keys import hash_among, shuffle_partitions
 from linkloom.plans.scratch import LoopState, materialize_measured
 from linkloom.plans.small_tables import stack
 
@@ -72,7 +72,7 @@ def frequent_keys(edges: DataFrame, share: float = 0.002) -> DataFrame:
 
     def counter(kind: str, key: list[str]) -> Column:
         ends = [(F.col(end) if end in key else F.lit("")).alias(end) for end in ("src", "dst")]
-        is_candidate = HotKeys(tuple(candidates[f"{kind}_freqItems"])).holds(key)
+        is_candidate = hash_among(key, candidates[f"{kind}_freqItems"])
         return F.when(is_candidate, F.struct(F.lit(kind).alias("kind"), *ends))
 
     counters = edges.select(F.inline(F.array(*[counter(kind, key) for kind, key in kinds.items()])))
@@ -91,7 +91,7 @@ def node_reach(graph: Digraph, hops: int = 3, bits: int = REACH_SKETCH_BITS) ->
     """
     require_at_least(1, hops=hops)
     estimate = F.hll_sketch_estimate("sketch")
-    with graph.arcs(reverse=True) as arcs:
+    with graph.arcs(reverse=True, state_bytes=2**bits + 64) as arcs:
         selves = graph.nodes.select("id", F.xxhash64("node").alias("member"))
         first = stack(selves, arcs.send(selves).select("id", "member")).groupBy("id")
         state = LoopState(first.agg(F.hll_sketch_agg("member", bits).alias("sketch"), F.count("*").alias("reach_1")))

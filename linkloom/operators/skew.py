@@ -30,7 +30,7 @@ class HeavySources:
         """The `count` busiest sources of a table (src, out_degree), to be spread over `salts` salts."""
         require_at_least(1, salts=salts)
         rows = _busiest(degrees, count).withColumn("fingerprint", F.xxhash64("src")).collect()
-        keys = HotKeys(tuple(row.fingerprint for row in rows), salts)
+        keys = HotKeys({row.fingerprint: salts for row in rows})
         return cls([row.src for row in rows], sum(row.out_degree for row in rows), keys)
 
 

@@ -17,7 +17,8 @@ from linkloom.functions.numbers import or_zero
 from linkloom.functions.rows import both_ends
 from linkloom.operators.components import named_groups
 from linkloom.operators.graph import Digraph
-from linkloom.plans.arcs import Arcs, spread_minimum
+from linkloom.plans.arcs import STATE_ROW_BYTES, Arcs
+from linkloom.plans.frontier import spread_minimum
 from linkloom.plans.hot_keys import HotKeys
 from linkloom.plans.scratch import LoopState, materialize, materialize_measured
 from linkloom.plans.small_tables import stack
@@ -39,16 +40,26 @@ def bow_tie(graph: Digraph) -> DataFrame:
     """Each node's `part` in relation to the largest strong component, the 'core'.
 
     Rank flows into the core from 'upstream', and leaves it for good 'downstream'. The other nodes are 'apart'.
+    No component spans two parts. So the parts around a busy node settle the matter, unless one of them has as many
+    nodes that both send and receive as the core. Only then are all components needed.
     """
-    largest = strong_components(graph).orderBy(F.desc("component_size"), "node").limit(1)
-    anchor = materialize(graph.nodes.join(largest, "node", "semi").select("id", F.lit(0).alias("value")))
+    through = F.least("out_weight", "in_weight")
+    parts = _parts_around(graph, graph.nodes.orderBy(through.desc(), "node").limit(1))
+    sizes = dict(parts.where(through > 0).groupBy("part").count().collect())
+    if sizes.pop("core", 0) <= max([1, *sizes.values()]):
+        parts = _parts_around(graph, strong_components(graph).orderBy(F.desc("component_size"), "node").limit(1))
+    return parts.select("node", "part")
+
+
+def _parts_around(graph: Digraph, anchor: DataFrame) -> DataFrame:
+    seed = materialize(graph.nodes.join(anchor, "node", "semi").select("id", F.lit(0).alias("value")))
     nodes = graph.nodes
     for name, reverse in (("after", False), ("before", True)):
-        with graph.arcs(reverse=reverse, with_loops=True) as arcs:
-            nodes = nodes.join(spread_minimum(arcs, anchor, F.col("value")).toDF("id", name), "id", "left")
+        with graph.arcs(reverse=reverse) as arcs:
+            nodes = nodes.join(spread_minimum(arcs, seed, F.col("value")).toDF("id", name), "id", "left")
     before, after = F.col("before").isNotNull(), F.col("after").isNotNull()
     part = F.when(before & after, "core").when(before, "upstream").when(after, "downstream").otherwise("apart")
-    return nodes.select("node", part.alias("part"))
+    return materialize(nodes.withColumn("part", part))
 
 
 def _phases(start: DataFrame) -> Iterator[DataFrame]:
@@ -74,6 +85,7 @@ class _Phase:
         through = F.least(F.count_if("sends"), F.count_if(~F.col("sends")))
         self._nodes, self._measured = materialize_measured(
             ends.groupBy("id").agg(F.count("*").alias("load"), through.alias("through")),
+            nodes=F.count("*"),
             arcs=F.sum("load"),
             largest=or_zero(F.max("load")),
             busiest=F.max_by("id", F.nullifzero("through")),
@@ -93,7 +105,7 @@ class _Phase:
         )
         both_ways = self._pairs.select(both_ends(src=(2 * src, 2 * dst + 1), dst=(2 * dst, 2 * src + 1)))
         hubs = HotKeys.from_counts(copies, ["id"], "load", self._measured["largest"])
-        with Arcs(both_ways, hubs, self._measured["arcs"], loops=copies) as arcs:
+        with Arcs(both_ways, hubs, self._measured["arcs"], 4 * self._measured["nodes"] * STATE_ROW_BYTES) as arcs:
             reached = spread_minimum(arcs, copies.where("seed").select("id", "value"), F.col("value"))
         reached = reached.groupBy(F.shiftright("id", 1).alias("id")).agg(
             F.min(F.when(node % 2 == 0, F.col("value"))).alias("forward"),

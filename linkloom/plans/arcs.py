@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from linkloom.plans.hot_keys import HotKeys, shuffle_partitions
 from linkloom.plans.scratch import LoopState
-from linkloom.plans.small_tables import stack
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -20,43 +19,36 @@ STEPS_PER_CHECKPOINT = 5
 _TARGET_MESSAGES_PER_TASK = 1_000_000
 _MOST_MESSAGES_PER_TASK = 20_000_000
 
-# With stage numbers left out of generated class names, the steps of a loop share their compiled code.
-_STAGE_NAMES_SETTING = "spark.sql.codegen.useIdInClassName"
+# A task holds its part of the state in a hash table, which cannot spill. A row takes about this much beside its values.
+_MOST_STATE_BYTES_PER_TASK = 64 << 20
+STATE_ROW_BYTES = 64
 
 
 class Arcs:
-    """Arcs (src, dst, ...) between numeric node ids, shuffled by source once and cached for a whole loop.
+    """Arcs (src, dst, ...) between node ids from 0 up, shuffled by source once and cached for a whole loop.
 
     Each iteration then moves only the node state. The arcs of hubs are salted over many partitions, and
     each partition is sorted by destination, so that messages to one node are combined before the shuffle.
     A lost partition is rebuilt from the stored graph. Use as a context manager to release the cache.
 
-    `messages` is the most rows that one step delivers, from which the partitions are sized. The nodes (id) in
-    `loops` also get an arc to themselves, whose other columns are null. A step can keep a node's state through
-    that arc, without reading the state a second time.
+    The number of `partitions` follows from the most `messages` that one step delivers and from the size of the
+    whole state in bytes.
     """
 
-    def __init__(self, rows: DataFrame, hubs: HotKeys, messages: int, loops: DataFrame | None = None) -> None:
-        self.has_loops = loops is not None
-        if loops is not None:
-            rows = stack(rows, loops.select(F.col("id").alias("src"), F.col("id").alias("dst")))
+    def __init__(self, rows: DataFrame, hubs: HotKeys, messages: int, state_bytes: int) -> None:
         self._spark = rows.sparkSession
         self._hubs = hubs
         self._key = ["src", "salt"] if hubs else ["src"]
-        self._partitions = self._partitions_for(messages)
+        self.partitions = self._partitions_for(messages, state_bytes)
         rows = hubs.spread(rows, ["src"], rows.columns) if hubs else rows
-        self._rows = rows.repartition(self._partitions, *self._key).sortWithinPartitions("dst")
+        self._rows = rows.repartition(self.partitions, *self._key).sortWithinPartitions("dst")
 
     def __enter__(self) -> Arcs:
-        # Filled now, or each of the chained steps would start a job of its own to fill it.
-        self._rows.persist().select().write.format("noop").mode("append").save()
-        self._stage_names = self._spark.conf.get(_STAGE_NAMES_SETTING)
-        self._spark.conf.set(_STAGE_NAMES_SETTING, "false")
+        cached(self._rows)
         return self
 
     def __exit__(self, *error: object) -> None:
         self._rows.unpersist()
-        self._spark.conf.set(_STAGE_NAMES_SETTING, self._stage_names)
 
     def send(self, state: DataFrame, every_arc: bool = False) -> DataFrame:
         """Deliver every state row (id, ...) along its node's arcs.
@@ -64,24 +56,37 @@ class Arcs:
         In the result `id` is the receiver and `src` the sender, beside the arc's and the state's columns.
         With `every_arc`, the arcs of nodes without a state row deliver nulls.
         """
-        senders = state.withColumnRenamed("id", "src")
+        sent = self._join(state.withColumnRenamed("id", "src"), "left" if every_arc else "inner")
+        return sent.withColumnRenamed("dst", "id")
+
+    def send_and_keep(self, state: DataFrame, sends: Column) -> DataFrame:
+        """Deliver the state rows for which `sends` holds, and hand every row to its own node as well, marked `stays`.
+
+        The state is read once. A staying row passes the join under a negative key, so it touches no arc.
+        """
+        copies = state.withColumn("stays", F.explode(F.lit([True, False]))).where(F.col("stays") | sends)
+        src = F.when(F.col("stays"), F.bitwise_not("id")).otherwise(F.col("id"))
+        joined = self._join(copies.withColumn("src", src), "right").where(F.col("stays") | F.col("dst").isNotNull())
+        return joined.withColumn("id", F.coalesce("dst", "id")).drop("src", "dst")
+
+    def _join(self, senders: DataFrame, how: str) -> DataFrame:
         if self._hubs:
             senders = self._hubs.replicate(senders, ["src"])
-        if self._hubs or self._partitions != shuffle_partitions(self._spark):
-            senders = senders.repartition(self._partitions, *self._key)
-        sent = self._rows.join(senders.hint("shuffle_hash"), self._key, "left" if every_arc else "inner")
-        return sent.withColumnRenamed("dst", "id")
+        if self._hubs or self.partitions != shuffle_partitions(self._spark):
+            senders = senders.repartition(self.partitions, *self._key)
+        return self._rows.join(senders.hint("shuffle_hash"), self._key, how)
 
-    def _partitions_for(self, messages: int) -> int:
+    def _partitions_for(self, messages: int, state_bytes: int) -> int:
         """The session's partition count, unless it is wasteful or too small for the join's hash tables."""
-        cores = self._spark.sparkContext.defaultParallelism
-        useful = max(cores, math.ceil(messages / _TARGET_MESSAGES_PER_TASK))
-        return max(min(shuffle_partitions(self._spark), useful), math.ceil(messages / _MOST_MESSAGES_PER_TASK))
+        useful = max(self._spark.sparkContext.defaultParallelism, math.ceil(messages / _TARGET_MESSAGES_PER_TASK))
+        needed = max(messages / _MOST_MESSAGES_PER_TASK, state_bytes / _MOST_STATE_BYTES_PER_TASK)
+        return max(min(shuffle_partitions(self._spark), useful), math.ceil(needed))
 
 
-def is_loop() -> Column:
-    """True for the rows that `Arcs.send` delivers from a node to itself."""
-    return F.col("src") == F.col("id")
+def cached(rows: DataFrame) -> DataFrame:
+    """Cache the rows and fill the cache now, or each of the chained steps would start a job of its own to fill it."""
+    rows.persist().select().write.format("noop").mode("append").save()
+    return rows
 
 
 def chain(rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
@@ -97,25 +102,3 @@ def iterate(start: DataFrame, steps: Sequence[Step]) -> DataFrame:
     for done in range(0, len(steps), STEPS_PER_CHECKPOINT):
         state.advance(chain(state.rows, steps[done : done + STEPS_PER_CHECKPOINT]))
     return state.rows
-
-
-def spread_minimum(arcs: Arcs, seeds: DataFrame, offer: Column, by: Sequence[str] = ()) -> DataFrame:
-    """Spread values from `seeds` (*by, id, value) over arcs with loops until no node is offered a smaller one.
-
-    `offer` computes what an arc's receiver is offered from the sender's `value` and the arc's columns; null
-    offers nothing. Only nodes that have just improved make offers. Each group of `by` spreads on its own.
-    """
-    if not arcs.has_loops:
-        raise ValueError("values can only spread over arcs with loops, through which the nodes keep them")
-    value = F.when(is_loop(), F.col("value")).when(F.col("improved"), offer)
-    best, known = F.min(value), F.min(F.when(is_loop(), F.col("value")))
-    outcome = [best.alias("value"), (~best.eqNullSafe(known)).alias("improved")]
-
-    def hop(state: DataFrame) -> DataFrame:
-        return arcs.send(state).where(value.isNotNull()).groupBy(*by, "id").agg(*outcome)
-
-    state = LoopState(seeds.withColumn("improved", F.lit(True)))
-    while True:
-        hopped = chain(state.rows, [hop] * STEPS_PER_CHECKPOINT)
-        if not state.advance(hopped, improved=F.count_if("improved"))["improved"]:
-            return state.rows.drop("improved")

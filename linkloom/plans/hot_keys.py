@@ -7,8 +7,9 @@ other side are copied to every salt. Nothing is dropped, and without hot keys th
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,15 +35,22 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def hash_among(key: Sequence[str], hashes: Collection[int]) -> Column:
+    """True for the rows whose key has one of the given 64-bit hashes."""
+    if not hashes:
+        return F.lit(False)
+    columns = ", ".join(f"`{name}`" for name in key)
+    return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{value}L' for value in hashes)})")
+
+
 @dataclass(frozen=True)
 class HotKeys:
-    """A bounded set of keys, known by their 64-bit hashes, and the number of salts to spread each over.
+    """A bounded set of keys: the number of `salts` to spread each over, by the key's 64-bit hash.
 
     A hash collision only salts one more key on both sides of a join; it cannot change a result.
     """
 
-    fingerprints: tuple[int, ...] = ()
-    salts: int = 1
+    salts: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def from_counts(
@@ -51,7 +59,7 @@ class HotKeys:
         """Find the hot keys in a table with one row per key. Passing the `largest` count may save the scan.
 
         With P shuffle partitions, a key outside the P most frequent holds less than an average partition's
-        rows, so only those P are candidates.
+        rows, so only those P are candidates. Each gets salts in proportion to its rows, as a power of two.
         """
         spark = counts.sparkSession
         threshold = hot_key_rows(spark)
@@ -59,12 +67,13 @@ class HotKeys:
             return cls()
         partitions = shuffle_partitions(spark)
         hottest = counts.where(F.col(count) >= threshold).orderBy(F.desc(count))
-        found = hottest.limit(min(partitions, MAX_HOT_KEYS)).select(F.xxhash64(*key)).collect()
+        found = hottest.limit(min(partitions, MAX_HOT_KEYS)).select(F.xxhash64(*key), count).collect()
         # Several salts per partition even out the chance of two landing in the same one.
-        salts = min(4 * partitions, MAX_SALTS)
-        if found:
-            _log.info("spreading %d hot values of (%s) over %d salts", len(found), ", ".join(key), salts)
-        return cls(tuple(row[0] for row in found), salts)
+        most = min(4 * partitions, MAX_SALTS)
+        salts = {hashed: min(2 << math.ceil(math.log2(rows / threshold)), most) for hashed, rows in found}
+        if salts:
+            _log.info("spreading %d hot values of (%s) over %d salts", len(salts), ", ".join(key), sum(salts.values()))
+        return cls(salts)
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], row_count: int | None = None) -> HotKeys:
@@ -72,25 +81,22 @@ class HotKeys:
         return cls.from_counts(rows.groupBy(*key).count(), key, "count", row_count)
 
     def __bool__(self) -> bool:
-        return bool(self.fingerprints)
+        return bool(self.salts)
 
     def holds(self, key: Sequence[str]) -> Column:
         """True for the rows whose key is hot."""
-        if not self:
-            return F.lit(False)
-        columns = ", ".join(f"`{name}`" for name in key)
-        return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{value}L' for value in self.fingerprints)})")
+        return hash_among(key, self.salts)
 
     def spread(
         self, rows: DataFrame, key: Sequence[str], spread_by: Sequence[str | Column], salt: str = "salt"
     ) -> DataFrame:
         """Add a salt column: 0 for ordinary keys, a hash of the key and `spread_by` for hot ones."""
-        bucket = F.pmod(F.xxhash64(*key, *spread_by), F.lit(self.salts)).cast("int")
+        bucket = F.pmod(F.xxhash64(*key, *spread_by), self._salt_count(key)).cast("int")
         return rows.withColumn(salt, F.when(self.holds(key), bucket).otherwise(0))
 
     def replicate(self, rows: DataFrame, key: Sequence[str], salt: str = "salt") -> DataFrame:
         """Add a salt column, copying the rows of hot keys to every salt that `spread` can give."""
-        last = F.when(self.holds(key), self.salts - 1).otherwise(0)
+        last = F.when(self.holds(key), self._salt_count(key) - 1).otherwise(0)
         return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), last)))
 
     def join(
@@ -128,6 +134,12 @@ class HotKeys:
             pairs = self.join(pairs, renamed, [*by, end], [other, *also_spread_by], how)
         return pairs
 
+    def _salt_count(self, key: Sequence[str]) -> Column:
+        """The salts of a key that is known to be hot."""
+        fewest, *others = sorted(set(self.salts.values())) or [1]
+        tiers = {count: [hashed for hashed, own in self.salts.items() if own == count] for count in others}
+        return F.coalesce(*[F.when(hash_among(key, hashes), count) for count, hashes in tiers.items()], F.lit(fewest))
+
 
 def with_group_totals(
     rows: DataFrame, key: Sequence[str], spread_by: Sequence[str], row_count: int | None = None, /, **totals: Column

@@ -6,12 +6,13 @@ import os
 
 from pyspark.sql import SparkSession
 
-# Loops build many small plans, so they gain from keeping more compiled code and from not recording the Python
-# line behind every column expression. No result depends on these settings.
+# Loops build many small plans, so they gain from keeping more compiled code, from sharing it between their steps, and
+# from not recording the Python line behind every column expression. No result depends on these settings.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -195,18 +195,43 @@ def earliest_arrivals(timed: list[tuple[str, str, datetime]], members: set[str])
 
 
 def betweenness(graph: LocalGraph) -> dict[str, float]:
-    totals = dict.fromkeys(graph.nodes, 0.0)
-    for source in graph.nodes:
-        rings = layers(graph.neighbours, [source])
-        paths, onward = {source: 1}, defaultdict(float)
-        steps = [(node, graph.neighbours[node] & inner) for inner, outer in zip(rings, rings[1:]) for node in outer]
-        for node, parents in steps:
-            paths[node] = sum(paths[parent] for parent in parents)
-        for node, parents in reversed(steps):
-            totals[node] += onward[node] / 2
-            for parent in parents:
-                onward[parent] += paths[parent] / paths[node] * (1 + onward[node])
-    return totals
+    """Brandes' algorithm from every source, with one array operation per layer."""
+    index, size = {node: number for number, node in enumerate(graph.nodes)}, len(graph.nodes)
+    arcs = np.array([[index[a], index[b]] for a in graph.nodes for b in graph.neighbours[a]]).T.copy()
+    totals = np.zeros(size)
+    for source in range(size):
+        paths, onward, steps, (src, dst) = (np.arange(size) == source) * 1.0, np.zeros(size), [], arcs
+        while (crossing := paths[src] > 0).any():
+            steps.append((src[crossing], dst[crossing]))
+            paths += np.bincount(dst[crossing], paths[src[crossing]], size)
+            unseen = paths[dst] == 0
+            src, dst = src[unseen], dst[unseen]
+        for inner, outer in steps[:0:-1]:
+            onward += np.bincount(inner, paths[inner] / paths[outer] * (1 + onward[outer]), size)
+        totals += onward / 2
+    return dict(zip(graph.nodes, totals.tolist()))
+
+
+def sequential_louvain(graph: LocalGraph) -> dict[str, str]:
+    """Each node's community when nodes move one at a time, and communities are merged until nothing moves."""
+    community, total = {node: node for node in graph.nodes}, 2 * len(graph.links)
+    while True:
+        weights = defaultdict(Counter)
+        for node in graph.nodes:
+            weights[community[node]].update(community[other] for other in graph.neighbours[node])
+        group, volume = {node: node for node in weights}, {node: arcs.total() for node, arcs in weights.items()}
+        before = None
+        while before != (before := dict(group)):
+            for node, arcs in weights.items():
+                own, strength, ties = group[node], arcs.total(), Counter({group[node]: 0})
+                for other in arcs.keys() - {node}:
+                    ties[group[other]] += arcs[other]
+                volume[own] -= strength
+                group[node] = max(ties, key=lambda to: (ties[to] * total - strength * volume[to], to == own, to))
+                volume[group[node]] += strength
+        if len(set(group.values())) == len(group):
+            return community
+        community = {node: group[old] for node, old in community.items()}
 
 
 def modularity(graph: LocalGraph, community: Mapping[str, str]) -> float:

@@ -44,6 +44,9 @@ def strained_spark(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
+    """The folder of the table folders. Tests that build their own tables run without it."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.environ["TEST_DATA_DIR"]
 
 

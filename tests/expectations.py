@@ -143,7 +143,8 @@ def modularity_communities(rows: Rows, graph: LocalGraph) -> None:
             assert name <= node and community[name] == name == community[finer[node]]
             assert size == sizes[name] and math.isclose(stated, score)
         finer = community
-    assert score > 0.3
+    sequential = brute_force.modularity(graph, brute_force.sequential_louvain(graph))
+    assert score > sequential - (0.01 if len(graph.nodes) > 1_000 else 0.03)
 
 
 def approx_daily_distinct(rows: Rows, graph: LocalGraph) -> None:
@@ -192,8 +193,12 @@ def approx_node_reach(rows: Rows, graph: LocalGraph) -> None:
 def approx_betweenness(rows: Rows, graph: LocalGraph) -> None:
     estimates, exact = _by_node([(row[0], row[2]) for row in rows], graph), brute_force.betweenness(graph)
     assert all(estimates[node] == 0 for node in graph.nodes if exact[node] == 0)
-    assert sum(estimates.values()) == approx(sum(exact.values()), rel=0.25)
-    assert np.corrcoef([[estimates[node], exact[node]] for node in graph.nodes], rowvar=False)[0, 1] > 0.9
+    assert sum(estimates.values()) == approx(sum(exact.values()), rel=0.1)
+    assert np.corrcoef([[estimates[node], exact[node]] for node in graph.nodes], rowvar=False)[0, 1] > 0.99
+    assert np.median([abs(estimates[node] / exact[node] - 1) for node in graph.nodes if exact[node]]) < 0.2
+    for count in (50, 100):
+        found, brokers = (set(sorted(graph.nodes, key=values.get)[-count:]) for values in (estimates, exact))
+        assert len(graph.nodes) < 1_000 or len(brokers & found) > len(brokers.intersection(graph.best_connected(count)))
 
 
 def triangle_sample_accuracy(rows: Rows, graph: LocalGraph) -> None:

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from linkloom.operators import clustering, components, cores, modularity, similarity, sketches, skew, structure
-from linkloom.operators.betweenness import betweenness
+from linkloom.operators.betweenness import betweenness, pivots_for
 from linkloom.operators.graph import Digraph, LinkGraph
 from linkloom.operators.neighbours import closed_by
 from linkloom.operators.sampling import sample_edges
-from linkloom.operators.strong_components import strong_components
+from linkloom.operators.strong_components import bow_tie, strong_components
 from tests import brute_force, expectations
 from tests.brute_force import LocalGraph
 from tests.support import as_dict, assert_same_rows, edge_table, rows_of, table
@@ -94,6 +94,21 @@ def test_similar_sources_misses_no_pair(strained_spark, threshold):
     assert_same_rows(rows_of(found), [match for match in scored if match[3] >= threshold])
 
 
+def test_rings_join_groups_of_copies(strained_spark):
+    receivers = {"a": "12345", "b": "12345", "c": "23456", "d": "23456", "e": "23456", "f": "34567", "g": "15789"}
+    receivers |= dict.fromkeys("hij", "vwxyz") | dict.fromkeys("kl", "pqrst")
+    edges = edge_table(strained_spark, [(src, dst) for src in receivers for dst in receivers[src]])
+    first = {node: ("a", 6, similar) for node, similar in zip("abcdef", [4, 4, 5, 5, 5, 3])}
+    assert as_dict(similarity.sender_rings(edges)) == first | dict.fromkeys("hij", ("h", 3, 2))
+
+
+def test_a_huge_ring_is_found_without_its_billion_pairs(spark):
+    edges = spark.range(250_000).selectExpr("string(id div 5) AS src", "concat('target', id % 5) AS dst")
+    assert rows_of(similarity.sender_rings(edges).groupBy("ring", "ring_size", "similar_count").count()) == [
+        ("0", 50_000, 49_999, 50_000)
+    ]
+
+
 @pytest.mark.parametrize("filter_limit", [0, 100])
 def test_closed_triangles_with_and_without_the_broadcast_filter(spark, monkeypatch, filter_limit):
     monkeypatch.setattr("linkloom.operators.neighbours.MOST_FILTER_NODES", filter_limit)
@@ -115,6 +130,20 @@ def test_strong_components_of_a_sparse_random_graph(spark):
     expectations.strong_components(rows_of(found), LocalGraph(pairs))
 
 
+def test_bow_tie_whose_busiest_node_is_outside_the_core(spark):
+    pairs = [tuple(pair) for pair in "ph qh rh hs ht ha ab bc ca cz".split()]
+    expectations.bow_tie_structure(rows_of(bow_tie(Digraph(edge_table(spark, pairs)))), LocalGraph(pairs))
+
+
+def test_long_cascades_beside_a_dense_part(spark):
+    strip = names("s", 22)
+    pairs = [*clique("k", 9), *pairwise(["k000", *names("c", 14)]), *pairwise(strip), *zip(strip, strip[2:])]
+    pairs += [("axle", node) for node in names("w", 14)] + list(pairwise(names("w", 14)))
+    graph = LinkGraph.from_edges(edge_table(spark, pairs))
+    expectations.core_numbers(rows_of(cores.core_numbers(graph)), LocalGraph(pairs))
+    assert_same_rows(rows_of(cores.truss(graph, 2)), brute_force.truss(LocalGraph(pairs), 2))
+
+
 def test_deep_cores(spark):
     pairs = clique("n", 37) + clique("k", 17) + random_edges(60, 500) + random_edges(120, 300)
     found = cores.core_numbers(LinkGraph.from_edges(edge_table(spark, pairs)))
@@ -138,10 +167,17 @@ def test_modularity_finds_planted_cliques(spark):
 
 def test_betweenness_is_exact_with_every_node_as_pivot(spark):
     pairs = [*random_edges(25, 50), ("x", "y"), ("y", "z")]
-    found = betweenness(LinkGraph.from_edges(edge_table(spark, pairs)), pivots=100)
+    found = betweenness(LinkGraph.from_edges(edge_table(spark, pairs)))
     assert as_dict(found.select("node", "betweenness")) == approx(brute_force.betweenness(LocalGraph(pairs)))
 
 
+def test_pivots_follow_from_the_error_and_every_island_gets_its_own(spark):
+    assert [pivots_for(0.1, 0.95), pivots_for(0.05, 0.95), pivots_for(0.9, 0.9)] == [385, 1_537, 4]
+    pairs = [*clique("k", 30), *pairwise("wxyz")]
+    found = as_dict(betweenness(LinkGraph.from_edges(edge_table(spark, pairs)), 0.9, 0.9).select("node", "betweenness"))
+    assert [found[node] for node in "wxyz"] == [0, 2, 2, 0]
+
+
 def test_any_range_of_days_can_be_estimated_from_the_sketches(spark):
     rows = [("a", "b", 1), ("a", "b", 2), ("b", "c", 2), ("x", "y", 3)]
     edges = table(spark, [(*pair, date(2025, 3, day)) for *pair, day in rows], "src string, dst string, day date")

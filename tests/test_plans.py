@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from linkloom.errors import InputError
 from linkloom.operators.graph import Digraph, LinkGraph
 from linkloom.operators.neighbours import common_neighbours
-from linkloom.plans.arcs import Arcs, spread_minimum
+from linkloom.plans.arcs import Arcs
+from linkloom.plans.frontier import spread_minimum
 from linkloom.plans.hot_keys import HOT_KEY_ROWS_SETTING, HotKeys, with_group_totals
 from linkloom.plans.ranking import top_per_group, with_standing
 from linkloom.plans.scratch import LoopState, checkpoint_root, materialize, scratch_scope
@@ -40,13 +42,13 @@ def test_salted_join_equals_plain_join(strained_spark, how):
     many = skewed(strained_spark, 90)
     few = table(strained_spark, [(0, "a"), (0, "b"), (1, "c"), (None, "d"), (-1, "e")], "key bigint, value string")
     hot = HotKeys.of(many, ["key"])
-    assert len(hot.fingerprints) == 1
+    assert len(hot.salts) == 1
     assert_same_rows(rows_of(hot.join(many, few, ["key"], ["id"], how)), rows_of(many.join(few, "key", how)))
 
 
 def test_salted_join_refuses_kinds_that_would_repeat_rows(spark):
     with pytest.raises(ValueError, match="right"):
-        HotKeys((1,), 4).join(skewed(spark), skewed(spark), ["key"], ["id"], "right")
+        HotKeys({1: 4}).join(skewed(spark), skewed(spark), ["key"], ["id"], "right")
 
 
 def test_salt_evens_out_a_key_with_a_third_of_the_rows(strained_spark):
@@ -58,7 +60,16 @@ def test_salt_evens_out_a_key_with_a_third_of_the_rows(strained_spark):
 
 def test_hot_keys_are_bounded_by_the_number_of_partitions(strained_spark):
     rows = strained_spark.range(10_000).withColumn("key", F.col("id") % 100)
-    assert len(HotKeys.of(rows, ["key"]).fingerprints) == 4
+    assert len(HotKeys.of(rows, ["key"]).salts) == 4
+
+
+def test_each_key_gets_salts_in_proportion_to_its_rows(strained_spark):
+    keys = [key for key, rows in enumerate([5, 6, 20, 900]) for _ in range(rows)]
+    rows = table(strained_spark, enumerate(keys), "id int, key int")
+    hot = HotKeys.of(rows, ["key"])
+    copied = hot.replicate(rows.select("key").distinct(), ["key"])
+    assert as_dict(copied.groupBy("key").count()) == {0: 1, 1: 2, 2: 8, 3: 16}
+    assert hot.spread(rows, ["key"], ["id"]).join(copied, ["key", "salt"]).count() == len(keys)
 
 
 @pytest.mark.parametrize("row_count", [None, 5])
@@ -106,7 +117,7 @@ def test_nodes_are_hash_joined_only_while_they_fit(strained_spark, monkeypatch,
 
 def test_arcs_of_a_hub_are_spread_and_released(strained_spark):
     rows = skewed(strained_spark).select(F.col("key").alias("src"), F.col("id").alias("dst"))
-    with Arcs(rows, HotKeys.of(rows, ["src"]), 6_000) as arcs:
+    with Arcs(rows, HotKeys.of(rows, ["src"]), 6_000, 0) as arcs:
         sent = arcs.send(strained_spark.range(1))
         assert sent.count() == 2_000 and largest_partition_share(sent) < 0.5
     assert "InMemoryRelation" not in plan_of(arcs.send(strained_spark.range(1)))
@@ -133,10 +144,46 @@ def test_asking_about_a_hub_neither_copies_its_links_nor_crowds_a_task(spark, mo
     assert max(rows.count() for rows in copied) < 3 * graph.link_count
 
 
-def test_spreading_needs_loops(spark):
+def test_a_wide_state_gets_more_partitions_than_a_narrow_one(spark):
     graph = Digraph(edge_table(spark, "ab ba"))
-    with graph.arcs() as arcs, pytest.raises(ValueError, match="loops"):
-        spread_minimum(arcs, graph.nodes.select("id", F.col("id").alias("value")), F.col("value"))
+    assert graph.arcs(state_bytes=8).partitions <= 4 and graph.arcs(state_bytes=1 << 30).partitions > 32
+
+
+def test_only_the_frontier_meets_the_arcs(spark):
+    rows = table(spark, [(0, 1), (1, 2), (1, 3)], "src bigint, dst bigint")
+    state = materialize(table(spark, [(0, False), (1, True), (3, True)], "id bigint, improved boolean"))
+    with Arcs(rows, HotKeys(), 3, 0) as arcs:
+        delivered = arcs.send_and_keep(state, F.col("improved")).select("id", "stays")
+        above, _, below = plan_of(delivered).partition("RightOuter, BuildRight\n")
+        assert "improved" not in above and re.search(r"Filter \(stays\S+ OR improved", below)
+        assert_same_rows(rows_of(delivered), [(0, True), (1, True), (3, True), (2, False), (3, False)])
+
+
+def test_late_hops_shuffle_the_frontier_and_not_the_settled_graph(spark, monkeypatch):
+    dense, length, advance, shuffled = 20_000, 24, LoopState.advance, []
+    star = spark.range(1, dense).select(F.lit(0).cast("long").alias("src"), F.col("id").alias("dst"))
+    ring = spark.range(dense + length).select("id", F.col("id") + 1)
+    way_back = table(spark, [(dense + length, 5)], "src bigint, dst bigint")
+
+    def rows_shuffled():
+        context = spark._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        jobs = map(spark.sparkContext.statusTracker().getJobInfo, context.statusTracker().getJobIdsForTag("hops"))
+        stages = {stage for job in jobs for stage in job.stageIds}
+        return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+    def advance_and_measure(state, rows, **metrics):
+        spark.sparkContext.addJobTag("hops")
+        measured = advance(state, rows, **metrics)
+        spark.sparkContext.removeJobTag("hops")
+        shuffled.append(rows_shuffled() - sum(shuffled))
+        return measured
+
+    monkeypatch.setattr(LoopState, "advance", advance_and_measure)
+    with Arcs(star.union(ring).union(way_back), HotKeys(), 2 * dense, 0) as arcs:
+        hops = spread_minimum(arcs, table(spark, [(0, 0)], "id bigint, value int"), F.col("value") + 1)
+    assert as_dict(hops) == {node: max(node - dense + 2, min(node, 1)) for node in range(dense + length + 1)}
+    assert shuffled[0] > dense and len(shuffled) > 4 and 0 < max(shuffled[2:]) < 20 * length
 
 
 def test_scan_reads_only_the_ends_and_filters_them(spark, odd_folder):

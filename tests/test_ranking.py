@@ -8,10 +8,10 @@ import pytest
 from pytest import approx
 
 from linkloom.errors import InputError, NotConvergedError
-from linkloom.operators import rank_variants, temporal
+from linkloom.operators import rank_analysis, rank_variants, structure, temporal
 from linkloom.operators.graph import Digraph
 from linkloom.operators.pagerank import pagerank, top_ranks
-from linkloom.operators.rank_runs import traced_pagerank
+from linkloom.operators.rank_runs import mass_audit, traced_pagerank
 from tests import brute_force
 from tests.support import as_dict, assert_same_rows, edge_table, rows_of, table
 
@@ -98,3 +98,47 @@ def test_rolling_windows_of_any_length(spark, length):
         ranks = brute_force.pagerank_steps(edges, "".join(edges), 3)[-1]
         expected += [(date(2025, 3, last), *ranked) for ranked in ranks.items()]
     assert_same_rows(rows_of(temporal.rolling_ranks(on_days(spark, days), length, iterations=3)), expected)
+
+
+def test_a_spike_needs_three_earlier_days_and_looks_back_over_seven(spark):
+    series = {"spike": [1, 2, 3, 11], "five_times": [1, 2, 3, 10], "young": [1, 1, 99], "calmed": [900, *[1] * 7, 6]}
+    rows = [(node, date(2025, 3, 2 * n + 1), float(x)) for node, values in series.items() for n, x in enumerate(values)]
+    found = temporal.spikes(table(spark, rows, "node string, day date, influence double"))
+    assert as_dict(found) == {"spike": (date(2025, 3, 7), 11, 2, 5.5), "calmed": (date(2025, 3, 17), 6, 1, 6)}
+
+
+def test_leaders_who_stay_leave_and_return(spark):
+    orders = {1: "abc", 2: "cab", 9: "bac"}
+    rows = [(date(2025, 3, day), node, 1 / place) for day in orders for place, node in enumerate(orders[day], 1)]
+    found = temporal.leader_turnover(table(spark, rows, "day date, node string, rank double"), 2).drop("rank")
+    expected = [("a", None, 1), ("b", None, 1), ("c", None, 1), ("a", 1, 2), ("b", None, 2), ("a", 2, 3)]
+    assert [row[2:] for row in sorted(rows_of(found))] == expected
+
+
+def test_a_contact_that_is_a_week_older_counts_half(spark):
+    ranks = temporal.recency_weighted_ranks(on_days(spark, {1: "ab", 8: "ac", 30: "ca"}), iterations=1)
+    assert as_dict(ranks) == approx({"a": 0.05 + 0.85 / 3, "b": 0.05 + 0.85 / 9, "c": 0.05 + 0.85 * 2 / 9})
+
+
+def test_rank_leaks_at_a_dangling_node_and_to_an_unlisted_one(spark):
+    audit = mass_audit(Digraph(edge_table(spark, "ab ax ax ax"), node_list=node_list(spark, "ab")), iterations=1)
+    assert_same_rows(rows_of(audit), [(1, 0.15 + 0.85 / 8, 0.85 / 2, 0.85 * 3 / 8)])
+
+
+def test_a_rank_is_explained_by_its_largest_contributions(spark):
+    found = rank_analysis.rank_attribution(Digraph(edge_table(spark, "az bz ba cz ca cb")), 1, 2, iterations=1)
+    unit = 0.85 / 4
+    rank = 0.15 / 4 + unit * (1 + 1 / 2 + 1 / 3)
+    expected = [("z", rank, 1, "a", unit, unit / rank), ("z", rank, 2, "b", unit / 2, unit / 2 / rank)]
+    assert_same_rows(rows_of(found), expected)
+
+
+def test_links_are_retained_by_calendar_week_in_either_direction(spark):
+    found = structure.link_retention(on_days(spark, {3: "ab ab", 9: "cd", 10: "ef", 17: "ba ef"}))
+    first, second = date(2025, 3, 3), date(2025, 3, 10)
+    assert sorted(rows_of(found)) == [(first, 0, 2, 1), (first, 2, 1, 0.5), (second, 0, 1, 1), (second, 1, 1, 1)]
+
+
+def test_the_backbone_keeps_favourites_but_not_sole_or_equal_contacts(spark):
+    found = structure.backbone(edge_table(spark, "ab " * 8 + "ac ad " + "xy " * 50 + "pq pr " * 50))
+    assert_same_rows(rows_of(found), [("a", "b", 8, 0.8, 0.2**2)])
