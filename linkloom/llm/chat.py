@@ -92,7 +92,8 @@ def format_chats(events: DataFrame, template: ChatTemplate = ChatTemplate(), tur
     def advance(mask: Column, turn: Column) -> Column:
         start, size = mask.end + F.length(turn["head"]), F.length(turn.body)
         spans = F.when(turn.trained, F.array_append(mask.spans, F.struct(start.alias("start"), size.alias("size"))))
-        return F.struct((start + size + len(template.turn_end)).alias("end"), spans.otherwise(mask.spans).alias("spans"))
+        end = start + size + len(template.turn_end)
+        return F.struct(end.alias("end"), spans.otherwise(mask.spans).alias("spans"))
 
     nothing = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start int, size int>>").alias("spans"))
     rendered = F.transform("turns", lambda turn: F.concat(turn["head"], turn.body, F.lit(template.turn_end)))

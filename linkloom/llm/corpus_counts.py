@@ -71,8 +71,8 @@ class CountedPass(ABC):
         blocks = distinct.groupBy("block")
         asked = blocks.applyInArrow(ask, "bucket int, asker int, keys binary, counts binary")
         buckets = asked.repartitionById(count, "bucket").groupBy("bucket")
-        answers = buckets.applyInArrow(answer, "bucket int, asker int, totals binary")
-        return blocks.cogroup(answers.repartitionById(count, "asker").groupBy("asker")).applyInArrow(finish, self.schema)
+        answers = buckets.applyInArrow(answer, "bucket int, asker int, totals binary").repartitionById(count, "asker")
+        return blocks.cogroup(answers.groupBy("asker")).applyInArrow(finish, self.schema)
 
     def _saturated(self, counts: np.ndarray) -> np.ndarray:
         return np.minimum(counts, np.iinfo(self.count_type).max).astype(self.count_type)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,6 @@ from linkloom.llm.prefix_forest import PrefixForest
 from linkloom.plans.ranking import top_per_group
 from linkloom.plans.scratch import materialize_measured
 
-# Takes a shard's ids and vectors and a block's, and returns the rows that it finds for each query, with a cost for each.
-_Search = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[Ragged, np.ndarray]]
-
 _ANSWER_SCHEMA = "query_id long, vec_id long, score double, cost double"
 _BYTES_PER_STRING = 20
 _BYTES_PER_ANSWER = 64
@@ -32,6 +30,36 @@ _BYTES_PER_ANSWER = 64
 _log = logging.getLogger(__name__)
 
 
+class _Vectors(NamedTuple):
+    """A shard or a block, by ascending id."""
+
+    ids: np.ndarray
+    matrix: np.ndarray
+
+    @classmethod
+    def of(cls, table: pa.Table) -> _Vectors:
+        table = table.sort_by("vec_id")
+        values = table["embedding"].combine_chunks().flatten().to_numpy()
+        return cls(table["vec_id"].to_numpy(), values.astype(np.float64).reshape(table.num_rows, -1))
+
+    def scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Unlike a matrix product, this sums every row in the same order, so that equal vectors tie exactly."""
+        return np.einsum("ij,j->i", self.matrix.take(rows, axis=0), query)
+
+    def best(self, rows: np.ndarray, query_id: int, query: np.ndarray, k: int) -> np.ndarray:
+        """The `k` best of some ascending rows, the earlier one on a tie, and never the query's own."""
+        rows = rows[self.ids[rows] != query_id]
+        if len(rows) <= k:
+            return rows
+        scores = self.scores(rows, query)
+        contenders = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
+        return rows[contenders[np.argsort(-scores[contenders], kind="stable")[:k]]]
+
+
+# Takes a shard and a block, and returns the rows that it finds for each query, with a cost for each row.
+_Search = Callable[[_Vectors, _Vectors], tuple[Ragged, np.ndarray]]
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
@@ -56,20 +84,22 @@ def nearest_neighbours(
     vectors, shards = _stored_in_parts(vectors, trees * _BYTES_PER_STRING, task_bytes)
     queries, blocks = _stored_in_parts(queries, k * _BYTES_PER_ANSWER, task_bytes)
 
-    def exactly(ids: np.ndarray, matrix: np.ndarray, asking: np.ndarray, asked: np.ndarray) -> tuple[Ragged, np.ndarray]:
+    def exactly(shard: _Vectors, block: _Vectors) -> tuple[Ragged, np.ndarray]:
         """Costs each true neighbour by the matches, per row of the shard, that the forest needs to find it."""
-        forest = PrefixForest(matrix, trees, seed)
-        found = [_best(np.flatnonzero(ids != own), matrix, query, k) for own, query in zip(asking, asked)]
-        return Ragged.of(found, np.int64), np.concatenate(list(map(forest.matches_needed, asked, found))) / len(ids)
+        forest, rows = PrefixForest(shard.matrix, trees, seed), np.arange(len(shard.ids))
+        found = [shard.best(rows, query_id, query, k) for query_id, query in zip(*block)]
+        needed = [forest.matches_needed(query, nearest) for query, nearest in zip(block.matrix, found)]
+        return Ragged.of(found, np.int64), np.concatenate(needed) / len(rows)
 
     probing = queries.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(probes)
     effort = _nearest(vectors, shards, probing, 1, exactly, k).agg(F.percentile("cost", recall)).first()[0] or 0.0
     _log.info("a recall of %.2f takes %.4f matches per indexed row", recall, effort)
 
-    def roughly(ids: np.ndarray, matrix: np.ndarray, asking: np.ndarray, asked: np.ndarray) -> tuple[Ragged, np.ndarray]:
-        candidates = PrefixForest(matrix, trees, seed).candidates(asked, effort * len(ids), at_least=k + 1)
-        found = [_best(rows[ids[rows] != own], matrix, query, k) for own, query, rows in zip(asking, asked, candidates)]
-        return Ragged.of(found, np.int64), np.full(sum(map(len, found)), effort)
+    def roughly(shard: _Vectors, block: _Vectors) -> tuple[Ragged, np.ndarray]:
+        forest = PrefixForest(shard.matrix, trees, seed)
+        candidates = forest.candidates(block.matrix, effort * len(shard.ids), at_least=k + 1)
+        found = Ragged.of([shard.best(rows, *query, k) for rows, *query in zip(candidates, *block)], np.int64)
+        return found, np.full(len(found.values), effort)
 
     return _nearest(vectors, shards, queries, blocks, roughly, k).drop("cost")
 
@@ -94,37 +124,18 @@ def _nearest(vectors: DataFrame, shards: int, queries: DataFrame, blocks: int, s
         tasks = tasks.withColumn("task", F.col("shard") * blocks + F.col("block"))
         return tasks.repartitionById(shards * blocks, "task")
 
-    def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not (shard.num_rows and block.num_rows):
+    def answer(shard_rows: pa.Table, block_rows: pa.Table) -> pa.Table:
+        if not (shard_rows.num_rows and block_rows.num_rows):
             no_ids, no_numbers = np.empty(0, np.int64), np.empty(0)
             return pa.table({"query_id": no_ids, "vec_id": no_ids, "score": no_numbers, "cost": no_numbers})
-        (ids, matrix), (asking, asked) = _unpacked(shard), _unpacked(block)
-        found, cost = search(ids, matrix, asking, asked)
-        scores = np.concatenate([_inner_products(matrix[found[row]], query) for row, query in enumerate(asked)])
-        return pa.table({"query_id": asking[found.owners()], "vec_id": ids[found.values], "score": scores, "cost": cost})
+        shard, block = _Vectors.of(shard_rows), _Vectors.of(block_rows)
+        found, cost = search(shard, block)
+        scores = np.concatenate([shard.scores(found[row], query) for row, query in enumerate(block.matrix)])
+        query_ids, found_ids = block.ids[found.owners()], shard.ids[found.values]
+        return pa.table({"query_id": query_ids, "vec_id": found_ids, "score": scores, "cost": cost})
 
     indexed = placed(vectors, "shard", shards, "block", blocks).groupBy("task", "length")
     asking = placed(queries, "block", blocks, "shard", shards).groupBy("task", "length")
     answers = indexed.cogroup(asking).applyInArrow(answer, _ANSWER_SCHEMA)
     best = top_per_group(answers, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score", "cost")
-
-
-def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    table = table.sort_by("vec_id")
-    values = table["embedding"].combine_chunks().flatten().to_numpy()
-    return table["vec_id"].to_numpy(), values.astype(np.float64).reshape(table.num_rows, -1)
-
-
-def _inner_products(matrix: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Unlike a matrix product, this sums every row in the same order, so that equal vectors tie exactly."""
-    return np.einsum("ij,j->i", matrix, query)
-
-
-def _best(rows: np.ndarray, matrix: np.ndarray, query: np.ndarray, k: int) -> np.ndarray:
-    """The `k` best of some ascending rows, the earlier one on a tie."""
-    if len(rows) <= k:
-        return rows
-    scores = _inner_products(matrix.take(rows, axis=0), query)
-    contenders = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
-    return rows[contenders[np.argsort(-scores[contenders], kind="stable")[:k]]]

@@ -19,9 +19,9 @@ from linkloom.plans.scratch import materialize, materialize_measured, scratch_sc
 
 FINDING_COLUMNS = ("value", "path", "before", "after")
 
-# A whole run of 12 or more characters of the hex and base64 alphabets that holds a digit or a capital after a small letter.
-_KEY_CHARACTER = "[A-Za-z0-9+/_-]"
-CANDIDATE = rf"(?<!{_KEY_CHARACTER})(?={_KEY_CHARACTER}{{12}}){_KEY_CHARACTER}*?(?:[0-9]|[a-z][A-Z]){_KEY_CHARACTER}*+=?=?"
+# A whole run of 12 or more characters of the base64 alphabets, with a digit or a capital after a small letter.
+_BASE64 = "[A-Za-z0-9+/_-]"
+CANDIDATE = rf"(?<!{_BASE64})(?={_BASE64}{{12}}){_BASE64}*?(?:[0-9]|[a-z][A-Z]){_BASE64}*+=?=?"
 
 # Words that announce a credential, and words that announce some other random-looking string.
 SECRET_CUES = ("key", "secret", "token", "password", "passwd", "pwd", "credential", "auth", "bearer")
@@ -83,6 +83,7 @@ def features() -> dict[str, Column]:
         return text.rlike(f"(?i){'|'.join(words)}")
 
     longest_first = "|".join(sorted(DICTIONARY, key=len, reverse=True))
+    unworded = F.regexp_replace(value, f"(?i){longest_first}", "")
     last_words = F.regexp_extract(before, r"(\w+\W+)?\w*\W*\z", 0)
     columns = {
         "length": F.length(value),
@@ -94,7 +95,7 @@ def features() -> dict[str, Column]:
         "repeat_transitions": rate(r"(.)(?=\1)"),
         "syllable_transitions": rate("(?i)[b-df-hj-np-tv-z](?=[aeiou])|[aeiou](?=[b-df-hj-np-tv-z])"),
         "is_hex": value.rlike("^[0-9a-fA-F-]+$"),
-        "dictionary_coverage": share_of(F.length(value) - F.length(F.regexp_replace(value, f"(?i){longest_first}", ""))),
+        "dictionary_coverage": share_of(F.length(value) - F.length(unworded)),
         "sensitive_path": mentions(path, SENSITIVE_PATHS),
         "sample_path": mentions(path, SAMPLE_PATHS),
         "secret_cue": mentions(last_words, SECRET_CUES),

@@ -35,8 +35,8 @@ def fit_toxicity(
         usable = labels.select("doc_id", "label").join(docs.select("doc_id"), "doc_id", "semi")
         usable, measured = materialize_measured(usable, count=F.count("*"), toxic=F.count_if(F.col("label") == 1))
         draw = F.xxhash64(F.lit(settings.seed), "doc_id")
-        drawn = stack(*[usable.where(F.col("label") == label).orderBy(draw).limit(sample_documents) for label in (0, 1)])
-        texts = Lookup.of(drawn).join(docs.select("doc_id", "text"), ["doc_id"])
+        drawn = [usable.where(F.col("label") == label).orderBy(draw).limit(sample_documents) for label in (0, 1)]
+        texts = Lookup.of(stack(*drawn)).join(docs.select("doc_id", "text"), ["doc_id"])
         texts = texts.where(F.octet_length("text") <= sample_bytes).distinct()
         bytes_so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy(draw, "text"))
         sample = texts.withColumn("through", bytes_so_far).where(F.col("through") <= sample_bytes).toArrow()

@@ -43,7 +43,8 @@ def assert_standard_mix(mix, rows):
 
 
 @pytest.mark.parametrize(
-    ("budget", "expected"), [(0, [0, 0, 0]), (16, [10, 4, 2]), (50, [20, 20, 10]), (200, [20, 60, 120]), (9e9, [20, 60, 2000])]
+    ("budget", "expected"),
+    [(0, [0, 0, 0]), (16, [10, 4, 2]), (50, [20, 20, 10]), (200, [20, 60, 120]), (9e9, [20, 60, 2000])],
 )
 def test_water_filling_by_hand(spark, budget, expected):
     rows = [("a", 10, 5.0), ("b", 30, 2.0), ("c", 1000, 1.0), ("unweighted", 50, None), ("empty", 0, 9.0)]

@@ -53,7 +53,8 @@ def test_scores_equal_the_textbook_formula_and_separate_classes_with_one_mean(cr
 @pytest.mark.parametrize("labels", [[], [None, 5], [1, 1, 1], [0, 1]])
 def test_odd_texts_under_models_with_next_to_no_examples(cramped_spark, labels):
     model = fit_quality(examples_of(cramped_spark, np.zeros((len(labels), len(STATISTICS))), labels))
-    scores = [row[0] for row in rows_of(documents(cramped_spark, odd_rows()).select(model.score(document_statistics())))]
+    scored = documents(cramped_spark, odd_rows()).select(model.score(document_statistics()))
+    scores = [row[0] for row in rows_of(scored)]
     assert scores == approx([0.8 if labels == [1, 1, 1] else 0.5] * len(odd_rows()), abs=1e-6)
 
 
