@@ -85,9 +85,9 @@ class PrefixForest:
 def _on_sphere(vectors: np.ndarray) -> np.ndarray:
     """Give all vectors one length with an extra coordinate, so that a larger inner product is a smaller angle.
 
-    They are centred first, which changes all inner products with one query by the same amount.
+    Centring them changes all inner products with one query alike. It is done if it makes the sphere smaller.
     """
     scaled = vectors / np.abs(vectors).max()
-    scaled -= scaled.mean(axis=0)
-    squares = np.square(scaled).sum(axis=1)
-    return np.column_stack([scaled, np.sqrt(squares.max() - squares)])
+    points = min(scaled, scaled - scaled.mean(axis=0), key=lambda rows: np.square(rows).sum(axis=1).max())
+    squares = np.square(points).sum(axis=1)
+    return np.column_stack([points, np.sqrt(squares.max() - squares)])
