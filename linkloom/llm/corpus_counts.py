@@ -3,6 +3,9 @@
 The texts are dealt into blocks of a few megabytes. Each block counts its own tokens and sends these counts, packed,
 to buckets by token hash. A bucket adds them up and answers in the order in which it was asked, so no token travels
 back. A token that every text has is sent once per block, which keeps buckets even however skewed the counts are.
+
+The more buckets there are, the fewer tokens share a packed row. At worst, on terabytes, each has a row of its own, as
+it would in a plain aggregation.
 """
 
 from __future__ import annotations
@@ -17,8 +20,10 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import Ragged
 from linkloom.llm.words import CHUNK_BYTES
+from linkloom.plans.hot_keys import shuffle_partitions
 
 _SMALLEST_BLOCK_BYTES = 1 << 18
+_MOST_BLOCKS_PER_TASK = 32
 
 
 class CountedPass(ABC):
@@ -44,6 +49,7 @@ class CountedPass(ABC):
         """The results of all blocks. `text_bytes`, the size of the rows, sets their number."""
         cores = rows.sparkSession.sparkContext.defaultParallelism
         count = max(math.ceil(text_bytes / CHUNK_BYTES), min(cores, text_bytes // _SMALLEST_BLOCK_BYTES), 1)
+        tasks = max(min(count, shuffle_partitions(rows.sparkSession)), math.ceil(count / _MOST_BLOCKS_PER_TASK))
 
         def ask(block: pa.Table) -> pa.Table:
             tokens, counts = self.tally(block)
@@ -67,11 +73,11 @@ class CountedPass(ABC):
             return self.finish(block, Ragged.from_binary(answers.sort_by("bucket")["totals"], self.count_type).values)
 
         dealt = rows.withColumn("block", F.pmod(F.xxhash64(*rows.columns), F.lit(count)).cast("int"))
-        distinct = dealt.repartitionById(count, "block").groupBy(dealt.columns).agg(F.count("*").alias("copies"))
+        distinct = dealt.repartitionById(tasks, "block").groupBy(dealt.columns).agg(F.count("*").alias("copies"))
         blocks = distinct.groupBy("block")
         asked = blocks.applyInArrow(ask, "bucket int, asker int, keys binary, counts binary")
-        buckets = asked.repartitionById(count, "bucket").groupBy("bucket")
-        answers = buckets.applyInArrow(answer, "bucket int, asker int, totals binary").repartitionById(count, "asker")
+        buckets = asked.repartitionById(tasks, "bucket").groupBy("bucket")
+        answers = buckets.applyInArrow(answer, "bucket int, asker int, totals binary").repartitionById(tasks, "asker")
         return blocks.cogroup(answers.groupBy("asker")).applyInArrow(finish, self.schema)
 
     def _saturated(self, counts: np.ndarray) -> np.ndarray:
