@@ -7,7 +7,7 @@
 
 Groups need only enough links to connect them. Each slice of a large neighbourhood is first joined by itself, with a
 few scouts that all slices get. After that only the texts outside its largest group are compared with the others, so a
-flood of near copies costs linear work.
+flood of near copies, or of pages made from one template, costs linear work.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ _FEW_COPIES = 16
 # A set weighs its shingles plus this much in a slice, which bounds the number of small sets in one.
 _SET_WEIGHT = 250
 
-# The scouts of a neighbourhood make up about this share of one slice.
+# A neighbourhood's scouts are its text of the widest reach, and random others that fill about this share of a slice.
 _SCOUT_SHARE = 1 / 16
 
 
@@ -107,19 +107,24 @@ class JaccardJoin:
         return rows.select("doc_id", F.col("first").alias("representative"))
 
     def _find_neighbourhoods(self) -> DataFrame:
-        """(leader, id, weight)."""
+        """(leader, id, reach, weight), without the texts whose size or reach rules out all their neighbours."""
         postings = self._sets.select("id", F.explode("signatures").alias("signature"))
         leaders = postings.groupBy("signature").agg(F.min("id").alias("leader"), F.count("*").alias("holders"))
         leaders, measured = materialize_measured(leaders.where(F.col("holders") > 1), most=F.max("holders"))
         hot = HotKeys.from_counts(leaders, ["signature"], "holders", measured["most"] or 0)
         led = hot.join(postings, leaders, ["signature"], ["id"]).select("leader", "id").distinct()
-        return materialize(led.join(self._sets.select("id", (F.col("n_shingles") + _SET_WEIGHT).alias("weight")), "id"))
+        members = materialize(led.join(self._sets.select("id", "n_shingles", "reach"), "id"))
+        members = with_group_totals(members, ["leader"], ["id"], smallest=F.min("n_shingles"), widest=F.max("reach"))
+        hopeful = members.where("smallest <= reach AND n_shingles <= widest")
+        return materialize(hopeful.select("leader", "id", "reach", (F.col("n_shingles") + _SET_WEIGHT).alias("weight")))
 
     def _spanning_links(self) -> DataFrame:
         """Links (u, v) that connect all texts which the full join connects."""
-        sliced = with_group_totals(self._neighbourhoods, ["leader"], ["id"], slices=self._slices(F.lit(True)))
+        totals = {"slices": self._slices(F.lit(True)), "centre": F.max_by("id", "reach")}
+        sliced = with_group_totals(self._neighbourhoods, ["leader"], ["id"], **totals)
         sliced, measured = materialize_measured(sliced, most=F.max("slices"))
-        is_scout = F.pmod(F.xxhash64("leader", "id"), F.ceil(F.col("slices") / _SCOUT_SHARE)) == 0
+        is_drawn = F.pmod(F.xxhash64("leader", "id"), F.ceil(F.col("slices") / _SCOUT_SHARE)) == 0
+        is_scout = is_drawn | (F.col("id") == F.col("centre"))
         own_slice = F.array(F.pmod(F.xxhash64("id"), "slices"))
         visited = F.when(is_scout, F.sequence(F.lit(0), F.col("slices") - 1)).otherwise(own_slice)
         placed = sliced.select("leader", "id", F.col("id").alias("label"), F.explode(visited).alias("slice"))

@@ -26,8 +26,8 @@ class ShingleSets(CountedPass):
     """Turns distinct texts (high, low, text) into their set sizes, signatures and `shared` shingles.
 
     A shingle that no other text has counts towards the size only. A text with too few others to reach the threshold
-    keeps neither shingles nor signatures. `class_limits` are the numbers of texts from which shingles are combined in
-    twos, in threes and so on.
+    keeps neither shingles nor signatures. Its `reach` is the size of the largest set that its shared shingles could
+    match. `class_limits` are the numbers of texts from which shingles are combined in twos, in threes and so on.
     """
 
     shingle_words: int
@@ -37,7 +37,7 @@ class ShingleSets(CountedPass):
     # The counts only order the shingles and rule out unique ones, so they may be too high.
     key_type = np.uint32
     count_type = np.uint16
-    schema = "high long, low long, n_shingles long, shared binary, signatures array<long>"
+    schema = "high long, low long, n_shingles long, reach long, shared binary, signatures array<long>"
 
     def tally(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         return np.unique(self._sets(block).values, return_counts=True)
@@ -47,7 +47,7 @@ class ShingleSets(CountedPass):
         counts = sets.holding(totals[np.unique(sets.values, return_inverse=True)[1]])
         n_shared = counts.holding(counts.values > 1).reduce()
         shared, signatures = ([np.empty(0, np.uint64)] * len(sets) for _ in range(2))
-        for row in np.flatnonzero((n_shared > 0) & _reaches(n_shared, sets.lengths, self.threshold)):
+        for row in np.flatnonzero((n_shared > 0) & _at_least(n_shared, sets.lengths, self.threshold)):
             shared[row] = sets[row][counts[row] > 1]
             signatures[row] = self.signatures(sets[row], counts[row])
         return pa.table(
@@ -55,6 +55,7 @@ class ShingleSets(CountedPass):
                 "high": block["high"],
                 "low": block["low"],
                 "n_shingles": sets.lengths,
+                "reach": n_shared * self.threshold.denominator // self.threshold.numerator + n_shared - sets.lengths,
                 "shared": Ragged.of(shared, np.uint64).to_binary(),
                 "signatures": pa.array([row.view(np.int64) for row in signatures], pa.list_(pa.int64())),
             }
@@ -103,25 +104,25 @@ class ShingleSets(CountedPass):
 
 
 def link_tile(tile: pa.Table, threshold: Fraction, spanning: bool) -> pa.Table:
-    """The links among a bounded number of sets (id, label, slice, n_shingles, shared, signatures).
+    """The links among a bounded number of sets (id, label, slice, n_shingles, reach, shared, signatures).
 
-    A pair is verified if its labels differ, its sizes allow a link and it shares a signature; in a tile of two slices
-    it must also lie across them. With `spanning`, linked sets take on one label, so only a forest is returned.
+    A pair is verified if its labels differ, each is within the other's reach and it shares a signature. In a tile of
+    two slices it must also lie across them. With `spanning`, linked sets take on one label, so the links are a forest.
     """
-    ids, sizes, slices = (tile[name].to_numpy() for name in ("id", "n_shingles", "slice"))
+    ids, sizes, reach, slices = (tile[name].to_numpy() for name in ("id", "n_shingles", "reach", "slice"))
     labels = tile["label"].to_numpy().copy()
     signatures = _Overlaps(Ragged.of(tile["signatures"].to_numpy(), np.int64))
     shingles = _Overlaps(Ragged.from_binary(tile["shared"], np.uint64))
     one_slice = slices.min() == slices.max()
     partners, similarities = [], []
     for row in range(len(ids)):
-        may_link = _reaches(np.minimum(sizes, sizes[row]), np.maximum(sizes, sizes[row]), threshold)
+        may_link = (sizes <= reach[row]) & (sizes[row] <= reach)
         may_link &= (labels != labels[row]) & (one_slice | (slices != slices[row]))
         others = row + np.flatnonzero(may_link[row:])
         others = others[signatures.between(row, others) > 0]
         common = shingles.between(row, others)
         union = sizes[row] + sizes[others] - common
-        linked = np.flatnonzero(_reaches(common, union, threshold))
+        linked = np.flatnonzero(_at_least(common, union, threshold))
         if spanning and len(linked):
             joined, firsts = np.unique(labels[others[linked]], return_index=True)
             labels[np.isin(labels, joined)] = labels[row]
@@ -150,7 +151,7 @@ class _Overlaps:
         return common
 
 
-def _reaches(part: np.ndarray, whole: np.ndarray, threshold: Fraction) -> np.ndarray:
+def _at_least(part: np.ndarray, whole: np.ndarray, threshold: Fraction) -> np.ndarray:
     return part * threshold.denominator >= whole * threshold.numerator
 
 

@@ -96,18 +96,29 @@ def test_pairs_and_representatives_against_brute_force(tangled):
     assert_same_rows(rows_of(join.representatives()), [(doc, first[text]) for doc, text in rows if text in first])
 
 
-def test_a_flood_of_near_copies_is_split_and_not_paired_up(spark, monkeypatch):
-    chance, join_tiles, tile_sizes = random.Random(0), JaccardJoin._join_tiles, Counter()
+@pytest.fixture
+def tile_sizes(monkeypatch):
+    """The number of sets in each tile that a join goes on to build."""
+    join_tiles, sizes = JaccardJoin._join_tiles, Counter()
 
     def join_and_count(join, placed, spanning):
-        tile_sizes.update(map(repr, rows_of(placed.select("leader", "tile"))))
+        sizes.update(map(repr, rows_of(placed.select("leader", "tile"))))
         return join_tiles(join, placed, spanning)
 
     monkeypatch.setattr(JaccardJoin, "_join_tiles", join_and_count)
-    rows = [(number, edited(prose("flood", 150), chance, 1)) for number in range(3_000)]
-    groups = JaccardJoin(documents(spark, rows), slice_shingles=80_000).groups()
-    assert as_dict(groups.groupBy("component_id").count()) == {0: 3_000}
-    assert max(tile_sizes.values()) < 300 and tile_sizes.total() < 6 * len(rows)
+    return sizes
+
+
+def test_floods_of_near_copies_and_of_near_misses_are_split_and_not_paired_up(spark, tile_sizes):
+    chance = random.Random(0)
+    texts = [edited(prose("flood", 150), chance, 1) for _ in range(3_000)]
+    # Two pages with this template of 100 shingles link only if they have at most 25 words of their own between them.
+    own_words = [2] + [14 + page % 10 for page in range(1_000)] + [24] * 2_000
+    for page, count in enumerate(own_words):
+        texts.append(" ".join([prose("template", 104), *[f"page{page}word{word}" for word in range(count)]]))
+    groups = JaccardJoin(documents(spark, enumerate(texts)), slice_shingles=80_000).groups()
+    assert as_dict(groups.groupBy("component_id").count().where("count > 1")) == {0: 3_000, 3_000: 1_001}
+    assert max(tile_sizes.values()) < 300 and tile_sizes.total() < 3 * len(texts)
 
 
 def test_exactly_one_document_of_each_group_stays(spark):
