@@ -76,7 +76,8 @@ def _is_recent(graph: LinkGraph) -> Column:
     """
     # Exact, so that every run trains on the same links. The window sees one row per minute of the history.
     wanted, newest_first = RECENT_SHARE * graph.link_count, F.desc_nulls_last("since")
-    minutes = graph.links.groupBy("since").count().withColumn("hides", F.sum("count").over(Window.orderBy(newest_first)))
+    minutes = graph.links.groupBy("since").count()
+    minutes = minutes.withColumn("hides", F.sum("count").over(Window.orderBy(newest_first)))
     since, count, hides = minutes.where(F.col("hides") >= wanted).orderBy(newest_first).first() or (None, 0, 0)
     old_share = (hides - wanted) / count if hides > 2 * wanted else 0.0
     place = F.struct("since", uniform_draw(1, "u", "v").alias("draw"))

@@ -60,7 +60,9 @@ def forecast(history: DataFrame, model_path: str) -> DataFrame:
     return predicted.select("node", "previous", "actual", possible.alias("forecast"))
 
 
-def train_and_forecast(influences: DataFrame, output: str, stand_in: Callable[[date], DataFrame] | None = None) -> DataFrame:
+def train_and_forecast(
+    influences: DataFrame, output: str, stand_in: Callable[[date], DataFrame] | None = None
+) -> DataFrame:
     """Learn from all days but the latest, and forecast that one.
 
     If no node was seen on two of the earlier days, the model learns from the influences that `stand_in` makes of the

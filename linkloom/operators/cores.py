@@ -118,7 +118,7 @@ def truss(graph: LinkGraph, least_support: int = 3) -> DataFrame:
 
 
 def _peeling_hop(arcs: Arcs) -> Hop:
-    """Whatever has just failed takes one from its neighbours' `spare`. A triangle has none, and no row until it breaks."""
+    """Whatever has just failed takes one from its neighbours' `spare`. A whole triangle has none, and no row."""
     own = F.max(F.when(F.col("stays"), F.col("spare"))).alias("own")
     before = F.coalesce("own", "settled.spare", F.lit(0))
     spare = before - F.col("lost")

@@ -62,7 +62,7 @@ def similar_sources(edges: DataFrame, threshold: float = 0.5, least_targets: int
     Sources with equal sets are folded into one representative first, so a ring of copies is compared once.
     Candidates come from prefix filtering, which misses nothing, and each is then checked exactly.
     """
-    return _unfold(*_matches_between_leads(edges, threshold, least_targets))
+    return _unfold(*_lead_matches(edges, threshold, least_targets))
 
 
 def sender_rings(edges: DataFrame, least_size: int = 3, threshold: float = 0.5, least_targets: int = 5) -> DataFrame:
@@ -70,7 +70,7 @@ def sender_rings(edges: DataFrame, least_size: int = 3, threshold: float = 0.5,
 
     Rings are formed from the representatives of equal sets, so the pairs among a ring's copies are never built.
     """
-    graph, members, matches = _matches_between_leads(edges, threshold, least_targets)
+    graph, members, matches = _lead_matches(edges, threshold, least_targets)
     links = materialize(matches.where(F.col("u") != F.col("v")).select("u", "v"))
     leads = members.where(F.col("node") == F.col("lead")).select(F.col("lead").alias("id"), "copies")
     sides = links.select(both_ends(lead=("u", "v"), id=("v", "u")))
@@ -85,7 +85,7 @@ def sender_rings(edges: DataFrame, least_size: int = 3, threshold: float = 0.5,
     return rings.where(F.col("ring_size") >= least_size).select("node", "ring", "ring_size", "similar_count")
 
 
-def _matches_between_leads(edges: DataFrame, threshold: float, least_targets: int) -> tuple[Digraph, DataFrame, DataFrame]:
+def _lead_matches(edges: DataFrame, threshold: float, least_targets: int) -> tuple[Digraph, DataFrame, DataFrame]:
     """The graph, its `_equal_sets`, and the similar pairs of leads. A lead with copies is also paired with itself."""
     if not 0.0 < threshold <= 1.0:
         raise InputError(f"threshold must be above 0 and at most 1, not {threshold!r}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from linkloom.errors import InputError, require_at_least
 from linkloom.functions.numbers import or_zero
 from linkloom.functions.times import following_days
 from linkloom.operators.graph import Digraph
-from linkloom.plans.hot_keys import hash_among, shuffle_partitions
+from linkloom.plans.hot_keys import hash_among
 from linkloom.plans.scratch import LoopState, materialize_measured
 from linkloom.plans.small_tables import stack
 
@@ -20,14 +21,18 @@ from linkloom.plans.small_tables import stack
 DAILY_SKETCH_BITS = 14
 REACH_SKETCH_BITS = 9
 
+_MERGE_GROUPS = 1_000
+
 
 def daily_sketches(edges: DataFrame, bits: int = DAILY_SKETCH_BITS) -> DataFrame:
     """One small row per day: its number of edges, and sketches of its distinct nodes and pairs."""
-    return _few_partitions(edges).groupBy("day").agg(
+    parts = edges.groupBy("day", _merge_group()).agg(
         F.count("*").alias("edge_count"),
         F.hll_union(F.hll_sketch_agg("src", bits), F.hll_sketch_agg("dst", bits)).alias("node_sketch"),
         F.hll_sketch_agg(F.xxhash64("src", "dst"), bits).alias("pair_sketch"),
     )
+    merged = [F.hll_union_agg(name).alias(name) for name in ("node_sketch", "pair_sketch")]
+    return parts.groupBy("day").agg(F.sum("edge_count").alias("edge_count"), *merged)
 
 
 def estimate_range(sketches: DataFrame, first: datetime.date, last: datetime.date) -> DataFrame:
@@ -61,18 +66,23 @@ def quantiles(table: DataFrame, measures: Sequence[str], levels: Sequence[float]
 def frequent_keys(edges: DataFrame, share: float = 0.002) -> DataFrame:
     """The sources, receivers and pairs with more than `share` of all edges (kind, src, dst, edge_estimate).
 
-    A first pass keeps 2/`share` counters per kind, which cannot miss a key that frequent (Karp, Shenker and
-    Papadimitriou 2003). A second pass counts only those candidates; all other keys share one counter.
+    A first pass keeps 8/`share` counters per kind, which cannot miss a key that frequent (Misra and Gries 1982).
+    A second pass counts only those candidates; all other keys share one counter.
     """
     if not 0.0002 <= share <= 1.0:
         raise InputError(f"share must lie between 0.0002 and 1, not {share!r}")
     kinds = {"src": ["src"], "dst": ["dst"], "pair": ["src", "dst"]}
     hashes = edges.select(*[F.xxhash64(*key).alias(kind) for kind, key in kinds.items()])
-    (candidates,) = _few_partitions(hashes).freqItems(list(kinds), share / 2).collect()
+    size = math.ceil(8 / share)
+    summaries = [F.expr(f"approx_top_k_accumulate({kind}, {size}) AS {kind}") for kind in kinds]
+    tops = [f"approx_top_k_estimate(approx_top_k_combine({kind}, {size}), {size // 2}).item" for kind in kinds]
+    # The extra row makes sure that there is a summary to merge, even without edges.
+    hashes = hashes.union(edges.sparkSession.range(1).select(["id"] * len(kinds)))
+    candidates = hashes.groupBy(_merge_group()).agg(*summaries).selectExpr(*tops).toDF(*kinds).first()
 
     def counter(kind: str, key: list[str]) -> Column:
         ends = [(F.col(end) if end in key else F.lit("")).alias(end) for end in ("src", "dst")]
-        is_candidate = hash_among(key, candidates[f"{kind}_freqItems"])
+        is_candidate = hash_among(key, candidates[kind])
         return F.when(is_candidate, F.struct(F.lit(kind).alias("kind"), *ends))
 
     counters = edges.select(F.inline(F.array(*[counter(kind, key) for kind, key in kinds.items()])))
@@ -108,10 +118,9 @@ def node_reach(graph: Digraph, hops: int = 3, bits: int = REACH_SKETCH_BITS) ->
     return graph.with_names(state.rows.drop("sketch"))
 
 
-def _few_partitions(rows: DataFrame) -> DataFrame:
-    """Each partition yields a summary that one task must merge, so their number should not grow with the input."""
-    spark = rows.sparkSession
-    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+def _merge_group() -> Column:
+    """Each input partition yields a summary. They are merged in groups first, so that no task gets them all."""
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
 
 
 def _distinct(sketch: str) -> Column:

@@ -79,7 +79,8 @@ def test_one_day_gives_no_forecast(spark, tmp_path):
 
 
 def test_two_days_give_a_forecast_that_beats_repeating_the_first(spark, data_root, tmp_path):
-    edges = [row for row in read_rows(f"{data_root}/sf0.1", "graph_edges") if str(row[2])[:11] in ("2025-03-10 ", "2025-03-11 ")]
+    days = ("2025-03-10 ", "2025-03-11 ")
+    edges = [row for row in read_rows(f"{data_root}/sf0.1", "graph_edges") if str(row[2]).startswith(days)]
     folder = write_tables(tmp_path, graph_edges=edges)
     rows = rows_of(learning.rank_forecast_model(spark, folder, f"{folder}/out"))
     assert len(rows) >= 1_000 and is_fallback(spark, f"{folder}/out")

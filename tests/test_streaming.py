@@ -171,6 +171,15 @@ def test_a_backfill_that_stops_after_landing_a_slice_resumes_from_rocksdb(spark,
     assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoints/store/offsets/1").read_text()
 
 
+def test_many_batches_leave_few_versions(spark, odd_folder, events, tmp_path, monkeypatch):
+    monkeypatch.setattr("linkloom.streaming.base.KEPT_VERSIONS", 1)
+    job = HourlyTraffic(spark, str(tmp_path), HOUR)
+    job.run(land(job, *[events[start : start + 200] for start in range(0, len(events), 200)]))
+    assert job.store().version == 6
+    assert [len(list(tmp_path.glob(f"store/{name}/[0-9]*"))) for name in ("hours", "versions")] == [2, 2]
+    assert_result(job, odd_folder)
+
+
 def test_events_that_break_the_guarantee_are_reported(spark, events, tmp_path, caplog):
     job = EdgeIngest(spark, str(tmp_path), HOUR)
     assert job.run(land(job, events[-400:-200], events[-200:])) == 0
