@@ -18,8 +18,9 @@ from linkloom.errors import InputError
 from linkloom.llm.arrays import Ragged, ranges
 from linkloom.llm.optimizer import Arrays, Weights, sum_by_row
 
-# Exponents stay within this bound, which rules out overflow without a pass to find each row's maximum.
-_EXPONENT_BOUND = 25.0
+# BLAS multiplies many small matrices that stay in the cache much faster than one tall, thin one. So products are taken
+# window by window, and the gradients of the weights in groups of this many windows.
+_WINDOWS_PER_PRODUCT = 8
 
 
 @dataclass(frozen=True)
@@ -44,12 +45,13 @@ class Architecture:
 class _Activations(NamedTuple):
     rows: np.ndarray
     inputs: np.ndarray
-    current: np.ndarray
+    keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
-    attended: np.ndarray
+    features: np.ndarray
     hidden: np.ndarray
     odds: np.ndarray
+    total_odds: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -84,12 +86,10 @@ class AttentionModel:
             "embedding": random.normal(0, 0.3, (shape.embedding_rows, shape.width)),
             "query_key": random.normal(0, 1 / shape.width, (shape.width, shape.width)),
             "distance": -0.5 * np.abs(np.arange(shape.context) - 1.0),
-            "current": random.normal(0, shape.width**-0.5, (shape.width, shape.hidden)),
-            "value": random.normal(0, shape.width**-0.5, (shape.width, shape.hidden)),
-            "hidden_bias": np.zeros(shape.hidden),
+            "hidden": random.normal(0, shape.width**-0.5, (2 * shape.width, shape.hidden)),
             "output": np.zeros((shape.hidden, shape.classes)),
-            "output_bias": np.log(totals / totals.mean() + 1e-9),
         }
+        weights["output"][0] = np.log(totals / totals.mean() + 1e-9)
         tables = (np.append(table, 0) for table in (row_of, class_of, np.log(counts / totals[class_of])))
         return cls(shape, *tables, Weights.of(weights))
 
@@ -116,47 +116,46 @@ class AttentionModel:
 
     def target_log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The natural log probability of each window's targets; 0 for padding."""
-        targets = windows[:, -self.shape.stride :].ravel()
-        odds = self._forward(windows, self.weights.arrays()).odds
-        of_class = odds[np.arange(len(odds)), self.class_of[targets]] / _row_sums(odds)
-        return ((np.log(of_class) + self.log_share[targets]) * (targets != self.padding)).reshape(len(windows), -1)
+        targets = windows[:, -self.shape.stride :]
+        *_, odds, total_odds = self._forward(windows, self.weights.arrays())
+        of_class = odds.take(self._places_in_odds(targets)) / total_odds + np.finfo(odds.dtype).tiny
+        return (np.log(of_class) + self.log_share.take(targets)) * (targets != self.padding)
 
     def gradients(self, windows: np.ndarray) -> Arrays:
         """The gradient of the targets' mean negative log probability."""
         stride, width = self.shape.stride, self.shape.width
         weights = self.weights.arrays()
-        rows, inputs, current, queries, attention, attended, hidden, odds = self._forward(windows, weights)
-        targets = windows[:, -stride:].ravel()
+        rows, inputs, keys, queries, attention, features, hidden, odds, total_odds = self._forward(windows, weights)
+        backwards = {name: weights[name].T.copy() for name in ("output", "hidden", "query_key")}
+        targets = windows[:, -stride:]
         share = (targets != self.padding).astype(odds.dtype)
         share /= share.sum()
 
         d_logits = odds
-        d_logits *= (share / _row_sums(odds))[:, None]
-        d_logits[np.arange(len(odds)), self.class_of[targets]] -= share
-        d_hidden = d_logits @ weights["output"].T
+        d_logits *= (share / total_odds)[..., None]
+        d_logits.ravel()[self._places_in_odds(targets)] -= share
+        d_hidden = d_logits @ backwards["output"]
         d_hidden *= hidden > 0
-        d_attended = d_hidden @ weights["value"].T
-        expected = _row_sums(d_attended * attended).reshape(-1, stride, 1)
-        d_attended = d_attended.reshape(-1, stride, width)
-        d_scores = d_attended @ inputs.mT
-        d_scores -= expected
+        d_hidden[..., 0] = 0
+        d_current, d_attended = np.split(d_hidden @ backwards["hidden"], 2, axis=2)
+        d_scores = d_attended @ keys
+        d_scores -= np.einsum("wtf,wtf->wt", d_attended, features[..., width:])[..., None]
         d_scores *= attention
-        d_queries = (d_scores @ inputs).reshape(-1, width)
+        d_queries = d_scores @ inputs
         d_inputs = attention.mT @ d_attended + d_scores.mT @ queries
-        d_current = d_hidden @ weights["current"].T + d_queries @ weights["query_key"].T
-        d_inputs[:, -stride:] += d_current.reshape(-1, stride, width)
+        d_inputs[:, -stride:] += d_queries @ backwards["query_key"] + d_current
         d_distance = np.bincount(np.abs(self._distance).ravel(), d_scores.sum(axis=0).ravel(), self.shape.context)
         return {
             "embedding": sum_by_row(rows.ravel(), d_inputs.reshape(-1, width), self.shape.embedding_rows),
-            "query_key": current.T @ d_queries,
+            "query_key": _outer_sum(features[..., :width], d_queries),
             "distance": d_distance.astype(odds.dtype),
-            "current": current.T @ d_hidden,
-            "value": attended.T @ d_hidden,
-            "hidden_bias": _row_sums(d_hidden.T),
-            "output": hidden.T @ d_logits,
-            "output_bias": _row_sums(d_logits.T),
+            "hidden": _outer_sum(features, d_hidden),
+            "output": _outer_sum(hidden, d_logits),
         }
 
+    def _places_in_odds(self, targets: np.ndarray) -> np.ndarray:
+        return np.arange(targets.size).reshape(targets.shape) * self.shape.classes + self.class_of.take(targets)
+
     @cached_property
     def _distance(self) -> np.ndarray:
         """How far each position of a window lies behind each predicting one; negative for the future."""
@@ -164,32 +163,41 @@ class AttentionModel:
         return positions[-self.shape.stride :, None] - positions
 
     def _forward(self, windows: np.ndarray, weights: Arrays) -> _Activations:
-        """With one head, the query and key projections are one matrix, and the value projection can follow the sum."""
-        stride, width = self.shape.stride, self.shape.width
-        rows = self.row_of[windows[:, :-1]]
+        """With one head, the query and key projections are one matrix, and the hidden layer projects the values.
+
+        The first hidden unit is always 1, which makes the first row of the output weights their bias.
+        """
+        rows = self.row_of.take(windows[:, :-1])
         inputs = weights["embedding"].take(rows, axis=0)
-        current = inputs[:, -stride:].reshape(-1, width)
-        queries = (current @ weights["query_key"]).reshape(-1, stride, width)
-        attention = _exponentiate(queries @ inputs.mT, weights["distance"][np.abs(self._distance)])
-        attention *= (self._distance >= 0).astype(attention.dtype)
-        attention /= _row_sums(attention.reshape(len(current), -1)).reshape(-1, stride, 1)
-        attended = (attention @ inputs).reshape(-1, width)
-        hidden = current @ weights["current"]
-        hidden += attended @ weights["value"]
-        hidden += weights["hidden_bias"]
-        np.maximum(hidden, 0, out=hidden)
-        odds = _exponentiate(hidden @ weights["output"], weights["output_bias"])
-        return _Activations(rows, inputs, current, queries, attention, attended, hidden, odds)
-
-
-def _exponentiate(scores: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    scores += bias
-    return np.exp(scores.clip(-_EXPONENT_BOUND, _EXPONENT_BOUND, out=scores), out=scores)
-
-
-def _row_sums(matrix: np.ndarray) -> np.ndarray:
-    """A product with ones, which for short rows is many times faster than `sum`."""
-    return matrix @ np.ones(matrix.shape[1], matrix.dtype)
+        keys, current = inputs.mT.copy(), inputs[:, -self.shape.stride :]
+        queries = current @ weights["query_key"]
+        scores = queries @ keys
+        scores += np.where(self._distance >= 0, weights["distance"][self._distance], -np.inf)
+        attention, total_attention = _odds(scores)
+        attention *= 1 / total_attention[..., None]
+        features = np.concatenate([current, attention @ inputs], axis=2)
+        hidden = features @ weights["hidden"]
+        np.maximum(hidden, np.zeros_like(hidden[0]), out=hidden)
+        hidden[..., 0] = 1
+        odds = _odds(hidden @ weights["output"])
+        return _Activations(rows, inputs, keys, queries, attention, features, hidden, *odds)
+
+
+def _odds(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numerators and denominators of a softmax. Finding row maxima is slow, so it waits for a sum out of range."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        odds = np.exp(scores)
+        totals = odds.reshape(-1, odds.shape[-1]) @ np.ones(odds.shape[-1], odds.dtype)
+    if totals.min() < 1e-10 or totals.max() > 1e10:
+        return _odds(scores - scores.max(axis=-1, keepdims=True))
+    return odds, totals.reshape(odds.shape[:-1])
+
+
+def _outer_sum(inputs: np.ndarray, d_outputs: np.ndarray) -> np.ndarray:
+    """The gradient of a layer's weights: the sum of the outer products at all positions."""
+    groups = len(inputs) // math.gcd(len(inputs), _WINDOWS_PER_PRODUCT)
+    inputs, d_outputs = (array.reshape(groups, -1, array.shape[-1]) for array in (inputs, d_outputs))
+    return (inputs.mT @ d_outputs).sum(axis=0)
 
 
 def _equal_shares(counts: np.ndarray, parts: int) -> np.ndarray:

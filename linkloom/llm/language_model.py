@@ -111,7 +111,7 @@ def _train_and_average(
             for texts in _unpacked(batch["pieces"]):
                 windows = random.permutation(own.windows(texts).values)
                 seen += len(windows)
-                for some in np.array_split(windows, math.ceil(len(windows) / batch_windows)):
+                for some in np.split(windows, range(batch_windows, len(windows), batch_windows)):
                     optimizer.step(own.gradients(some), rate=0.02 / math.sqrt(1 + (steps + optimizer.steps) / 100))
         if seen:
             yield vector_row("weighted", seen * np.append(own.weights.vector, [optimizer.steps, 1]))

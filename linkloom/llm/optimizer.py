@@ -58,5 +58,7 @@ class Adam:
 
 def sum_by_row(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     """The gradient of a table of `count` rows, from that of each of the `rows` that were looked up in it."""
-    columns = np.ascontiguousarray(values.T, np.float64)
-    return np.stack([np.bincount(rows, column, count) for column in columns], axis=1).astype(values.dtype)
+    gradient = np.zeros((count, values.shape[1]), values.dtype)
+    cells = np.arange(gradient.size).reshape(gradient.shape).take(rows, axis=0)
+    np.add.at(gradient.ravel(), cells.ravel(), values.ravel())
+    return gradient
