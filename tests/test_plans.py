@@ -166,10 +166,10 @@ def test_late_hops_shuffle_the_frontier_and_not_the_settled_graph(spark, monkeyp
     way_back = table(spark, [(dense + length, 5)], "src bigint, dst bigint")
 
     def rows_shuffled():
-        context = spark._jsc.sc()
+        context, tracker = spark._jsc.sc(), spark.sparkContext.statusTracker()
         context.listenerBus().waitUntilEmpty()
-        jobs = map(spark.sparkContext.statusTracker().getJobInfo, context.statusTracker().getJobIdsForTag("hops"))
-        stages = {stage for job in jobs for stage in job.stageIds}
+        jobs = map(tracker.getJobInfo, context.statusTracker().getJobIdsForTag("hops"))
+        stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
         return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
 
     def advance_and_measure(state, rows, **metrics):
