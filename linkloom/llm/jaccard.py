@@ -27,6 +27,7 @@ from linkloom.llm.text import document_key, fingerprint, or_empty
 from linkloom.operators.components import with_component
 from linkloom.plans.hot_keys import HotKeys, with_group_totals
 from linkloom.plans.scratch import materialize, materialize_measured
+from linkloom.plans.small_tables import stack
 
 # A text with more copies than this is reduced to one before any text is shuffled.
 _FEW_COPIES = 16
@@ -67,6 +68,7 @@ class JaccardJoin:
         )
         texts = self._members.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
         much_copied = Lookup.of(texts.where(F.col("copies") > _FEW_COPIES))
+        self._hot_texts = HotKeys.from_counts(much_copied.rows, ["high", "low"], "copies")
         thinned = much_copied.join(rows, ["high", "low"], "left", ["doc_id"]).where("first IS NULL OR first = doc_id")
         shingler = ShingleSets(shingle_words, self._threshold, tuple(sorted(class_limits)))
         sets = shingler.run(thinned.select("high", "low", "text"), measured["bytes"] or 0)
@@ -82,10 +84,8 @@ class JaccardJoin:
         """
         texts = materialize(with_component(self._texts, self._spanning_links()))
         seniority = F.struct(F.col("first").isNull().alias("unnamed"), "first", "id")
-        keepers = texts.where(F.col("group").isNotNull()).groupBy("group").agg(F.min(seniority).alias("keeper"))
-        texts = Lookup.of(keepers).join(texts, ["group"], "left", ["id"])
-        texts = texts.select("high", "low", "id", "n_shingles", F.coalesce("keeper", seniority).alias("keeper"))
-        rows = Lookup.of(texts).join(self._members, ["high", "low"], spread_by=["doc_id"])
+        linked = with_group_totals(texts.where(F.col("group").isNotNull()), ["group"], ["id"], keeper=F.min(seniority))
+        rows = self._for_every_row(stack(linked, texts.where(F.col("group").isNull()).withColumn("keeper", seniority)))
         is_blank = F.col("n_shingles") == 0
         is_keeper = (F.col("id") == F.col("keeper.id")) & F.col("doc_id").eqNullSafe(F.col("keeper.first"))
         component = F.when(is_blank, F.col("doc_id")).otherwise(F.col("keeper.first")).alias("component_id")
@@ -102,10 +102,12 @@ class JaccardJoin:
 
     def representatives(self) -> DataFrame:
         """(doc_id, representative) for every row with words: the smallest id that has the very same text."""
-        texts = Lookup.of(self._texts.where(F.col("n_shingles") > 0).select("high", "low", "first"))
-        rows = texts.join(self._members, ["high", "low"], spread_by=["doc_id"])
+        rows = self._for_every_row(self._texts.where(F.col("n_shingles") > 0))
         return rows.select("doc_id", F.col("first").alias("representative"))
 
+    def _for_every_row(self, texts: DataFrame) -> DataFrame:
+        return self._hot_texts.join(self._members, texts, ["high", "low"], ["doc_id"])
+
     def _find_neighbourhoods(self) -> DataFrame:
         """(leader, id, reach, weight), without the texts whose size or reach rules out all their neighbours."""
         postings = self._sets.select("id", F.explode("signatures").alias("signature"))
