@@ -27,6 +27,9 @@ _ANSWER_SCHEMA = "query_id long, vec_id long, score double, cost double"
 _BYTES_PER_STRING = 20
 _BYTES_PER_ANSWER = 64
 
+# Candidates are gathered and scored in pieces that stay in a core's cache.
+_CACHE_BYTES = 1 << 18
+
 _log = logging.getLogger(__name__)
 
 
@@ -44,7 +47,11 @@ class _Vectors(NamedTuple):
 
     def scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
         """Unlike a matrix product, this sums every row in the same order, so that equal vectors tie exactly."""
-        return np.einsum("ij,j->i", self.matrix.take(rows, axis=0), query)
+        scores, step = np.empty(len(rows)), _CACHE_BYTES // query.nbytes + 1
+        for start in range(0, len(rows), step):
+            some = slice(start, start + step)
+            np.einsum("ij,j->i", self.matrix.take(rows[some], axis=0), query, out=scores[some])
+        return scores
 
     def best(self, rows: np.ndarray, query_id: int, query: np.ndarray, k: int) -> np.ndarray:
         """The `k` best of some ascending rows, the earlier one on a tie, and never the query's own."""

@@ -36,7 +36,7 @@ class PrefixForest:
         for start in range(0, len(queries), _ROWS_PER_BATCH):
             strings = self._query_strings(queries[start : start + _ROWS_PER_BATCH])
             for own, depth in zip(strings, self._ascend(strings, self._descend(strings), matches)):
-                while len(rows := self._rows_at(own, depth)) < min(at_least, self._size):
+                while len(rows := np.flatnonzero(self._found_at(own, depth))) < min(at_least, self._size):
                     depth -= 1
                 yield rows
 
@@ -44,7 +44,7 @@ class PrefixForest:
         """For each of the rows, the least number of `matches` that makes it a candidate of the query."""
         strings = self._query_strings(query[None])
         depth, needed, missing = self._descend(strings)[0], np.zeros(len(rows)), np.ones(len(rows), bool)
-        while (missing := missing & ~np.isin(rows, self._rows_at(strings[0], depth))).any():
+        while (missing := missing & ~self._found_at(strings[0], depth)[rows]).any():
             needed[missing] = self._ranges(strings[0], depth)[1].sum() + 1
             depth -= 1
         return needed
@@ -64,14 +64,15 @@ class PrefixForest:
         return depths
 
     def _ranges(self, strings: np.ndarray, depth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and length of each prefix's range. Searching tree by tree keeps each tree in the cache."""
         free_bits = (1 << (STRING_BITS - depth)) - 1
-        starts = np.searchsorted(self._sorted, strings & ~free_bits)
-        return starts, np.searchsorted(self._sorted, strings | free_bits, "right") - starts
+        starts, ends = np.searchsorted(self._sorted, np.array([strings & ~free_bits, (strings | free_bits) + 1]).T).T
+        return starts, ends - starts
 
-    def _rows_at(self, strings: np.ndarray, depth: np.ndarray) -> np.ndarray:
+    def _found_at(self, strings: np.ndarray, depth: np.ndarray) -> np.ndarray:
         found = np.zeros(self._size, bool)
         found[self._rows[ranges(*self._ranges(strings, depth))]] = True
-        return np.flatnonzero(found)
+        return found
 
     def _query_strings(self, queries: np.ndarray) -> np.ndarray:
         return self._strings(np.pad(queries / np.abs(queries).max(axis=1, keepdims=True), ((0, 0), (0, 1))))
