@@ -22,6 +22,9 @@ from linkloom.llm.optimizer import Arrays, Weights, sum_by_row
 # window by window, and the gradients of the weights in groups of this many windows.
 _WINDOWS_PER_PRODUCT = 8
 
+# Powers of two are much cheaper than powers of e, so the weights are scaled to give scores in bits.
+_BITS = math.log2(math.e)
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -105,7 +108,7 @@ class AttentionModel:
         framed.values[ranges(framed.starts + lead, texts.lengths)] = texts.values
         return framed.windows(self.shape.context + 1, self.shape.stride, self.padding)
 
-    def log10_probabilities(self, texts: Ragged, batch_windows: int = 64) -> np.ndarray:
+    def log10_probabilities(self, texts: Ragged, batch_windows: int = 128) -> np.ndarray:
         """The log10 probability of each text, its end included."""
         windows = self.windows(texts)
         sums = np.empty(len(windows.values))
@@ -126,7 +129,6 @@ class AttentionModel:
         stride, width = self.shape.stride, self.shape.width
         weights = self.weights.arrays()
         rows, inputs, keys, queries, attention, features, hidden, odds, total_odds = self._forward(windows, weights)
-        backwards = {name: weights[name].T.copy() for name in ("output", "hidden", "query_key")}
         targets = windows[:, -stride:]
         share = (targets != self.padding).astype(odds.dtype)
         share /= share.sum()
@@ -134,16 +136,19 @@ class AttentionModel:
         d_logits = odds
         d_logits *= (share / total_odds)[..., None]
         d_logits.ravel()[self._places_in_odds(targets)] -= share
-        d_hidden = d_logits @ backwards["output"]
+        d_hidden = d_logits @ weights["output"].T.copy()
         d_hidden *= hidden > 0
         d_hidden[..., 0] = 0
-        d_current, d_attended = np.split(d_hidden @ backwards["hidden"], 2, axis=2)
+        d_current, d_attended = (d_hidden @ half.T.copy() for half in weights["hidden"].reshape(2, width, -1))
         d_scores = d_attended @ keys
-        d_scores -= np.einsum("wtf,wtf->wt", d_attended, features[..., width:])[..., None]
+        d_scores -= np.einsum("wtc,wtc->wt", d_scores, attention)[..., None]
         d_scores *= attention
         d_queries = d_scores @ inputs
-        d_inputs = attention.mT @ d_attended + d_scores.mT @ queries
-        d_inputs[:, -stride:] += d_queries @ backwards["query_key"] + d_current
+        d_current += d_queries @ weights["query_key"].T.copy()
+        queries *= 1 / _BITS
+        d_inputs = attention.mT @ d_attended
+        d_inputs += d_scores.mT @ queries
+        d_inputs[:, -stride:] += d_current
         d_distance = np.bincount(np.abs(self._distance).ravel(), d_scores.sum(axis=0).ravel(), self.shape.context)
         return {
             "embedding": sum_by_row(rows.ravel(), d_inputs.reshape(-1, width), self.shape.embedding_rows),
@@ -154,7 +159,8 @@ class AttentionModel:
         }
 
     def _places_in_odds(self, targets: np.ndarray) -> np.ndarray:
-        return np.arange(targets.size).reshape(targets.shape) * self.shape.classes + self.class_of.take(targets)
+        firsts = np.arange(0, targets.size * self.shape.classes, self.shape.classes)
+        return firsts.reshape(targets.shape) + self.class_of.take(targets)
 
     @cached_property
     def _distance(self) -> np.ndarray:
@@ -162,35 +168,48 @@ class AttentionModel:
         positions = np.arange(self.shape.context)
         return positions[-self.shape.stride :, None] - positions
 
+    @cached_property
+    def _visible(self) -> np.ndarray:
+        """The causal mask."""
+        return self._distance >= 0
+
     def _forward(self, windows: np.ndarray, weights: Arrays) -> _Activations:
         """With one head, the query and key projections are one matrix, and the hidden layer projects the values.
 
         The first hidden unit is always 1, which makes the first row of the output weights their bias.
         """
         rows = self.row_of.take(windows[:, :-1])
+        stride, width = self.shape.stride, self.shape.width
         inputs = weights["embedding"].take(rows, axis=0)
-        keys, current = inputs.mT.copy(), inputs[:, -self.shape.stride :]
-        queries = current @ weights["query_key"]
-        scores = queries @ keys
-        scores += np.where(self._distance >= 0, weights["distance"][self._distance], -np.inf)
-        attention, total_attention = _odds(scores)
+        # A predicting position has its embedding, and beside that room for what it attends to.
+        features = weights["embedding"].take(rows[:, -stride:].repeat(2), axis=0).reshape(-1, stride, 2 * width)
+        keys, queries = inputs.mT.copy(), features[..., :width] @ (weights["query_key"] * _BITS)
+        attention, total_attention = _odds(queries, keys, np.exp(weights["distance"])[self._distance] * self._visible)
         attention *= 1 / total_attention[..., None]
-        features = np.concatenate([current, attention @ inputs], axis=2)
+        np.matmul(attention, inputs, out=features[..., width:])
         hidden = features @ weights["hidden"]
         np.maximum(hidden, np.zeros_like(hidden[0]), out=hidden)
         hidden[..., 0] = 1
-        odds = _odds(hidden @ weights["output"])
+        odds = _odds(hidden, weights["output"] * _BITS)
         return _Activations(rows, inputs, keys, queries, attention, features, hidden, *odds)
 
 
-def _odds(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The numerators and denominators of a softmax. Finding row maxima is slow, so it waits for a sum out of range."""
-    with np.errstate(over="ignore", invalid="ignore"):
-        odds = np.exp(scores)
+def _odds(left: np.ndarray, right: np.ndarray, prior: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The numerators and denominators of the softmax of a product in bits, weighted by a prior.
+
+    Finding row maxima is slow, so they are subtracted only if a sum turns out to be out of range.
+    """
+    odds = left @ right
+    with np.errstate(all="ignore"):
+        np.exp2(odds, out=odds)
+        if prior is not None:
+            odds *= prior
         totals = odds.reshape(-1, odds.shape[-1]) @ np.ones(odds.shape[-1], odds.dtype)
-    if totals.min() < 1e-10 or totals.max() > 1e10:
-        return _odds(scores - scores.max(axis=-1, keepdims=True))
-    return odds, totals.reshape(odds.shape[:-1])
+        if 1e-10 < totals.min() and totals.max() < 1e10:
+            return odds, totals.reshape(odds.shape[:-1])
+        scores = left @ right + (0 if prior is None else np.log2(prior))
+    odds = np.exp2(scores - scores.max(axis=-1, keepdims=True))
+    return odds, odds.sum(axis=-1)
 
 
 def _outer_sum(inputs: np.ndarray, d_outputs: np.ndarray) -> np.ndarray:

@@ -70,7 +70,9 @@ class CountedPass(ABC):
             return asked.select(["bucket", "asker"]).append_column("totals", counts.holding(totals).to_binary())
 
         def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
-            return self.finish(block, Ragged.from_binary(answers.sort_by("bucket")["totals"], self.count_type).values)
+            totals = Ragged.from_binary(answers.sort_by("bucket")["totals"], self.count_type).values
+            # A shuffle delivers rows in any order. Sorted, they give the same table on every run.
+            return self.finish(block.sort_by([(name, "ascending") for name in block.column_names]), totals)
 
         dealt = rows.withColumn("block", F.pmod(F.xxhash64(*rows.columns), F.lit(count)).cast("int"))
         distinct = dealt.repartitionById(tasks, "block").groupBy(dealt.columns).agg(F.count("*").alias("copies"))

@@ -16,19 +16,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.errors import require_at_least, require_columns
+from linkloom.errors import require_at_least
 from linkloom.llm.arrays import ArrowColumn, Ragged, sum_vectors, vector_row
 from linkloom.llm.attention import Architecture, AttentionModel
 from linkloom.llm.optimizer import Adam
 from linkloom.llm.subwords import PIECE_TYPE, Subwords
-from linkloom.llm.text import document_key
+from linkloom.llm.unigram import unigram_scores
 from linkloom.llm.words import chunks
-from linkloom.plans.scratch import materialize
 
 # The percentages of an epoch after which the tasks' models are averaged. The early ones come soon, because copies
 # that drift apart before they have agreed on their features do not average well.
 _AVERAGED_AT = (0, 2, 12, 100)
 
+# An average is only as far along as the models that go into it, so a small corpus is not spread thin.
+_LEAST_PIECES_PER_TASK = 3_000_000
+
 
 def score_documents(
     docs: DataFrame,
@@ -38,21 +40,20 @@ def score_documents(
     epochs: int = 1,
     seed: int = 0,
 ) -> DataFrame:
-    """(doc_id, document, n_pieces, score, perplexity) for every row, from a model of the rows where `trains` holds.
+    """Score every row under a model of the rows for which `trains` holds, and under `unigram_scores` for comparison.
 
-    `score` is the log10 probability of the text's words, with A-Z lower-cased, and of its end, which counts as a
-    piece. A null or blank text is just that end. Without training rows all pieces are equally likely. The model, and
-    so the last digits of a score, can change with the way the training rows are partitioned.
+    The result has doc_id, n_tokens, n_known, train_tokens and base_score from the latter, then `score`, `n_pieces` and
+    `perplexity`. `score` is the log10 probability of the text's words, with A-Z lower-cased, and of its end, which
+    counts as a piece. A null or blank text is just that end. Without training rows all pieces are equally likely. Rows
+    with the same id and text are trained on once. The model depends a little on the cluster's partitioning.
     """
-    require_columns(docs, "documents", "doc_id", "text")
     subwords = Subwords.load(rank_file)
-    encoded = materialize(docs.select(document_key(), trains.alias("trains"), subwords.encode("text").alias("pieces")))
+    encoded = unigram_scores(docs, trains, subwords.encode)
     model = train(encoded.where("trains"), subwords, shape, epochs, seed)
     n_pieces = (F.length("pieces") / np.dtype(PIECE_TYPE).itemsize + 1).cast("long")
-    scored = encoded.select(
-        "document.doc_id", "document", n_pieces.alias("n_pieces"), log10_probability(model, "pieces").alias("score")
-    )
-    return scored.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_pieces")))
+    scored = encoded.withColumns({"score": log10_probability(model, "pieces"), "n_pieces": n_pieces})
+    scored = scored.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_pieces")))
+    return scored.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies", "trains", "pieces")
 
 
 def train(
@@ -60,9 +61,9 @@ def train(
 ) -> AttentionModel:
     """Fit a model to all texts of a stored table, whose `pieces` come from `subwords.encode`."""
     require_at_least(0, epochs=epochs)
-    pieces = encoded.select("pieces")
-    model = AttentionModel.untrained(_count_pieces(pieces, len(subwords.pieces)), subwords.opens_word(), shape, seed)
-    steps = 0.0
+    counts = _count_pieces(encoded.select("pieces"), len(subwords.pieces))
+    pieces = encoded.select("pieces").coalesce(int(counts.sum() // _LEAST_PIECES_PER_TASK) + 1)
+    model, steps = AttentionModel.untrained(counts, subwords.opens_word, shape, seed), 0.0
     for epoch in range(epochs):
         percentile = F.pmod(F.xxhash64(F.lit(seed), F.lit(epoch), "pieces"), F.lit(100))
         for start, stop in pairwise(_AVERAGED_AT):

@@ -48,17 +48,24 @@ class Adam:
         gradient += 1e-15
         first, second = self._decays
         self.steps += 1
+        # The moments are kept as decaying sums, and scaled to means along with the rate.
         self._mean *= first
-        self._mean += (1 - first) * gradient
+        self._mean += gradient
         self._square *= second
-        self._square += (1 - second) * np.square(gradient)
-        unbiased_rate = rate * math.sqrt(1 - second**self.steps) / (1 - first**self.steps)
-        self._weights.vector[:] -= unbiased_rate * self._mean / (np.sqrt(self._square) + 1e-8)
+        self._square += np.square(gradient, out=gradient)
+        to_mean, to_square = ((1 - decay) / (1 - decay**self.steps) for decay in self._decays)
+        change = np.sqrt(self._square, out=gradient)
+        change += 1e-8 / math.sqrt(to_square)
+        np.divide(self._mean, change, out=change)
+        change *= rate * to_mean / math.sqrt(to_square)
+        np.subtract(self._weights.vector, change, out=self._weights.vector)
 
 
 def sum_by_row(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     """The gradient of a table of `count` rows, from that of each of the `rows` that were looked up in it."""
     gradient = np.zeros((count, values.shape[1]), values.dtype)
-    cells = np.arange(gradient.size).reshape(gradient.shape).take(rows, axis=0)
-    np.add.at(gradient.ravel(), cells.ravel(), values.ravel())
+    # Taking two columns for one complex number halves the scattered additions.
+    unit = values.dtype if values.shape[1] % 2 else np.result_type(values.dtype, np.complex64)
+    for sums, column in zip(gradient.view(unit).T, np.ascontiguousarray(values).view(unit).T):
+        np.add.at(sums, rows, column)
     return gradient

@@ -18,7 +18,6 @@ from linkloom.llm.quality import document_statistics, fit_quality
 from linkloom.llm.tables import binary_labels, read_table
 from linkloom.llm.text import is_held_out
 from linkloom.llm.toxicity import TOXIC_FROM, fit_toxicity, toxicity
-from linkloom.llm.unigram import unigram_scores
 from linkloom.plans.scratch import materialize
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -102,10 +101,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each text is to an attention model and to a unigram model, both learned from nine texts in ten."""
-    docs, held_out = read_table(spark, folder, "documents"), is_held_out(10)
-    scores = unigram_scores(docs, ~held_out).join(score_documents(docs, ~held_out), "document")
-    counts = ["n_tokens", "n_known", "train_tokens"]
-    return scores.select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score", "n_pieces", "perplexity")
+    held_out = is_held_out(10)
+    scores = score_documents(read_table(spark, folder, "documents"), trains=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,19 +4,17 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from linkloom.errors import InputError
 from linkloom.llm.arrays import Ragged
-from linkloom.llm.words import Words, as_bytes, chunks
+from linkloom.llm.words import Words, as_bytes
 
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 PIECE_TYPE = np.uint16
@@ -45,27 +43,20 @@ class Subwords:
             raise InputError(f"a vocabulary of {len(ranked)} pieces does not fit into 16-bit ids")
         return cls([ranked[rank] for rank in range(len(ranked))])
 
+    @cached_property
     def opens_word(self) -> np.ndarray:
         """For each id, whether it is the first piece of a word."""
         return np.array([piece.startswith(b" ") for piece in self.pieces])
 
-    def encode(self, text: str) -> Column:
-        """The ids of the text's `Words`, packed as by `Ragged.to_binary`; none for null."""
-
-        @F.arrow_udf("binary")
-        def subword_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            ranks = {piece: rank for rank, piece in enumerate(self.pieces)}
-            encoding = tiktoken.Encoding("words", pat_str=_STRETCH, mergeable_ranks=ranks, special_tokens={})
-            opens_word = self.opens_word()
-
-            def encoded(words: Words) -> pa.Array:
-                listed = b" ".join([b"", *as_bytes(words.vocabulary)]).decode(errors="replace")
-                ids = encoding.encode_to_numpy(listed, disallowed_special=()).astype(PIECE_TYPE)
-                spellings = Ragged(ids, np.diff(np.flatnonzero(opens_word[ids]), append=len(ids)))
-                spelled = spellings.take(words.ids.values)
-                return Ragged(spelled.values, words.ids.holding(spelled.lengths).reduce()).to_binary()
-
-            for texts in batches:
-                yield pa.concat_arrays([encoded(Words.of(chunk)) for chunk in chunks(texts)])
-
-        return subword_ids(text)
+    def encode(self, words: Words) -> pa.Array:
+        """The ids of each text, packed as by `Ragged.to_binary`. Every distinct word is tokenised once."""
+        listed = b" ".join([b"", *as_bytes(words.vocabulary)]).decode(errors="replace")
+        ids = self._encoding.encode_to_numpy(listed, disallowed_special=()).astype(PIECE_TYPE)
+        spellings = Ragged(ids, np.diff(np.flatnonzero(self.opens_word[ids]), append=len(ids)))
+        spelled = spellings.take(words.ids.values)
+        return Ragged(spelled.values, words.ids.holding(spelled.lengths).reduce()).to_binary()
+
+    @cached_property
+    def _encoding(self) -> tiktoken.Encoding:
+        ranks = {piece: rank for rank, piece in enumerate(self.pieces)}
+        return tiktoken.Encoding("words", pat_str=_STRETCH, mergeable_ranks=ranks, special_tokens={})

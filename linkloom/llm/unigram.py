@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,24 +13,28 @@ from pyspark.sql import functions as F
 
 from linkloom.errors import require_columns
 from linkloom.llm.corpus_counts import CountedPass
-from linkloom.llm.text import document_key
 from linkloom.llm.words import Words, hashes
 from linkloom.plans.scratch import materialize_measured
 
+# Turns the words of some texts into one binary value per text.
+Encoder = Callable[[Words], pa.Array]
 
-def unigram_scores(docs: DataFrame, trains: Column, smoothing: float = 0.1) -> DataFrame:
-    """(document, n_tokens, n_known, train_tokens, base_score) for every distinct document.
+
+def unigram_scores(docs: DataFrame, trains: Column, encode: Encoder, smoothing: float = 0.1) -> DataFrame:
+    """(doc_id, copies, trains, pieces, n_tokens, n_known, train_tokens, base_score), stored, for the distinct rows.
 
     The tokens of a text are its words and one end. They are counted over all rows for which `trains` holds, repeated
     rows included. With N tokens counted and V distinct ones, a token that was counted c times adds
     log10((c + smoothing) / (N + smoothing * (V + 1))) to the score; without training rows that is 0.
+
+    `pieces` is what `encode` makes of the words, while they are at hand anyway.
     """
     require_columns(docs, "documents", "doc_id", "text")
-    rows = docs.select(document_key(), "text", F.coalesce(trains, F.lit(False)).alias("trains"))
+    rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(trains, F.lit(False)).alias("trains"))
     text_bytes = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
     counted = F.when(F.col("trains"), F.col("copies"))
     sums, measured = materialize_measured(
-        _WordCounts(rows.schema["document"].dataType.simpleString(), smoothing).run(rows, text_bytes),
+        _WordCounts(encode, smoothing).run(rows, text_bytes),
         ends=F.sum(counted),
         words=F.sum(counted * F.col("n_words")),
         # The c occurrences of a word add 1/c each, so this sum is the number of distinct words.
@@ -39,7 +44,10 @@ def unigram_scores(docs: DataFrame, trains: Column, smoothing: float = 0.1) -> D
     mass = words + ends + smoothing * (distinct + bool(ends) + 1)
     n_tokens = F.col("n_words") + 1
     return sums.select(
-        "document",
+        "doc_id",
+        "copies",
+        "trains",
+        "pieces",
         n_tokens.alias("n_tokens"),
         (F.col("n_known") + int(ends > 0)).alias("n_known"),
         F.lit(words + ends).cast("long").alias("train_tokens"),
@@ -49,13 +57,13 @@ def unigram_scores(docs: DataFrame, trains: Column, smoothing: float = 0.1) -> D
 
 @dataclass(frozen=True)
 class _WordCounts(CountedPass):
-    document_type: str
+    encode: Encoder
     smoothing: float
 
-    @property
-    def schema(self) -> str:
-        sums = "n_words long, n_known long, log_counts double, novelty double"
-        return f"document {self.document_type}, trains boolean, copies long, {sums}"
+    schema = (
+        "doc_id long, copies long, trains boolean, pieces binary, "
+        "n_words long, n_known long, log_counts double, novelty double"
+    )
 
     def tally(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(block["text"])
@@ -70,12 +78,10 @@ class _WordCounts(CountedPass):
         def per_text(of_word: np.ndarray) -> np.ndarray:
             return words.ids.holding(of_word[words.ids.values]).reduce()
 
-        documents = block["document"].cast(pa.struct([field.with_nullable(True) for field in block["document"].type]))
         return pa.table(
             {
-                "document": documents,
-                "trains": block["trains"],
-                "copies": block["copies"],
+                **{name: block[name] for name in ("doc_id", "copies", "trains")},
+                "pieces": self.encode(words),
                 "n_words": words.ids.lengths,
                 "n_known": per_text(counts > 0),
                 "log_counts": per_text(np.log10(counts + self.smoothing)),

@@ -7,6 +7,7 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
@@ -17,7 +18,7 @@ from linkloom.llm.attention import Architecture, AttentionModel
 from linkloom.llm.language_model import score_documents
 from linkloom.llm.optimizer import Adam
 from linkloom.llm.subwords import PIECE_TYPE, Subwords
-from linkloom.llm.unigram import unigram_scores
+from linkloom.llm.words import Words
 from tests.brute_force import read_rows
 from tests.llm.corpus import documents, held_out, odd_rows, prose, words_of
 from tests.llm.gradients import assert_gradients
@@ -89,38 +90,41 @@ def test_attention_learns_what_the_last_piece_does_not_tell():
     assert 10 ** (-learner.log10_probabilities(loops()).mean() / 61) < 1.5
 
 
-def test_subwords_spell_the_whole_text(cramped_spark):
-    subwords = Subwords.load()
-    for text, packed in rows_of(documents(cramped_spark, odd_rows()).select("text", subwords.encode("text"))):
+def test_huge_scores_do_not_overflow(model):
+    model.weights.vector[:] *= 30
+    assert np.isfinite(model.log10_probabilities(texts_of(range(12)))).all()
+
+
+def test_subwords_spell_the_whole_text():
+    subwords, texts = Subwords.load(), [text for _, text in odd_rows()]
+    for text, packed in zip(texts, subwords.encode(Words.of(pa.array(texts))).to_pylist(), strict=True):
         spelled = b"".join(subwords.pieces[piece] for piece in np.frombuffer(packed, PIECE_TYPE))
         assert spelled.decode() == "".join(f" {word}" for word in words_of(text))
 
 
-def test_unigram_scores_of_odd_documents(cramped_spark, monkeypatch):
+def test_odd_documents(cramped_spark, monkeypatch):
     monkeypatch.setattr("linkloom.llm.corpus_counts.CHUNK_BYTES", 40_000)
     rows = [(number, prose(number, 50).title()) for number in range(30)] + odd_rows()
-    scores = unigram_scores(documents(cramped_spark, rows), F.col("doc_id") < 20)
-    expected = set(unigram_brute_force(rows, lambda doc_id: doc_id is not None and doc_id < 20))
-    assert_same_rows(rows_of(scores.withColumn("document", F.col("document.doc_id"))), expected)
+    found = rows_of(score_documents(documents(cramped_spark, rows), F.col("doc_id") < 20))
+    expected = unigram_brute_force(rows, lambda doc_id: doc_id is not None and doc_id < 20)
+    assert_same_rows([row[:5] for row in found], expected)
+    assert all(-math.inf < row[5] < 0 for row in found)
 
 
 def test_only_training_texts_shape_the_model(spark):
-    training = [(number, prose(number, 300)) for number in range(40)] + odd_rows()
+    training = [(number, prose(number, 1_000)) for number in range(40)]
     scores = []
     for other in ("qqq zzz " * 2_000, "something else"):
         docs = documents(spark, [*training, (100, prose(100, 200)), (101, prose(100, 200)[::-1]), (102, other)])
-        scored = score_documents(docs.repartition(1).sortWithinPartitions("doc_id", "text"), F.col("doc_id") < 100)
-        assert [-math.inf < score < 0 for (score,) in rows_of(scored.select("score"))] == [True] * (len(training) + 3)
+        scored = score_documents(docs, F.col("doc_id") < 100)
         scores.append(as_dict(scored.where("doc_id IN (100, 101)").select("doc_id", "perplexity")))
     assert scores[0] == approx(scores[1]) and 10 * scores[0][100] < scores[0][101]
 
 
-@pytest.mark.parametrize("rows", [[], [(1, "a b"), (2, None)]])
+@pytest.mark.parametrize("rows", [[], [(1, "a b"), (2, None)], [(1, None)]])
 def test_nothing_to_learn_from(spark, rows):
-    docs = documents(spark, rows)
-    perplexities = [row[0] for row in rows_of(score_documents(docs, F.lit(False)).select("perplexity"))]
-    assert perplexities == approx([len(Subwords.load().pieces) + 1] * len(rows), rel=1e-3)
-    assert [row[2:] for row in rows_of(unigram_scores(docs, F.lit(False)))] == [(0, 0, approx(0))] * len(rows)
+    found = score_documents(documents(spark, rows), F.lit(False))["n_known", "train_tokens", "base_score", "perplexity"]
+    assert rows_of(found) == [(0, 0, approx(0), approx(len(Subwords.load().pieces) + 1, rel=1e-3))] * len(rows)
 
 
 def test_query(spark, data_root):
