@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.errors import require_at_least, require_columns
+from linkloom.llm.optimizer import Weights
 from linkloom.llm.tables import Lookup
 from linkloom.llm.toxicity_model import ToxicityModel, ToxicitySettings
 from linkloom.llm.words import chunks
@@ -39,10 +43,8 @@ def fit_toxicity(
         texts = Lookup.of(stack(*drawn)).join(docs.select("doc_id", "text"), ["doc_id"])
         texts = texts.where(F.octet_length("text") <= sample_bytes).distinct()
         bytes_so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy(draw, "text"))
-        sample = texts.withColumn("through", bytes_so_far).where(F.col("through") <= sample_bytes).toArrow()
-    sample = sample.sort_by([("label", "ascending"), ("through", "ascending")])
-    toxic_share = (measured["toxic"] + 0.1) / (measured["count"] + 1)
-    return ToxicityModel.fit(sample["text"].combine_chunks(), sample["label"].to_numpy(), toxic_share, settings)
+        sample = texts.withColumn("through", bytes_so_far).where(F.col("through") <= sample_bytes)
+        return _fit_in_a_task(sample, (measured["toxic"] + 0.1) / (measured["count"] + 1), settings)
 
 
 def toxicity(model: ToxicityModel, text: str | Column = "text") -> Column:
@@ -53,3 +55,18 @@ def toxicity(model: ToxicityModel, text: str | Column = "text") -> Column:
         return pa.array(np.concatenate([model.scores(chunk) for chunk in chunks(texts)]))
 
     return toxicity_score(text)
+
+
+def _fit_in_a_task(sample: DataFrame, prior: float, settings: ToxicitySettings) -> ToxicityModel:
+    """Training takes some hundred megabytes, which an executor has to spare. Only the weights come back."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).sort_by([("label", "ascending"), ("through", "ascending")])
+        model = ToxicityModel.fit(rows["text"].combine_chunks(), rows["label"].to_numpy(), prior, settings)
+        yield pa.record_batch({"packed": [pickle.dumps((model.known, model.weights.arrays()))]})
+
+    fitted = sample.select("label", "through", "text").coalesce(1).mapInArrow(fit, "packed binary").collect()
+    if not fitted:
+        return ToxicityModel.fit(pa.array([], pa.string()), np.zeros(0, np.int32), prior, settings)
+    known, arrays = pickle.loads(fitted[0].packed)
+    return ToxicityModel(settings, known, Weights.of(arrays))
