@@ -86,10 +86,21 @@ def water_fill(sources: DataFrame, budget: float, max_epochs: float) -> DataFram
 
 
 def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
-    """(source, weight): the pattern dealt out again and again to the distinct sources by code point, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.get(F.lit([float(value) for value in pattern]), place % len(pattern))
-    return docs.select("source").distinct().withColumn("weight", weight)
+    """(source, weight): the pattern dealt out again and again to the distinct sources by code point, null last.
+
+    Sources may be as many as web hosts, so they are numbered within sorted ranges, and no task sees them all.
+    """
+    if not pattern:
+        raise InputError("the pattern needs at least one weight")
+    ordered = docs.select("source").distinct().orderBy(F.asc_nulls_last("source"))
+    marks = {"range": F.spark_partition_id(), "number": F.monotonically_increasing_id()}
+    numbered = materialize(ordered.withColumns(marks))
+    # One row per partition of the sort, which bounds both the window and the broadcast.
+    ranges = numbered.groupBy("range").agg(F.count("*").alias("count"), F.max("number").alias("last"))
+    shift = F.sum("count").over(Window.orderBy("range")) - 1 - F.col("last")
+    placed = numbered.join(F.broadcast(ranges.select("range", shift.alias("shift"))), "range")
+    turn = ((F.col("number") + F.col("shift")) % len(pattern)).cast("int")
+    return placed.select("source", F.get(F.lit([float(value) for value in pattern]), turn).alias("weight"))
 
 
 def _origin(source: str) -> Column:

@@ -71,6 +71,15 @@ def test_the_seed_alone_decides_the_fractional_pass(spark):
     assert [sum(epoch == number for _, epoch in first) for number in (1, 2, 3)] == [20_000, 5_000, 0]
 
 
+def test_the_pattern_runs_on_across_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "7")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sources = [*sorted(["", "Z", "é", "\uffff", "😀", *(f"host{number}" for number in range(500))]), None]
+    docs = documents(session, [(number, "text", source) for number, source in enumerate(sources * 2)], SCHEMA)
+    assert as_dict(repeating_weights(docs, [5, 2, 1])) == dict(zip(sources, cycle([5, 2, 1])))
+
+
 def test_empty_table(spark):
     docs = documents(spark, [], SCHEMA)
     assert rows_of(repeat_documents(mix_sources(docs, repeating_weights(docs, [1])))) == []
