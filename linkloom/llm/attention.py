@@ -13,17 +13,20 @@ from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.introspect import opt_func_info
 
 from linkloom.errors import InputError
 from linkloom.llm.arrays import Ragged, ranges
 from linkloom.llm.optimizer import Arrays, Weights, sum_by_row
 
-# BLAS multiplies many small matrices that stay in the cache much faster than one tall, thin one. So products are taken
-# window by window, and the gradients of the weights in groups of this many windows.
+# Products with the weights are taken in groups of this many windows: few enough to stay in the cache, and enough to
+# be worth a call into BLAS.
 _WINDOWS_PER_PRODUCT = 8
 
-# Powers of two are much cheaper than powers of e, so the weights are scaled to give scores in bits.
-_BITS = math.log2(math.e)
+# Powers of two are cheaper than powers of e where numpy has vector code for them, and twice as dear elsewhere. The
+# softmax uses the cheaper base, with its scores scaled to match, so the probabilities are the same on any processor.
+_EXP2_KERNEL = opt_func_info("^exp2$").get("exp2", {}).get("ff", {}).get("current", "baseline")
+_power, _SCALE = (np.exp, 1.0) if _EXP2_KERNEL.startswith("baseline") else (np.exp2, math.log2(math.e))
 
 
 @dataclass(frozen=True)
@@ -136,16 +139,16 @@ class AttentionModel:
         d_logits = odds
         d_logits *= (share / total_odds)[..., None]
         d_logits.ravel()[self._places_in_odds(targets)] -= share
-        d_hidden = d_logits @ weights["output"].T.copy()
+        d_hidden = _product(d_logits, weights["output"].T)
         d_hidden *= hidden > 0
         d_hidden[..., 0] = 0
-        d_current, d_attended = (d_hidden @ half.T.copy() for half in weights["hidden"].reshape(2, width, -1))
+        d_current, d_attended = (_product(d_hidden, half.T) for half in weights["hidden"].reshape(2, width, -1))
         d_scores = d_attended @ keys
         d_scores -= np.einsum("wtc,wtc->wt", d_scores, attention)[..., None]
         d_scores *= attention
         d_queries = d_scores @ inputs
-        d_current += d_queries @ weights["query_key"].T.copy()
-        queries *= 1 / _BITS
+        d_current += _product(d_queries, weights["query_key"].T)
+        queries *= 1 / _SCALE
         d_inputs = attention.mT @ d_attended
         d_inputs += d_scores.mT @ queries
         d_inputs[:, -stride:] += d_current
@@ -183,40 +186,50 @@ class AttentionModel:
         inputs = weights["embedding"].take(rows, axis=0)
         # A predicting position has its embedding, and beside that room for what it attends to.
         features = weights["embedding"].take(rows[:, -stride:].repeat(2), axis=0).reshape(-1, stride, 2 * width)
-        keys, queries = inputs.mT.copy(), features[..., :width] @ (weights["query_key"] * _BITS)
+        keys, queries = inputs.mT.copy(), _product(features[..., :width], weights["query_key"] * _SCALE)
         attention, total_attention = _odds(queries, keys, np.exp(weights["distance"])[self._distance] * self._visible)
         attention *= 1 / total_attention[..., None]
         np.matmul(attention, inputs, out=features[..., width:])
-        hidden = features @ weights["hidden"]
+        hidden = _product(features, weights["hidden"])
         np.maximum(hidden, np.zeros_like(hidden[0]), out=hidden)
         hidden[..., 0] = 1
-        odds = _odds(hidden, weights["output"] * _BITS)
+        odds = _odds(hidden, weights["output"] * _SCALE)
         return _Activations(rows, inputs, keys, queries, attention, features, hidden, *odds)
 
 
+def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each window times a matrix of its own, or times one that all windows share."""
+    if right.ndim > 2:
+        return left @ right
+    return (_grouped(left) @ np.ascontiguousarray(right)).reshape(*left.shape[:-1], -1)
+
+
 def _odds(left: np.ndarray, right: np.ndarray, prior: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The numerators and denominators of the softmax of a product in bits, weighted by a prior.
+    """The numerators and denominators of the softmax of a product that includes `_SCALE`, weighted by a prior.
 
     Finding row maxima is slow, so they are subtracted only if a sum turns out to be out of range.
     """
-    odds = left @ right
+    odds = _product(left, right)
     with np.errstate(all="ignore"):
-        np.exp2(odds, out=odds)
+        _power(odds, out=odds)
         if prior is not None:
             odds *= prior
         totals = odds.reshape(-1, odds.shape[-1]) @ np.ones(odds.shape[-1], odds.dtype)
         if 1e-10 < totals.min() and totals.max() < 1e10:
             return odds, totals.reshape(odds.shape[:-1])
-        scores = left @ right + (0 if prior is None else np.log2(prior))
-    odds = np.exp2(scores - scores.max(axis=-1, keepdims=True))
+        scores = left @ right + (0 if prior is None else np.log(prior) * _SCALE)
+    odds = _power(scores - scores.max(axis=-1, keepdims=True))
     return odds, odds.sum(axis=-1)
 
 
 def _outer_sum(inputs: np.ndarray, d_outputs: np.ndarray) -> np.ndarray:
     """The gradient of a layer's weights: the sum of the outer products at all positions."""
-    groups = len(inputs) // math.gcd(len(inputs), _WINDOWS_PER_PRODUCT)
-    inputs, d_outputs = (array.reshape(groups, -1, array.shape[-1]) for array in (inputs, d_outputs))
-    return (inputs.mT @ d_outputs).sum(axis=0)
+    return (_grouped(inputs).mT @ _grouped(d_outputs)).sum(axis=0)
+
+
+def _grouped(windows: np.ndarray) -> np.ndarray:
+    groups = len(windows) // math.gcd(len(windows), _WINDOWS_PER_PRODUCT)
+    return windows.reshape(groups, -1, windows.shape[-1])
 
 
 def _equal_shares(counts: np.ndarray, parts: int) -> np.ndarray:

@@ -95,6 +95,18 @@ def test_huge_scores_do_not_overflow(model):
     assert np.isfinite(model.log10_probabilities(texts_of(range(12)))).all()
 
 
+@pytest.mark.parametrize("magnified", [1, 30])
+def test_either_base_of_the_softmax_gives_the_same_model(model, monkeypatch, magnified):
+    model.weights.vector[:] *= magnified
+    windows, outcomes = model.windows(texts_of(*[range(length) for length in range(4, 8)] * 2)).values, []
+    for power, scale in [(np.exp, 1.0), (np.exp2, math.log2(math.e))]:
+        monkeypatch.setattr("linkloom.llm.attention._power", power)
+        monkeypatch.setattr("linkloom.llm.attention._SCALE", scale)
+        arrays = [model.target_log_probabilities(windows), *model.gradients(windows).values()]
+        outcomes.append(np.concatenate([array.ravel() for array in arrays]))
+    assert outcomes[0] == approx(outcomes[1], abs=1e-8)
+
+
 def test_subwords_spell_the_whole_text():
     subwords, texts = Subwords.load(), [text for _, text in odd_rows()]
     for text, packed in zip(texts, subwords.encode(Words.of(pa.array(texts))).to_pylist(), strict=True):
