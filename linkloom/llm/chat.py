@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.errors import InputError, require_at_least, require_columns
+from linkloom.llm.tables import Lookup
 from linkloom.llm.text import or_empty
 
 EVENT_COLUMNS = ("conv_id", "turn", "message_id", "seq", "kind", "role", "text")
@@ -138,10 +139,15 @@ def chat_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
 
     `turns_sha256` covers each turn's role and text, each followed by a line feed, and `loss_sha256` the text under the
     mask. A digest cannot be computed in pieces, so this is the one step that holds a whole conversation in a row.
+    Only the texts of split conversations are shuffled; all others are digested where they lie.
     """
-    read = parts.select(
+    # The hash is never null, and a collision only makes one more conversation count as split.
+    keyed = parts.withColumn("conversation", F.xxhash64("conv_id"))
+    split = Lookup.of(keyed.where(F.col("part") != 0).select("conversation", F.lit(True).alias("split")).distinct())
+    read = split.join(keyed.drop("split"), ["conversation"], "left", ["part"]).select(
         "conv_id",
         "part",
+        "split",
         template.read_turns("formatted").alias("turns"),
         template.read_masked("formatted", "loss_spans").alias("masked"),
         F.length("formatted").alias("formatted_chars"),
@@ -149,7 +155,9 @@ def chat_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     listed = F.array_join(F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit(""))), "")
 
     def digest(text: Column) -> Column:
-        return F.sha2(F.array_join(F.sort_array(F.collect_list(F.struct("part", text.alias("text")))).text, ""), 256)
+        in_place = F.max(F.when(F.col("split").isNull(), F.sha2(text, 256)))
+        pieces = F.collect_list(F.when(F.col("split"), F.struct("part", text.alias("text"))))
+        return F.coalesce(in_place, F.sha2(F.array_join(F.sort_array(pieces).text, ""), 256))
 
     return read.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),

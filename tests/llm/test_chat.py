@@ -94,6 +94,14 @@ def test_a_long_conversation_is_split_without_changing_it(spark):
     assert rows_of(chat_digests(parts)) == [(1, len(turns), first, len(masked), second, len(listed) + 11 * len(turns))]
 
 
+def test_digests_do_not_depend_on_which_conversations_are_split(spark, cramped_spark):
+    spans = {1: range(3), 2: range(30), 3: range(8, 11), 4: range(-9, 2), None: range(6)}
+    turns = [(c, t, ["user", "assistant"][t % 2], prose(t, 3)) for c, span in spans.items() for t in span]
+    whole = chat_digests(format_chats(documents(spark, started(turns), EVENTS)))
+    split = chat_digests(format_chats(documents(cramped_spark, started(turns), EVENTS), turns_per_part=4))
+    assert as_dict(split) == as_dict(whole)
+
+
 def test_empty_log(spark):
     assert rows_of(chat_digests(format_chats(documents(spark, [], EVENTS)))) == []
 
