@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.errors import require_at_least
 from linkloom.functions.ids import uniform_draw
 from linkloom.operators.graph import LinkGraph
-from linkloom.plans.arcs import iterate
+from linkloom.plans.vectors import Named, Vectors
 
 # A node's vector counts with its degree to this power.
 _DEGREE_EXPONENT = -0.25
@@ -24,18 +27,35 @@ def node_embeddings(graph: LinkGraph, dimensions: int = 32, iterations: int = 4,
     require_at_least(1, dimensions=dimensions, iterations=iterations)
     axes = [f"x{index}" for index in range(dimensions)]
     noise = [(uniform_draw(seed, "node", F.lit(index)) - 0.5).alias(axis) for index, axis in enumerate(axes)]
-    start = graph.nodes.select("id", "degree", *noise)
-
-    def resized(vectors: DataFrame, length: Column) -> DataFrame:
-        squares = F.expr(" + ".join(f"{axis} * {axis}" for axis in axes))
-        vectors = vectors.withColumn("factor", length / F.sqrt(squares))
-        return vectors.selectExpr("id", *[f"{axis} * factor AS {axis}" for axis in axes])
-
-    with graph.arcs(with_loops=True, state_bytes=8 * dimensions) as arcs:
-
-        def smooth(vectors: DataFrame) -> DataFrame:
-            received = arcs.send(resized(vectors, F.pow(F.col("degree") + 1, _DEGREE_EXPONENT))).groupBy("id")
-            return received.agg((F.count("*") - 1).alias("degree"), *[F.sum(axis).alias(axis) for axis in axes])
-
-        smoothed = iterate(start, [smooth] * iterations)
-    return graph.with_names(resized(smoothed, F.lit(1.0)).select("id", F.array(*axes).alias("embedding")))
+    squares = F.expr(" + ".join(f"{axis} * {axis}" for axis in axes))
+    factor = F.pow(F.col("degree") + 1, _DEGREE_EXPONENT) / F.sqrt(squares)
+    start = graph.nodes.select(*graph.by, "node", "degree", *noise).withColumn("factor", factor)
+    start = start.withColumns({axis: F.col(axis) * F.col("factor") for axis in axes})
+
+    with graph.grid(with_loops=True, lanes=dimensions) as grid:
+
+        def smooth(exponent: float, vectors: DataFrame) -> DataFrame:
+            return grid.update(grid.multiply(vectors, "axis", ["degree"]), partial(_resized, dimensions, exponent))
+
+        steps = [*[partial(smooth, _DEGREE_EXPONENT)] * (iterations - 1), partial(smooth, 0.0)]
+        loaded = grid.load(start, "axis", *axes).union(grid.load(graph.nodes, "degree", "degree"))
+        smoothed = grid.iterate(loaded, steps, stride=1)
+    return grid.unload(smoothed, partial(_matrix, "axis", dimensions), "embedding array<double>")
+
+
+def _matrix(name: str, dimensions: int, vectors: Vectors) -> np.ndarray:
+    """One row for each slot."""
+    axes = np.empty((dimensions, vectors.length))
+    for axis in range(dimensions):
+        axes[axis] = vectors.dense(name, axis)
+    return axes.T
+
+
+def _resized(dimensions: int, exponent: float, vectors: Vectors) -> Named:
+    """What each node has received, at the length of its degree plus one to the `exponent`."""
+    slots, degrees = vectors.entries("degree")
+    sums = _matrix("received", dimensions, vectors)[: len(slots)]
+    factors = (degrees + 1.0) ** exponent / np.sqrt(np.einsum("ij,ij->i", sums, sums))
+    yield "degree", 0, (slots, degrees)
+    for axis in range(dimensions):
+        yield "axis", axis, (slots, sums[:, axis] * factors)
