@@ -5,31 +5,30 @@ that an end next to the node leaves all to the other. The few sources beside a n
 betweenness, and be either missed or vastly overrated (after Geisberger, Sanders and Schultes 2008). The estimate is
 unbiased, and exact if every node is a pivot.
 
-Most nodes are equally far from most pivots, so pivots search in teams that share their rows. A layer holds the nodes
-at one distance as (team, id, paths_0, paths_1, ...), with null for the members at another distance from that node.
-Searches in different components never meet, so all components use the same teams.
+A layer holds, for each pivot, a sparse vector of the nodes at one distance with their numbers of shortest paths. So a
+search crosses every arc once on the way out and once on the way back. Searches in different components never meet,
+so the nth pivots of all components share a lane.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from functools import partial
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.errors import InputError
 from linkloom.functions.numbers import ratio
 from linkloom.operators.components import connected_components
 from linkloom.operators.graph import LinkGraph
-from linkloom.plans.arcs import Arcs
+from linkloom.plans.grid import Grid
 from linkloom.plans.ranking import top_per_group
-from linkloom.plans.scratch import materialize, materialize_measured
+from linkloom.plans.scratch import materialize, short_lived_shuffles
 from linkloom.plans.small_tables import stack
-
-_TEAM_SIZE = 16
-_PATHS = [f"paths_{member}" for member in range(_TEAM_SIZE)]
+from linkloom.plans.vectors import Named, Tile, Vectors, add_up, sparse
 
 
 def pivots_for(error: float, confidence: float) -> int:
@@ -50,53 +49,78 @@ def betweenness(graph: LinkGraph, error: float = 0.125, confidence: float = 0.9,
     `path_share` is the `betweenness` over the number of pairs of other nodes in the whole graph.
     """
     pivots = pivots_for(error, confidence)
-    nodes = materialize(graph.nodes.join(connected_components(graph), "node"))
-    with graph.arcs(states=math.ceil(pivots / _TEAM_SIZE), state_bytes=16 * _TEAM_SIZE) as arcs:
-        credits = list(_credits(arcs, _layers(arcs, _pivot_layer(nodes, pivots, seed))))
-    totals = stack(nodes.select("id", F.lit(0.0).alias("credit")), *credits).groupBy("id").sum("credit")
-    estimate = F.col("sum(credit)") * F.greatest(F.col("component_size") / pivots, F.lit(1.0))
+    with short_lived_shuffles(graph.spark):
+        nodes = materialize(connected_components(graph))
+        chosen = materialize(top_per_group(nodes, ["component"], [F.xxhash64(F.lit(seed), "node"), "node"], pivots))
+    with graph.grid() as grid:
+        batches, credits = grid.batches_for(pivots), []
+        for batch in range(batches):
+            starts = chosen.where(F.col("position") % batches == batch).withColumn("paths", F.lit(1.0))
+            credits.append(_credits(grid, _layers(grid, grid.load(starts, "paths", "paths", lane="position"))))
+    totals = grid.unload(stack(*credits), lambda vectors: vectors.dense("credit"), "credit double", beside=["degree"])
+    estimate = F.col("credit") * F.greatest(F.col("component_size") / pivots, F.lit(1.0))
     share = ratio(estimate, F.lit((graph.node_count - 1) * (graph.node_count - 2) / 2))
-    return nodes.join(totals, "id").select("node", "degree", estimate.alias("betweenness"), share.alias("path_share"))
-
-
-def _per_member(*templates: str) -> list[Column]:
-    """SQL expressions once for each member of a team, whose number stands in for `#`."""
-    return [F.expr(template.replace("#", str(member))) for template in templates for member in range(_TEAM_SIZE)]
-
-
-def _pivot_layer(nodes: DataFrame, pivots: int, seed: int) -> DataFrame:
-    chosen = top_per_group(nodes, ["component"], [F.xxhash64(F.lit(seed), "node"), "node"], pivots)
-    own_path = _per_member(f"if((position - 1) % {_TEAM_SIZE} = #, 1D, NULL) AS paths_#")
-    return materialize(chosen.select(F.expr(f"(position - 1) div {_TEAM_SIZE} AS team"), "id", *own_path))
+    return nodes.join(totals, "node").select("node", "degree", estimate.alias("betweenness"), share.alias("path_share"))
 
 
-def _layers(arcs: Arcs, start: DataFrame) -> list[DataFrame]:
-    """Search outwards, counting shortest paths. Without directions, a node not in the last two layers is new."""
-    # A node that has been seen joins the sum with minus infinity, which no number of paths makes up for.
-    seen = _per_member("paths_# * double('-inf') AS paths_#")
-    counted = _per_member("if(nanvl(sum(paths_#), 0D) > 0, sum(paths_#), NULL) AS paths_#")
-    layers = [start]
+def _layers(grid: Grid, reached: DataFrame) -> list[DataFrame]:
+    """Search outwards, counting shortest paths, up to and including the first empty layer."""
+    layers = []
     while True:
-        offers = arcs.send(layers[-1]).select("team", "id", *_PATHS)
-        rows = stack(offers, *[layer.select("team", "id", *seen) for layer in layers[-2:]])
-        reached = rows.groupBy("team", "id").agg(*counted).dropna(how="all", subset=_PATHS)
-        layer, measured = materialize_measured(reached, count=F.count("*"))
-        if not measured["count"]:
+        layer = grid.state(reached)
+        count = layer.advance(reached, count=F.count("*"))["count"]
+        layers.append(layer.rows)
+        if not count:
             return layers
-        layers.append(layer)
-
-
-def _credits(arcs: Arcs, layers: list[DataFrame]) -> Iterator[DataFrame]:
-    """Walk back inwards (id, credit).
-
-    `onward` is what one path to a node is worth for all the nodes beyond it, and `next` for those right behind it.
-    """
-    returned = _per_member("coalesce(onward_#, 0) + 1 / paths_# AS onward_#", "1 / paths_# AS next_#")
-    summed = _per_member("sum(onward_#) AS onward_#", "sum(next_#) AS next_#")
-    beyond = layers[-1].select("*", *_per_member("0D AS onward_#"))
-    for distance in range(len(layers) - 2, 0, -1):
-        onward = arcs.send(beyond.select("team", "id", *returned)).groupBy("team", "id").agg(*summed)
-        halves = _per_member(f"coalesce(paths_# * (next_# + {int(distance > 1)} * onward_#), 0)")
-        credited = layers[distance].join(onward, ["team", "id"], "left").withColumn("credit", sum(halves) / 2)
-        beyond = materialize(credited.select("team", "id", "credit", *_per_member("paths_#", "onward_#")))
-        yield beyond.select("id", "credit")
+        # Without directions, a node that is not in the last two layers is new.
+        known = stack(layer.rows, *[grid.marks(seen, "seen") for seen in layers[-2:]])
+        reached = grid.update(grid.send(known, _outwards, ["paths"], ["seen"]), partial(_totals, ["paths"]))
+
+
+def _credits(grid: Grid, layers: list[DataFrame]) -> DataFrame:
+    """Walk back inwards, and return the vector of each node's `credit` from all lanes."""
+
+    def step_to(distance: int, beyond: DataFrame) -> DataFrame:
+        known = stack(beyond, layers[distance + 1], layers[distance].withColumn("name", F.lit("nearer")))
+        sent = grid.send(known, partial(_inwards, distance), ["paths", "onward"], ["nearer"], kept=["credit"])
+        return grid.update(sent, partial(_totals, ["onward", "credit"]))
+
+    steps = [partial(step_to, distance) for distance in range(len(layers) - 3, 0, -1)]
+    return grid.iterate(layers[-1], steps, stride=1).where(F.col("name") == "credit")
+
+
+def _outwards(tile: Tile, senders: Vectors, receivers: Vectors) -> Named:
+    for lane in senders.lanes("paths"):
+        slots, paths = senders.entries("paths", lane)
+        origins, targets = _arcs_into(tile, slots, ~receivers.mask("seen", lane))
+        yield "paths", lane, add_up(targets, paths[origins], tile.length)
+
+
+def _inwards(distance: int, tile: Tile, senders: Vectors, receivers: Vectors) -> Named:
+    """`onward` is what one path to a node is worth for all the nodes beyond it, and `own` for the node itself."""
+    credit = np.zeros(tile.length)
+    for lane in senders.lanes("paths"):
+        (slots, paths), (passing, onward) = senders.entries("paths", lane), senders.entries("onward", lane)
+        own = 1 / paths
+        worth = own.copy()
+        worth[np.searchsorted(slots, passing)] += onward
+        nearer, counts = receivers.entries("nearer", lane)
+        wanted, paths_to = np.zeros(tile.length, bool), np.empty(tile.length)
+        wanted[nearer], paths_to[nearer] = True, counts
+        origins, targets = _arcs_into(tile, slots, wanted)
+        halves = (own + worth if distance > 1 else own) / 2
+        np.add.at(credit, targets, paths_to[targets] * halves[origins])
+        yield "onward", lane, add_up(targets, worth[origins], tile.length)
+    yield "credit", 0, sparse(credit)
+
+
+def _arcs_into(tile: Tile, senders: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The senders' arcs to wanted receivers, each as the index of its sender and the slot of its receiver."""
+    arcs, origins = tile.arcs_of(senders)
+    targets = tile.targets[arcs]
+    taken = np.flatnonzero(wanted[targets])
+    return origins[taken], targets[taken]
+
+
+def _totals(names: list[str], vectors: Vectors) -> Named:
+    return ((name, lane, vectors.summed(name, lane)) for name in names for lane in vectors.lanes(name))
