@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import itertools
-
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.errors import require_at_least
@@ -13,83 +12,59 @@ from linkloom.functions.numbers import or_zero
 from linkloom.functions.rows import both_ends
 from linkloom.operators.graph import LinkGraph
 from linkloom.operators.triangles import triangle_sides, triangles
-from linkloom.plans.arcs import STATE_ROW_BYTES, Arcs, Step
+from linkloom.plans.arcs import STATE_ROW_BYTES, STEPS_PER_CHECKPOINT, Arcs, Step, chain
 from linkloom.plans.frontier import Hop, settle
 from linkloom.plans.hot_keys import HotKeys
 from linkloom.plans.scratch import materialize, materialize_measured
-
-_BASE = 16
-_DIGITS = range(1, _BASE)
+from linkloom.plans.vectors import Named, Tile, Vectors, runs, sparse
 
 
 def core_numbers(graph: LinkGraph) -> DataFrame:
     """The largest k for which each node lies in the k-core (node, degree, core_number).
 
-    The numbers are found digit by digit in base 16, so that a node needs only 15 counters however deep the cores
-    are. Every node starts from an upper bound and lowers it while too few neighbours reach it (after Montresor,
-    De Pellegrini and Miorandi 2013). Only nodes that have just been lowered tell their neighbours.
+    Every node starts from its degree as an upper bound and lowers it while too few neighbours reach it (after
+    Montresor, De Pellegrini and Miorandi 2013). A round moves a few bytes per node, and nothing per link.
     """
-    no_floor, at_limit = F.lit(0).cast("long"), F.col("floor") == _DIGITS[-1]
-    # One digit settles most nodes. Those that reach its limit start again, among themselves, with more digits.
-    capped = _with_next_digit(graph, graph.nodes.withColumn("floor", no_floor), place=1)
-    deep = capped.where(at_limit).withColumn("floor", no_floor)
-    # A k-core takes more than k nodes of degree k or more, which rules out the higher digits.
-    places = [_BASE**power for power in range(7, -1, -1)]
-    possible = deep.agg(*[F.count_if(F.col("degree") >= place) > place for place in places]).first()
-    for place in itertools.compress(places, possible):
-        deep = _with_next_digit(graph, deep, place)
-    nodes = capped.where(~at_limit).unionByName(deep)
-    return nodes.select("node", "degree", F.col("floor").cast("int").alias("core_number"))
-
-
-def _with_next_digit(graph: LinkGraph, nodes: DataFrame, place: int) -> DataFrame:
-    """Add the digit worth `place` to each node's `floor`, which holds the higher digits of its core number.
-
-    A neighbour with a higher floor supports every digit and one with a lower floor none, so only the links between
-    equal floors take part in the loop.
-    """
-    contenders = nodes.where(F.col("degree") >= place)
-    sides = graph.at_ends(graph.links, "id", "floor", table=contenders).select(
-        both_ends(src=("u_id", "v_id"), dst=("v_id", "u_id"), theirs=("u_floor", "v_floor"), own=("v_floor", "u_floor"))
-    )
-    links = materialize(sides.where("theirs >= own"))
-    higher = links.where("theirs > own").groupBy(F.col("dst").alias("id")).count()
-    start = contenders.join(higher, "id", "left").select(
-        "id",
-        F.expr(f"int(least((degree - floor) div {place}, {_DIGITS[-1]}))").alias("digit"),
-        F.lit(0).alias("told"),
-        *[F.expr(f"coalesce(count, 0) - floor - {digit * place}").alias(f"spare_{digit}") for digit in _DIGITS],
-    )
-    equal = links.where("theirs = own").select("src", "dst")
-    with Arcs(equal, graph.hub_ids, 2 * graph.link_count, graph.state_size(state_bytes=8 * _BASE)) as arcs:
-        digits = settle(arcs, materialize(start), ["id"], _lowering_hop(arcs), _has_news())
-    raised = nodes.join(digits.select("id", "digit"), "id", "left")
-    return materialize(raised.withColumn("floor", F.col("floor") + place * or_zero("digit")).drop("digit"))
-
-
-def _has_news() -> Column:
-    return F.col("digit") != F.col("told")
-
-
-def _lowering_hop(arcs: Arcs) -> Hop:
-    """Nodes tell how their digit differs from the one they last `told`, and take the highest that is supported.
-
-    `spare_<d>` is the number of neighbours that support digit d, less the number that it takes.
-    """
-    counters = [
-        F.expr(f"sum(if(stays, spare_{digit}, int(digit >= {digit}) - int(told >= {digit}))) AS spare_{digit}")
-        for digit in _DIGITS
-    ]
-    told = F.max(F.when(F.col("stays"), F.col("digit"))).alias("told")
-    recalled = [f"spare_{digit} + if(told IS NULL, settled.spare_{digit}, 0) AS spare_{digit}" for digit in _DIGITS]
-    supported = " + ".join(f"int(spare_{digit} >= 0)" for digit in _DIGITS)
-
-    def hop(recent: DataFrame, recall: Step) -> DataFrame:
-        heard = recall(arcs.send_and_keep(recent, _has_news()).groupBy("id").agg(told, *counters))
-        whole = heard.selectExpr("id", "coalesce(told, settled.digit) AS told", *recalled)
-        return whole.selectExpr("*", f"least(told, {supported}) AS digit")
-
-    return hop
+    own = ["bound", "fell"]
+    with graph.grid() as grid:
+
+        def lower(bounds: DataFrame) -> DataFrame:
+            return grid.update(grid.send(bounds, _neighbour_bounds, ["bound"], own, kept=own), _lowered)
+
+        state = grid.state(grid.load(graph.nodes, "bound", "degree").union(grid.ones("fell")))
+        falling = F.count_if(F.col("name") == "fell")
+        while state.advance(chain(state.rows, [lower] * STEPS_PER_CHECKPOINT), falling=falling)["falling"]:
+            pass
+    numbers = grid.unload(state.rows, _bounds, "core_number int", beside=["degree"])
+    return numbers.select("node", "degree", "core_number")
+
+
+def _bounds(vectors: Vectors) -> np.ndarray:
+    return vectors.dense("bound").astype(np.int32)
+
+
+def _neighbour_bounds(tile: Tile, senders: Vectors, receivers: Vectors) -> Named:
+    """Count the neighbours that reach a node's bound and, if that has just fallen, those at each lower bound."""
+    theirs = np.repeat(_bounds(senders), tile.fanout)
+    supports = theirs >= _bounds(receivers)[tile.targets]
+    yield "support", 0, sparse(np.bincount(tile.targets, supports))
+    asked = np.flatnonzero(~supports & receivers.mask("fell")[tile.targets])
+    keys, counts = np.unique(theirs[asked].astype(np.int64) * tile.length + tile.targets[asked], return_counts=True)
+    bounds, slots = np.divmod(keys, tile.length)
+    for run in runs(bounds):
+        yield "lower", int(bounds[run.start]), (slots[run], counts[run])
+
+
+def _lowered(vectors: Vectors) -> Named:
+    """A node that lacks support steps down by one or, if it was falling already, to the highest supported bound."""
+    bounds, support = vectors.dense("bound"), vectors.dense("support")
+    supported = np.minimum(bounds, support)
+    for bound in sorted(map(int, vectors.lanes("lower")), reverse=True):
+        slots, counts = vectors.summed("lower", bound)
+        support[slots] += counts
+        supported[slots] = np.maximum(supported[slots], np.minimum(bound, support[slots]))
+    lowered = np.where(vectors.mask("fell"), supported, np.maximum(supported, bounds - 1))
+    return [("bound", 0, sparse(lowered)), ("fell", 0, sparse(bounds - lowered))]
 
 
 def truss(graph: LinkGraph, least_support: int = 3) -> DataFrame:
