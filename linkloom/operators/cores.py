@@ -9,15 +9,20 @@ from pyspark.sql import functions as F
 from linkloom.errors import require_at_least
 from linkloom.functions.ids import link_ends
 from linkloom.functions.numbers import or_zero
-from linkloom.functions.rows import both_ends
 from linkloom.operators.graph import LinkGraph
-from linkloom.operators.triangles import triangle_sides, triangles
-from linkloom.plans.arcs import STATE_ROW_BYTES, STEPS_PER_CHECKPOINT, Arcs, Step, chain
-from linkloom.plans.frontier import Hop, settle
+from linkloom.operators.triangles import sorted_corners, triangle_sides, triangles
+from linkloom.plans.arcs import STEPS_PER_CHECKPOINT, chain
 from linkloom.plans.hot_keys import HotKeys
-from linkloom.plans.scratch import materialize, materialize_measured
+from linkloom.plans.scratch import LoopState
 from linkloom.plans.vectors import Named, Tile, Vectors, runs, sparse
 
+# Failing links are broadcast while they lie in at most this many triangles together.
+MOST_BROADCAST_TRIANGLES = 500_000
+
+# Counting all triangles anew pays while the failing links lie in more than this share, and this number, of them.
+_RECOUNT_SHARE = 0.01
+LEAST_RECOUNT_TRIANGLES = 1_000
+
 
 def core_numbers(graph: LinkGraph) -> DataFrame:
     """The largest k for which each node lies in the k-core (node, degree, core_number).
@@ -70,37 +75,52 @@ def _lowered(vectors: Vectors) -> Named:
 def truss(graph: LinkGraph, least_support: int = 3) -> DataFrame:
     """The largest set of links (u, v, support) in which each lies in at least `least_support` triangles.
 
-    Triangles are found and counted per link once. They then form a graph with their sides, links on the even ids and
-    triangles on the odd ones, in which a failing link breaks its triangles and a broken triangle weakens its sides.
+    Triangles are found once. Each round counts them per link and drops those with a failing side, so the table
+    shrinks. Once few links fail, their cascade is followed to its end without shuffling the triangles.
     """
     require_at_least(1, least_support=least_support)
-    found = materialize(triangles(graph).withColumn("triangle", 2 * F.monotonically_increasing_id() + 1))
-    sides = found.select("triangle", triangle_sides())
-    links, measured = materialize_measured(
-        sides.groupBy("u", "v").count().withColumn("id", 2 * F.monotonically_increasing_id()),
-        largest=or_zero(F.max("count")),
-        sides=or_zero(F.sum("count")),
-    )
-    busy, busy_ids = (HotKeys.from_counts(links, key, "count", measured["largest"]) for key in (["u", "v"], ["id"]))
-    both_ways = both_ends(src=("id", "triangle"), dst=("triangle", "id"))
-    incidences = busy.join(sides, links, ["u", "v"], ["triangle"]).select(both_ways)
-    start = links.select("id", (F.col("count") - least_support).alias("spare"))
-    with Arcs(incidences, busy_ids, 2 * measured["sides"], measured["sides"] * 2 * STATE_ROW_BYTES) as arcs:
-        spares = settle(arcs, start.withColumn("fails", F.col("spare") < 0), ["id"], _peeling_hop(arcs), F.col("fails"))
-    left = links.join(spares.where(F.col("spare") >= 0), "id")
-    named = graph.hub_ids.join_ends(left, graph.nodes.select("id", "node"), ("u", "v"))
-    return named.select(*link_ends("u_node", "v_node"), (F.col("spare") + least_support).alias("support"))
-
-
-def _peeling_hop(arcs: Arcs) -> Hop:
-    """Whatever has just failed takes one from its neighbours' `spare`. A whole triangle has none, and no row."""
-    own = F.max(F.when(F.col("stays"), F.col("spare"))).alias("own")
-    before = F.coalesce("own", "settled.spare", F.lit(0))
-    spare = before - F.col("lost")
-
-    def hop(recent: DataFrame, recall: Step) -> DataFrame:
-        heard = arcs.send_and_keep(recent, F.col("fails")).groupBy("id")
-        heard = recall(heard.agg(own, F.count_if(~F.col("stays")).alias("lost")))
-        return heard.select("id", spare.alias("spare"), ((before >= 0) & (spare < 0)).alias("fails"))
-
-    return hop
+    found = triangles(graph).select(sorted_corners("x", "y", "z")).toDF("x", "y", "z")
+    whole, links, fails = LoopState(found), LoopState(_supports(found)), F.col("support") < least_support
+    whole.advance(found)
+    while True:
+        measured = links.advance(
+            _supports(whole.rows),
+            sides=F.sum("support"),
+            largest=F.max("support"),
+            broken=or_zero(F.sum(F.when(fails, F.col("support")))),
+        )
+        failed, broken = links.rows.where(fails), measured["broken"]
+        if not broken:
+            break
+        if broken <= max(_RECOUNT_SHARE * measured["sides"] / 3, LEAST_RECOUNT_TRIANGLES):
+            failed, broken = _cascade(whole.rows, links.rows, least_support, broken)
+        if broken <= MOST_BROADCAST_TRIANGLES:
+            failed, busy = F.broadcast(failed), HotKeys()
+        else:
+            busy = HotKeys.from_counts(links.rows, ["u", "v"], "support", measured["largest"])
+        left = whole.rows
+        for *side, opposite in ("xyz", "xzy", "yzx"):
+            left = busy.join(left, failed.select("u", "v").toDF(*side), side, [opposite], "anti")
+        whole.advance(left)
+    named = graph.hub_ids.join_ends(links.rows, graph.nodes.select("id", "node"), ("u", "v"))
+    return named.select(*link_ends("u_node", "v_node"), "support")
+
+
+def _supports(found: DataFrame, name: str = "support") -> DataFrame:
+    """How many of the triangles each link (u, v) lies in."""
+    return found.select(triangle_sides()).groupBy("u", "v").agg(F.count("*").alias(name))
+
+
+def _cascade(whole: DataFrame, links: DataFrame, least_support: int, broken: int) -> tuple[DataFrame, int]:
+    """The failing links with those that they bring down in turn, and the sum of their supports, at first `broken`.
+
+    Triangles and links are only scanned. If the cascade outgrows a broadcast, the rest is left to the next round.
+    """
+    failed, before = LoopState(links.where(F.col("support") < least_support)), 0
+    sides = whole.select("x", "y", "z", triangle_sides())
+    while before < broken <= MOST_BROADCAST_TRIANGLES:
+        hit = sides.join(F.broadcast(failed.rows), ["u", "v"], "semi").select("x", "y", "z").distinct()
+        weakened = links.join(F.broadcast(_supports(hit, "lost")), ["u", "v"])
+        fallen = weakened.where(F.col("support") - F.col("lost") < least_support).drop("lost")
+        before, broken = broken, failed.advance(fallen, broken=F.sum("support"))["broken"]
+    return failed.rows, broken
