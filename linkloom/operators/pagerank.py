@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from linkloom.errors import InputError, require_at_least, require_fraction
 from linkloom.functions.numbers import ratio, significance_key
-from linkloom.operators.graph import Digraph
+from linkloom.operators import rank_groups
+from linkloom.operators.graph import Digraph, worth_packing
 from linkloom.plans.arcs import Arcs, Step, iterate
-from linkloom.plans.hot_keys import with_group_totals
+from linkloom.plans.hot_keys import hash_among, with_group_totals
 from linkloom.plans.ranking import top_per_group
 from linkloom.plans.small_tables import stack
 
@@ -54,6 +55,8 @@ def pagerank(
     start: DataFrame | None = None,
 ) -> DataFrame:
     """The rank of every node (*by, node, rank). Nodes named in `start` (*by, node, rank) begin there."""
+    if start is None and _ranks_by_group(graph):
+        return _as_ranks(graph, _group_influences(graph, iterations, damping))
     nodes = _sized_nodes(graph)
     if start is not None:
         known = nodes.join(start.select(*graph.by, "node", "rank"), [*graph.by, "node"], "left")
@@ -63,7 +66,10 @@ def pagerank(
 
 def influence(graph: Digraph, iterations: int = DEFAULT_ITERATIONS, damping: float = DEFAULT_DAMPING) -> DataFrame:
     """Rank times the number of nodes (*by, node, influence), which compares across graphs of unequal size."""
-    ranked = with_influences(graph.nodes, graph, {"influence": Rule(damping)}, iterations)
+    if _ranks_by_group(graph):
+        ranked = _group_influences(graph, iterations, damping)
+    else:
+        ranked = with_influences(graph.nodes, graph, {"influence": Rule(damping)}, iterations)
     return ranked.select(*graph.by, "node", "influence")
 
 
@@ -139,6 +145,22 @@ def restarting_step(arcs: Arcs, restart: DataFrame, damping: float, by: Sequence
     return lambda state: stack(restart, arcs.send(state).select(*by, "id", flow)).groupBy(*by, "id").agg(*summed)
 
 
+def _ranks_by_group(graph: Digraph) -> bool:
+    return bool(graph.by) and not graph.has_node_list and worth_packing(graph.pair_count)
+
+
+def _group_influences(graph: Digraph, iterations: int, damping: float) -> DataFrame:
+    """(*by, node, influence, size). Each graph that fits a task is ranked there, and the others across the cluster."""
+    check_parameters(iterations, damping)
+    large = rank_groups.oversized(graph)
+    ranked = rank_groups.influences(graph.pairs.where(~hash_among(graph.by, large)), graph.by, iterations, damping)
+    if not large:
+        return ranked
+    rest = Digraph(graph.pairs.where(hash_among(graph.by, large)), graph.by, graph.weights)
+    spread = with_influences(_sized_nodes(rest), rest, {"influence": Rule(damping)}, iterations)
+    return ranked.union(spread.select(ranked.columns))
+
+
 def _sized_nodes(graph: Digraph) -> DataFrame:
     """The nodes with the `size` of the graph that each belongs to."""
     nodes = graph.nodes.select(*graph.by, "node", "id")
