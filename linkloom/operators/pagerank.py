@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from linkloom.errors import InputError, require_at_least, require_fraction
 from linkloom.functions.numbers import ratio, significance_key
-from linkloom.operators import rank_groups
+from linkloom.operators import rank_grid, rank_groups
 from linkloom.operators.graph import Digraph, worth_packing
 from linkloom.plans.arcs import Arcs, Step, iterate
 from linkloom.plans.hot_keys import hash_among, with_group_totals
@@ -57,17 +57,18 @@ def pagerank(
     """The rank of every node (*by, node, rank). Nodes named in `start` (*by, node, rank) begin there."""
     if start is None and _ranks_by_group(graph):
         return _as_ranks(graph, _group_influences(graph, iterations, damping))
-    nodes = _sized_nodes(graph)
     if start is not None:
-        known = nodes.join(start.select(*graph.by, "node", "rank"), [*graph.by, "node"], "left")
-        start = known.select("id", F.coalesce(F.col("rank") * F.col("size"), F.lit(1.0)).alias("influence"))
-    return _as_ranks(graph, with_influences(nodes, graph, {"influence": Rule(damping)}, iterations, start))
+        known = _sized_nodes(graph).join(start.select(*graph.by, "node", "rank"), [*graph.by, "node"], "left")
+        start = known.withColumn("influence", F.coalesce(F.col("rank") * F.col("size"), F.lit(1.0)))
+    return _as_ranks(graph, _spread_influences(graph, iterations, damping, start))
 
 
 def influence(graph: Digraph, iterations: int = DEFAULT_ITERATIONS, damping: float = DEFAULT_DAMPING) -> DataFrame:
     """Rank times the number of nodes (*by, node, influence), which compares across graphs of unequal size."""
     if _ranks_by_group(graph):
         ranked = _group_influences(graph, iterations, damping)
+    elif worth_packing(graph.pair_count):
+        ranked = _spread_influences(graph, iterations, damping)
     else:
         ranked = with_influences(graph.nodes, graph, {"influence": Rule(damping)}, iterations)
     return ranked.select(*graph.by, "node", "influence")
@@ -157,8 +158,16 @@ def _group_influences(graph: Digraph, iterations: int, damping: float) -> DataFr
     if not large:
         return ranked
     rest = Digraph(graph.pairs.where(hash_among(graph.by, large)), graph.by, graph.weights)
-    spread = with_influences(_sized_nodes(rest), rest, {"influence": Rule(damping)}, iterations)
-    return ranked.union(spread.select(ranked.columns))
+    return ranked.union(_spread_influences(rest, iterations, damping).select(ranked.columns))
+
+
+def _spread_influences(graph: Digraph, iterations: int, damping: float, start: DataFrame | None = None) -> DataFrame:
+    """(*by, node, influence, size) from a loop across the cluster. `start` is (node, id, influence)."""
+    check_parameters(iterations, damping)
+    if not graph.by and worth_packing(graph.pair_count):
+        return rank_grid.influences(graph, iterations, damping, start).withColumn("size", F.lit(graph.node_count))
+    state = None if start is None else start.select("id", "influence")
+    return with_influences(_sized_nodes(graph), graph, {"influence": Rule(damping)}, iterations, state)
 
 
 def _sized_nodes(graph: Digraph) -> DataFrame:
