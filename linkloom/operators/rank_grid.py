@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from linkloom.operators.graph import Digraph
-from linkloom.plans.arcs import Step
+from linkloom.plans.arcs import STEPS_PER_CHECKPOINT, Step, chain
 from linkloom.plans.grid import Grid
-from linkloom.plans.vectors import Named, Vectors
+from linkloom.plans.vectors import Named, Vectors, scalar
 
 
 def influences(graph: Digraph, iterations: int, damping: float, start: DataFrame | None = None) -> DataFrame:
@@ -17,6 +18,41 @@ def influences(graph: Digraph, iterations: int, damping: float, start: DataFrame
         return _by_node(grid, grid.iterate(first, [_step(grid, 1.0 - damping, damping)] * iterations))
 
 
+def settled_ranks(graph: Digraph, damping: float, error: float, max_iterations: int) -> DataFrame | None:
+    """Ranks that sum to 1, once no gain exceeds the share `error` of the node's first; None if that takes too long."""
+
+    def damped(vectors: Vectors) -> Named:
+        slots, received = vectors.summed("received")
+        yield "gain", 0, (slots, damping * received)
+
+    def grown(vectors: Vectors) -> Named:
+        slots, first_gains = vectors.entries("first_gain")
+        gains = vectors.dense("gain")[slots]
+        yield "gain", 0, vectors.entries("gain")
+        yield "influence", 0, (slots, vectors.dense("influence")[slots] + gains)
+        yield "error", 0, scalar((gains / first_gains).max())
+
+    with graph.grid() as grid:
+        first = grid.iterate(grid.ones("influence"), [_step(grid, 1.0, damping)] * (STEPS_PER_CHECKPOINT - 1))
+        state = grid.state(first.union(first.withColumn("name", F.lit("gain"))))
+        steps = [lambda gains: grid.update(grid.multiply(gains, "gain"), damped)] * STEPS_PER_CHECKPOINT
+        for _ in range(STEPS_PER_CHECKPOINT, max_iterations, STEPS_PER_CHECKPOINT):
+            known = state.rows.where("name = 'influence'").union(first.withColumn("name", F.lit("first_gain")))
+            measured = state.advance(
+                grid.update(chain(state.rows, steps).union(known), grown),
+                error=F.max(_total_of("error")),
+                mass=F.sum(_total_of("influence")),
+            )
+            if (measured["error"] or 0.0) <= error:
+                rank = (F.col("influence") / measured["mass"]).alias("rank")
+                return _by_node(grid, state.rows).select(*graph.by, "node", rank)
+    return None
+
+
+def _total_of(name: str) -> Column:
+    return F.when(F.col("name") == name, F.col("total"))
+
+
 def _step(grid: Grid, restart: float, damping: float) -> Step:
     """The iteration in which every node gets `restart` plus what flows in."""
 

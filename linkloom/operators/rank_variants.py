@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from linkloom.errors import NotConvergedError, require_at_least
 from linkloom.functions.numbers import or_zero
-from linkloom.operators.graph import Digraph
+from linkloom.operators import rank_grid
+from linkloom.operators.graph import Digraph, worth_packing
 from linkloom.operators.pagerank import (
     DEFAULT_DAMPING,
     DEFAULT_ITERATIONS,
@@ -33,6 +34,14 @@ def converged_pagerank(
     e times the solution, node by node. That is a proof of the error, which a small total change is not.
     """
     check_parameters(max_iterations, damping)
+    settle = rank_grid.settled_ranks if worth_packing(graph.pair_count) else _settled_ranks
+    if (ranks := settle(graph, damping, tolerance / (1.0 + tolerance), max_iterations)) is None:
+        raise NotConvergedError(f"the ranks did not settle to within {tolerance} in {max_iterations} iterations")
+    return ranks
+
+
+def _settled_ranks(graph: Digraph, damping: float, error: float, max_iterations: int) -> DataFrame | None:
+    """The ranks once no gain exceeds the share `error` of the node's first, or None if that takes too long."""
     restart = uniform(graph, influence=1.0)
     with graph.arcs(share()) as arcs:
         first = iterate(restart, [restarting_step(arcs, restart, damping)] * (STEPS_PER_CHECKPOINT - 1))
@@ -46,9 +55,9 @@ def converged_pagerank(
                 error=or_zero(F.max(F.col("gain") / F.col("first_gain"))),
                 total=F.sum("mass"),
             )
-            if measured["error"] <= tolerance / (1.0 + tolerance):
+            if measured["error"] <= error:
                 return graph.with_names(state.rows.select("id", (F.col("mass") / measured["total"]).alias("rank")))
-    raise NotConvergedError(f"the ranks did not settle to within {tolerance} in {max_iterations} iterations")
+    return None
 
 
 def personalized_pagerank(

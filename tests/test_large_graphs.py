@@ -10,7 +10,8 @@ import pytest
 from linkloom.operators.temporal import daily_ranks
 from linkloom.plans.arcs import Arcs
 from linkloom.queries.catalog import all_queries
-from tests import brute_force
+from tests import brute_force, expectations
+from tests.brute_force import LocalGraph
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, table
 
 WITH_SQL = [
@@ -42,3 +43,8 @@ def test_a_day_too_large_for_a_task_is_ranked_across_the_cluster(spark, packed,
     edges = table(spark, [(*pair, day) for day in days for pair in days[day]], "src string, dst string, day date")
     ranks = {day: brute_force.pagerank_steps(pairs, "".join(pairs), 2)[-1] for day, pairs in days.items()}
     assert_same_rows(rows_of(daily_ranks(edges, 2)), [(day, *ranked) for day in days for ranked in ranks[day].items()])
+
+
+def test_converged_ranks_need_no_row_per_message(spark, odd_folder, no_row_loop):
+    rows = rows_of(all_queries()["pagerank_converged"](spark, odd_folder))
+    expectations.pagerank_converged(rows, LocalGraph.read(odd_folder))
