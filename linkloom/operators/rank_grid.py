@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.graph import Digraph
 from linkloom.plans.arcs import STEPS_PER_CHECKPOINT, Step, chain
 from linkloom.plans.grid import Grid
-from linkloom.plans.vectors import Named, Vectors, scalar
+from linkloom.plans.small_tables import stack
+from linkloom.plans.vectors import Named, Vectors, add_up, scalar
 
 
 def influences(graph: Digraph, iterations: int, damping: float, start: DataFrame | None = None) -> DataFrame:
@@ -49,6 +51,28 @@ def settled_ranks(graph: Digraph, damping: float, error: float, max_iterations:
     return None
 
 
+def personalized_ranks(graph: Digraph, members: DataFrame, lists: int, iterations: int, damping: float) -> DataFrame:
+    """The positive ranks (list_name, node, rank) that restart at `members` (list_name, node, influence)."""
+
+    def restarted(vectors: Vectors) -> Named:
+        for lane in {*vectors.lanes("received"), *vectors.lanes("influence")}:
+            (reached, flow), (own, shares) = vectors.entries("received", lane), vectors.entries("influence", lane)
+            amounts = np.concatenate([damping * flow, (1.0 - damping) * shares])
+            yield "influence", lane, add_up(np.concatenate([reached, own]), amounts, vectors.length)
+
+    def ranked(chosen: DataFrame) -> DataFrame:
+        start = grid.state(grid.load(chosen, "influence", "influence", lane="list_name"))
+        start.advance(start.rows)
+        steps = [lambda state: grid.update(grid.multiply(state, "influence").union(start.rows), restarted)] * iterations
+        return grid.iterate(start.rows, steps)
+
+    with graph.grid() as grid:
+        batches = grid.batches_for(lists)
+        final = [ranked(members.where(f"pmod(xxhash64(list_name), {batches}) = {batch}")) for batch in range(batches)]
+    reached = grid.entries(stack(*final), "influence").where("value > 0")
+    return reached.selectExpr("string(lane) AS list_name", "node", "value AS rank")
+
+
 def _total_of(name: str) -> Column:
     return F.when(F.col("name") == name, F.col("total"))
 

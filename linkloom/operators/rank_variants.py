@@ -70,6 +70,9 @@ def personalized_pagerank(
     """
     check_parameters(iterations, damping)
     start, list_count = _member_shares(graph, watchlists)
+    if worth_packing(graph.pair_count):
+        members = materialize(graph.with_names(start))
+        return rank_grid.personalized_ranks(graph, members, list_count, iterations, damping)
     restart = start.withColumn("influence", (1.0 - damping) * F.col("influence"))
     with graph.arcs(share(), states=list_count) as arcs:
         final = iterate(start, [restarting_step(arcs, restart, damping, ["list_name"])] * iterations)

@@ -17,6 +17,7 @@ from tests.support import assert_matches_sql, assert_same_rows, rows_of, table
 WITH_SQL = [
     "daily_rank_change",
     "pagerank_warm_start",
+    "personalized_pagerank",
 ]
 
 
