@@ -6,13 +6,16 @@ import inspect
 from datetime import date
 
 import pytest
+from pytest import approx
 
+from linkloom.operators.graph import Digraph
+from linkloom.operators.rank_runs import traced_pagerank
 from linkloom.operators.temporal import daily_ranks
 from linkloom.plans.arcs import Arcs
 from linkloom.queries.catalog import all_queries
 from tests import brute_force, expectations
 from tests.brute_force import LocalGraph
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, table
+from tests.support import as_dict, assert_matches_sql, assert_same_rows, edge_table, rows_of, table
 
 WITH_SQL = [
     "daily_rank_change",
@@ -49,3 +52,11 @@ def test_a_day_too_large_for_a_task_is_ranked_across_the_cluster(spark, packed,
 def test_converged_ranks_need_no_row_per_message(spark, odd_folder, no_row_loop):
     rows = rows_of(all_queries()["pagerank_converged"](spark, odd_folder))
     expectations.pagerank_converged(rows, LocalGraph.read(odd_folder))
+
+
+def test_a_traced_run_with_a_node_list_needs_no_row_per_message(spark, no_row_loop):
+    pairs = "ab ab bc ca cd ax xb".split()
+    run = traced_pagerank(Digraph(edge_table(spark, pairs), node_list=table(spark, "abcdi", "node string")), 3, 0.6)
+    steps = brute_force.pagerank_steps(pairs, "abcdi", 3, 0.6)
+    assert as_dict(run.ranks) == approx(steps[-1])
+    assert [row[1] for row in rows_of(run.convergence)] == approx(brute_force.l1_deltas(steps))
