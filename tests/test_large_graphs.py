@@ -21,6 +21,7 @@ WITH_SQL = [
     "daily_rank_change",
     "pagerank_warm_start",
     "personalized_pagerank",
+    "label_propagation_communities",
 ]
 
 
