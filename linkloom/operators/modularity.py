@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +16,14 @@ from linkloom.functions.ids import uniform_draw
 from linkloom.functions.numbers import or_zero, ratio
 from linkloom.functions.rows import both_ends
 from linkloom.operators.components import named_groups
-from linkloom.operators.graph import LinkGraph
-from linkloom.plans.arcs import STATE_ROW_BYTES, Arcs
+from linkloom.operators.graph import LinkGraph, worth_packing
+from linkloom.plans.arcs import STATE_ROW_BYTES, Arcs, Step
+from linkloom.plans.grid import Grid
 from linkloom.plans.hot_keys import HotKeys, with_group_totals
 from linkloom.plans.scratch import LoopState, materialize, materialize_measured
 from linkloom.plans.small_tables import stack
+from linkloom.plans.vectors import Vectors
+from linkloom.plans.votes import cast_votes, count_votes, highest
 
 # The share of the nodes that may move in one sweep. If all moved at once, neighbours would keep swapping places.
 # When a sweep gains too little, the next share is tried, in case the moves were getting in each other's way.
@@ -83,18 +90,16 @@ class _Condensed:
 
     def regroup(self, least_gain: float) -> DataFrame:
         """Let nodes move to the neighbouring group that raises the modularity most (id, group)."""
-        between = self._arcs.where(F.col("src") != F.col("dst")).select("src", "dst", "weight")
-        strengths = self._nodes.select(F.col("id").alias("dst"), "strength")
         state = LoopState(self._nodes.select("id", "strength", "seed", F.col("id").alias("group")))
-        rows = self._hubs.join(between, strengths, ["dst"], ["src"])
         chances, reached = list(_MOVE_CHANCES), -1.0
-        with Arcs(rows, self._hubs, self._arc_count, self._node_count * (STATE_ROW_BYTES + 16)) as arcs:
+        with self._sweeps() as best_groups:
             while chances:
                 may_move = uniform_draw(state.generation, "seed") < chances[0]
                 group = F.when(may_move, F.col("best.group")).otherwise(F.col("own.group")).alias("group")
                 promise = (F.col("best.worth") - F.col("own.worth")).alias("promise")
+                nodes = with_group_totals(state.rows, ["group"], ["id"], self._node_count, volume=F.sum("strength"))
                 measured = state.advance(
-                    self._best_groups(arcs, state.rows).select("id", "strength", "seed", group, "own.worth", promise),
+                    best_groups(nodes).select("id", "strength", "seed", group, "own.worth", promise),
                     # Up to a constant, this is the modularity from which the sweep has started.
                     modularity=ratio(F.sum("worth"), self._total),
                     promised=ratio(2 * F.sum("promise"), self._total),
@@ -113,12 +118,33 @@ class _Condensed:
         merged = merged.agg(F.xxhash64(F.min("seed")).alias("seed"), F.sum("weight").alias("weight"))
         return _Condensed(merged, self._link_count)
 
+    @contextmanager
+    def _sweeps(self) -> Iterator[Step]:
+        """Cache the arcs between different nodes, and give the step that finds `_best_groups` over them."""
+        between = self._arcs.where(F.col("src") != F.col("dst")).select("src", "dst", "weight")
+        if worth_packing(self._arc_count):
+            with Grid(self._nodes.withColumnRenamed("id", "node"), between, self._node_count, self._arc_count) as grid:
+                yield partial(self._best_groups_from_arrays, grid)
+        else:
+            rows = self._hubs.join(between, self._nodes.select(F.col("id").alias("dst"), "strength"), ["dst"], ["src"])
+            with Arcs(rows, self._hubs, self._arc_count, self._node_count * (STATE_ROW_BYTES + 16)) as arcs:
+                yield partial(self._best_groups, arcs)
+
+    def _best_groups_from_arrays(self, grid: Grid, nodes: DataFrame) -> DataFrame:
+        fields = ["group", "volume", "strength"]
+        loaded = grid.load(nodes.withColumnRenamed("id", "node"), "field", *fields)
+        own = loaded.withColumns({"name": F.lit(fields)[F.expr("int(string(lane))")], "lane": F.lit(b"0")})
+        offers = grid.send(own, partial(cast_votes, fields[:2]), fields[:2], kept=fields)
+        columns = "own_worth double, own_group bigint, best_worth double, best_group bigint"
+        chosen = grid.unload(offers, partial(_choices, 2.0 * self._link_count), columns, beside=["strength", "seed"])
+        options = [f"struct({name}_worth AS worth, {name}_group AS `group`) AS {name}" for name in ("own", "best")]
+        return chosen.selectExpr("node AS id", "strength", "seed", *options)
+
     def _best_groups(self, arcs: Arcs, nodes: DataFrame) -> DataFrame:
         """Each node's `own` group and the `best` one for it, both with their `worth`; on a tie it stays.
 
         A group is worth the node's weight of arcs into it, less what chance would give for the group's volume.
         """
-        nodes = with_group_totals(nodes, ["group"], ["id"], self._node_count, volume=F.sum("strength"))
         offers = arcs.send(nodes.select("id", "group", "volume")).select("id", "strength", "group", "volume", "weight")
         staying = nodes.select("id", "strength", "group", "volume", "seed")
         carried = [F.max(name).alias(name) for name in ("strength", "volume", "seed")]
@@ -132,3 +158,16 @@ class _Condensed:
             F.max(F.when(is_own, option)).alias("own"),
             F.max(option).alias("best"),
         )
+
+
+def _choices(total: float, vectors: Vectors) -> tuple[np.ndarray, ...]:
+    """The worth and id of each node's own group and of its best. Ties go to its own, then to the largest id."""
+    own, own_volume, strength = (vectors.entries(name)[1] for name in ("group", "volume", "strength"))
+    slots, weights, groups, volumes = count_votes(["group", "volume"], vectors)
+    inside = groups == own[slots]
+    own_worth = np.bincount(slots[inside], weights[inside], len(own)) - strength * (own_volume - strength) / total
+    worth = np.where(inside, -np.inf, weights - strength[slots] * volumes / total)
+    best_worth = highest(slots, worth, own_worth)
+    leading = worth == best_worth[slots]
+    other = highest(slots[leading], groups[leading], np.zeros_like(own))
+    return own_worth, own, best_worth, np.where(best_worth > own_worth, other, own)

@@ -9,6 +9,7 @@ import pytest
 from pytest import approx
 
 from linkloom.operators.graph import Digraph
+from linkloom.operators.modularity import modularity_hierarchy
 from linkloom.operators.rank_runs import traced_pagerank
 from linkloom.operators.temporal import daily_ranks
 from linkloom.plans.arcs import Arcs
@@ -61,3 +62,10 @@ def test_a_traced_run_with_a_node_list_needs_no_row_per_message(spark, no_row_lo
     steps = brute_force.pagerank_steps(pairs, "abcdi", 3, 0.6)
     assert as_dict(run.ranks) == approx(steps[-1])
     assert [row[1] for row in rows_of(run.convergence)] == approx(brute_force.l1_deltas(steps))
+
+
+def test_modularity_finds_the_same_communities_without_a_row_per_message(spark, request):
+    edges = edge_table(spark, "ab bc ca cd de ef fd fg gh hi ig ia xy")
+    expected = rows_of(modularity_hierarchy(edges, least_gain=0.05))
+    request.getfixturevalue("no_row_loop")
+    assert_same_rows(rows_of(modularity_hierarchy(edges, least_gain=0.05)), expected)
