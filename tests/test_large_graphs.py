@@ -23,6 +23,7 @@ WITH_SQL = [
     "pagerank_warm_start",
     "personalized_pagerank",
     "label_propagation_communities",
+    "community_profile",
 ]
 
 
