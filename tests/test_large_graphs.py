@@ -24,6 +24,7 @@ WITH_SQL = [
     "personalized_pagerank",
     "label_propagation_communities",
     "community_profile",
+    "daily_pagerank_refresh",
 ]
 
 
