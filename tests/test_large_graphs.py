@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 from pytest import approx
 
+from linkloom.jobs.analyses import TemporalJob
 from linkloom.operators.graph import Digraph
 from linkloom.operators.modularity import modularity_hierarchy
 from linkloom.operators.rank_runs import traced_pagerank
@@ -71,3 +72,12 @@ def test_modularity_finds_the_same_communities_without_a_row_per_message(spark,
     expected = rows_of(modularity_hierarchy(edges, least_gain=0.05))
     request.getfixturevalue("no_row_loop")
     assert_same_rows(rows_of(modularity_hierarchy(edges, least_gain=0.05)), expected)
+
+
+def test_the_temporal_job_builds_no_node_table(spark, tmp_path, no_row_loop, monkeypatch):
+    monkeypatch.setattr(Digraph, "_numbered", lambda _: pytest.fail("the nodes of all days were numbered"))
+    (tmp_path / "edges.csv").write_text("src,dst,timestamp\na,b,2025-03-01\n")
+    job = TemporalJob(edges=f"{tmp_path}/edges.csv", output=f"{tmp_path}/output", iterations=1)
+    job.run(spark)
+    ranks = job.outputs(spark).read("temporal_pagerank_by_day")
+    assert as_dict(ranks.drop("day")) == approx({"a": 0.075, "b": 0.5})
