@@ -35,7 +35,8 @@ def region_flows(graph: Digraph, regions: DataFrame) -> DataFrame:
 def ranks_within_regions(graph: Digraph, regions: DataFrame) -> DataFrame:
     """An independent PageRank of each region's internal edges (region, node, rank)."""
     internal = _placed_pairs(graph, regions).where(F.col("src_region") == F.col("dst_region"))
-    return pagerank(Digraph(internal.withColumnRenamed("src_region", "region"), by=["region"], weights=["weight"]))
+    internal = internal.withColumnRenamed("src_region", "region")
+    return pagerank(Digraph(internal, by=["region"], weights=["weight"], most_rows=graph.pair_count))
 
 
 def region_leaders(ranks: DataFrame, regions: DataFrame, count: int) -> DataFrame:

@@ -89,7 +89,7 @@ def _lead_matches(edges: DataFrame, threshold: float, least_targets: int) -> tup
     """The graph, its `_equal_sets`, and the similar pairs of leads. A lead with copies is also paired with itself."""
     if not 0.0 < threshold <= 1.0:
         raise InputError(f"threshold must be above 0 and at most 1, not {threshold!r}")
-    graph = Digraph(edges.select("src", "dst").distinct())
+    graph = Digraph(edges.select("src", "dst").distinct(), most_rows=edges.count())
     targets = materialize(
         graph.at_ends(graph.pairs, "id", "out_weight", "in_weight")
         .where(F.col("src_out_weight") >= least_targets)

@@ -98,7 +98,8 @@ def pagerank_warm_start(spark: SparkSession, folder: str, output: str | None = N
     ranks.create(graph)
     before = ranks.read().withColumnRenamed("rank", "old_rank")
     added = tables.feed_edges().select("src", "dst", F.lit(1).alias("weight"))
-    ranks.update(Digraph(graph.pairs.unionByName(added), weights=["weight"]), iterations=5)
+    most_rows = graph.pair_count + tables.read("edge_feed").count()
+    ranks.update(Digraph(graph.pairs.unionByName(added), weights=["weight"], most_rows=most_rows), iterations=5)
     return before.join(ranks.read(), "node", "right")
 
 
