@@ -7,7 +7,10 @@ import inspect
 import pytest
 from pyspark.sql import functions as F
 
+from linkloom.operators.clustering import community_signals
+from linkloom.operators.graph import lots_of
 from linkloom.operators.skew_study import run_trials, summary
+from linkloom.operators.temporal import volatility
 from linkloom.plans.scratch import materialize
 from linkloom.queries.catalog import all_queries
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
@@ -64,3 +67,18 @@ def test_the_skew_study(edges, shuffled_share):
 @pytest.mark.parametrize("name", ["rank_mass_audit", "region_pagerank", "recency_weighted_pagerank"])
 def test_directed_graphs_of_awkward_tables(check_as_large, name):
     check_as_large(name)
+
+
+def test_the_search_for_triangles(edges, shuffled_share):
+    assert shuffled_share(lambda: community_signals(edges, 20, 0.5).summary) < 0.7
+
+
+def test_volatility(edges, shuffled_share):
+    panel = edges.selectExpr("src AS node", "double(length(dst)) AS rank").repartition(10, "dst")
+    panel = materialize(panel)
+    assert shuffled_share(lambda: volatility(panel, lots_of(panel))) < 0.7
+
+
+@pytest.mark.parametrize("name", ["triangle_list", "daily_triangles", "directed_triangle_census", "daily_graph_growth"])
+def test_triangles_of_awkward_tables(check_as_large, name):
+    check_as_large(name)
