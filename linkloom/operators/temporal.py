@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from linkloom.errors import InputError, require_at_least
 from linkloom.functions.numbers import significance_key, without_noise
-from linkloom.operators.graph import Digraph
+from linkloom.operators import rank_windows
+from linkloom.operators.graph import Digraph, worth_packing
 from linkloom.operators.pagerank import (
     DEFAULT_DAMPING,
     DEFAULT_ITERATIONS,
     Rule,
+    check_parameters,
     influence,
     leaders,
     pagerank,
@@ -106,11 +108,25 @@ def spikes(influences: DataFrame, factor: float = 5.0, history: int = 7, least_h
 def rolling_ranks(edges: DataFrame, days: int, iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
     """PageRank of the last `days` calendar days up to each day that has an edge (day, node, rank).
 
+    On a large graph each window is ranked in a task of its own, as long as the windows fit one.
+    """
+    require_at_least(1, days=days)
+    check_parameters(iterations, DEFAULT_DAMPING)
+    if not worth_packing(edge_count := edges.count()):
+        return _ranks_in_blocks(materialize(daily_pairs(edges)), days, iterations)
+    graph = Digraph(edges, per=["day"], most_rows=edge_count)
+    sizes = rank_windows.window_sizes(graph, days)
+    if rank_windows.fit_tasks(graph, sizes):
+        return rank_windows.ranks(graph, sizes, days, iterations, DEFAULT_DAMPING)
+    return _ranks_in_blocks(graph.pairs, days, iterations)
+
+
+def _ranks_in_blocks(daily: DataFrame, days: int, iterations: int) -> DataFrame:
+    """`rolling_ranks` of stored `daily_pairs`, by a loop across the cluster.
+
     Neighbouring windows have most of their edges in common. So a block of consecutive windows is one graph with
     a weight for each, and an edge of seven weekly windows is copied to two blocks rather than seven graphs.
     """
-    require_at_least(1, days=days)
-    daily = materialize(daily_pairs(edges))
     number, width = F.unix_date("day"), _WINDOWS_PER_BLOCK
     blocks = F.sequence(F.floor(number / width), F.floor((number + days - 1) / width))
     last_days = {f"window_{index}": F.col("block") * width + index for index in range(width)}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linkloom.operators.clustering import community_signals
 from linkloom.operators.graph import lots_of
 from linkloom.operators.skew_study import run_trials, summary
-from linkloom.operators.temporal import volatility
+from linkloom.operators.temporal import rolling_ranks, volatility
 from linkloom.plans.scratch import materialize
 from linkloom.queries.catalog import all_queries
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
@@ -82,3 +82,13 @@ def test_volatility(edges, shuffled_share):
 @pytest.mark.parametrize("name", ["triangle_list", "daily_triangles", "directed_triangle_census", "daily_graph_growth"])
 def test_triangles_of_awkward_tables(check_as_large, name):
     check_as_large(name)
+
+
+def test_rolling_windows(edges, shuffled_share):
+    assert shuffled_share(lambda: rolling_ranks(edges, days=7, iterations=3)) < 0.3
+
+
+@pytest.mark.parametrize("window_bytes", [0, 1 << 30])
+def test_rolling_windows_whether_or_not_they_fit_a_task(check_as_large, monkeypatch, window_bytes):
+    monkeypatch.setattr("linkloom.operators.rank_windows.MOST_WINDOW_BYTES", window_bytes)
+    check_as_large("rolling_week_pagerank")
