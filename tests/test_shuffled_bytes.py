@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkloom.operators.clustering import community_signals
-from linkloom.operators.graph import lots_of
+from linkloom.operators.communities import community_profiles, label_propagation
+from linkloom.operators.graph import LinkGraph, lots_of
 from linkloom.operators.skew_study import run_trials, summary
 from linkloom.operators.temporal import rolling_ranks, volatility
 from linkloom.plans.scratch import materialize
@@ -92,3 +93,15 @@ def test_rolling_windows(edges, shuffled_share):
 def test_rolling_windows_whether_or_not_they_fit_a_task(check_as_large, monkeypatch, window_bytes):
     monkeypatch.setattr("linkloom.operators.rank_windows.MOST_WINDOW_BYTES", window_bytes)
     check_as_large("rolling_week_pagerank")
+
+
+def test_community_profiles(edges, shuffled_share):
+    def profiles():
+        graph = LinkGraph.from_edges(edges, ordered_ids=True)
+        return community_profiles(graph, label_propagation(graph, iterations=3))
+
+    assert shuffled_share(profiles) < 0.5
+
+
+def test_link_support_of_awkward_tables(check_as_large):
+    check_as_large("link_triangle_support")
