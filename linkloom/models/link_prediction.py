@@ -15,7 +15,7 @@ from linkloom.models.common import (
     report_quality,
     train_classifier,
 )
-from linkloom.operators.graph import LinkGraph
+from linkloom.operators.graph import LinkGraph, link_totals, lots_for
 from linkloom.operators.similarity import pair_overlaps, requested_pairs
 from linkloom.plans.scratch import materialize
 from linkloom.plans.small_tables import stack
@@ -27,7 +27,7 @@ RECENT_SHARE = 0.1
 
 def history_graph(edges: DataFrame) -> LinkGraph:
     """The links with the epoch minute of their first contact (`since`), which is null if it is unknown."""
-    return LinkGraph.from_edges(edges, since=F.min(time_slot("timestamp", 60)))
+    return LinkGraph(materialize(link_totals(edges, since=("min", time_slot("timestamp", 60)))))
 
 
 def train(graph: LinkGraph, model_path: str) -> bool:
@@ -40,7 +40,7 @@ def train(graph: LinkGraph, model_path: str) -> bool:
     past = LinkGraph(graph.links.where(~recent))
     pairs = stack(
         graph.links.where(recent).select("u", "v", F.lit(1.0).alias("label")),
-        _chance_pairs(past).join(graph.links, ["u", "v"], "anti").withColumn("label", F.lit(0.0)),
+        graph.lots.join(_chance_pairs(past), graph.links, ["u", "v"], "anti").withColumn("label", F.lit(0.0)),
     )
     examples = pair_overlaps(past, materialize(pairs)).where(_is_open()).select(feature_vector(_features()), "label")
     return train_classifier(examples, len(_features()), penalty=0.01, model_path=model_path)
@@ -92,7 +92,8 @@ def _chance_pairs(graph: LinkGraph) -> DataFrame:
     """
     lot = F.pmod(F.xxhash64("node", "neighbour"), F.lit(max(graph.node_count, int(RECENT_SHARE * graph.link_count), 1)))
     draw = uniform_draw(0, "node", "neighbour")
-    drawn = graph.adjacency().groupBy(lot).agg(F.min_by("node", draw).alias("src"), F.max_by("node", draw).alias("dst"))
+    ends = lots_for(graph.spark, 2 * graph.link_count).together(graph.adjacency(), [lot])
+    drawn = ends.groupBy(lot).agg(F.min_by("node", draw).alias("src"), F.max_by("node", draw).alias("dst"))
     return drawn.where(F.col("src") != F.col("dst")).select(*link_ends()).distinct()
 
 

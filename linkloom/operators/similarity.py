@@ -10,7 +10,7 @@ from linkloom.functions.ids import is_edge, link_ends
 from linkloom.functions.numbers import or_zero, ratio
 from linkloom.functions.rows import both_ends
 from linkloom.operators.components import named_groups, with_component
-from linkloom.operators.graph import Digraph, LinkGraph
+from linkloom.operators.graph import Digraph, LinkGraph, lots_for
 from linkloom.operators.neighbours import common_neighbours
 from linkloom.plans.hot_keys import HotKeys, with_group_totals
 from linkloom.plans.scratch import materialize, materialize_measured
@@ -25,17 +25,19 @@ def pair_overlaps(graph: LinkGraph, pairs: DataFrame) -> DataFrame:
 
     `pairs` is a stored table of distinct (u, v) with u < v. A node outside the graph has no neighbours.
     """
-    shared = common_neighbours(graph.adjacency(), pairs.select("u", "v"), graph.nodes)
+    lots = graph.lots and lots_for(graph.spark, 2 * graph.link_count + pairs.count())
+    shared = common_neighbours(graph.adjacency(), pairs.select("u", "v"), graph.nodes, lots=lots)
     degrees = graph.nodes.select(F.col("node").alias("neighbour"), "degree")
-    sums = (
-        graph.hubs.join(shared, degrees, ["neighbour"], ["u", "v"])
-        .groupBy("u", "v")
-        .agg(F.count("*").alias("common_neighbours"), F.sum(1.0 / F.log("degree")).alias("adamic_adar"))
+    sums = lots.totals(
+        graph.hubs.join(shared, degrees, ["neighbour"], ["u", "v"], lots=lots),
+        ["u", "v"],
+        common_neighbours=("sum", F.lit(1)),
+        adamic_adar=("sum", 1.0 / F.log("degree")),
     )
-    scored = pairs.join(sums, ["u", "v"], "left")
-    scored = scored.join(graph.links.select("u", "v", F.lit(True).alias("linked")), ["u", "v"], "left")
     popular = HotKeys.of(pairs.select(both_ends(node=("u", "v"))), ["node"])
-    scored = popular.join_ends(scored, degrees, ("u", "v"), "left")
+    scored = popular.join_ends(pairs, degrees, ("u", "v"), "left", lots=lots)
+    scored = lots.join(scored, graph.links.select("u", "v", F.lit(True).alias("linked")), ["u", "v"], "left")
+    scored = lots.join(scored, sums, ["u", "v"], "left")
     scored = scored.fillna(0, ["u_degree", "v_degree", "common_neighbours", "adamic_adar"]).fillna({"linked": False})
     union_size = F.col("u_degree") + F.col("v_degree") - F.col("common_neighbours")
     return scored.withColumn("jaccard", ratio("common_neighbours", union_size))

@@ -7,9 +7,11 @@ import inspect
 import pytest
 from pyspark.sql import functions as F
 
+from linkloom.models.link_prediction import history_graph
 from linkloom.operators.clustering import community_signals
 from linkloom.operators.communities import community_profiles, label_propagation
 from linkloom.operators.graph import LinkGraph, lots_of
+from linkloom.operators.similarity import pair_overlaps
 from linkloom.operators.skew_study import run_trials, summary
 from linkloom.operators.temporal import rolling_ranks, volatility
 from linkloom.plans.scratch import materialize
@@ -105,3 +107,12 @@ def test_community_profiles(edges, shuffled_share):
 
 def test_link_support_of_awkward_tables(check_as_large):
     check_as_large("link_triangle_support")
+
+
+def test_the_overlaps_behind_link_prediction(edges, shuffled_share):
+    pairs = materialize(scattered_edges(edges.sparkSession, 3_100, 8_000).where("src < dst").toDF("u", "v").distinct())
+    assert shuffled_share(lambda: pair_overlaps(history_graph(edges), pairs)) < 0.5
+
+
+def test_pair_scores_of_awkward_tables(check_as_large):
+    check_as_large("pair_similarity_scores")
