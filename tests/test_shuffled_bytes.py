@@ -7,10 +7,11 @@ import inspect
 import pytest
 from pyspark.sql import functions as F
 
+from linkloom.incremental.ranks import DailyRankPanel
 from linkloom.models.link_prediction import history_graph
 from linkloom.operators.clustering import community_signals
 from linkloom.operators.communities import community_profiles, label_propagation
-from linkloom.operators.graph import LinkGraph, lots_of
+from linkloom.operators.graph import Digraph, LinkGraph, lots_of
 from linkloom.operators.similarity import pair_overlaps
 from linkloom.operators.skew_study import run_trials, summary
 from linkloom.operators.temporal import rolling_ranks, volatility
@@ -116,3 +117,13 @@ def test_the_overlaps_behind_link_prediction(edges, shuffled_share):
 
 def test_pair_scores_of_awkward_tables(check_as_large):
     check_as_large("pair_similarity_scores")
+
+
+def test_the_daily_panel(edges, shuffled_share, tmp_path):
+    def refreshed():
+        panel, days = DailyRankPanel(edges.sparkSession, f"{tmp_path}/panel", 1), Digraph(edges, by=["day"])
+        panel.create(days)
+        panel.refresh(days.pairs, days.pairs.where("day = '2025-03-02' AND src < 'n2'"))
+        return panel.read()
+
+    assert shuffled_share(refreshed) < 0.15
