@@ -14,6 +14,7 @@ from linkloom.operators.communities import community_profiles, label_propagation
 from linkloom.operators.graph import Digraph, LinkGraph, lots_of
 from linkloom.operators.similarity import pair_overlaps
 from linkloom.operators.skew_study import run_trials, summary
+from linkloom.operators.suggestions import suggest_links
 from linkloom.operators.temporal import rolling_ranks, volatility
 from linkloom.plans.scratch import materialize
 from linkloom.queries.catalog import all_queries
@@ -127,3 +128,11 @@ def test_the_daily_panel(edges, shuffled_share, tmp_path):
         return panel.read()
 
     assert shuffled_share(refreshed) < 0.15
+
+
+def test_link_suggestions(edges, shuffled_share):
+    assert shuffled_share(lambda: suggest_links(edges, hub_degree=25, links_per_slice=28)) < 0.6
+
+
+def test_link_suggestions_of_awkward_tables(check_as_large):
+    check_as_large("link_suggestions")
