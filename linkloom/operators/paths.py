@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import or_zero
 from linkloom.functions.times import BEFORE_ALL_TIMES
-from linkloom.operators.graph import Digraph
+from linkloom.operators import arrival_grid
+from linkloom.operators.graph import Digraph, worth_packing
 from linkloom.plans.frontier import spread_minimum
 from linkloom.plans.hot_keys import HotKeys
 from linkloom.plans.scratch import materialize_measured
@@ -33,11 +34,14 @@ def earliest_arrivals(edges: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Per list and non-member: the first time at which a chain of ever later edges from a member arrives."""
     graph = Digraph(edges.select("src", "dst", F.unix_micros("timestamp").alias("time")), per=["time"])
     members, list_count = _members(graph, watchlists)
-    seeds = members.select("list_name", "id", F.lit(BEFORE_ALL_TIMES).alias("value"))
-    if_later = F.when(F.col("time") > F.col("value"), F.col("time"))
-    with graph.arcs("time", states=list_count) as arcs:
-        reached = spread_minimum(arcs, seeds, if_later, by=["list_name"])
-    others = graph.with_names(reached.where(F.col("value") != BEFORE_ALL_TIMES))
+    seeds = members.withColumn("value", F.lit(BEFORE_ALL_TIMES))
+    if worth_packing(graph.pair_count) and arrival_grid.fits_tiles(graph):
+        reached = arrival_grid.earliest_times(graph, seeds, list_count)
+    else:
+        if_later = F.when(F.col("time") > F.col("value"), F.col("time"))
+        with graph.arcs("time", states=list_count) as arcs:
+            reached = graph.with_names(spread_minimum(arcs, seeds, if_later, by=["list_name"]))
+    others = reached.where(F.col("value") != BEFORE_ALL_TIMES)
     return others.select("list_name", "node", F.timestamp_micros("value").alias("reached_at"))
 
 

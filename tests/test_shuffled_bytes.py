@@ -12,13 +12,14 @@ from linkloom.models.link_prediction import history_graph
 from linkloom.operators.clustering import community_signals
 from linkloom.operators.communities import community_profiles, label_propagation
 from linkloom.operators.graph import Digraph, LinkGraph, lots_of
+from linkloom.operators.paths import earliest_arrivals
 from linkloom.operators.similarity import pair_overlaps
 from linkloom.operators.skew_study import run_trials, summary
 from linkloom.operators.suggestions import suggest_links
 from linkloom.operators.temporal import rolling_ranks, volatility
 from linkloom.plans.scratch import materialize
 from linkloom.queries.catalog import all_queries
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, table
 from tests.traffic import scattered_edges, shuffled
 
 
@@ -136,3 +137,19 @@ def test_link_suggestions(edges, shuffled_share):
 
 def test_link_suggestions_of_awkward_tables(check_as_large):
     check_as_large("link_suggestions")
+
+
+def test_earliest_arrivals(edges, shuffled_share):
+    lists = table(edges.sparkSession, [("a", "n1"), ("a", "n2"), ("b", "n3")], "list_name string, node_id string")
+    assert shuffled_share(lambda: earliest_arrivals(edges, lists)) < 0.6
+
+
+@pytest.mark.parametrize("member, reached", [("0", 13), ("unknown", 0)])
+def test_arrivals_along_a_chain_keep_every_microsecond(spark, monkeypatch, member, reached):
+    monkeypatch.setattr("linkloom.operators.graph.LEAST_PACKED_ARCS", 0)
+    start = 2**57
+    steps = [(str(at), str(at + 1), start + at) for at in range(13)]
+    steps += [("13", "too soon", start + 12), ("13", "1", start + 20), ("13", "0", start + 20)]
+    timed = table(spark, steps, "src string, dst string, at bigint").withColumn("timestamp", F.timestamp_micros("at"))
+    found = earliest_arrivals(timed, table(spark, [("a", member)], "list_name string, node_id string"))
+    assert_same_rows(rows_of(found.select("node", F.unix_micros("reached_at"))), [step[1:] for step in steps[:reached]])
