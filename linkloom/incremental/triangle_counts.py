@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.functions.ids import link_ends
 from linkloom.functions.numbers import or_zero
 from linkloom.functions.rows import both_ends
 from linkloom.incremental.merging import not_among
-from linkloom.operators.graph import LinkGraph
+from linkloom.operators.graph import LinkGraph, link_totals, lots_for
 from linkloom.operators.neighbours import closed_by
 from linkloom.operators.triangles import node_triangles
-from linkloom.plans.scratch import materialize
+from linkloom.plans.scratch import materialize, materialize_measured
 from linkloom.plans.small_tables import stack
 from linkloom.sources.versioned import VersionedStore
 
+# Up to this many links are a batch that Spark may broadcast, so that the stored links are only scanned.
+SMALL_BATCH_LINKS = 200_000
+
 
 class TriangleCounts:
     """The links (u, v) and the counts (node, degree, triangle_count), which are always committed together."""
@@ -32,17 +34,19 @@ class TriangleCounts:
     def add(self, edges: DataFrame) -> None:
         """Take in clean edges. Only the neighbourhoods of links that are not yet stored are searched."""
         links = self._store.read("links")
-        unknown = not_among(materialize(edges.select(*link_ends()).distinct()), links, ["u", "v"])
+        batch, measured = materialize_measured(link_totals(edges), count=F.count("*"))
+        lots = lots_for(edges.sparkSession, 2 * (links.count() + measured["count"]))
+        if measured["count"] <= SMALL_BATCH_LINKS:
+            unknown = not_among(batch, links, ["u", "v"])
+        else:
+            unknown = lots.join(batch, links, ["u", "v"], "anti")
         new_links = materialize(unknown.withColumn("created", F.monotonically_increasing_id()))
         if new_links.isEmpty():
             return
-        corners = closed_by(links, new_links).select(F.explode(F.array("u", "v", "neighbour")).alias("node"))
+        corners = closed_by(links, new_links, lots).select(F.explode(F.array("u", "v", "neighbour")).alias("node"))
         ends = new_links.select(both_ends(node=("u", "v")))
-        counts = (
-            stack(self.read(), ends.withColumn("degree", F.lit(1)), corners.withColumn("triangle_count", F.lit(1)))
-            .groupBy("node")
-            .agg(F.sum("degree").alias("degree"), or_zero(F.sum("triangle_count")).alias("triangle_count"))
-        )
+        parts = stack(self.read(), ends.withColumn("degree", F.lit(1)), corners.withColumn("triangle_count", F.lit(1)))
+        counts = lots.totals(parts, ["node"], **{name: ("sum", or_zero(name)) for name in ("degree", "triangle_count")})
         self._store.commit(replace={"counts": counts}, append={"links": new_links.drop("created")})
 
     def read(self) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkloom.incremental.ranks import DailyRankPanel
+from linkloom.incremental.triangle_counts import TriangleCounts
 from linkloom.models.link_prediction import history_graph
 from linkloom.operators.clustering import community_signals
 from linkloom.operators.communities import community_profiles, label_propagation
@@ -153,3 +154,19 @@ def test_arrivals_along_a_chain_keep_every_microsecond(spark, monkeypatch, membe
     timed = table(spark, steps, "src string, dst string, at bigint").withColumn("timestamp", F.timestamp_micros("at"))
     found = earliest_arrivals(timed, table(spark, [("a", member)], "list_name string, node_id string"))
     assert_same_rows(rows_of(found.select("node", F.unix_micros("reached_at"))), [step[1:] for step in steps[:reached]])
+
+
+def test_updated_triangle_counts(edges, shuffled_share, tmp_path_factory, monkeypatch):
+    monkeypatch.setattr("linkloom.incremental.triangle_counts.SMALL_BATCH_LINKS", 0)
+
+    def updated():
+        counts = TriangleCounts(edges.sparkSession, str(tmp_path_factory.mktemp("counts")))
+        counts.create(edges.where("day < '2025-03-09'"))
+        counts.add(edges.where("day > '2025-03-07'"))
+        return counts.read()
+
+    assert shuffled_share(updated) < 0.6
+
+
+def test_updated_triangle_counts_of_awkward_tables(check_as_large):
+    check_as_large("triangle_count_update")
