@@ -5,18 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.ids import link_ends
 from linkloom.functions.rows import both_ends
-from linkloom.operators.graph import Digraph, LinkGraph
+from linkloom.operators.graph import Digraph, LinkGraph, link_totals
 from linkloom.plans.scratch import materialize
 
 
 def undirected_edges(edges: DataFrame) -> DataFrame:
     """One row per link (u, v), counting its edges from u to v (forward) and from v to u (backward)."""
     forward = F.col("src") < F.col("dst")
-    return edges.groupBy(*link_ends()).agg(
-        F.count_if(forward).alias("forward_count"), F.count_if(~forward).alias("backward_count")
-    )
+    ways = {"forward_count": forward, "backward_count": ~forward}
+    return link_totals(edges, **{name: ("sum", F.when(way, 1).otherwise(0)) for name, way in ways.items()})
 
 
 def node_degrees(edges: DataFrame) -> DataFrame:

@@ -72,7 +72,8 @@ def triangle_list(graph: LinkGraph) -> DataFrame:
 
 def node_triangles(graph: LinkGraph) -> DataFrame:
     """The graph's node table with each node's `triangle_count`."""
-    counts = triangles(graph).select(F.explode(F.array("x", "y", "z")).alias("id")).groupBy("id").count()
+    corners = triangles(graph).select(F.explode(F.array("x", "y", "z")).alias("id"))
+    counts = graph.lots.totals(corners, ["id"], count=("sum", F.lit(1)))
     return graph.nodes.join(counts, "id", "left").withColumn("triangle_count", or_zero("count")).drop("count")
 
 

@@ -5,13 +5,16 @@ from __future__ import annotations
 import inspect
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from linkloom.incremental.ranks import DailyRankPanel
 from linkloom.incremental.triangle_counts import TriangleCounts
 from linkloom.models.link_prediction import history_graph
+from linkloom.models.spam import node_features
 from linkloom.operators.clustering import community_signals
 from linkloom.operators.communities import community_profiles, label_propagation
+from linkloom.operators.degrees import undirected_edges
 from linkloom.operators.graph import Digraph, LinkGraph, lots_of
 from linkloom.operators.paths import earliest_arrivals
 from linkloom.operators.similarity import pair_overlaps
@@ -170,3 +173,14 @@ def test_updated_triangle_counts(edges, shuffled_share, tmp_path_factory, monkey
 
 def test_updated_triangle_counts_of_awkward_tables(check_as_large):
     check_as_large("triangle_count_update")
+
+
+def test_spam_features(edges, shuffled_share):
+    def features():
+        return node_features(edges).select("node", F.posexplode(vector_to_array(F.col("features"))))
+
+    assert shuffled_share(features) < 0.5
+
+
+def test_the_traffic_of_links(edges, shuffled_share):
+    assert shuffled_share(lambda: undirected_edges(edges)) < 0.5
